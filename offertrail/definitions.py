@@ -12,13 +12,17 @@ from pathlib import Path
 
 PACKAGE = Path(__file__).parent
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^ *-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_definition(name: str, folder: Path = PACKAGE) -> str:
     """The complete statement of the job ``name``, found anywhere under ``folder``."""
     (path,) = folder.rglob(f"{name}.sql")
-    statement = path.read_text(encoding="utf-8")
+    return with_shared_tables(path.read_text(encoding="utf-8"))
+
+
+def with_shared_tables(statement: str) -> str:
+    """Replace a statement's ``uses`` line by the common table expressions that it names."""
     uses = _USES.search(statement)
     if not uses:
         return statement
@@ -26,4 +30,4 @@ def sql_definition(name: str, folder: Path = PACKAGE) -> str:
         (PACKAGE / "sources" / f"{fragment.strip()}.sql").read_text(encoding="utf-8").strip()
         for fragment in uses.group(1).split(",")
     ]
-    return "WITH\n" + ",\n".join(shared) + f"\nSELECT * FROM (\n{statement})"
+    return "WITH\n" + ",\n".join(shared) + f"\nSELECT * FROM ({_USES.sub('', statement)}\n)"

@@ -1,13 +1,12 @@
 """Reading one field from the text of a Python dict, without ever running that text.
 
-Flat dicts without escapes, nearly all rows, are read by a pattern in the JVM. The others need
-Python's own grammar, and only they are sent to a Python worker.
+Such text is not JSON: it has None, True and False, either kind of quote, and escapes of its own.
+So it is handed to Python's parser, and only literals are accepted from the syntax tree.
 """
 
 from __future__ import annotations
 
 import ast
-import re
 import sys
 import warnings
 
@@ -24,34 +23,13 @@ MISSING = "missing"
 UNPARSEABLE = "unparseable"
 ABSENT = "absent"
 
-_STRING = r"""'[^'\\\r\n\x00]*+'|"[^"\\\r\n\x00]*+\""""
-_SCALAR = rf"{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|None|True|False"
 
-
-def flat_dict_token(text: Column, key: str) -> Column:
-    """The value of ``key`` as written, if ``text`` is a flat dict that has it; else empty text."""
-    name = re.escape(key)
-    entry = rf"""(?:'{name}'|"{name}"): ({_SCALAR})|(?:{_STRING}): (?:{_SCALAR})"""
-    return F.regexp_extract(text, rf"\A\{{(?:(?:{entry})(?:, |(?=\}})))*+\}}\z", 1)
-
-
-def token_field(token: Column) -> Column:
-    """``struct<value, status>`` for a value found by :func:`flat_dict_token`."""
-    is_string = token.startswith("'") | token.startswith('"')
-    return F.struct(
-        F.when(is_string, token.substr(F.lit(2), F.length(token) - 2)).alias("value"),
-        F.when(is_string, OK).otherwise(MISSING).alias("status"),
-    )
-
-
-def any_dict_field(text: Column, key: str) -> Column:
-    """``struct<value, status>`` for any text. Equal texts of a batch are parsed once."""
+def dict_field(text: Column, key: str) -> Column:
+    """:func:`read_dict_field` as a column of ``struct<value, status>``."""
 
     def read_batch(texts: pa.Array) -> pa.Array:
-        distinct = texts.dictionary_encode(null_encoding="encode")
-        fields = [read_dict_field(one, key) for one in distinct.dictionary.to_pylist()]
-        field_type = pa.struct([("value", pa.string()), ("status", pa.string())])
-        return pa.array(fields, field_type).take(distinct.indices)
+        fields = [read_dict_field(one, key) for one in texts.to_pylist()]
+        return pa.array(fields, pa.struct([("value", pa.string()), ("status", pa.string())]))
 
     return F.arrow_udf(read_batch, "value string, status string")(text)
 
@@ -76,8 +54,7 @@ def _dict_literal(text: str) -> dict | None:
             warnings.simplefilter("ignore")
             tree = ast.parse(text.strip(), mode="eval").body
         # literal_eval lets one call through: set().
-        if not isinstance(tree, ast.Dict) or any(isinstance(n, ast.Call) for n in ast.walk(tree)):
-            return None
-        return ast.literal_eval(tree)
+        has_call = "(" in text and any(isinstance(node, ast.Call) for node in ast.walk(tree))
+        return ast.literal_eval(tree) if isinstance(tree, ast.Dict) and not has_call else None
     except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
         return None

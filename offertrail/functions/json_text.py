@@ -1,55 +1,49 @@
-"""Strict reading of JSON text, keeping the type that each value was written with."""
+"""Strict reading of one line of JSON."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
+
+# From the quote that closes a key to the end of its value, if that is empty text.
+_EMPTY_MEMBER = r'"\s*:\s*""(?=\s*[,}])'
 
 
 def json_object(line: Column, data_type: str) -> Column:
-    """Parse ``line`` as a struct or map type; null unless it is exactly one JSON object.
+    """``line`` as a struct or map; null unless it is exactly one object that fits the type.
+
+    Members that hold empty text are null, whatever their declared type.
 
     Spark's parser stops after the first value and overlooks whatever follows. So the line is
-    read as a member of a larger object, whose last member is reached only if the line ends
-    where its object does. That member holds the line's hash, which the line cannot imitate.
+    read inside a larger object, whose last member is reached only if the line ends where its
+    object does. That member holds the line's hash, which the line cannot imitate.
     """
+    emptied = F.when(line.contains('""'), F.regexp_replace(line, _EMPTY_MEMBER, '":null'))
     seal = F.xxhash64(line)
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(wrapped, f"values array<{data_type}>, seal bigint", _STANDARD_JSON)
-
-    def only_value(found: Column) -> Column:
-        is_whole = (found["seal"] == seal) & (F.size(found["values"]) == 1)
-        return F.when(is_whole, F.get(found["values"], 0))
-
-    # Passing the result to a lambda keeps Spark from parsing once for each field that is used.
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    wrapped = F.concat(
+        F.lit('{"values":['), emptied.otherwise(line), F.lit('],"seal":'), seal, F.lit("}")
+    )
+    wrapper_type = f"values array<{data_type}>, seal bigint, rejected string"
+    found = F.from_json(wrapped, wrapper_type, _STANDARD_JSON)
+    is_whole = (found["seal"] == seal) & (F.size(found["values"]) == 1)
+    return F.when(is_whole & found["rejected"].isNull(), F.get(found["values"], 0))
 
 
 def json_type(value: Column) -> Column:
-    """How a variant was written: integer, decimal, boolean, string, array or object.
-
-    Null for a value that is absent, JSON null or empty text.
-    """
+    """How a variant was written: integer, decimal, boolean, string, array or object; or null."""
     written = F.schema_of_variant(value)
     return (
-        F.when(written == "STRING", F.when(value.cast("string") != "", "string"))
-        .when(written == "BIGINT", "integer")
+        F.when(written == "STRING", "string")
+        .when(written == "BOOLEAN", "boolean")
         .when(written.startswith("OBJECT"), "object")
         .when(written.startswith("ARRAY"), "array")
-        .when(written == "BOOLEAN", "boolean")
         # Whole numbers beyond 64 bits are held as decimals of at least 19 digits.
-        .when(written.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), "integer")
+        .when(written.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))"), "integer")
         .when(written != "VOID", "decimal")
     )
-
-
-def json_text(value: Column) -> Column:
-    """A variant as text: a string unescaped, other values as JSON. Null if missing or empty."""
-    return F.nullif(value.cast("string"), F.lit(""))
-
-
-def json_integer(value: Column) -> Column:
-    """A variant as a bigint; null unless it was written as a whole number that fits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

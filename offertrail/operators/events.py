@@ -72,7 +72,7 @@ def dated(rows: DataFrame, period: Period = ALWAYS) -> DataFrame:
     Valid dates sort as their text does, so the period is applied to the text. That way it is
     pushed into the scan, and rows outside it are never parsed.
     """
-    if isinstance(rows.schema["day"].dataType, DateType):
+    if _is_dated(rows):
         return rows.where(period.holds())
     if period.length <= _MAX_LISTED_DAYS:
         return dated_on(rows, period.days())
@@ -100,7 +100,8 @@ def badly_dated(logs: DataFrame) -> DataFrame:
 
 def latest_print_day(logs: DataFrame) -> date | None:
     """The date of the latest print, or None if there is none."""
-    return dated(logs.where(is_log(PRINTS))).agg(F.max("day")).first()[0]
+    day = F.col("day") if _is_dated(logs) else strict_date(F.col("day"))
+    return logs.where(is_log(PRINTS)).agg(F.max(day)).first()[0]
 
 
 def find_calendar(
@@ -151,3 +152,7 @@ def report_dates(logs: DataFrame) -> DateReport:
     for log, ignored in sorted(report.bad_dates.items()):
         logger.warning("%d rows of %s have no valid date", ignored, log)
     return report
+
+
+def _is_dated(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["day"].dataType, DateType)

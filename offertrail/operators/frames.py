@@ -21,4 +21,5 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     times. It does not look into a generator, so each row generates its one set of values.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumn("costly", values)
+    return computed.select("*", F.inline(F.array("costly"))).drop("costly")

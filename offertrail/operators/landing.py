@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions.csv_text import csv_amount, csv_cells, csv_integer, value_named
-from offertrail.functions.json_text import json_integer, json_object, json_text
+from offertrail.functions.json_text import json_object
 from offertrail.operators.frames import union_all, with_costly_columns
 from offertrail.operators.joins import lookup_join
-from offertrail.schemas import LOGS, PAYS, PRINTS, TAPS
+from offertrail.schemas import LOGS, PAYS, PRINTS, SCREEN_EVENT, TAPS
 
 LANDING_FILE = ("delivery", "file_name")
 LINE_PLACE = (*LANDING_FILE, "line_no")
@@ -27,10 +27,8 @@ SKIPPED = "skipped"
 MALFORMED = "malformed"
 BAD_NUMBER = "bad_number"
 
-# The declared fields of a print or a tap. Variants keep a wrong type visible, where a typed read
-# would turn it into a null that looks like a missing value.
-_SCREEN_EVENT = "struct<day: variant, event_data: variant, user_id: variant>"
-_EVENT_DATA = "struct<position: variant, value_prop: variant>"
+# What a print or a tap must fit to be well formed, whatever its numbers hold.
+_ANY_SCREEN_EVENT = "struct<event_data: struct<position: string>>"
 
 
 def route() -> Column:
@@ -98,8 +96,8 @@ def json_records(lines: DataFrame, data_type: str) -> DataFrame:
 
 def text_records(lines: DataFrame) -> DataFrame:
     """Records of any layout as ``names`` and text ``values``. Nested values stay JSON."""
-    as_json = json_records(lines, "map<string, variant>").withColumns(
-        {"names": F.map_keys("record"), "values": F.transform(F.map_values("record"), json_text)}
+    as_json = json_records(lines, "map<string, string>").withColumns(
+        {"names": F.map_keys("record"), "values": F.map_values("record")}
     )
     records = csv_records(lines).unionByName(as_json.drop("record"))
     return records.withColumn("reason", F.when(F.col("values").isNull(), MALFORMED))
@@ -112,25 +110,18 @@ def screen_event_records(lines: DataFrame) -> DataFrame:
     values are null and no fault. Dates are not checked.
     """
     ours = lines.where(F.col("file_name").isin(LOG_FILES[PRINTS], LOG_FILES[TAPS]))
-    event_data, user = F.col("record.event_data"), F.col("record.user_id")
-    position = F.col("event.position")
-    records = with_costly_columns(
-        json_records(ours, _SCREEN_EVENT),
-        {"event": event_data.try_cast(_EVENT_DATA), "user_id": json_integer(user)},
-    )
-    records = with_costly_columns(records, {"position": json_integer(position)})
-    malformed = F.col("record").isNull() | _unreadable("event", json_text(event_data))
-    mistyped = _unreadable("user_id", json_text(user)) | _unreadable("position", json_text(position))
-    return records.select(
+    is_malformed = json_object(F.col("line_text"), _ANY_SCREEN_EVENT).isNull()
+    fault = F.when(is_malformed, MALFORMED).otherwise(BAD_NUMBER)
+    return json_records(ours, f"struct<{SCREEN_EVENT}>").select(
         *LINE_PLACE,
         "line_text",
-        file_stem().alias("log_name"),
-        json_text(F.col("record.day")).alias("day"),
-        "user_id",
-        "position",
-        json_text(F.col("event.value_prop")).alias("value_prop"),
-        F.col("event").isNotNull().alias("has_event_data"),
-        F.when(malformed, MALFORMED).when(mistyped, BAD_NUMBER).alias("reason"),
+        F.substring_index("file_name", ".", 1).alias("log_name"),
+        "record.day",
+        "record.user_id",
+        "record.event_data.position",
+        "record.event_data.value_prop",
+        F.col("record.event_data").isNotNull().alias("has_event_data"),
+        F.when(F.col("record").isNull(), fault).alias("reason"),
     )
 
 

@@ -14,20 +14,20 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from offertrail.functions import dict_text
 from offertrail.functions.dates import moment_literal, strict_date
 from offertrail.operators.events import flat_columns
-from offertrail.operators.frames import union_all, with_costly_columns
+from offertrail.operators.frames import union_all
 from offertrail.operators.joins import lookup_join
+from offertrail.schemas import EVENT_DATA
 
 FILE = ("log_name", "source_file")
 LOAD = (*FILE, "load_timestamp")
 
 
 def stack_loads(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Flatten bronze tables, given by log name, whether ``event_data`` is a struct or text."""
+    """Flatten bronze tables, given by log name, whether they are typed or all text."""
     return union_all(_flatten(log, table) for log, table in tables.items())
 
 
@@ -65,17 +65,20 @@ def with_replacement_time(loads: DataFrame) -> DataFrame:
 
 
 def with_event_field(rows: DataFrame, key: str = "value_prop") -> DataFrame:
-    """Add ``event_field``, the ``value`` of ``key`` in the ``event_data`` text and its ``status``.
+    """Add ``field_value``, the string under ``key`` in the ``event_data`` text, and its status.
 
-    The status is ok, missing (no string under that key), unparseable (not one dict literal) or
-    absent (no text at all).
+    ``field_status`` is ok, missing (no string under that key), unparseable (not one dict literal)
+    or absent (no text at all). A text is little more than a position and an offer, so few texts
+    recur across all rows. Each distinct one is parsed once, and the rows never leave the JVM.
     """
-    text, token = F.col("event_data"), F.col("flat_token")
-    tokens = with_costly_columns(rows, {"flat_token": dict_text.flat_dict_token(text, key)})
-    field = F.when(token != "", dict_text.token_field(token)).otherwise(
-        dict_text.any_dict_field(F.when(token == "", text), key)
+    texts = rows.select("event_data").dropna().distinct()
+    fields = texts.withColumn("field", dict_text.dict_field(F.col("event_data"), key)).select(
+        "event_data",
+        F.col("field.value").alias("field_value"),
+        F.col("field.status").alias("field_status"),
     )
-    return with_costly_columns(tokens, {"event_field": field}).drop("flat_token")
+    joined = lookup_join(rows, fields, ["event_data"], "left")
+    return joined.fillna(dict_text.ABSENT, ["field_status"])
 
 
 def with_faults(loads: DataFrame) -> DataFrame:
@@ -83,30 +86,36 @@ def with_faults(loads: DataFrame) -> DataFrame:
     reason = F.when(strict_date(F.col("day")).isNull(), "bad_date").when(
         _is_unparseable(), "unparseable_event_data"
     )
-    return _with_offers(loads).withColumn("reason", reason).drop("event_field")
+    return _with_offers(loads).withColumn("reason", reason).drop("field_status")
 
 
 def readable_logs(loads: DataFrame) -> DataFrame:
     """Stacked logs from the rows whose text can be read. Dates are left for ``dated`` to check."""
-    return _with_offers(loads).where(~_is_unparseable()).drop("event_field", "event_data")
+    return _with_offers(loads).where(~_is_unparseable()).drop("field_status", "event_data")
 
 
 def _with_offers(loads: DataFrame) -> DataFrame:
-    return with_event_field(loads).withColumn(
-        "value_prop", F.coalesce("value_prop", "event_field.value")
-    )
+    offer = F.coalesce("value_prop", "field_value")
+    return with_event_field(loads).withColumn("value_prop", offer).drop("field_value")
 
 
 def _is_unparseable() -> Column:
-    return F.col("event_field.status") == dict_text.UNPARSEABLE
+    return F.col("field_status") == dict_text.UNPARSEABLE
 
 
 def _flatten(log: str, table: DataFrame) -> DataFrame:
+    types = dict(table.dtypes)
     text = F.lit(None).cast("string")
-    if "event_data" in table.columns and table.schema["event_data"].dataType == StringType():
-        unread = F.lit(None).cast("struct<position: bigint, value_prop: string>")
+    if types.get("event_data") == "string":
+        unread = F.lit(None).cast(EVENT_DATA)
         table = table.withColumns({"event_text": F.col("event_data"), "event_data": unread})
         text = F.col("event_text")
+    if types["user_id"] == "string":
+        # Tools that hold missing numbers as floats write ids like 7.0.
+        table = table.withColumn("user_id", F.col("user_id").cast("decimal(20,0)").cast("bigint"))
     return table.select(
-        *flat_columns(log), text.alias("event_data"), "source_file", "load_timestamp"
+        *flat_columns(log),
+        text.alias("event_data"),
+        "source_file",
+        F.col("load_timestamp").cast("timestamp_ntz"),
     )

@@ -99,7 +99,7 @@ class Calendar:
 
     def period(self, first_offset: int, last_offset: int) -> Period:
         """The days between two offsets from the start, both included."""
-        if self.start is None:
+        if self.start is None or self.start.toordinal() + last_offset < 1:
             return NEVER
         return Period(add_days(self.start, first_offset), add_days(self.start, last_offset))
 

@@ -76,6 +76,6 @@ def extract_event_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return with_event_field(read_loads(spark, data_dir, PRINTS)).select(
         *("source_file", "load_timestamp", "day", "user_id"),
-        F.col("event_field.value").alias("value_prop"),
-        F.col("event_field.status").alias("status"),
+        F.col("field_value").alias("value_prop"),
+        F.col("field_status").alias("status"),
     )

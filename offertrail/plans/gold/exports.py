@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -57,7 +58,7 @@ def read_json_text(
     """Write both exports, and return their lines exactly as a consumer will get them."""
     gold_dir = output_dir or new_folder(spark, "gold")
     logs = read_logs(spark, data_dir, PRINTS, TAPS)
-    written = write_exports(logs, find_calendar(logs), gold_dir)
+    written = write_exports(spark, print_exports(logs, find_calendar(logs)), gold_dir)
     return union_all(
         read_text(spark, export_path(gold_dir, name)).select(F.lit(name).alias("export_name"), "*")
         for name in written
@@ -80,16 +81,22 @@ def flagged_prints(logs: DataFrame, calendar: Calendar) -> DataFrame:
     return flagged.withColumnRenamed("day", "day_prints")
 
 
-def write_exports(logs: DataFrame, calendar: Calendar, gold_dir: str) -> dict[str, int]:
-    """Overwrite both exports, and return the rows written to each."""
-    exports = {
+def print_exports(logs: DataFrame, calendar: Calendar) -> dict[str, DataFrame]:
+    """The rows of both exports, by name."""
+    return {
         LAST_WEEK_PRINTS: nested_target_prints(logs, calendar),
         PRINTS_CLICKED: flagged_prints(logs, calendar),
     }
+
+
+def write_exports(
+    spark: SparkSession, exports: Mapping[str, DataFrame], gold_dir: str
+) -> dict[str, int]:
+    """Overwrite exports given by name, and return the rows written to each."""
     writes = [
         partial(write_jsonl, rows, export_path(gold_dir, name)) for name, rows in exports.items()
     ]
-    return dict(zip(exports, run_together(logs.sparkSession, writes)))
+    return dict(zip(exports, run_together(spark, writes)))
 
 
 def export_path(gold_dir: str, name: str) -> str:

@@ -31,22 +31,24 @@ def user_prop_matrix(spark: SparkSession, data_dir: str, *, max_offers: int = 50
     by_size = events.where(is_log(PRINTS, PAYS)).groupBy("value_prop").count()
     largest = by_size.orderBy(F.desc("count"), "value_prop").take(max_offers + 1)
     offers = sorted(row.value_prop for row in largest[:max_offers])
-    listed = constant(offers, "array<string>")
 
+    # One shuffle by user serves the totals and the pivot. Offers without columns get slot 0.
     totals = activity_totals(daily_activity(events).repartition("user_id"), *USER_OFFER)
-    entries = totals.withColumn("measures", F.struct(*MEASURES))
-    users = fold_to_maps(entries, ["user_id"], "value_prop", {"history": "measures"}).withColumn(
-        "slots", F.transform(listed, lambda offer: F.try_element_at("history", offer))
+    slot = F.array_position(constant(offers, "array<string>"), F.col("value_prop"))
+    entries = totals.withColumn("slot", slot)
+    names = [f"{measure}_{column_suffix(offer)}" for offer in offers for measure in MEASURES]
+    matrix = (
+        entries.groupBy("user_id")
+        .pivot("slot", list(range(1, len(offers) + 1)))
+        .agg(*[F.first(measure).alias(measure) for measure in MEASURES])
+        .toDF("user_id", *names)
+        .fillna(0)
     )
-    columns = [
-        F.expr(f"coalesce(slots[{slot}].{measure}, 0) AS {measure}_{column_suffix(offer)}")
-        for slot, offer in enumerate(offers)
-        for measure in MEASURES
-    ]
-    if len(largest) > max_offers:
-        rest = F.map_filter("history", lambda offer, _: ~F.array_contains(listed, offer))
-        columns.append(rest.alias("other_offers"))
-    return users.select("user_id", *columns)
+    if len(largest) <= max_offers:
+        return matrix
+    rest = entries.where(F.col("slot") == 0).withColumn("measures", F.struct(*MEASURES))
+    others = fold_to_maps(rest, ["user_id"], "value_prop", {"other_offers": "measures"})
+    return matrix.join(others, "user_id", "left")
 
 
 def column_suffix(offer: str) -> str:

@@ -50,7 +50,7 @@ def gold_reports(
 def gold_from_wide_table(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Overwrite the four outputs, unless the wide table is empty, and return the entries."""
     wide = read_wide_table(spark, silver_dir)
-    entries = line_up([wide_print_entries(wide), wide_payment_entries(wide)])
+    entries = wide_entries(wide)
     if wide.isEmpty():
         logger.info("The wide table in %s is empty", silver_dir)
     else:
@@ -72,6 +72,11 @@ def wide_click_flags(wide: DataFrame) -> DataFrame:
     return wide.select("user_id", "day_prints", offer, "clicked")
 
 
+def wide_entries(wide: DataFrame) -> DataFrame:
+    """All four measures per user and offer; null where it was not printed, or not paid for."""
+    return line_up([wide_print_entries(wide), wide_payment_entries(wide)])
+
+
 def wide_print_entries(wide: DataFrame) -> DataFrame:
     """The history's wide rows (``views``) and clicked ones (``clicks``) per user and offer."""
     return (

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.csv_text import csv_type
 from offertrail.functions.json_text import json_type
-from offertrail.operators.frames import union_all, with_costly_columns
-from offertrail.operators.landing import csv_records, json_records
+from offertrail.operators.frames import union_all
+from offertrail.operators.joins import lookup_join
+from offertrail.operators.landing import LANDING_FILE, LINE_PLACE, csv_records, json_records
 from offertrail.schemas import LANDING_LINES
 from offertrail.sources.inputs import read_input
 from offertrail.storage import materialize_measured
 
 _OBJECT = "map<string, variant>"
-_FIRST_DEPTH = 3
+_SOURCE = ("file_name", "delivery", "count")
 
 
 def landing_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,46 +46,50 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 def _csv_type_counts(lines: DataFrame) -> DataFrame:
     cells = F.inline(F.arrays_zip("names", "values")).alias("field", "value")
-    values = csv_records(lines).select("delivery", "file_name", cells)
-    return _count_types(values, csv_type(F.col("value")))
+    per_delivery = (
+        csv_records(lines)
+        .select("delivery", "file_name", cells)
+        .groupBy("delivery", "file_name", "field", csv_type(F.col("value")).alias("type"))
+        .count()
+    )
+    return _add_up(per_delivery)
 
 
 def _json_type_counts(lines: DataFrame) -> DataFrame:
-    """Open objects down to some depth, and try twice as deep while any is left unopened."""
+    """Count each file's lines by shape, then take one of each shape apart, level by level."""
+    shape = F.transform_values("record", lambda _, value: F.schema_of_variant(value))
+    shapes = (
+        json_records(lines, _OBJECT)
+        .groupBy(*LANDING_FILE, F.map_entries(shape))
+        .agg(F.count("*").alias("count"), F.min("line_no").alias("line_no"))
+    )
+    examples = lookup_join(lines, shapes.select(*LINE_PLACE, "count"), LINE_PLACE)
     members = F.explode("record").alias("field", "value")
-    top_level = json_records(lines, _OBJECT).select("delivery", "file_name", members)
-    depth = _FIRST_DEPTH
+    values = json_records(examples, _OBJECT).select(*_SOURCE, members)
+    levels = []
     while True:
-        values = top_level
-        for _ in range(depth - 1):
-            values = _open_objects(values)
-        counts, found = materialize_measured(
-            _count_types(values, json_type(F.col("value"))),
-            objects=F.count_if(F.col("type") == "object"),
+        level, found = materialize_measured(
+            values.withColumn("type", json_type(F.col("value"))), objects=F.count_if(_is_object())
         )
+        levels.append(level.where(~_is_object()))
         if not found["objects"]:
-            return counts
-        depth *= 2
+            return _add_up(union_all(levels))
+        values = _members(level.where(_is_object()))
 
 
-def _open_objects(values: DataFrame) -> DataFrame:
-    """Replace each object by its members, and leave all other values as they are."""
-    members = F.col("value").try_cast(_OBJECT)
-    opened = values.withColumn("members", members).select(
-        "*", F.explode_outer("members").alias("key", "member")
-    )
-    return opened.select(
-        "delivery",
-        "file_name",
-        F.concat_ws(".", "field", "key").alias("field"),
-        F.when(F.col("members").isNull(), F.col("value")).otherwise(F.col("member")).alias("value"),
-    )
+def _members(objects: DataFrame) -> DataFrame:
+    members = F.explode(F.col("value").try_cast(_OBJECT)).alias("key", "value")
+    path = F.concat_ws(".", "field", "key").alias("field")
+    return objects.select(*_SOURCE, "field", members).select(*_SOURCE, path, "value")
+
+
+def _is_object() -> Column:
+    return F.col("type") == "object"
 
 
-def _count_types(values: DataFrame, value_type: Column) -> DataFrame:
+def _add_up(counts: DataFrame) -> DataFrame:
     return (
-        with_costly_columns(values, {"type": value_type})
-        .where(F.col("type").isNotNull())
+        counts.where(F.col("type").isNotNull())
         .groupBy("file_name", "field", "type")
-        .agg(F.count("*").alias("count"), F.min("delivery").alias("delivery"))
+        .agg(F.sum("count").alias("count"), F.min("delivery").alias("delivery"))
     )

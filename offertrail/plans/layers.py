@@ -20,9 +20,15 @@ from offertrail.operators.frames import union_all
 from offertrail.operators.loads import stack_loads
 from offertrail.periods import Calendar
 from offertrail.plans.bronze.ingest import ingest_landing
-from offertrail.plans.gold.exports import LAST_WEEK_PRINTS, PRINTS_CLICKED, write_exports
+from offertrail.plans.gold.exports import (
+    LAST_WEEK_PRINTS,
+    PRINTS_CLICKED,
+    print_exports,
+    write_exports,
+)
 from offertrail.plans.gold.report_tables import REPORTS, write_csv_reports
 from offertrail.plans.gold.reports import event_entries
+from offertrail.plans.gold.wide_reports import wide_click_flags, wide_entries
 from offertrail.plans.silver.conform import conform_loads, read_silver_logs
 from offertrail.plans.silver.daily import WIDE_TABLE, write_wide_table
 from offertrail.schemas import LOGS
@@ -49,10 +55,16 @@ _FINISHED = "finished"
 
 @dataclass(frozen=True)
 class RunOptions:
-    """``week_start`` overrides the week of the latest print; ``strict`` fails on bad rows."""
+    """How to build the layers.
+
+    ``week_start`` overrides the week of the latest print. ``strict`` fails on bad rows instead
+    of setting them aside. ``from_wide_table`` makes the click export and the reports count rows
+    of the wide silver table instead of single events.
+    """
 
     week_start: date | None = None
     strict: bool = False
+    from_wide_table: bool = False
 
 
 def run_layer(
@@ -138,7 +150,7 @@ def _build_bronze(
 def _build_silver(
     spark: SparkSession, bronze_dir: str, silver_dir: str, options: RunOptions
 ) -> dict[str, int]:
-    loads = stack_loads(read_layer(spark, bronze_dir, LOGS))
+    loads = stack_loads(read_layer(spark, bronze_dir, LOGS, infer_csv_types=False))
     written = conform_loads(loads, silver_dir, strict=options.strict)
     events, calendar = _recent_silver_events(spark, silver_dir, options)
     return written | {WIDE_TABLE: write_wide_table(events, calendar, silver_dir)}
@@ -148,15 +160,19 @@ def _build_gold(
     spark: SparkSession, silver_dir: str, gold_dir: str, options: RunOptions
 ) -> dict[str, int]:
     events, calendar = _recent_silver_events(spark, silver_dir, options)
+    exports = print_exports(events, calendar)
     entries = event_entries(attributable(events, calendar.history))
-    exports, reports = run_together(
+    if options.from_wide_table:
+        wide = read_layer(spark, silver_dir, [WIDE_TABLE])[WIDE_TABLE]
+        exports[PRINTS_CLICKED], entries = wide_click_flags(wide), wide_entries(wide)
+    exported, reported = run_together(
         spark,
         [
-            partial(write_exports, events, calendar, gold_dir),
+            partial(write_exports, spark, exports, gold_dir),
             partial(write_csv_reports, entries, gold_dir),
         ],
     )
-    return exports | reports
+    return exported | reported
 
 
 def _recent_silver_events(

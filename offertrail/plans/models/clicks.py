@@ -60,7 +60,7 @@ def click_features() -> dict[str, Column]:
         "unclicked": magnitude(unclicked),
         "clicks": magnitude(F.col("clicks_3w")),
         "pays": magnitude(F.col("pays_3w")),
-        "amount": F.round(magnitude(F.col("amount_3w")) / 2),
+        "amount": F.rint(magnitude(F.col("amount_3w")) / 2),
     }
 
 

@@ -68,9 +68,9 @@ def pair_features() -> dict[str, Column]:
     """The models' inputs. Payments count by the day, so that retries do not pass for habit."""
     return {
         "offer": F.col("value_prop"),
-        "views": F.round(magnitude(F.col("views_3w"))),
+        "views": F.rint(magnitude(F.col("views_3w"))),
         "clicks": magnitude(F.col("clicks_3w")),
         "pay_days": magnitude(F.col("pay_days")),
-        "user_clicks": F.round(magnitude(F.col("user_clicks"))),
-        "user_pay_days": F.round(magnitude(F.col("user_pay_days"))),
+        "user_clicks": F.rint(magnitude(F.col("user_clicks"))),
+        "user_pay_days": F.rint(magnitude(F.col("user_pay_days"))),
     }

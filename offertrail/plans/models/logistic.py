@@ -24,7 +24,7 @@ REGULARIZATION = 1e-3
 
 def magnitude(number: Column) -> Column:
     """A count or amount on a signed log scale, in steps of half a doubling."""
-    return F.signum(number) * F.round(2 * F.log2(F.abs(number) + 1)) / 2
+    return F.signum(number) * F.rint(2 * F.log2(F.abs(number) + 1)) / 2
 
 
 def fit_and_save(examples: DataFrame, features: Mapping[str, Column], path: str) -> None:

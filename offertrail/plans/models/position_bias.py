@@ -18,6 +18,7 @@ from offertrail.operators.activity import daily_activity
 from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_OFFER, attributable
 from offertrail.operators.frames import with_costly_columns
+from offertrail.operators.joins import lookup_join
 from offertrail.schemas import PRINTS, TAPS
 from offertrail.session import shuffle_partitions
 from offertrail.sources.files import write_parquet
@@ -27,16 +28,20 @@ from offertrail.storage import collect_bounded, freeze_partitions, materialize,
 INITIAL_VALUE = 0.5
 MAX_POSITIONS = 100_000
 
-Examinations = dict[int | None, float]
+Examinations = dict[int, float]
 
 
 def position_bias_fit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
-    """Estimate how often each position is looked at, and store each user's ``offer_appeal``."""
+    """Estimate how often each position is looked at, and store each user's ``offer_appeal``.
+
+    Prints without a position say nothing about either, and are left out.
+    """
     daily = daily_activity(attributable(read_logs(spark, data_dir, PRINTS, TAPS)), by_position=True)
     pairs = materialize(
-        daily.groupBy(*USER_OFFER, "position")
+        daily.where(F.col("position").isNotNull())
+        .groupBy(*USER_OFFER, "position")
         .agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
         .groupBy(*USER_OFFER)
         .agg(F.sort_array(F.collect_list(F.struct("position", "views", "clicks"))).alias("slots"))
@@ -49,7 +54,8 @@ def position_bias_fit(
         estimates = _iterate(patterns, fitted).select("position", "examination")
         fitted.append(dict(collect_bounded(estimates, MAX_POSITIONS, "screen positions")))
 
-    appeals = pairs.select(*USER_OFFER, _appeal(F.lit(INITIAL_VALUE), fitted).alias("appeal"))
+    by_pattern = patterns.select("slots", _appeal(F.lit(INITIAL_VALUE), fitted).alias("appeal"))
+    appeals = lookup_join(pairs, by_pattern, ["slots"]).select(*USER_OFFER, "appeal")
     write_parquet(appeals, f"{output_dir or new_folder(spark, 'models')}/offer_appeal")
     return _iterate(patterns, fitted)
 
@@ -95,21 +101,12 @@ def _despite_no_click(condition: Column, other: Column) -> Column:
 
 
 def _as_constant(fitted: list[Examinations]) -> Column:
-    """Examinations as parallel arrays, because a map could not hold the null position."""
-    return constant(
-        [
-            {
-                "positions": [position for position in one if position is not None],
-                "values": [one.get(None, INITIAL_VALUE)]
-                + [value for position, value in one.items() if position is not None],
-            }
-            for one in fitted
-        ],
-        "array<struct<positions: array<bigint>, values: array<double>>>",
-    )
+    entries = [[{"key": key, "value": value} for key, value in one.items()] for one in fitted]
+    listed = constant(entries, "array<array<struct<key: bigint, value: double>>>")
+    maps = [F.map_from_entries(listed[place]) for place in range(len(fitted))]
+    return F.array(*maps).cast("array<map<bigint, double>>")
 
 
 def _look_up(examinations: Column, position: Column) -> Column:
-    """A position's value. The first one is for the null position and for any not yet fitted."""
-    place = F.coalesce(F.array_position(examinations["positions"], position), F.lit(0))
-    return F.get(examinations["values"], place.cast("int"))
+    """A position's examination; the initial value before the first iteration has fitted one."""
+    return F.coalesce(F.try_element_at(examinations, position), F.lit(INITIAL_VALUE))

@@ -80,7 +80,7 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if len(offers) == MAX_DIMENSIONS:
         rest = F.aggregate("listed", F.lit(1.0), lambda left, share: left - share)
         vectors = vectors.withColumn("listed", F.array_append("listed", rest))
-    vectors = vectors.withColumn("features", array_to_vector("listed"))
+    vectors = materialize(vectors.withColumn("features", array_to_vector("listed")).drop("listed"))
     model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select(*profiles.columns, "segment")
 

@@ -39,7 +39,7 @@ def export_payments_report_csv(
     return payments_by_prop(spark, data_dir, output_dir=output_dir, file_format="csv")
 
 
-def describe_layer(spark: SparkSession, folder: str) -> DataFrame:
+def describe_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three logs of any layer by name, and list the columns and size of each."""
     return union_all(
         table.select(
@@ -47,5 +47,5 @@ def describe_layer(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(",".join(table.columns)).alias("column_names"),
             F.count("*").alias("row_count"),
         )
-        for name, table in read_layer(spark, folder, LOGS).items()
+        for name, table in read_layer(spark, data_dir, LOGS).items()
     )

@@ -101,17 +101,18 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     *,
+    infer_types: bool = True,
     line_breaks_in_cells: bool = False,
 ) -> DataFrame:
     """Read CSV with a header. Empty cells are null.
 
     Columns bind to ``schema`` by name, where Spark alone would bind them by position, and JSON
     cells are parsed into the nested types that it declares. Without a schema, types are
-    inferred. Allowing line breaks in cells means that each file is read by one task.
+    inferred or cells stay text. Allowing line breaks in cells makes one task read each file.
     """
     cells = spark.read.csv(
         path,
-        inferSchema=schema is None,
+        inferSchema=infer_types and schema is None,
         enforceSchema=False,
         multiLine=line_breaks_in_cells,
         mode="FAILFAST",

@@ -54,20 +54,19 @@ def require_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> di
 
 
 def read_layer(
-    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str] | None = None,
+    *,
+    infer_csv_types: bool = True,
 ) -> dict[str, DataFrame]:
-    """The named tables of a layer, by default all of them."""
-    paths = require_tables(spark, folder, names) if names else table_paths(spark, folder)
-    return {name: read_table(spark, path) for name, path in paths.items()}
-
+    """The named tables of a layer, by default all of them.
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """One table, in the format that its suffix names."""
-    if path.endswith(".csv"):
-        return read_csv(spark, path)
-    if path.endswith(".json"):
-        return read_jsonl(spark, path)
-    return spark.read.parquet(path)
+    Inferring the types of a CSV table costs a pass over it, and would turn an offer named 007
+    into a number. Callers that know the types turn it off.
+    """
+    paths = require_tables(spark, folder, names) if names else table_paths(spark, folder)
+    return {name: _read_table(spark, path, infer_csv_types) for name, path in paths.items()}
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -77,3 +76,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".json"):
         return read_text(spark, path).select()
     return spark.read.parquet(path).select()
+
+
+def _read_table(spark: SparkSession, path: str, infer_csv_types: bool) -> DataFrame:
+    if path.endswith(".csv"):
+        return read_csv(spark, path, infer_types=infer_csv_types)
+    if path.endswith(".json"):
+        return read_jsonl(spark, path)
+    return spark.read.parquet(path)
