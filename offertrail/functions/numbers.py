@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,8 +30,3 @@ def ratio(part: Column, whole: Column) -> Column:
 def bucket_floor(number: Column, edges: Sequence[int]) -> Column:
     """The greatest of ``edges`` that is not above ``number``."""
     return F.coalesce(*[F.when(number >= edge, edge) for edge in sorted(edges, reverse=True)])
-
-
-def constant(value: Any, data_type: str) -> Column:
-    """A list or dict as one constant, rather than as one expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -6,6 +6,8 @@ one row per day, however many events its user has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -47,9 +49,7 @@ def daily_activity(events: DataFrame, *, by_position: bool = False) -> DataFrame
     A print is clicked if any tap has its user, offer and day, at any position. Repeated taps and
     taps without a print add nothing, and a print without a user or an offer is never clicked.
     """
-    taps = F.col("tap_count")
-    if by_position:
-        taps = F.sum(taps).over(by_day().rangeBetween(0, 0))
+    taps = over_days("sum(tap_count)", 0, 0) if by_position else F.col("tap_count")
     clicks = F.when((taps > 0) & is_attributable(), F.col("views")).otherwise(0)
     return (
         daily_counts(events, by_position=by_position)
@@ -74,8 +74,19 @@ def payment_totals(events: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def by_day(*keys: str) -> WindowSpec:
-    """A window over ``keys``, by default user and offer, whose range frames count days."""
-    return Window.partitionBy(*(keys or USER_OFFER)).orderBy(F.unix_date("day"))
+    """A window over ``keys``, by default user and offer, in the order of days."""
+    return Window.partitionBy(*(keys or USER_OFFER)).orderBy("day")
+
+
+def over_days(aggregate: str, first: int, last: int, keys: Sequence[str] = USER_OFFER) -> Column:
+    """A SQL aggregate over the rows from ``first`` to ``last`` days before each row's own day.
+
+    This is written in SQL because the window API has no range frames over dates.
+    """
+    return F.expr(
+        f"{aggregate} OVER (PARTITION BY {', '.join(keys)} ORDER BY day "
+        f"RANGE BETWEEN {first:d} PRECEDING AND {last:d} PRECEDING)"
+    )
 
 
 def with_trailing_totals(daily: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
@@ -83,9 +94,9 @@ def with_trailing_totals(daily: DataFrame, history_days: int = HISTORY_DAYS) ->
 
     Rows without a user or an offer have no history, so they get zeros.
     """
-    before = by_day().rangeBetween(-history_days, -1)
     views, clicks, pays, amount = (
-        F.when(is_attributable(), F.sum(measure).over(before)) for measure in MEASURES
+        F.when(is_attributable(), over_days(f"sum({measure})", history_days, 1))
+        for measure in MEASURES
     )
     totals = [or_zero(views), or_zero(clicks), or_zero(pays), money(amount)]
     return daily.withColumns(dict(zip(FEATURES, totals)))

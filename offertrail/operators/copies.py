@@ -26,13 +26,13 @@ def expand_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     repeated. Neither the number of pieces nor their size grows faster than its square root.
     """
     columns = [name for name in rows.columns if name != copies]
-    count = F.col(copies).cast("bigint")
-    piece_rows = F.greatest(F.ceil(F.sqrt(count)), F.lit(MIN_PIECE_ROWS))
-    pieces = (
-        rows.where(count > 0)
-        .withColumn("piece_start", F.explode(F.sequence(F.lit(0), count - 1, piece_rows)))
-        .withColumn(copies, F.least(piece_rows, count - F.col("piece_start")).cast("int"))
+    piece_rows = f"greatest(ceil(sqrt({copies})), {MIN_PIECE_ROWS})"
+    return (
+        rows.where(f"{copies} > 0")
+        .selectExpr("*", f"explode(sequence(0L, {copies} - 1, {piece_rows})) AS piece_start")
+        .withColumn(copies, F.expr(f"int(least({piece_rows}, {copies} - piece_start))"))
         # A fixed count, because adaptive execution would merge pieces for being small in bytes.
         .repartition(shuffle_partitions(rows.sparkSession), *columns, "piece_start")
+        .selectExpr("*", f"explode(array_repeat(0, {copies}))")
+        .selectExpr(*columns)
     )
-    return pieces.select(*columns, F.explode(F.array_repeat(F.lit(0), copies))).select(*columns)

@@ -20,7 +20,7 @@ def frequencies(rows: DataFrame, column: str) -> DataFrame:
 
 
 def ranked_frequencies(rows: DataFrame, column: str) -> DataFrame:
-    """Frequencies with their ``frequency_rank``. Ties share a rank and leave a gap after it.
+    """Frequencies in the order of ``frequency_rank``. Ties share a rank and leave a gap.
 
     Only the distinct frequencies are sorted. A table of n rows has fewer than sqrt(2n) of them.
     """
@@ -29,7 +29,8 @@ def ranked_frequencies(rows: DataFrame, column: str) -> DataFrame:
     ranks = with_total_before(ties, [F.desc("frequency")], "count", "ahead").select(
         "frequency", (F.col("ahead") + 1).alias("frequency_rank")
     )
-    return lookup_join(counted, ranks, ["frequency"]).select(column, "frequency", "frequency_rank")
+    ranked = lookup_join(counted, ranks, ["frequency"])
+    return ranked.select(column, "frequency", "frequency_rank").orderBy("frequency_rank", column)
 
 
 def check_one_row_each(rows: DataFrame, column: str, table: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from offertrail.functions.constants import is_among
 from offertrail.functions.dates import strict_date
 from offertrail.functions.numbers import AMOUNT
 from offertrail.operators.frames import union_all
@@ -31,24 +32,29 @@ USER_OFFER = ("user_id", "value_prop")
 USER_OFFER_DAY = (*USER_OFFER, "day")
 USER_DAY = ("user_id", "day")
 
+_SCREEN_EVENT_FIELDS = (
+    "day",
+    "user_id",
+    "CAST(event_data.position AS bigint) AS position",
+    "event_data.value_prop AS value_prop",
+    f"CAST(NULL AS {AMOUNT}) AS total",
+)
+_PAYMENT_FIELDS = (
+    "pay_date AS day",
+    "user_id",
+    "CAST(NULL AS bigint) AS position",
+    "value_prop",
+    f"CAST(total AS {AMOUNT}) AS total",
+)
+
 # Up to this many days, looking the text up in a set is cheaper than checking its shape.
 _MAX_LISTED_DAYS = 120
 
 
 def flat_columns(log: str) -> list[Column]:
     """The columns of the stack, taken from one log in its own layout."""
-    if log == PAYS:
-        day, position, value_prop = "pay_date", F.lit(None), "value_prop"
-    else:
-        day, position, value_prop = "day", F.col("event_data.position"), "event_data.value_prop"
-    return [
-        F.lit(log).alias("log_name"),
-        F.col(day).alias("day"),
-        F.col("user_id"),
-        position.cast("bigint").alias("position"),
-        F.col(value_prop).alias("value_prop"),
-        (F.col("total") if log == PAYS else F.lit(None)).cast(AMOUNT).alias("total"),
-    ]
+    fields = _PAYMENT_FIELDS if log == PAYS else _SCREEN_EVENT_FIELDS
+    return [F.expr(field) for field in (f"'{log}' AS log_name", *fields)]
 
 
 def stack_logs(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,12 +64,12 @@ def stack_logs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def is_log(*logs: str) -> Column:
     """Whether a stacked row belongs to one of ``logs``."""
-    return F.col("log_name").isin(*logs)
+    return is_among("log_name", logs)
 
 
 def is_attributable() -> Column:
     """Whether a row names both its user and its offer. Rows that do not match nothing."""
-    return F.col("user_id").isNotNull() & F.col("value_prop").isNotNull()
+    return F.expr("user_id IS NOT NULL AND value_prop IS NOT NULL")
 
 
 def dated(rows: DataFrame, period: Period = ALWAYS) -> DataFrame:
@@ -84,8 +90,8 @@ def dated(rows: DataFrame, period: Period = ALWAYS) -> DataFrame:
 
 def dated_on(rows: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows whose ``day`` text spells one of ``days``, with ``day`` as a date."""
-    listed = rows.where(F.col("day").isin([day.isoformat() for day in days]))
-    return listed.withColumn("day", F.col("day").try_cast("date"))
+    listed = rows.where(is_among("day", [day.isoformat() for day in days]))
+    return listed.withColumn("day", F.expr("try_cast(day AS date)"))
 
 
 def attributable(rows: DataFrame, period: Period = ALWAYS) -> DataFrame:
@@ -125,7 +131,7 @@ class DateReport:
     bad_dates: dict[str, int]
     latest_print: date | None
 
-    def calendar(self, week_start: date | None = None, history_days: int = HISTORY_DAYS) -> Calendar:
+    def calendar(self, week_start: date | None, history_days: int = HISTORY_DAYS) -> Calendar:
         """What :func:`find_calendar` would return, without another scan."""
         if week_start:
             return Calendar(week_start, history_days)

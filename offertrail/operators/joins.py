@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from offertrail.functions.numbers import or_zero
+from offertrail.functions.constants import is_among
 from offertrail.storage import materialize_measured
 
 # Session settings, and their defaults.
@@ -29,8 +29,8 @@ def hot_key_rows(rows: DataFrame) -> int:
 
 def measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """Store ``lookup``, and tell whether what was stored is small enough to broadcast."""
-    row_bytes = sum((_field_bytes(field) for field in lookup.schema), F.lit(0))
-    stored, size = materialize_measured(lookup, bytes=or_zero(F.sum(row_bytes)))
+    row_bytes = " + ".join(map(_field_bytes, lookup.schema))
+    stored, size = materialize_measured(lookup, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"))
     limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     return stored, size["bytes"] <= limit
 
@@ -65,17 +65,17 @@ def hot_key_join(
     hot = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key[0]}L' for key in hot)})")
+    is_hot = is_among(key_hash, [key[0] for key in hot])
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
-def _field_bytes(field: StructField) -> Column:
-    """A generous estimate of the memory that one value takes in a broadcast table."""
+def _field_bytes(field: StructField) -> str:
+    """SQL for a generous estimate of the memory that one value takes in a broadcast table."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(field.name)
+        content = f"octet_length({field.name})"
     elif isinstance(field.dataType, AtomicType):
-        content = F.lit(0)
+        content = "0"
     else:
-        content = F.octet_length(F.col(field.name).cast("string")) * 8
-    return or_zero(content).cast("bigint") + _BYTES_PER_FIELD
+        content = f"8L * octet_length(CAST({field.name} AS string))"
+    return f"{_BYTES_PER_FIELD}L + coalesce({content}, 0)"

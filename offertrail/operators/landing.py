@@ -27,30 +27,31 @@ SKIPPED = "skipped"
 MALFORMED = "malformed"
 BAD_NUMBER = "bad_number"
 
+_ROUTE = f"""
+    CASE WHEN contains(file_name, '/') THEN '{SKIPPED}'
+         WHEN endswith(file_name, '.{JSON}') THEN '{JSON}'
+         WHEN endswith(file_name, '.{CSV}') THEN '{CSV}'
+         ELSE '{SKIPPED}' END"""
+_IS_HEADER = f"{_ROUTE} = '{CSV}' AND line_no = 1"
+
 # What a print or a tap must fit to be well formed, whatever its numbers hold.
 _ANY_SCREEN_EVENT = "struct<event_data: struct<position: string>>"
 
 
 def route() -> Column:
     """How a file is read: by its case-sensitive suffix, and not at all inside a subfolder."""
-    name = F.col("file_name")
-    return (
-        F.when(name.contains("/"), SKIPPED)
-        .when(name.endswith(f".{JSON}"), JSON)
-        .when(name.endswith(f".{CSV}"), CSV)
-        .otherwise(SKIPPED)
-    )
+    return F.expr(_ROUTE)
 
 
 def file_stem() -> Column:
     """The file's name without its suffix; null for a skipped file."""
-    name = F.col("file_name")
-    return F.when(route() != SKIPPED, F.left(name, F.length(name) - F.length(route()) - 1))
+    stem = f"left(file_name, length(file_name) - length({_ROUTE}) - 1)"
+    return F.expr(f"CASE WHEN {_ROUTE} != '{SKIPPED}' THEN {stem} END")
 
 
 def is_record() -> Column:
     """Whether a line should hold a record: it is read, and is neither blank nor a header."""
-    return (route() != SKIPPED) & (F.trim("line_text") != "") & ~_is_header()
+    return F.expr(f"{_ROUTE} != '{SKIPPED}' AND trim(line_text) != '' AND NOT ({_IS_HEADER})")
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 def csv_headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each CSV file."""
-    headers = lines.where(_is_header())
+    headers = _routed(lines, CSV).where(_IS_HEADER)
     return headers.select(*LANDING_FILE, csv_cells(F.col("line_text")).alias("names"))
 
 
@@ -81,7 +82,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     ``values`` is null for a line that does not have exactly one cell for each name.
     """
-    records = lines.where((route() == CSV) & is_record())
+    records = _routed(lines, CSV).where(is_record())
     named = lookup_join(records, csv_headers(lines), LANDING_FILE, "left")
     split = with_costly_columns(named, {"values": csv_cells(F.col("line_text"))})
     fits = F.array_size("values") == F.array_size("names")
@@ -90,7 +91,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 def json_records(lines: DataFrame, data_type: str) -> DataFrame:
     """The records of JSON Lines files with their ``record``; null unless it is one object."""
-    records = lines.where((route() == JSON) & is_record())
+    records = _routed(lines, JSON).where(is_record())
     return with_costly_columns(records, {"record": json_object(F.col("line_text"), data_type)})
 
 
@@ -151,8 +152,9 @@ def log_records(lines: DataFrame) -> DataFrame:
     return union_all([screen_event_records(lines), payment_records(lines)])
 
 
-def _is_header() -> Column:
-    return (route() == CSV) & (F.col("line_no") == 1)
+def _routed(lines: DataFrame, wanted: str) -> DataFrame:
+    # The test of the suffix adds nothing, except that a scan can skip files by it.
+    return lines.where(f"endswith(file_name, '.{wanted}') AND {_ROUTE} = '{wanted}'")
 
 
 def _unreadable(parsed: str, written: Column) -> Column:

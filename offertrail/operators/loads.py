@@ -1,7 +1,7 @@
 """Choosing among the loads of a bronze archive, and conforming their rows.
 
 A load is one source file as it stood at one ``load_timestamp``. A file loaded again replaces its
-earlier loads entirely, so loads are chosen before any row is judged.
+earlier loads entirely, so loads are chosen before any row is checked.
 
 Stacked loads have the columns ``log_name, day, user_id, position, value_prop, total, event_data,
 source_file, load_timestamp``, where ``day`` is text and ``event_data`` is text still to be read.
@@ -64,6 +64,24 @@ def with_replacement_time(loads: DataFrame) -> DataFrame:
     return lookup_join(loads, successors, LOAD)
 
 
+def load_differences(loads: DataFrame) -> DataFrame:
+    """Each record whose number of copies differs from its file's previous load, by ``change``.
+
+    A row counts +1 in its own load and -1 in the next, so one aggregation replaces a join of the
+    archive with itself.
+    """
+    steps = F.expr("stack(2, load_timestamp, 1, replaced_at, -1)").alias("load_timestamp", "step")
+    record = [name for name in loads.columns if name != "load_timestamp"]
+    return (
+        with_replacement_time(loads)
+        .select(*record, steps)
+        .where(F.col("load_timestamp").isNotNull())
+        .groupBy(*record, "load_timestamp")
+        .agg(F.sum("step").alias("change"))
+        .where(F.col("change") != 0)
+    )
+
+
 def with_event_field(rows: DataFrame, key: str = "value_prop") -> DataFrame:
     """Add ``field_value``, the string under ``key`` in the ``event_data`` text, and its status.
 

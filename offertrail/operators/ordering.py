@@ -12,7 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import constant, or_zero
+from offertrail.functions.constants import constant
+from offertrail.functions.numbers import or_zero
 from offertrail.session import shuffle_partitions
 from offertrail.storage import freeze_partitions
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.functions.constants import is_among
 from offertrail.functions.events import same_offer
 from offertrail.operators.copies import count_copies, expand_copies
 from offertrail.operators.events import USER_DAY, dated, is_log
@@ -61,12 +62,12 @@ def combine_user_days(events: DataFrame) -> DataFrame:
     day_hash = f"xxhash64({', '.join(USER_DAY)})"
     work = F.greatest(F.col(PRINTS), F.lit(1)) * rows_per_print()
     large = user_day_sizes(events).where(work >= hot_key_rows(events))
-    hot = large.select(F.expr(day_hash)).take(MAX_HOT_KEYS + 1)
+    hot = large.select(F.expr(day_hash)).orderBy(1).take(MAX_HOT_KEYS + 1)
     if not hot:
         return _combine_rows(events)
     if len(hot) > MAX_HOT_KEYS:
         return _combine_counts(events)
-    is_hot = F.expr(f"{day_hash} IN ({', '.join(f'{day[0]}L' for day in hot)})")
+    is_hot = is_among(day_hash, [day[0] for day in hot])
     return _combine_rows(events.where(~is_hot)).unionByName(_combine_counts(events.where(is_hot)))
 
 

@@ -50,7 +50,7 @@ class Period:
 
     def holds(self, column: str = "day") -> Column:
         """Whether a date column lies in the period."""
-        return F.col(column).between(date_literal(self.first), date_literal(self.last))
+        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")
 
 
 ALWAYS = Period(date.min, date.max)

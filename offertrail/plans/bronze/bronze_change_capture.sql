@@ -12,5 +12,6 @@ changed AS (
 SELECT source_file, load_timestamp, pay_date, total, user_id, value_prop, change_type,
        count(*) AS copies
 FROM changed
-JOIN (SELECT DISTINCT source_file, load_no, load_timestamp FROM numbered) USING (source_file, load_no)
+JOIN (SELECT DISTINCT source_file, load_no, load_timestamp FROM numbered)
+USING (source_file, load_no)
 GROUP BY ALL

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.operators.loads import rows_of, with_replacement_time
+from offertrail.operators.loads import load_differences, rows_of
 from offertrail.schemas import PAYMENT, PAYS
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.ledger import LoadLedger
@@ -41,35 +41,13 @@ def update_change_feed(loads: DataFrame, folder: str) -> DataFrame:
     ledger = LoadLedger(spark, f"{folder}/_ledgers/pay_changes")
     changed = ledger.changed_files(loads)
     if changed is not None:
-        feed.upsert(load_differences(rows_of(loads, changed)), feed.next_batch())
+        differences = load_differences(rows_of(loads, changed))
+        rows = differences.withColumnRenamed("day", "pay_date").withColumns(
+            {
+                "change_type": F.when(F.col("change") > 0, "insert").otherwise("delete"),
+                "copies": F.abs("change"),
+            }
+        )
+        feed.upsert(rows, feed.next_batch())
         ledger.record(changed)
     return feed.read()
-
-
-def load_differences(loads: DataFrame) -> DataFrame:
-    """The records whose number of copies differs from the file's previous load.
-
-    Each row counts +1 in its own load and -1 in the next, so one aggregation replaces a join of
-    the archive with itself.
-    """
-    steps = F.array(
-        F.struct(F.col("load_timestamp").alias("moment"), F.lit(1).alias("step")),
-        F.struct(F.col("replaced_at").alias("moment"), F.lit(-1).alias("step")),
-    )
-    change = F.col("change")
-    return (
-        with_replacement_time(loads)
-        .select("*", F.inline(steps))
-        .where(F.col("moment").isNotNull())
-        .groupBy(
-            "source_file",
-            F.col("moment").alias("load_timestamp"),
-            F.col("day").alias("pay_date"),
-            *("total", "user_id", "value_prop"),
-        )
-        .agg(F.sum("step").alias("change"))
-        .where(change != 0)
-        .withColumn("change_type", F.when(change > 0, "insert").otherwise("delete"))
-        .withColumn("copies", F.abs(change))
-        .drop("change")
-    )

@@ -1,6 +1,8 @@
 """Loading landing files into bronze: one table per file stem, every row with its lineage.
 
-The three logs get their declared types. Any other file keeps whatever columns it has, as text.
+The three logs get their declared types, so any job on the logs can read the bronze folder. Any
+other file keeps whatever columns it has, as text.
+
 Beside the tables, ``_audit`` holds the ``inventory`` of files, the ``quarantine`` of bad lines
 and the ``load_report`` of records per file. A run overwrites what it writes, so running again
 never doubles rows.
@@ -27,6 +29,7 @@ from offertrail.plans.landing.validation import fail_on_first, faulty_lines
 from offertrail.schemas import LOGS, PAYS, SCHEMAS
 from offertrail.session import run_together
 from offertrail.sources.files import read_parquet, store, write_parquet
+from offertrail.sources.inputs import table_path
 from offertrail.sources.landing import read_landing
 from offertrail.sources.layers import audit_path
 from offertrail.storage import collect_bounded, materialize
@@ -67,7 +70,7 @@ def ingest_landing(
 
     good = with_lineage(records.where(F.col("reason").isNull()), load_time or datetime.now(UTC))
     tables = {name: _table_rows(good, name, names) for name, names in columns.items()}
-    outputs = {f"{bronze_dir}/{name}": rows for name, rows in tables.items()}
+    outputs = {table_path(bronze_dir, name): rows for name, rows in tables.items()}
     outputs[audit_path(bronze_dir, "quarantine")] = faulty_lines(records)
     outputs[audit_path(bronze_dir, "load_report")] = _load_report(files, records)
     written = run_together(
@@ -78,12 +81,11 @@ def ingest_landing(
 
 def read_bronze_logs(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The stored rows of the three logs in one flat frame, with their lineage."""
-    stacked = union_all(
-        read_parquet(spark, f"{bronze_dir}/{log}", f"{SCHEMAS[log]}, {LINEAGE_SCHEMA}").select(
-            *flat_columns(log), *LINEAGE
-        )
+    tables = {
+        log: read_parquet(spark, table_path(bronze_dir, log), f"{SCHEMAS[log]}, {LINEAGE_SCHEMA}")
         for log in LOGS
-    )
+    }
+    stacked = union_all(table.select(*flat_columns(log), *LINEAGE) for log, table in tables.items())
     return stacked.select(
         F.col("log_name").alias("table_name"),
         *("delivery", "source_file", "day", "position", "value_prop", "user_id", "total"),

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail import storage
-from offertrail.functions.dates import date_literal, week_start
+from offertrail.functions.dates import date_literal, moment_literal, week_start
 from offertrail.operators.activity import FEATURES, featured_prints, one_row_per_print
 from offertrail.operators.events import dated, is_log
-from offertrail.periods import ALWAYS, WEEK_DAYS, Period, add_days, monday_of
+from offertrail.operators.joins import lookup_join
+from offertrail.operators.loads import FILE, load_differences
+from offertrail.periods import ALWAYS, HISTORY_DAYS, WEEK_DAYS, Period, add_days, monday_of
 from offertrail.schemas import PRINTS
 from offertrail.sources.files import read_parquet, replace_partitions
-from offertrail.sources.inputs import read_logs
+from offertrail.sources.inputs import read_loads, read_logs
 
 WEEKS_PER_PASS = 16
 
@@ -51,6 +53,33 @@ def print_features_backfill(
     return table.read().where(period.holds("week_start"))
 
 
+def stale_feature_weeks(
+    spark: SparkSession, data_dir: str, *, built_at: datetime = datetime(2020, 11, 30, 12)
+) -> DataFrame:
+    """List the weeks whose features, built at ``built_at``, later bronze loads may have changed.
+
+    A row added or removed since then affects its own week and, as history, the three after it.
+    Reloads count only for what they changed. Weeks that had not begun by then are left out.
+    """
+    loads = read_loads(spark, data_dir)
+    is_recent = F.col("load_timestamp") >= moment_literal(built_at)
+    changed_files = loads.where(is_recent).select(*FILE).distinct()
+    changes = load_differences(lookup_join(loads, changed_files, FILE, "semi")).where(is_recent)
+    change = F.col("change")
+    weeks_later = F.explode(F.sequence(F.lit(0), F.lit(HISTORY_DAYS), F.lit(WEEK_DAYS)))
+    return (
+        dated(changes)
+        .withColumn("days_later", weeks_later)
+        .groupBy(F.date_add(week_start(F.col("day")), F.col("days_later")).alias("week_start"))
+        .agg(
+            F.sum(F.greatest(change, F.lit(0))).alias("added_rows"),
+            F.sum(F.greatest(-change, F.lit(0))).alias("removed_rows"),
+            F.max("load_timestamp").alias("last_changed"),
+        )
+        .where(F.col("week_start") <= date_literal(built_at.date()))
+    )
+
+
 class WeeklyFeatures:
     """The stored table, partitioned by ``week_start``, and a status marker for each week."""
 

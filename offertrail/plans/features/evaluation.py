@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import bucket_floor, constant, or_zero
+from offertrail.functions.constants import constant
+from offertrail.functions.numbers import bucket_floor, or_zero
 from offertrail.operators.activity import FEATURES, featured_prints
 from offertrail.operators.events import find_calendar, is_attributable
 from offertrail.operators.frames import union_all

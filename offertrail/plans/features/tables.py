@@ -20,12 +20,7 @@ from offertrail.operators.activity import (
     one_row_per_print,
     with_trailing_totals,
 )
-from offertrail.operators.events import (
-    USER_OFFER_DAY,
-    attributable,
-    latest_print_day,
-    report_dates,
-)
+from offertrail.operators.events import USER_OFFER_DAY, attributable, latest_print_day, report_dates
 from offertrail.periods import HISTORY_DAYS, Calendar
 from offertrail.sources.files import store
 from offertrail.sources.inputs import read_logs
@@ -49,7 +44,8 @@ def print_features(
     calendar = report_dates(logs).calendar(week_start, history_days)
     distinct = featured_prints(logs, calendar.target, calendar.history_days)
     rows = one_row_per_print(distinct, "day", "user_id", "value_prop", "clicked", *FEATURES)
-    return store(rows, f"{output_dir or new_folder(spark, 'gold')}/print_features")
+    output_dir = output_dir or new_folder(spark, "gold")
+    return store(rows, f"{output_dir}/print_features")
 
 
 def print_features_rolling(
@@ -69,7 +65,8 @@ def print_features_rolling(
     rows = one_row_per_print(
         distinct, "day", "user_id", "position", "value_prop", "clicked", *FEATURES
     )
-    return store(rows, f"{output_dir or new_folder(spark, 'gold')}/print_features_rolling")
+    output_dir = output_dir or new_folder(spark, "gold")
+    return store(rows, f"{output_dir}/print_features_rolling")
 
 
 def trailing_window(

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import constant
+from offertrail.functions.constants import constant
 from offertrail.operators.activity import MEASURES, activity_totals, daily_activity
 from offertrail.operators.events import USER_OFFER, is_log
 from offertrail.operators.maps import fold_to_maps

@@ -26,7 +26,8 @@ def order_by_keys(
     lists = distinct_amount_lists(labelled_payments(spark, data_dir), PERIOD_KEYS)
     as_text = lists.withColumn("amounts", F.array_join(F.col("amounts").cast("array<string>"), ","))
     numbered = with_row_numbers(as_text, PERIOD_KEYS, "row_no")
-    write_csv(numbered, f"{output_dir or new_folder(spark, 'gold')}/payment_amounts.csv")
+    output_dir = output_dir or new_folder(spark, "gold")
+    write_csv(numbered, f"{output_dir}/payment_amounts.csv")
     return numbered
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.dates import iso_week_columns, week_start
 from offertrail.functions.numbers import bucket_floor, money, or_zero, ratio
-from offertrail.operators.activity import activity_totals, by_day, daily_activity, featured_prints
+from offertrail.operators.activity import (
+    activity_totals,
+    daily_activity,
+    featured_prints,
+    over_days,
+)
 from offertrail.operators.events import (
     USER_OFFER_DAY,
     attributable,
@@ -42,11 +47,9 @@ def weekly_prop_report(spark: SparkSession, data_dir: str) -> DataFrame:
             money(F.sum("pay_sum")).alias("pay_sum"),
         )
     )
-    week_before = by_day("value_prop").rangeBetween(-WEEK_DAYS, -WEEK_DAYS)
-    change = F.col("views") - or_zero(F.sum("views").over(week_before))
-    return weeks.select(*iso_week_columns(F.col("day")), "*", change.alias("views_change")).drop(
-        "day"
-    )
+    week_before = or_zero(over_days("sum(views)", WEEK_DAYS, WEEK_DAYS, ["value_prop"]))
+    compared = weeks.withColumn("views_change", F.col("views") - week_before)
+    return compared.select(*iso_week_columns(F.col("day")), "*").drop("day")
 
 
 def position_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:

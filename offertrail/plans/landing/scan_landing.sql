@@ -2,7 +2,8 @@ WITH files AS (
     SELECT delivery, file_name,
            coalesce(nullif(regexp_extract(file_name, '^[^/]*\.(json|csv)$', 1), ''), 'skipped')
                AS route,
-           if(route = 'skipped', NULL, regexp_replace(file_name, '\.(json|csv)$', '')) AS table_name,
+           if(route = 'skipped', NULL, regexp_replace(file_name, '\.(json|csv)$', ''))
+               AS table_name,
            count(*) FILTER (trim(line_text, ' ') <> '') AS filled,
            count(*) FILTER (trim(line_text, ' ') <> '' AND line_no > 1) AS filled_below_header
     FROM landing_lines

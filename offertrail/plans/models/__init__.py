@@ -1 +1 @@
-"""Models fitted to the logs, each judged on days that it has not seen where it predicts."""
+"""Models fitted to the logs, each learning only from days before those that it predicts."""

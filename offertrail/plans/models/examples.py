@@ -48,9 +48,8 @@ def weekly_examples(
         )
     )
     user = Window.partitionBy("user_id", "weeks_ago")
-    return pairs.withColumns(
-        {"user_clicks": F.sum("clicks_3w").over(user), "user_pay_days": F.sum("pay_days").over(user)}
-    )
+    totals = {"user_clicks": F.sum("clicks_3w"), "user_pay_days": F.sum("pay_days")}
+    return pairs.withColumns({name: total.over(user) for name, total in totals.items()})
 
 
 def training_rows(examples: DataFrame, outcome: str) -> DataFrame:

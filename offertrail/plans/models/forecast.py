@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offertrail.functions.constants import constant
 from offertrail.functions.dates import date_literal
-from offertrail.functions.numbers import constant
 from offertrail.operators.events import dated, find_calendar, is_log
 from offertrail.periods import WEEK_DAYS
 from offertrail.schemas import PAYS, PRINTS

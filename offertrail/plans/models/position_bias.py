@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import constant
 from offertrail.operators.activity import daily_activity
 from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_OFFER, attributable
-from offertrail.operators.frames import with_costly_columns
 from offertrail.operators.joins import lookup_join
 from offertrail.schemas import PRINTS, TAPS
 from offertrail.session import shuffle_partitions
@@ -30,83 +28,83 @@ MAX_POSITIONS = 100_000
 
 Examinations = dict[int, float]
 
+# A row's appeal (a) after one update for each of the examinations (e) in a list.
+_APPEAL = """
+    aggregate({examinations}, {start}, (a, e) ->
+        aggregate(slots, 1D, (liked, slot) ->
+            liked + slot.clicks + (slot.views - slot.clicks)
+                * a * (1 - e[slot.position]) / (1 - a * e[slot.position])
+        ) / (2 + pair_views)
+    )"""
+
+# The share of a position's unclicked prints that were looked at nonetheless.
+_SEEN_UNCLICKED = "e * (1 - appeal_before) / (1 - e * appeal_before)"
+
 
 def position_bias_fit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
     """Estimate how often each position is looked at, and store each user's ``offer_appeal``.
 
-    Prints without a position say nothing about either, and are left out.
+    Prints without a position say nothing about either, and are left out. Both estimates start
+    from one success in two trials, which keeps rare positions and pairs away from 0 and 1.
     """
-    daily = daily_activity(attributable(read_logs(spark, data_dir, PRINTS, TAPS)), by_position=True)
-    pairs = materialize(
-        daily.where(F.col("position").isNotNull())
-        .groupBy(*USER_OFFER, "position")
-        .agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
-        .groupBy(*USER_OFFER)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "views", "clicks"))).alias("slots"))
+    output_dir = output_dir or new_folder(spark, "models")
+    pairs = materialize(_slots_by_pair(attributable(read_logs(spark, data_dir, PRINTS, TAPS))))
+    patterns = freeze_partitions(
+        count_copies(pairs.select("slots"), "pairs")
+        .repartition(shuffle_partitions(spark), "slots")
+        .withColumn("pair_views", F.expr("aggregate(slots, 0L, (n, slot) -> n + slot.views)"))
     )
-    distinct = count_copies(pairs.select("slots"), "pairs")
-    patterns = freeze_partitions(distinct.repartition(shuffle_partitions(spark), "slots"))
 
-    fitted: list[Examinations] = [{}]
+    positions = patterns.select(F.explode("slots.position")).distinct()
+    positions = collect_bounded(positions, MAX_POSITIONS, "screen positions")
+    fitted = [{position: INITIAL_VALUE for (position,) in positions}]
     for _ in range(iterations - 1):
-        estimates = _iterate(patterns, fitted).select("position", "examination")
-        fitted.append(dict(collect_bounded(estimates, MAX_POSITIONS, "screen positions")))
+        fitted.append(dict(_iterate(patterns, fitted).select("position", "examination").collect()))
 
-    by_pattern = patterns.select("slots", _appeal(F.lit(INITIAL_VALUE), fitted).alias("appeal"))
-    appeals = lookup_join(pairs, by_pattern, ["slots"]).select(*USER_OFFER, "appeal")
-    write_parquet(appeals, f"{output_dir or new_folder(spark, 'models')}/offer_appeal")
+    appeals = patterns.select("slots", _appeal(f"{INITIAL_VALUE}D", fitted).alias("appeal"))
+    by_pair = lookup_join(pairs, appeals, ["slots"]).drop("slots")
+    write_parquet(by_pair, f"{output_dir}/offer_appeal")
     return _iterate(patterns, fitted)
 
 
+def _slots_by_pair(events: DataFrame) -> DataFrame:
+    """Each user's ``slots`` for each offer: its views and clicks at every position."""
+    return (
+        daily_activity(events, by_position=True)
+        .where(F.col("position").isNotNull())
+        .groupBy(*USER_OFFER, "position")
+        .agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
+        .groupBy(*USER_OFFER)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "views", "clicks"))).alias("slots"))
+    )
+
+
 def _iterate(patterns: DataFrame, fitted: list[Examinations]) -> DataFrame:
     """The figures per position after the iteration that starts from the last of ``fitted``."""
-    before = F.col("appeal_before")
-    appeals = with_costly_columns(
-        patterns, {"appeal_before": _appeal(F.lit(INITIAL_VALUE), fitted[:-1])}
-    ).withColumn("appeal", _appeal(before, fitted[-1:]))
-    examination = _look_up(_as_constant(fitted[-1:])[0], F.col("position"))
-    views, clicks = F.col("views") * F.col("pairs"), F.col("clicks") * F.col("pairs")
-    seen = clicks + (views - clicks) * _despite_no_click(examination, before)
+    earlier, latest = fitted[:-1], fitted[-1:]
+    figures = [
+        "sum(pairs * views) AS views",
+        "sum(pairs * clicks) AS clicks",
+        "(1 + sum(pairs * seen)) / (2 + sum(pairs * views)) AS examination",
+        "sum(pairs * views * appeal) / sum(pairs * views) AS mean_appeal",
+    ]
     return (
-        appeals.select("*", F.inline("slots"))
+        patterns.withColumn("appeal_before", _appeal(f"{INITIAL_VALUE}D", earlier))
+        .withColumn("appeal", _appeal("appeal_before", latest))
+        .selectExpr("*", "inline(slots)")
+        .withColumn("e", F.expr(f"{_as_sql(latest)}[0][position]"))
+        .withColumn("seen", F.expr(f"clicks + (views - clicks) * {_SEEN_UNCLICKED}"))
         .groupBy("position")
-        .agg(
-            F.sum(views).alias("views"),
-            F.sum(clicks).alias("clicks"),
-            ((1 + F.sum(seen)) / (2 + F.sum(views))).alias("examination"),
-            (F.sum(views * F.col("appeal")) / F.sum(views)).alias("mean_appeal"),
-        )
+        .agg(*map(F.expr, figures))
     )
 
 
-def _appeal(start: Column, fitted: list[Examinations]) -> Column:
-    """A row's appeal after one update for each of the given examinations."""
-    views = F.aggregate("slots", F.lit(0.0), lambda total, slot: total + slot["views"])
-
-    def update(appeal: Column, examinations: Column) -> Column:
-        def add_liked(total: Column, slot: Column) -> Column:
-            unseen = _despite_no_click(appeal, _look_up(examinations, slot["position"]))
-            return total + slot["clicks"] + (slot["views"] - slot["clicks"]) * unseen
-
-        return F.aggregate("slots", F.lit(1.0), add_liked) / (2 + views)
-
-    return F.aggregate(_as_constant(fitted), start, update)
-
-
-def _despite_no_click(condition: Column, other: Column) -> Column:
-    """The chance that one of the two conditions for a click held, given that there was none."""
-    return condition * (1 - other) / (1 - condition * other)
-
-
-def _as_constant(fitted: list[Examinations]) -> Column:
-    entries = [[{"key": key, "value": value} for key, value in one.items()] for one in fitted]
-    listed = constant(entries, "array<array<struct<key: bigint, value: double>>>")
-    maps = [F.map_from_entries(listed[place]) for place in range(len(fitted))]
-    return F.array(*maps).cast("array<map<bigint, double>>")
+def _appeal(start: str, fitted: list[Examinations]) -> Column:
+    return F.expr(_APPEAL.format(examinations=_as_sql(fitted), start=start))
 
 
-def _look_up(examinations: Column, position: Column) -> Column:
-    """A position's examination; the initial value before the first iteration has fitted one."""
-    return F.coalesce(F.try_element_at(examinations, position), F.lit(INITIAL_VALUE))
+def _as_sql(fitted: list[Examinations]) -> str:
+    maps = [", ".join(f"{position}L, {value!r}D" for position, value in e.items()) for e in fitted]
+    return f"CAST(array({', '.join(f'map({one})' for one in maps)}) AS array<map<bigint, double>>)"

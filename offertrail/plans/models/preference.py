@@ -64,7 +64,8 @@ def count_matchups(events: DataFrame) -> DataFrame:
 def _fit_in_memory(matchups: DataFrame, iterations: int) -> DataFrame:
     table = matchups.toArrow()
     offers = table["value_prop"].unique()
-    own, other = (pc.index_in(table[side], offers).to_numpy() for side in ("value_prop", "opponent"))
+    own = pc.index_in(table["value_prop"], offers).to_numpy()
+    other = pc.index_in(table["opponent"], offers).to_numpy()
     contests, wins = table["contests"].to_numpy(), np.bincount(own, table["wins"].to_numpy())
     strength = np.ones(len(offers))
     for _ in range(iterations):

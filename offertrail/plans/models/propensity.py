@@ -24,7 +24,8 @@ def payment_propensity(
     The model is saved as ``payment_model``. It learns and scores from earlier weeks only, and
     ``paid`` is what then really happened.
     """
-    model_path = f"{output_dir or new_folder(spark, 'models')}/payment_model"
+    output_dir = output_dir or new_folder(spark, "models")
+    model_path = f"{output_dir}/payment_model"
     logs = read_logs(spark, data_dir)
     examples = materialize(weekly_examples(logs, find_calendar(logs)).where("has_history"))
     fit_and_save(training_rows(examples, "paid"), pair_features(), model_path)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import constant
+from offertrail.functions.constants import constant
 from offertrail.operators.events import USER_OFFER, find_calendar
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.ordering import top_rows

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import constant, or_zero
+from offertrail.functions.constants import constant
+from offertrail.functions.numbers import or_zero
 from offertrail.operators.activity import daily_activity
 from offertrail.operators.events import USER_OFFER, attributable, find_calendar
 from offertrail.operators.joins import lookup_join
@@ -37,9 +38,8 @@ def user_segments(
     profiles = materialize(user_profiles(attributable(logs, find_calendar(logs).history)))
     assigned = materialize(_cluster(profiles, segments, seed))
     shares = assigned.select("*", F.posexplode("profile").alias("place", "value_prop", "share"))
-    means = store(
-        _mean_profiles(shares), f"{output_dir or new_folder(spark, 'models')}/segment_profiles"
-    )
+    output_dir = output_dir or new_folder(spark, "models")
+    means = store(_mean_profiles(shares), f"{output_dir}/segment_profiles")
 
     # |x - m|^2 = |m|^2 + sum of x (x - 2m), and the sum only needs the offers that x has.
     mean, share = F.col("mean_share"), F.col("share")
@@ -69,7 +69,8 @@ def user_profiles(events: DataFrame) -> DataFrame:
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add ``segment``. Offers beyond ``MAX_DIMENSIONS`` are clustered on their joint share."""
-    weights = profiles.select(F.explode("profile")).groupBy("key").agg(F.sum("value").alias("weight"))
+    shares = profiles.select(F.explode("profile"))
+    weights = shares.groupBy("key").agg(F.sum("value").alias("weight"))
     offers = [row.key for row in weights.orderBy(F.desc("weight"), "key").take(MAX_DIMENSIONS)]
     if not offers:
         return profiles.withColumn("segment", F.lit(0))

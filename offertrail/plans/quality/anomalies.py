@@ -1,12 +1,12 @@
-"""Rows that distort the reports: payments sent twice, and taps that nothing was shown for."""
+"""What distorts the reports: repeats, stray taps, misspelt offers and users who tap anything."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import money
-from offertrail.operators.activity import by_day, daily_counts
+from offertrail.functions.numbers import money, ratio
+from offertrail.operators.activity import daily_activity, daily_counts, over_days
 from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_DAY, USER_OFFER, attributable, dated, is_attributable
 from offertrail.schemas import PAYS, PRINTS, TAPS
@@ -29,7 +29,7 @@ def orphan_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Both windows need only a user's daily rows together, so they share this shuffle.
     daily = daily_counts(dated(read_logs(spark, data_dir, PRINTS, TAPS))).repartition("user_id")
-    shown_day_before = F.sum("views").over(by_day().rangeBetween(-1, -1)) > 0
+    shown_day_before = over_days("sum(views)", 1, 1) > 0
     shown_anything = F.sum("views").over(Window.partitionBy(*USER_DAY)) > 0
     reason = (
         F.when(~is_attributable(), "null_key")
@@ -43,3 +43,37 @@ def orphan_taps(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("tap_count") > 0) & ~is_matched)
         .select("day", *USER_OFFER, "tap_count", "reason")
     )
+
+
+def offer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List offer names that differ from a more common one only in case, spaces or Unicode form.
+
+    All jobs compare offers exactly, so each such spelling splits an offer's history and can cost
+    it clicks. ``share`` is the part of the offer's rows, in all three logs, that are spelt so.
+    """
+    logs = read_logs(spark, data_dir).where(F.col("value_prop").isNotNull())
+    spellings = count_copies(logs.select("value_prop"), "records")
+    alike = Window.partitionBy(F.collate(F.trim("value_prop"), "UNICODE_CI"))
+    usual = F.first("value_prop").over(alike.orderBy(F.desc("records"), "value_prop"))
+    return spellings.select(
+        "value_prop",
+        usual.alias("usual_spelling"),
+        "records",
+        ratio(F.col("records"), F.sum("records").over(alike)).alias("share"),
+    ).where(F.col("value_prop") != F.col("usual_spelling"))
+
+
+def indiscriminate_clickers(
+    spark: SparkSession, data_dir: str, *, min_rate: float = 0.5, min_chances: int = 10
+) -> DataFrame:
+    """List the users who click most of what they see, so that their clicks show no preference.
+
+    Each offer shown on a day is one chance to click, however often it was printed.
+    """
+    daily = daily_activity(attributable(read_logs(spark, data_dir, PRINTS, TAPS)))
+    return (
+        daily.groupBy("user_id")
+        .agg(F.count("*").alias("chances"), F.count_if(F.col("clicks") > 0).alias("taken"))
+        .withColumn("click_rate", ratio(F.col("taken"), F.col("chances")))
+        .where((F.col("chances") >= min_chances) & (F.col("click_rate") >= min_rate))
+    )

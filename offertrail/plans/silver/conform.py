@@ -44,13 +44,13 @@ def conform_loads(loads: DataFrame, silver_dir: str, *, strict: bool = False) ->
     """
     current = current_rows(loads)
     needed_text = F.when(F.col("reason").isNotNull(), F.col("event_data"))
-    judged = materialize(with_faults(current).withColumn("event_data", needed_text))
-    refused = judged.where(F.col("reason").isNotNull())
+    checked = materialize(with_faults(current).withColumn("event_data", needed_text))
+    refused = checked.where(F.col("reason").isNotNull())
     if strict:
         for row in refused.take(1):
             raise BadDataError(f"{row.source_file} has a row with {row.reason}")
 
-    kept = judged.where(F.col("reason").isNull())
+    kept = checked.where(F.col("reason").isNull())
     expected, quarantined, *written = run_together(
         loads.sparkSession,
         [

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offertrail.functions.dates import strict_date
 from offertrail.functions.numbers import money
 from offertrail.operators.activity import daily_activity
-from offertrail.operators.events import dated, dated_on, is_attributable
-from offertrail.operators.loads import current_rows, loaded_before, readable_logs, rows_of
+from offertrail.operators.events import dated_on, is_attributable
+from offertrail.operators.loads import LOAD, latest_loads, loaded_before, readable_logs, rows_of
 from offertrail.plans.bronze.merge import WEEKLY_CUTOFFS
 from offertrail.session import run_together
 from offertrail.sources.files import read_parquet, replace_partitions
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.ledger import LoadLedger
-from offertrail.storage import new_folder
+from offertrail.storage import materialize, new_folder
 
 TOTALS_SCHEMA = (
     "day date, user_id bigint, value_prop string, "
@@ -57,15 +59,20 @@ class DailyTotals:
         A day is touched if any load of a changed file has it, so days that a reload emptied are
         cleared too. Days are rebuilt whole rather than adjusted, which makes a repeat harmless.
         """
-        changed = self.ledger.changed_files(archive)
+        # The only pass over the whole archive. All that follows is limited to the touched days.
+        day = strict_date(F.col("day")).alias("day")
+        index = materialize(archive.select(*LOAD, day).distinct())
+        changed = self.ledger.changed_files(index)
         if changed is None:
             return []
-        touched = dated(rows_of(archive, changed).select("day").distinct())
-        found, current = run_together(self.spark, [touched.collect, lambda: current_rows(archive)])
+        touched = index.join(changed, list(LOAD), "semi").select("day").dropna().distinct()
+        found, current = run_together(
+            self.spark, [touched.collect, partial(rows_of, archive, latest_loads(index))]
+        )
         days = sorted(row.day for row in found)
         events = readable_logs(dated_on(current, days)).where(is_attributable())
         totals = daily_activity(events).withColumn("pay_sum", money(F.col("pay_sum")))
-        replace_partitions(totals, self.path, "day", days)
+        replace_partitions(totals.hint("rebalance", "day"), self.path, "day", days)
         self.ledger.record(changed)
         return days
 

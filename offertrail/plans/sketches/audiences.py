@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.operators.activity import by_day
+from offertrail.operators.activity import over_days
 from offertrail.operators.events import attributable, find_calendar
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.ordering import with_row_numbers
@@ -28,7 +28,8 @@ def approx_trailing_reach(
     One sketch per day and offer is stored, and all estimates come from the stored sketches.
     """
     prints = attributable(read_logs(spark, data_dir, PRINTS))
-    path = f"{output_dir or new_folder(spark, 'silver')}/daily_audiences"
+    output_dir = output_dir or new_folder(spark, "silver")
+    path = f"{output_dir}/daily_audiences"
     return trailing_reach(store(daily_audiences(prints), path))
 
 
@@ -39,13 +40,13 @@ def daily_audiences(prints: DataFrame) -> DataFrame:
 
 def trailing_reach(audiences: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Daily and trailing numbers of viewers from :func:`daily_audiences`."""
-    before = by_day("value_prop").rangeBetween(-history_days, -1)
+    before = over_days("hll_union_agg(audience)", history_days, 1, ["value_prop"])
     # The sketches are few but costly to merge, so they are spread by count and not by bytes.
     spread = audiences.repartition(shuffle_partitions(audiences.sparkSession), "value_prop")
     return spread.select(
         *("day", "value_prop", "views"),
         F.hll_sketch_estimate("audience").alias("viewers"),
-        F.hll_sketch_estimate(F.hll_union_agg("audience").over(before)).alias("viewers_3w"),
+        F.hll_sketch_estimate(before).alias("viewers_3w"),
     )
 
 
@@ -57,7 +58,8 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     add up to beyond their union.
     """
     logs = read_logs(spark, data_dir, PRINTS)
-    audiences = attributable(logs, find_calendar(logs).history).groupBy("value_prop").agg(_audience())
+    prints = attributable(logs, find_calendar(logs).history)
+    audiences = prints.groupBy("value_prop").agg(_audience())
     numbered = with_row_numbers(audiences, ["value_prop"], "number").withColumn(
         "users", F.hll_sketch_estimate("audience")
     )

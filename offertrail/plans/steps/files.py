@@ -18,7 +18,8 @@ def export_payments_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the whole payments log as CSV. Empty text comes back as null."""
-    path = f"{output_dir or new_folder(spark, 'export')}/{PAYS}.csv"
+    output_dir = output_dir or new_folder(spark, "export")
+    path = f"{output_dir}/{PAYS}.csv"
     write_csv(read_input(spark, data_dir, PAYS), path)
     return read_csv(spark, path, SCHEMAS[PAYS], line_breaks_in_cells=True)
 
@@ -27,7 +28,8 @@ def export_taps_jsonl(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the whole taps log as nested JSON Lines; the result is shown flattened."""
-    path = f"{output_dir or new_folder(spark, 'export')}/{TAPS}.json"
+    output_dir = output_dir or new_folder(spark, "export")
+    path = f"{output_dir}/{TAPS}.json"
     write_jsonl(read_input(spark, data_dir, TAPS), path)
     return read_jsonl(spark, path, SCHEMAS[TAPS]).select("day", "event_data.*", "user_id")
 

@@ -45,7 +45,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     """Read a Parquet table of a known schema; no rows if nothing has been written yet."""
     if not storage.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*_as_struct(schema).names)
+    return spark.read.schema(schema).parquet(path).selectExpr(*_as_struct(schema).names)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -61,8 +61,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, dates: Collectio
     """
     observation = Observation()
     (
-        rows.hint("rebalance", column)
-        .observe(observation, F.collect_set(column).alias("dates"))
+        rows.observe(observation, F.collect_set(column).alias("dates"))
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy=column)
     )
@@ -138,7 +137,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def _overwrite(rows: DataFrame, path: str, save: Callable[[DataFrameWriter], None]) -> int:
     observation = Observation()
-    save(rows.observe(observation, F.count("*").alias("rows")).write.mode("overwrite"))
+    save(rows.observe(observation, F.expr("count(*) AS rows")).write.mode("overwrite"))
     written = observation.get["rows"]
     logger.info("Wrote %d rows to %s", written, path)
     return written

@@ -13,10 +13,17 @@ from offertrail.schemas import LOAD_TABLES, LOGS, SCHEMAS
 FILES_PER_BATCH = 1000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Tables by name, with their declared schemas. Names all missing ones at once."""
     _require(spark, data_dir, names)
-    return {name: spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name)) for name in names}
+    return {
+        name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names
+    }
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +48,7 @@ def stream_input(
 ) -> DataFrame:
     """One table as a stream of its present and future files, with its declared schema."""
     _require(spark, data_dir, (name,))
-    path = _path(data_dir, name)
+    path = table_path(data_dir, name)
     if storage.is_file(spark, path):
         # A file stream takes a folder or a glob, so a lone file is named by a glob.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -58,11 +65,7 @@ def stream_logs(
     )
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def _require(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> None:
-    missing = [name for name in names if not storage.exists(spark, _path(data_dir, name))]
+    missing = [name for name in names if not storage.exists(spark, table_path(data_dir, name))]
     if missing:
         raise MissingTableError(data_dir, missing)

@@ -12,22 +12,31 @@ from pyspark.sql import functions as F
 
 from offertrail import storage
 from offertrail.operators.joins import lookup_join
-from offertrail.operators.landing import CSV, JSON, LANDING_FILE, SKIPPED, route
+from offertrail.operators.landing import CSV, JSON, LANDING_FILE
 from offertrail.schemas import LANDING_LINES, SCHEMAS
 from offertrail.sources.files import no_rows
 
+_ROUTED_FILES = f"*.{{{JSON},{CSV}}}"
+
+# The scheme and any host at the start of a file's URI.
+_URI_START = r"\A[^/]*+(?://[^/]*+)?+"
+
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """``delivery`` and ``file_name`` of every file, subfolders included, without opening any."""
-    if not storage.matches_anything(spark, f"{landing}/*"):
+    if not storage.has_content(spark, landing):
         return no_rows(spark, SCHEMAS[LANDING_LINES]).select(*LANDING_FILE)
+    place = rf"{_URI_START}(?:/([^/]+)){{{storage.path_depth(spark, landing)}}}/(.+)"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return files.select(*_place(F.col("_metadata.file_path"), storage.path_depth(spark, landing)))
+    return files.where(F.col("_metadata.file_path").rlike(place)).select(
+        _decoded(F.regexp_extract("_metadata.file_path", place, 1)).alias("delivery"),
+        _decoded(F.regexp_extract("_metadata.file_path", place, 2)).alias("file_name"),
+    )
 
 
 def has_landing_lines(spark: SparkSession, landing: str) -> bool:
-    """Whether :func:`read_landing` would find anything."""
-    return not _lines_by_block(spark, landing).isEmpty()
+    """Whether there is anything for :func:`read_landing` to read."""
+    return storage.has_content(spark, f"{landing}/{_ROUTED_FILES}")
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
@@ -37,40 +46,33 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     the lines of the blocks before, so numbering needs no shuffle of the text. The files are read
     once, into a table that keeps those places fixed.
     """
+    if not has_landing_lines(spark, landing):
+        return no_rows(spark, SCHEMAS[LANDING_LINES])
     lines = storage.materialize(_lines_by_block(spark, landing))
-    blocks = lines.groupBy("path", "block").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    blocks = blocks.select(
-        "path",
-        "block",
-        *_place(F.col("path"), storage.path_depth(spark, landing)),
-        (last_line_no - F.col("last_serial")).alias("shift"),
-    )
-    return lookup_join(lines, blocks.where(route() != SKIPPED), ["path", "block"]).select(
-        *LANDING_FILE, (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    block = [*LANDING_FILE, "block"]
+    last_line_no = F.sum("lines").over(Window.partitionBy(*LANDING_FILE).orderBy("block"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
     )
+    numbered = lookup_join(lines, shifts, block)
+    return numbered.selectExpr(*LANDING_FILE, "serial + shift AS line_no", "line_text")
 
 
 def _lines_by_block(spark: SparkSession, landing: str) -> DataFrame:
-    pattern = f"{landing}/*.{{{JSON},{CSV}}}"
-    if not storage.matches_anything(spark, pattern):
-        return no_rows(spark, "path string, block bigint, serial bigint, line_text string")
-    return spark.read.text(pattern, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
+    uri = F.col("_metadata.file_path")
+    outside_subfolders = rf"{_URI_START}(?:/[^/]++){{{storage.path_depth(spark, landing) + 1}}}\z"
+    text = spark.read.text(landing, pathGlobFilter=_ROUTED_FILES, recursiveFileLookup=True)
+    return text.where(uri.rlike(outside_subfolders)).select(
+        _decoded(F.substring_index(F.substring_index(uri, "/", -2), "/", 1)).alias("delivery"),
+        _decoded(F.substring_index(uri, "/", -1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
 
 
-def _place(uri: Column, folder_depth: int) -> list[Column]:
-    """Split a file's URI into the name of its landing folder and its path inside it."""
-    encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?/", "")
-    names = F.split(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/")
-    inside = F.slice(names, folder_depth + 1, F.size(names))
-    return [
-        F.get(names, folder_depth - 1).alias("delivery"),
-        F.array_join(inside, "/").alias("file_name"),
-    ]
+def _decoded(uri_part: Column) -> Column:
+    """Undo percent escapes. Unlike in a web form, a plus sign in a path stands for itself."""
+    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

@@ -11,6 +11,7 @@ import shutil
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -82,16 +83,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matches_anything(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob names at least one file or folder."""
+def has_content(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names at least one folder or file that holds something."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return any(
+        file_system.getContentSummary(match.getPath()).getLength()
+        for match in file_system.globStatus(location) or ()
+    )
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def path_depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).depth()
+    return urlsplit(qualified(spark, path)).path.count("/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -90,7 +90,8 @@ def stream_print_enrichment(
     """Attach the fixed three-week history to each print of one week as it arrives."""
     prints = stream_logs(spark, data_dir, PRINTS)
     serving_dir = output_dir or new_folder(spark, "serving")
-    return print_enrichment_job(prints, read_logs(spark, data_dir), week_start, serving_dir).catch_up()
+    job = print_enrichment_job(prints, read_logs(spark, data_dir), week_start, serving_dir)
+    return job.catch_up()
 
 
 def print_enrichment_job(

@@ -25,9 +25,10 @@ DAYS = 67
 def awkward_tables(seed=7):
     """Rows for every input table."""
     draw = random.Random(seed)
+    eager = [event(f"2020-12-{day}", 8, "point") for day in range(20, 30)]
     return {
-        "prints": [_event(draw) for _ in range(900)] + [event("2020-01-07", 1, "point")],
-        "taps": [_event(draw, days_ahead=20) for _ in range(500)],
+        "prints": [_event(draw) for _ in range(900)] + [event("2020-01-07", 1, "point")] + eager,
+        "taps": [_event(draw, days_ahead=20) for _ in range(500)] + eager[::2],
         "pays": [_payment(draw) for _ in range(500)] + [payment("2020-12-20", 6, "unshown", None)],
         "print_loads": _archive(draw, _event_as_text),
         "tap_loads": _archive(draw, _event_as_text),
@@ -85,7 +86,10 @@ def _archive(draw, make_row):
 
 def _landing(draw):
     lines = []
-    headers = [["pay_date", "total", "user_id", "value_prop"], ["value_prop", "user_id", "pay_date"]]
+    headers = [
+        ["pay_date", "total", "user_id", "value_prop"],
+        ["value_prop", "user_id", "pay_date"],
+    ]
     for delivery, header in zip(["week 1", "week+2%"], headers):
         lines += file_lines(delivery, "prints.json", [_json_line(draw) for _ in range(300)])
         lines += file_lines(delivery, "taps.json", [_json_line(draw) for _ in range(100)])

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Realistic tables, large enough to judge a model on."""
+    """Realistic tables, large enough to evaluate a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

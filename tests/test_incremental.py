@@ -93,7 +93,7 @@ def test_rolled_report_equals_the_new_one_after_a_stop_and_a_repeat(spark, awkwa
     assert file_states(tmp_path) == before
     assert_matches_definition(changes, "payments_report_refresh", awkward_dir)
     assert {row.action for row in changes.collect()} == {"insert", "update", "delete", "keep"}
-    new = changes.where("action != 'delete'").select("user_id", "value_prop", "new_count", "new_sum")
+    new = changes.where("action != 'delete'").drop("action", "old_count", "old_sum")
     assert bag(RollingPaymentsReport(spark, str(tmp_path)).table.read()) == bag(new)
     with pytest.raises(ValueError, match="already moved past"):
         refresh(week_start=date(2020, 11, 16))

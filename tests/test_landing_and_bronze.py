@@ -45,7 +45,8 @@ def bronze(spark, landing, tmp_path_factory):
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, settings, landing):
     settings("spark.sql.files.maxPartitionBytes", 4000)
     skipped = {"TAPS.JSON", "old/prints.json", "notes.txt"}
-    assert bag(read_landing(spark, landing)) == bag(line for line in LINES if line[1] not in skipped)
+    expected = [line for line in LINES if line[1] not in skipped]
+    assert bag(read_landing(spark, landing)) == bag(expected)
 
 
 def test_one_folder_is_one_delivery(spark, landing):
@@ -68,14 +69,16 @@ def test_a_rerun_leaves_each_good_line_once_with_its_lineage(spark, bronze, awkw
         FROM landed WHERE fault IS NULL""",
     )
     stored = read_bronze_logs(spark, bronze)
-    assert bag(stored.withColumn("load_timestamp", F.unix_seconds("load_timestamp"))) == bag(expected)
+    in_seconds = stored.withColumn("load_timestamp", F.unix_seconds("load_timestamp"))
+    assert bag(in_seconds) == bag(expected)
 
 
 def test_bad_lines_are_quarantined_with_their_place(spark, bronze, awkward_dir):
     expected = sql_rows(
         awkward_dir,
         """-- uses: landing
-        SELECT delivery, file_name, line_no, fault, line_text FROM landed WHERE fault IS NOT NULL""",
+        SELECT delivery, file_name, line_no, fault, line_text
+        FROM landed WHERE fault IS NOT NULL""",
     )
     expected.append(("extras", "offers.csv", 4, "malformed", "too,many,cells"))
     assert bag(spark.read.parquet(f"{bronze}/_audit/quarantine")) == bag(expected)
@@ -113,7 +116,7 @@ def test_clashes_are_logged_and_odd_names_stay_distinct(spark, tmp_path, caplog)
         written = ingest_landing(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/out")
     assert written == {"a_b": 2}
     assert "d/a.b.csv shares its stem" in caplog.text
-    stored = spark.read.parquet(f"{tmp_path}/out/a_b").select("X", "my_col", "source_file_", "x_")
+    stored = read_layer(spark, f"{tmp_path}/out")["a_b"].select("X", "my_col", "source_file_", "x_")
     assert bag(stored) == bag([("2", "4", "3", "1"), (None, None, None, "5")])
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from offertrail import cli
 from offertrail.errors import BadDataError, MissingTableError
+from offertrail.plans.features.tables import print_features
 from offertrail.plans.gold.report_tables import read_csv_entries
 from offertrail.plans.layers import run_all_layers, run_layer
 from offertrail.plans.silver.conform import silver_conform
@@ -45,7 +46,9 @@ def landed_logs(awkward_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("landed"), **logs)
 
 
-def test_a_stopped_run_resumes_and_a_rerun_overwrites(spark, landing, landed_logs, tmp_path, capsys):
+def test_a_stopped_run_resumes_and_a_rerun_overwrites(
+    spark, landing, landed_logs, tmp_path, capsys
+):
     lake = str(tmp_path)
     with stopped_before_marker("silver/_status", "finished"):
         run_all_layers(spark, landing, lake)
@@ -58,7 +61,10 @@ def test_a_stopped_run_resumes_and_a_rerun_overwrites(spark, landing, landed_log
     assert len(counts) == 9
     assert all(row.row_count > 0 for row in counts)
     assert_matches_definition(read_wide_table(spark, f"{lake}/silver"), "silver_daily", landed_logs)
-    assert_matches_definition(read_csv_entries(spark, f"{lake}/gold"), "read_map_report", landed_logs)
+    entries = read_csv_entries(spark, f"{lake}/gold")
+    assert_matches_definition(entries, "read_map_report", landed_logs)
+    features = print_features(spark, f"{lake}/bronze")
+    assert_matches_definition(features, "print_features", landed_logs)
 
     assert bag(run_all_layers(spark, landing, lake)) == bag(counts)
     assert file_states(f"{lake}/bronze") != bronze_files

@@ -19,7 +19,8 @@ def test_history_and_target_tile_the_span(latest, history_days):
 
 
 def test_history_crosses_the_end_of_a_year():
-    assert Calendar.week_of(date(2021, 1, 6)).history == Period(date(2020, 12, 14), date(2021, 1, 3))
+    history = Calendar.week_of(date(2021, 1, 6)).history
+    assert history == Period(date(2020, 12, 14), date(2021, 1, 3))
 
 
 def test_dates_at_the_ends_of_the_calendar_do_not_overflow():

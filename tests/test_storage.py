@@ -121,6 +121,7 @@ def test_upserts_replace_and_delete_keys(spark, tmp_path, snapshot_every, live_b
 
 def test_a_group_is_replaced_whole(spark, tmp_path):
     table = GroupUpsertTable(spark, str(tmp_path), "key string, n int", ["key"], 2)
-    for batch, values in enumerate(["('a', 1), ('a', 2), ('b', 1), ('b', 1)", "('a', 3)", "('c', 4)"]):
+    batches = ["('a', 1), ('a', 2), ('b', 1), ('b', 1)", "('a', 3)", "('c', 4)"]
+    for batch, values in enumerate(batches):
         table.upsert(rows_of(spark, values, "key, n"), batch)
     assert bag(table.read()) == bag([("a", 3), ("b", 1), ("b", 1), ("c", 4)])

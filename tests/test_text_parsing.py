@@ -48,7 +48,8 @@ def test_short_and_long_periods_refuse_the_same_dates(spark, period):
 
 scalars = st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text()
 literals = st.recursive(
-    scalars, lambda inner: st.lists(inner) | st.dictionaries(st.just("value_prop") | st.text(), inner)
+    scalars,
+    lambda inner: st.lists(inner) | st.dictionaries(st.just("value_prop") | st.text(), inner),
 )
 
 
@@ -116,7 +117,8 @@ def test_a_line_must_be_exactly_one_json_object(spark):
         '{"n": 1}],"seal":0}',
     ]
     expected = good | dict.fromkeys(bad)
-    assert evaluate(spark, lambda line: json_object(line, "struct<n: bigint>"), expected) == expected
+    parsed = evaluate(spark, lambda line: json_object(line, "struct<n: bigint>"), expected)
+    assert parsed == expected
 
 
 def test_json_types_are_as_written(spark):

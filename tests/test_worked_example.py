@@ -107,7 +107,8 @@ def test_reports_from_the_wide_table_inflate_views_and_lose_payments(spark, exam
 
 
 def test_taps_never_multiply_prints(spark, example):
-    assert sorted(row.clicked for row in prints_clicked(spark, example).collect()) == [0] * 2 + [1] * 5
+    flags = [row.clicked for row in prints_clicked(spark, example).collect()]
+    assert sorted(flags) == [0] * 2 + [1] * 5
 
 
 def test_exports_spell_out_nulls(spark, tmp_path):
