@@ -1,12 +1,14 @@
 """Reading one field from the text of a Python dict, without ever running that text.
 
 Such text is not JSON: it has None, True and False, either kind of quote, and escapes of its own.
-So it is handed to Python's parser, and only literals are accepted from the syntax tree.
+Flat dicts without escapes, nearly all of them, are read by a pattern in the JVM. The others are
+handed to Python's parser, and only literals are accepted from its syntax tree.
 """
 
 from __future__ import annotations
 
 import ast
+import re
 import sys
 import warnings
 
@@ -23,6 +25,9 @@ MISSING = "missing"
 UNPARSEABLE = "unparseable"
 ABSENT = "absent"
 
+_PLAIN_STRING = r"'[^'\\\r\n\x00]*+'" + "|" + r'"[^"\\\r\n\x00]*+"'
+_PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|None|True|False"
+
 
 def dict_field(text: Column, key: str) -> Column:
     """:func:`read_dict_field` as a column of ``struct<value, status>``."""
@@ -31,7 +36,14 @@ def dict_field(text: Column, key: str) -> Column:
         fields = [read_dict_field(one, key) for one in texts.to_pylist()]
         return pa.array(fields, pa.struct([("value", pa.string()), ("status", pa.string())]))
 
-    return F.arrow_udf(read_batch, "value string, status string")(text)
+    written = F.regexp_extract(text, _flat_dict_pattern(key), 1)
+    is_string = F.left(written, F.lit(1)).isin("'", '"')
+    by_pattern = F.struct(
+        F.when(is_string, written.substr(F.lit(2), F.length(written) - 2)).alias("value"),
+        F.when(is_string, OK).otherwise(MISSING).alias("status"),
+    )
+    by_parser = F.arrow_udf(read_batch, "value string, status string")
+    return F.when(written != "", by_pattern).otherwise(by_parser(F.when(written == "", text)))
 
 
 def read_dict_field(text: str | None, key: str) -> tuple[str | None, str]:
@@ -48,6 +60,14 @@ def read_dict_field(text: str | None, key: str) -> tuple[str | None, str]:
     return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace"), OK
 
 
+def _flat_dict_pattern(key: str) -> str:
+    """Matches a whole flat dict, and captures the last value of ``key`` as it is written."""
+    name = re.escape(key)
+    wanted = f"""(?:'{name}'|"{name}"): ({_PLAIN_VALUE})"""
+    other = f"(?:{_PLAIN_STRING}): (?:{_PLAIN_VALUE})"
+    return rf"\A\{{(?:(?:{wanted}|{other})(?:, |(?=\}})))*+\}}\z"
+
+
 def _dict_literal(text: str) -> dict | None:
     try:
         with warnings.catch_warnings():

@@ -86,6 +86,21 @@ def test_event_text_is_classified_and_never_run(spark, tmp_path):
     assert not witness.exists()
 
 
+def test_the_pattern_for_flat_dicts_agrees_with_pythons_parser(spark):
+    draw = random.Random(4)
+    keys = ["'value_prop'", '"value_prop"', "'other'", r"'value_\x70rop'", "1"]
+    values = ["'a'", '"it\'s"', "''", "'乗🎁'", r"'a\'b'", "\"x', 'value_prop': 'y\"", "'}'"]
+    values += ["None", "True", "none", "0", "-1.5", "01", "1.", "[]", "{'value_prop': 'z'}", "'a"]
+    entries = [f"{key}: {value}" for key in keys for value in values]
+    cases = {
+        "{" + ", ".join(draw.choices(entries, k=draw.randrange(4))) + draw.choice(["}", ", }", ""])
+        for _ in range(5000)
+    }
+    cases.add("{" + "'n': 1, " * 20_000 + "'value_prop': 'long'}")
+    for text, *found in with_event_field(texts(spark, cases, "event_data")).collect():
+        assert tuple(found) == read_dict_field(text, "value_prop"), text
+
+
 def test_csv_cells_invert_a_standard_writer(spark):
     draw = random.Random(1)
     records = [
