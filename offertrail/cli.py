@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     lake = commands.add_parser("all", help="build all three layers, or resume a stopped run")
     lake.add_argument("landing", help="a landing folder, or a glob of them")
     lake.add_argument("lake", help="the folder that gets bronze, silver and gold")
+    lake.add_argument("--restart", action="store_true", help="start over instead of resuming")
     lake.set_defaults(command=_all)
 
     for building in (layer, lake):
@@ -80,7 +81,8 @@ def _layer(options: argparse.Namespace) -> None:
 
 
 def _all(options: argparse.Namespace) -> None:
-    counts = run_all_layers(build_session(), options.landing, options.lake, _run_options(options))
+    spark, how = build_session(), _run_options(options)
+    counts = run_all_layers(spark, options.landing, options.lake, how, restart=options.restart)
     counts.show(truncate=False)
 
 

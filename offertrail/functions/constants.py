@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,10 +16,10 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def is_among(expression: str, values: Iterable[int | str]) -> Column:
+def is_among(expression: str, values: Iterable[int | date | str]) -> Column:
     """Whether a SQL expression equals one of some integers, dates or names.
 
     Text from the logs does not belong here, since it could hold quotes.
     """
-    listed = ", ".join(map(repr, values))
+    listed = ", ".join(f"DATE '{one}'" if isinstance(one, date) else repr(one) for one in values)
     return F.expr(f"{expression} IN ({listed})" if listed else "false")

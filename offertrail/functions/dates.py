@@ -31,7 +31,7 @@ def moment_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def week_start(day: Column) -> Column:
+def start_of_week(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")
 

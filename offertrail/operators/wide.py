@@ -62,7 +62,7 @@ def combine_user_days(events: DataFrame) -> DataFrame:
     day_hash = f"xxhash64({', '.join(USER_DAY)})"
     work = F.greatest(F.col(PRINTS), F.lit(1)) * rows_per_print()
     large = user_day_sizes(events).where(work >= hot_key_rows(events))
-    hot = large.select(F.expr(day_hash)).orderBy(1).take(MAX_HOT_KEYS + 1)
+    hot = large.orderBy(work.desc()).select(F.expr(day_hash)).take(MAX_HOT_KEYS + 1)
     if not hot:
         return _combine_rows(events)
     if len(hot) > MAX_HOT_KEYS:

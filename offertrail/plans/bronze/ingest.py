@@ -30,7 +30,7 @@ from offertrail.schemas import LOGS, PAYS, SCHEMAS
 from offertrail.session import run_together
 from offertrail.sources.files import read_parquet, store, write_parquet
 from offertrail.sources.inputs import table_path
-from offertrail.sources.landing import read_landing
+from offertrail.sources.landing import has_landing_lines, read_landing
 from offertrail.sources.layers import audit_path
 from offertrail.storage import collect_bounded, materialize
 
@@ -56,17 +56,15 @@ def ingest_landing(
     A strict run fails on the first bad line, before any table is written. With no files to
     read, nothing is written.
     """
-    lines = read_landing(spark, landing_folders)
-    if lines.isEmpty():
+    if not has_landing_lines(spark, landing_folders):
         logger.info("Nothing to load from %s", landing_folders)
         return {}
+    lines = read_landing(spark, landing_folders)
     records = _parse(lines)
     if strict:
         fail_on_first(faulty_lines(records))
-    files, columns = run_together(
-        spark,
-        [partial(_report_files, lines, bronze_dir), partial(_columns_by_table, lines, records)],
-    )
+    files = _report_files(lines, bronze_dir)
+    columns = _columns_by_table(files, landing.csv_headers(lines), records)
 
     good = with_lineage(records.where(F.col("reason").isNull()), load_time or datetime.now(UTC))
     tables = {name: _table_rows(good, name, names) for name, names in columns.items()}
@@ -113,15 +111,10 @@ def log_layout(records: DataFrame, log: str) -> DataFrame:
 def _parse(lines: DataFrame) -> DataFrame:
     """Parse each line once for all outputs. Only bad lines keep their text."""
     others = landing.text_records(lines.where(~_is_log_file()))
+    others = others.withColumn("table_name", _table_name())
     records = union_all([landing.log_records(lines), others])
-    return materialize(
-        records.withColumns(
-            {
-                "table_name": _table_name(),
-                "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
-            }
-        )
-    )
+    needed_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return materialize(records.withColumn("line_text", needed_text))
 
 
 def _is_log_file() -> Column:
@@ -136,8 +129,10 @@ def _table_name() -> Column:
     its own, ``prints_csv``.
     """
     stem = landing.file_stem()
-    name = F.when(stem.isin(*LOGS) & ~_is_log_file(), F.col("file_name")).otherwise(stem)
-    return F.when(_is_log_file(), stem).otherwise(F.regexp_replace(name, r"[^\p{L}\p{N}_-]", "_"))
+    name = F.when(stem.isin(*LOGS), F.col("file_name")).otherwise(stem)
+    # A leading underscore would hide the folder.
+    safe = F.regexp_replace(F.regexp_replace(name, r"[^\p{L}\p{N}-]", "_"), "^_|^$", "table_")
+    return F.when(_is_log_file(), stem).otherwise(safe)
 
 
 def _report_files(lines: DataFrame, bronze_dir: str) -> DataFrame:
@@ -148,14 +143,13 @@ def _report_files(lines: DataFrame, bronze_dir: str) -> DataFrame:
     return files
 
 
-def _columns_by_table(lines: DataFrame, records: DataFrame) -> dict[str, list[str]]:
-    """Every table to write, with the column names found for it. Logs need none."""
-    headers = landing.csv_headers(lines).select(_table_name().alias("table_name"), "names")
+def _columns_by_table(*sources: DataFrame) -> dict[str, list[str]]:
+    """The table of every file in ``sources``, with all column ``names`` found for it."""
     found = (
-        records.select("table_name", "names")
-        .unionByName(headers)
-        .select("table_name", F.explode_outer("names").alias("name"))
+        union_all(sources)
+        .select("file_name", F.explode_outer("names").alias("name"))
         .distinct()
+        .select(_table_name(), "name")
     )
     columns = defaultdict(set)
     for table, name in collect_bounded(found, MAX_COLUMNS, "columns in the landing tables"):

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail import storage
-from offertrail.functions.dates import date_literal, moment_literal, week_start
+from offertrail.functions.constants import is_among
+from offertrail.functions.dates import date_literal, moment_literal, start_of_week
 from offertrail.operators.activity import FEATURES, featured_prints, one_row_per_print
-from offertrail.operators.events import dated, is_log
+from offertrail.operators.events import USER_OFFER, dated, is_log
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.loads import FILE, load_differences
 from offertrail.periods import ALWAYS, HISTORY_DAYS, WEEK_DAYS, Period, add_days, monday_of
@@ -70,7 +71,7 @@ def stale_feature_weeks(
     return (
         dated(changes)
         .withColumn("days_later", weeks_later)
-        .groupBy(F.date_add(week_start(F.col("day")), F.col("days_later")).alias("week_start"))
+        .groupBy(F.date_add(start_of_week(F.col("day")), F.col("days_later")).alias("week_start"))
         .agg(
             F.sum(F.greatest(change, F.lit(0))).alias("added_rows"),
             F.sum(F.greatest(-change, F.lit(0))).alias("removed_rows"),
@@ -96,7 +97,7 @@ class WeeklyFeatures:
         """
         status = self._status(period)
         days = dated(logs.where(is_log(PRINTS)).select("day").distinct(), period)
-        printed = {row[0] for row in days.select(week_start(F.col("day"))).distinct().collect()}
+        printed = {row[0] for row in days.select(start_of_week(F.col("day"))).distinct().collect()}
         pending = sorted(week for week in printed | set(status) if status.get(week) != _FINISHED)
         for start in range(0, len(pending), weeks_per_pass):
             self._build(logs, pending[start : start + weeks_per_pass])
@@ -111,12 +112,13 @@ class WeeklyFeatures:
         return read_parquet(self.spark, self.path, WEEKLY_FEATURES_SCHEMA)
 
     def _build(self, logs: DataFrame, weeks: Sequence[date]) -> None:
-        monday = week_start(F.col("day"))
-        distinct = featured_prints(logs, _whole_weeks(weeks[0], weeks[-1])).where(
-            monday.isin([date_literal(week) for week in weeks])
+        distinct = (
+            featured_prints(logs, _whole_weeks(weeks[0], weeks[-1]))
+            .withColumn("week_start", start_of_week(F.col("day")))
+            .where(is_among("week_start", weeks))
         )
-        rows = one_row_per_print(distinct, "day", "user_id", "value_prop", "clicked", *FEATURES)
-        replace_partitions(rows.withColumn("week_start", monday), self.path, "week_start", weeks)
+        rows = one_row_per_print(distinct, "week_start", "day", *USER_OFFER, "clicked", *FEATURES)
+        replace_partitions(rows, self.path, "week_start", weeks)
         self._mark(weeks, _FINISHED)
 
     def _status(self, period: Period) -> dict[date, str | None]:

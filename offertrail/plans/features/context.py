@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,16 @@ from offertrail.schemas import PRINTS, TAPS
 from offertrail.sources.inputs import read_logs
 
 
-def history_on_all_props(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_on_all_props(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Give each user's days with a last-week print the three-week history on every offer.
 
     A ranker needs this to compare the offer shown with those that were not; ``shown`` tells
     them apart. Offers without a print or a payment in the three weeks have no row.
     """
     logs = read_logs(spark, data_dir)
-    calendar = find_calendar(logs)
+    calendar = find_calendar(logs, week_start)
     daily = daily_activity(attributable(logs, calendar.span))
 
     # At most seven days per user. The grouping below reuses this window's shuffle.
@@ -43,13 +47,15 @@ def history_on_all_props(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def print_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_recency(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Give each offer shown in the last week the days since its user saw, clicked and paid for it.
 
     The search goes back without limit. ``last_pay_amount`` is the total of the latest payment day.
     """
     logs = read_logs(spark, data_dir)
-    calendar = find_calendar(logs)
+    calendar = find_calendar(logs, week_start)
     earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
 
     def at_latest(measure: str, value: Column) -> Column:

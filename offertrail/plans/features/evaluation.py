@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ COUNT_FEATURES = ("views_3w", "clicks_3w", "pays_3w")
 DRIFT_BUCKETS = (0, 1, 2, 4, 8, 16)
 
 
-def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_auc(spark: SparkSession, data_dir: str, *, week_start: date | None = None) -> DataFrame:
     """Measure how well each feature alone ranks the last week's clicked prints above the rest."""
     logs = read_logs(spark, data_dir)
-    prints = featured_prints(logs.where(is_attributable()), find_calendar(logs).target)
+    prints = featured_prints(logs.where(is_attributable()), find_calendar(logs, week_start).target)
     labelled = prints.select(
         F.col("clicks").alias("positives"),
         (F.col("views") - F.col("clicks")).alias("negatives"),
@@ -33,14 +35,16 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_under_roc(union_all([labelled, every_feature]), "feature")
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Compare the count features of the last week's prints with those of the week before.
 
     ``psi`` is the feature's population stability index. Every bucket gets one extra print in
     both weeks, so that an empty bucket does not make it infinite.
     """
     logs = read_logs(spark, data_dir)
-    calendar = find_calendar(logs)
+    calendar = find_calendar(logs, week_start)
     two_weeks = calendar.target.with_days_before(WEEK_DAYS)
     is_current = calendar.target.holds()
     weeks = ["current_prints", "previous_prints"]

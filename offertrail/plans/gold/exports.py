@@ -53,12 +53,16 @@ def prints_clicked(
 
 
 def read_json_text(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    week_start: date | None = None,
 ) -> DataFrame:
     """Write both exports, and return their lines exactly as a consumer will get them."""
     gold_dir = output_dir or new_folder(spark, "gold")
     logs = read_logs(spark, data_dir, PRINTS, TAPS)
-    written = write_exports(spark, print_exports(logs, find_calendar(logs)), gold_dir)
+    written = write_exports(spark, print_exports(logs, find_calendar(logs, week_start)), gold_dir)
     return union_all(
         read_text(spark, export_path(gold_dir, name)).select(F.lit(name).alias("export_name"), "*")
         for name in written

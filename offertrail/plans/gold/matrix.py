@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,16 @@ _PLAIN_NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 _MAX_NAME_LENGTH = 48
 
 
-def user_prop_matrix(spark: SparkSession, data_dir: str, *, max_offers: int = 500) -> DataFrame:
+def user_prop_matrix(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None, max_offers: int = 500
+) -> DataFrame:
     """Spread each user's three-week history over four columns per offer.
 
     The columns are ``views_X``, ``clicks_X``, ``pay_count_X`` and ``pay_sum_X``, where X is the
     offer's :func:`column_suffix`, and they hold 0 where nothing happened. Should there be more
     than ``max_offers`` offers, the rarest stay together in the map column ``other_offers``.
     """
-    events = history_events(read_logs(spark, data_dir))
+    events = history_events(read_logs(spark, data_dir), week_start)
     by_size = events.where(is_log(PRINTS, PAYS)).groupBy("value_prop").count()
     largest = by_size.orderBy(F.desc("count"), "value_prop").take(max_offers + 1)
     offers = sorted(row.value_prop for row in largest[:max_offers])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ PERIOD_KEYS = ("user_id", "week_prints", "value_prop")
 
 
 def order_by_keys(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    week_start: date | None = None,
 ) -> DataFrame:
     """Export each user's distinct payment amounts per period and offer, sorted by those keys.
 
     Read in the order of their names, the CSV files are in the order of ``row_no``.
     """
-    lists = distinct_amount_lists(labelled_payments(spark, data_dir), PERIOD_KEYS)
+    payments = labelled_payments(read_logs(spark, data_dir, PRINTS, PAYS), week_start)
+    lists = distinct_amount_lists(payments, PERIOD_KEYS)
     as_text = lists.withColumn("amounts", F.array_join(F.col("amounts").cast("array<string>"), ","))
     numbered = with_row_numbers(as_text, PERIOD_KEYS, "row_no")
     output_dir = output_dir or new_folder(spark, "gold")
@@ -31,9 +38,8 @@ def order_by_keys(
     return numbered
 
 
-def labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_payments(logs: DataFrame, week_start: date | None = None) -> DataFrame:
     """The payments of history and target, with their period in ``week_prints``."""
-    logs = read_logs(spark, data_dir, PRINTS, PAYS)
-    calendar = find_calendar(logs)
+    calendar = find_calendar(logs, week_start)
     payments = attributable(logs.where(is_log(PAYS)), calendar.span)
     return payments.withColumn("week_prints", calendar.label())

@@ -67,23 +67,30 @@ def payments_by_prop(
 
 
 def read_map_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    week_start: date | None = None,
 ) -> DataFrame:
     """Write the three reports as CSV, read them back, and line up their entries.
 
     Views and clicks are null for an offer that was only paid for, and the other way around.
     """
     gold_dir = output_dir or new_folder(spark, "gold")
-    write_csv_reports(event_entries(history_events(read_logs(spark, data_dir))), gold_dir)
+    events = history_events(read_logs(spark, data_dir), week_start)
+    write_csv_reports(event_entries(events), gold_dir)
     return read_csv_entries(spark, gold_dir)
 
 
-def preview_head(spark: SparkSession, data_dir: str, *, users: int = 5) -> DataFrame:
+def preview_head(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None, users: int = 5
+) -> DataFrame:
     """Preview the views report: all entries of the users with the lowest ids.
 
     The users are found first, so the rest of the report is never built.
     """
-    prints = history_events(read_logs(spark, data_dir, PRINTS))
+    prints = history_events(read_logs(spark, data_dir, PRINTS), week_start)
     first = prints.select("user_id").distinct().orderBy("user_id").take(users)
     return view_entries(prints.where(F.col("user_id").isin([user.user_id for user in first])))
 

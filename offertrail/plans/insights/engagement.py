@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.dates import iso_week_columns, week_start
+from offertrail.functions.dates import iso_week_columns, start_of_week
 from offertrail.functions.numbers import bucket_floor, money, or_zero, ratio
 from offertrail.operators.activity import (
     activity_totals,
@@ -34,7 +36,7 @@ def weekly_prop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``views_change`` compares with the calendar week before, which has 0 views if it has no row.
     """
     events = dated(read_logs(spark, data_dir)).where(F.col("value_prop").isNotNull())
-    on_mondays = daily_activity(events).withColumn("day", week_start(F.col("day")))
+    on_mondays = daily_activity(events).withColumn("day", start_of_week(F.col("day")))
     weeks = (
         activity_totals(on_mondays, *USER_OFFER_DAY)
         .groupBy("day", "value_prop")
@@ -66,13 +68,15 @@ def position_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.withColumn("lift", ratio(F.col("click_rate"), offer_rate))
 
 
-def exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_response(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Give each offer's click rate in the last week by how often the user had already seen it.
 
     A rate that falls with exposure is a sign that the offer is wearing out.
     """
     logs = read_logs(spark, data_dir, PRINTS, TAPS)
-    prints = featured_prints(logs.where(is_attributable()), find_calendar(logs).target)
+    prints = featured_prints(logs.where(is_attributable()), find_calendar(logs, week_start).target)
     exposure = bucket_floor(F.col("views_3w"), EXPOSURE_BUCKETS).alias("exposure_from")
     return prints.groupBy("value_prop", exposure).agg(
         F.sum("views").alias("views"),

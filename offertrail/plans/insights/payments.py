@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.dates import week_start
+from offertrail.functions.dates import start_of_week
 from offertrail.functions.numbers import money, ratio
 from offertrail.operators.activity import by_day, daily_activity, payment_totals
 from offertrail.operators.events import (
@@ -89,10 +91,12 @@ def payment_attribution(
     )
 
 
-def top_payers_by_prop(spark: SparkSession, data_dir: str, *, payers: int = 10) -> DataFrame:
+def top_payers_by_prop(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None, payers: int = 10
+) -> DataFrame:
     """Rank the users who spent most on each offer in the three weeks before the last week."""
     logs = read_logs(spark, data_dir, PRINTS, PAYS)
-    spend = payment_totals(attributable(logs, find_calendar(logs).history), *USER_OFFER)
+    spend = payment_totals(attributable(logs, find_calendar(logs, week_start).history), *USER_OFFER)
     ranked = top_rows(spend, ["value_prop"], [F.desc("pay_sum"), "user_id"], payers, "payer_rank")
     return ranked.select("value_prop", "payer_rank", "user_id", "pay_count", "pay_sum")
 
@@ -100,7 +104,7 @@ def top_payers_by_prop(spark: SparkSession, data_dir: str, *, payers: int = 10)
 def payer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each offer's weekly cohorts of first-time payers through the later weeks."""
     payments = attributable(read_logs(spark, data_dir, PAYS))
-    weekly = payment_totals(payments, *USER_OFFER, week_start(F.col("day")).alias("week"))
+    weekly = payment_totals(payments, *USER_OFFER, start_of_week(F.col("day")).alias("week"))
     weeks_since = (F.datediff("week", "cohort_week") / WEEK_DAYS).cast("int")
     cohorts = (
         weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy(*USER_OFFER)))

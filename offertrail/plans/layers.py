@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail import storage
-from offertrail.operators.events import attributable, find_calendar
+from offertrail.operators.events import attributable
 from offertrail.operators.frames import union_all
 from offertrail.operators.loads import stack_loads
 from offertrail.periods import Calendar
@@ -29,7 +29,7 @@ from offertrail.plans.gold.exports import (
 from offertrail.plans.gold.report_tables import REPORTS, write_csv_reports
 from offertrail.plans.gold.reports import event_entries
 from offertrail.plans.gold.wide_reports import wide_click_flags, wide_entries
-from offertrail.plans.silver.conform import conform_loads, read_silver_logs
+from offertrail.plans.silver.conform import conform_loads, latest_silver_week, read_silver_logs
 from offertrail.plans.silver.daily import WIDE_TABLE, write_wide_table
 from offertrail.schemas import LOGS
 from offertrail.session import run_together
@@ -92,23 +92,29 @@ def run_layer(
 
 
 def run_all_layers(
-    spark: SparkSession, landing: str, lake_dir: str, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    landing: str,
+    lake_dir: str,
+    options: RunOptions = RunOptions(),
+    *,
+    restart: bool = False,
 ) -> DataFrame:
     """Build ``bronze``, ``silver`` and ``gold`` under ``lake_dir``; return their row counts.
 
-    ``_resume_at`` names the layer that a run is working on. If the last run was stopped, this
-    one carries on from there, without reading landing again. Otherwise it rebuilds everything.
+    ``_last_finished`` names the last layer that a run completed. If that is not gold, the run
+    was stopped, and this one carries on without reading landing again. Otherwise, or with
+    ``restart``, everything is rebuilt.
     """
-    layers = list(LAYER_TABLES)
-    origins = dict(zip(layers, [landing, *(f"{lake_dir}/{layer}" for layer in layers)]))
-    progress = f"{lake_dir}/_resume_at"
-    pending = layers[layers.index(storage.read_marker(spark, progress) or BRONZE) :]
-    for layer, following in zip(pending, [*pending[1:], BRONZE]):
-        if not run_layer(spark, layer, origins[layer], f"{lake_dir}/{layer}", options):
-            if layer != BRONZE:
-                storage.write_marker(spark, progress, BRONZE)
+    origins = {BRONZE: landing, SILVER: f"{lake_dir}/{BRONZE}", GOLD: f"{lake_dir}/{SILVER}"}
+    remaining_after = {BRONZE: [SILVER, GOLD], SILVER: [GOLD]}
+    progress = f"{lake_dir}/_last_finished"
+    if restart and storage.exists(spark, progress):
+        storage.write_marker(spark, progress, "")
+    for layer in remaining_after.get(storage.read_marker(spark, progress), list(origins)):
+        written = run_layer(spark, layer, origins[layer], f"{lake_dir}/{layer}", options)
+        if layer == BRONZE and not written:
             break
-        storage.write_marker(spark, progress, following)
+        storage.write_marker(spark, progress, layer)
     return stored_row_counts(spark, lake_dir)
 
 
@@ -178,5 +184,5 @@ def _build_gold(
 def _recent_silver_events(
     spark: SparkSession, silver_dir: str, options: RunOptions
 ) -> tuple[DataFrame, Calendar]:
-    calendar = find_calendar(read_silver_logs(spark, silver_dir), options.week_start)
+    calendar = Calendar(options.week_start or latest_silver_week(spark, silver_dir))
     return read_silver_logs(spark, silver_dir, calendar.span), calendar

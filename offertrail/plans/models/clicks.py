@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,13 @@ from offertrail.sources.layers import report_figures
 from offertrail.storage import materialize, new_folder
 
 
-def click_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def click_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    week_start: date | None = None,
+) -> DataFrame:
     """Learn click probabilities from the history's prints, and score those of the last week.
 
     The model sees a print's position and offer and its four three-week features, all of which
@@ -29,7 +36,7 @@ def click_model(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     output_dir = output_dir or new_folder(spark, "models")
     model_path = f"{output_dir}/click_model"
     logs = read_logs(spark, data_dir)
-    calendar = find_calendar(logs)
+    calendar = find_calendar(logs, week_start)
     prints = materialize(
         featured_prints(logs.where(is_attributable()), calendar.span, by_position=True).select(
             *USER_OFFER_DAY, "position", "views", "clicks", *FEATURES

@@ -6,6 +6,8 @@ learned from the daily total.
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +27,15 @@ RECENT_DAYS = 3
 SHARE_CHANGE_THRESHOLD = 3
 
 
-def payment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_volume_forecast(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Forecast each offer's payments for each day of the last week, from the weeks before.
 
     ``actual`` is what happened, and ``week_before`` the naive forecast to beat.
     """
     logs = read_logs(spark, data_dir, PRINTS, PAYS)
-    calendar = find_calendar(logs)
+    calendar = find_calendar(logs, week_start)
     offsets = range(-FITTED_DAYS, WEEK_DAYS)
     payments = dated(logs.where(is_log(PAYS)), calendar.period(offsets[0], offsets[-1]))
     daily = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offertrail.operators.events import USER_OFFER, find_calendar
@@ -17,7 +19,11 @@ from offertrail.storage import materialize, new_folder
 
 
 def payment_propensity(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    week_start: date | None = None,
 ) -> DataFrame:
     """Score how likely each user is to pay, in the last week, for each offer of their history.
 
@@ -27,7 +33,8 @@ def payment_propensity(
     output_dir = output_dir or new_folder(spark, "models")
     model_path = f"{output_dir}/payment_model"
     logs = read_logs(spark, data_dir)
-    examples = materialize(weekly_examples(logs, find_calendar(logs)).where("has_history"))
+    calendar = find_calendar(logs, week_start)
+    examples = materialize(weekly_examples(logs, calendar).where("has_history"))
     fit_and_save(training_rows(examples, "paid"), pair_features(), model_path)
     scored = with_scores(rows_to_score(examples), pair_features(), model_path)
     return scored.select(*USER_OFFER, "pays_3w", "paid", "score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,12 @@ from offertrail.storage import materialize, new_folder
 
 
 def prop_recommendations(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slots: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    week_start: date | None = None,
+    slots: int = 3,
 ) -> DataFrame:
     """Store the offers that each recently engaged user is most likely to engage with next.
 
@@ -39,7 +45,8 @@ def prop_recommendations(
     model_path = f"{gold_dir}/_models/engagement"
     logs = read_logs(spark, data_dir)
     is_engaged_user = F.col("user_clicks") + F.col("user_pay_days") > 0
-    examples = materialize(weekly_examples(logs, find_calendar(logs)).where(is_engaged_user))
+    calendar = find_calendar(logs, week_start)
+    examples = materialize(weekly_examples(logs, calendar).where(is_engaged_user))
     offers, _ = run_together(
         spark,
         [

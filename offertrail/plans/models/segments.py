@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,7 @@ def user_segments(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    week_start: date | None = None,
     segments: int = 6,
     seed: int = 1,
 ) -> DataFrame:
@@ -35,7 +38,8 @@ def user_segments(
     means and the segments' sizes.
     """
     logs = read_logs(spark, data_dir)
-    profiles = materialize(user_profiles(attributable(logs, find_calendar(logs).history)))
+    calendar = find_calendar(logs, week_start)
+    profiles = materialize(user_profiles(attributable(logs, calendar.history)))
     assigned = materialize(_cluster(profiles, segments, seed))
     shares = assigned.select("*", F.posexplode("profile").alias("place", "value_prop", "share"))
     output_dir = output_dir or new_folder(spark, "models")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from offertrail.schemas import PAYS, PRINTS
 from offertrail.sources.inputs import read_logs
 
 
-def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_fanout_audit(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Predict the wide table's rows per day, and name the user who adds the most."""
     logs = read_logs(spark, data_dir)
-    sizes = user_day_sizes(dated(logs, find_calendar(logs).span)).where(F.col(PRINTS) > 0)
+    calendar = find_calendar(logs, week_start)
+    sizes = user_day_sizes(dated(logs, calendar.span)).where(F.col(PRINTS) > 0)
     user, rows = F.col("user_id"), F.col(PRINTS) * rows_per_print()
     return sizes.groupBy("day").agg(
         F.sum(PRINTS).alias("print_count"),
@@ -27,14 +32,17 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def grain_reconciliation(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Compare each offer's history counted event by event with what the wide table reports.
 
     The wide table repeats prints (``wide_views``), loses payments on days without a print
     (``unprinted_pays``), and counts a user's equal amounts once (``wide_pay_count``).
     """
     logs = read_logs(spark, data_dir)
-    events = dated(logs, find_calendar(logs).history).where(F.col("user_id").isNotNull())
+    calendar = find_calendar(logs, week_start)
+    events = dated(logs, calendar.history).where(F.col("user_id").isNotNull())
 
     # Most days have a print and no fan-out. Only the others need to be looked up.
     unusual_days = (

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
-from offertrail.functions.dates import iso_week_columns, week_start
+from offertrail.functions.dates import iso_week_columns, start_of_week
 from offertrail.functions.events import day_offer_key
 from offertrail.operators.events import is_log
 from offertrail.operators.frames import union_all
 from offertrail.operators.loads import current_rows, with_faults
 from offertrail.periods import ALWAYS, Period, monday_of
-from offertrail.schemas import LOGS
+from offertrail.schemas import LOGS, PRINTS
 from offertrail.session import run_together
 from offertrail.sources.files import read_parquet, write_parquet
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.layers import audit_path
-from offertrail.storage import materialize, new_folder
+from offertrail.storage import list_names, materialize, new_folder
 
 SILVER_SCHEMA = (
     "day date, iso_year int, iso_week int, user_id bigint, position bigint, value_prop string, "
@@ -79,6 +80,13 @@ def read_silver_logs(spark: SparkSession, silver_dir: str, period: Period = ALWA
     return logs.where(weeks.holds("week_start") & period.holds())
 
 
+def latest_silver_week(spark: SparkSession, silver_dir: str) -> date | None:
+    """The Monday of the latest stored print, from the names of the partitions alone."""
+    names = (name.partition("=") for name in list_names(spark, f"{silver_dir}/{PRINTS}"))
+    weeks = [date.fromisoformat(value) for column, _, value in names if column == "week_start"]
+    return max(weeks, default=None)
+
+
 def _write_log(rows: DataFrame, path: str) -> int:
     day = F.col("day").cast("date")
     typed = rows.select(
@@ -87,6 +95,6 @@ def _write_log(rows: DataFrame, path: str) -> int:
         *("user_id", "position", "value_prop"),
         day_offer_key(day, F.col("value_prop")).alias("day_value_prop"),
         *("total", "source_file"),
-        week_start(day).alias("week_start"),
+        start_of_week(day).alias("week_start"),
     )
     return write_parquet(typed, path, partition_by="week_start")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,9 @@ def trailing_reach(audiences: DataFrame, history_days: int = HISTORY_DAYS) -> Da
     )
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(
+    spark: SparkSession, data_dir: str, *, week_start: date | None = None
+) -> DataFrame:
     """Estimate how many users saw either and both of each two offers in the history.
 
     Prints are reduced to one sketch per offer first, so the pairing that follows costs one merge
@@ -58,7 +62,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     add up to beyond their union.
     """
     logs = read_logs(spark, data_dir, PRINTS)
-    prints = attributable(logs, find_calendar(logs).history)
+    prints = attributable(logs, find_calendar(logs, week_start).history)
     audiences = prints.groupBy("value_prop").agg(_audience())
     numbered = with_row_numbers(audiences, ["value_prop"], "number").withColumn(
         "users", F.hll_sketch_estimate("audience")

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.dates import week_start
+from offertrail.functions.dates import start_of_week
 from offertrail.functions.numbers import AMOUNT
 from offertrail.operators.events import dated
 from offertrail.schemas import PAYS, PRINTS
@@ -49,7 +49,7 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, *, share: float = 0.0
     """
     prints = dated(read_logs(spark, data_dir, PRINTS)).where(F.col("user_id").isNotNull())
     most_users, counters = math.ceil(2 / share), math.ceil(30 / share)
-    weeks = prints.groupBy(week_start(F.col("day")).alias("week_start")).agg(
+    weeks = prints.groupBy(start_of_week(F.col("day")).alias("week_start")).agg(
         F.expr(f"approx_top_k(user_id, {most_users}, {counters})").alias("heaviest"),
         F.count("*").alias("week_views"),
     )

@@ -42,18 +42,18 @@ def agg_to_multi_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_distinct_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of amounts of each user, period and offer, numbered from the lowest."""
-    sets = distinct_amount_lists(labelled_payments(spark, data_dir), PERIOD_KEYS)
+    sets = distinct_amount_lists(_recent_payments(spark, data_dir), PERIOD_KEYS)
     return sets.select(*PERIOD_KEYS, F.posexplode("amounts").alias("place", "total"))
 
 
 def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct amounts of each user, period and offer."""
-    return distinct_amount_totals(labelled_payments(spark, data_dir), PERIOD_KEYS).drop("pay_sum")
+    return distinct_amount_totals(_recent_payments(spark, data_dir), PERIOD_KEYS).drop("pay_sum")
 
 
 def agg_sum_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of the distinct amounts of each user, period and offer."""
-    return distinct_amount_totals(labelled_payments(spark, data_dir), PERIOD_KEYS).drop("pay_count")
+    return distinct_amount_totals(_recent_payments(spark, data_dir), PERIOD_KEYS).drop("pay_count")
 
 
 def pay_count_by_prop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +81,9 @@ def pay_sum_by_prop_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_payment_entries(recent_wide_rows(spark, data_dir)).drop("pay_count")
 
 
+def _recent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_payments(read_logs(spark, data_dir, PRINTS, PAYS))
+
+
 def _history_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_totals(history_events(read_logs(spark, data_dir, PRINTS, PAYS)), *USER_OFFER)

@@ -35,9 +35,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session wants behind a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks behind a shuffle that adaptive execution must not shrink.
+
+    On one machine, more tasks than cores would only make more files.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -56,11 +56,14 @@ class StreamJob:
         return self.result()
 
     def _apply_once(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has_batch(batch):
+        if not self.table.has_batch(batch):
+            self.apply_batch(rows, batch)
+        elif self.table.has_batch(batch + 1):
+            # Only the last batch is ever replayed. Going on would skip rows that are new.
+            raise RuntimeError(f"{self.table.path} is ahead of its checkpoint; rebuild it")
+        else:
             # The batch's state is saved only when its rows are consumed.
             rows.write.format("noop").mode("overwrite").save()
-        else:
-            self.apply_batch(rows, batch)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.dates import strict_date, week_start
+from offertrail.functions.dates import start_of_week, strict_date
 from offertrail.functions.numbers import money
 from offertrail.operators.activity import payment_totals
 from offertrail.operators.events import USER_OFFER, attributable, dated, is_log
@@ -61,7 +61,7 @@ def trailing_payments_job(payments: DataFrame, gold_dir: str) -> StreamJob:
     schema = f"week_start date, user_id bigint, value_prop string, {_PAYMENT_TOTALS}"
     table = UpsertTable(payments.sparkSession, f"{gold_dir}/trailing_payments", schema, keys)
     mondays = [
-        F.date_add(week_start(F.col("day")), days)
+        F.date_add(start_of_week(F.col("day")), days)
         for days in range(WEEK_DAYS, HISTORY_DAYS + 1, WEEK_DAYS)
     ]
     in_reports = attributable(payments).withColumn("week_start", F.explode(F.array(*mondays)))

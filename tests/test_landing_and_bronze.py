@@ -111,10 +111,10 @@ def test_records_are_reported_per_file(spark, bronze):
 
 def test_clashes_are_logged_and_odd_names_stay_distinct(spark, tmp_path, caplog):
     lines = file_lines("d", "a.b.csv", ["x,X,source_file,my col", "1,2,3,4"])
-    lines += file_lines("d", "a.b.json", ['{"x": 5}'])
+    lines += file_lines("d", "a.b.json", ['{"x": 5}']) + file_lines("d", "taps.json", [" "])
     with caplog.at_level(logging.WARNING):
         written = ingest_landing(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/out")
-    assert written == {"a_b": 2}
+    assert written == {"a_b": 2, "taps": 0}
     assert "d/a.b.csv shares its stem" in caplog.text
     stored = read_layer(spark, f"{tmp_path}/out")["a_b"].select("X", "my_col", "source_file_", "x_")
     assert bag(stored) == bag([("2", "4", "3", "1"), (None, None, None, "5")])

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -86,7 +87,7 @@ def test_shuffled_batches_with_stops_before_and_after_a_commit(spark, awkward_di
         raise RuntimeError("simulated stop")
 
     with pytest.raises(Exception, match="simulated stop"):
-        type(job)(job.stream, commit_and_stop, job.table, job.result).catch_up()
+        replace(job, apply_batch=commit_and_stop).catch_up()
     assert job.table.batches() == [0, 1]
 
     deliver(2)
@@ -94,6 +95,14 @@ def test_shuffled_batches_with_stops_before_and_after_a_commit(spark, awkward_di
     assert job.table.batches() == [0, 1, 2]
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, awkward_dir, tmp_path):
+    job = make_job("stream_dedup_taps", spark, awkward_dir, None, str(tmp_path))
+    for batch in (0, 1):
+        job.table.append(job.table.read(), batch)
+    with pytest.raises(Exception, match="ahead of its checkpoint"):
+        job.catch_up()
+
+
 def test_bad_lines_are_set_aside_with_their_place(spark, awkward_dir, tmp_path):
     job = make_job("stream_bronze_ingest", spark, awkward_dir, None, str(tmp_path))
     job.catch_up()
