@@ -60,15 +60,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str, dates: Collectio
     A date for which ``rows`` holds nothing ends up empty.
     """
     observation = Observation()
-    (
-        rows.observe(observation, F.collect_set(column).alias("dates"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=column)
-    )
-    stored = set(storage.list_names(rows.sparkSession, path))
-    for emptied in set(dates) - set(observation.get["dates"]):
-        if f"{column}={emptied}" in stored:
-            write_parquet(rows.drop(column).limit(0), f"{path}/{column}={emptied}")
+    names = F.concat_ws("=", F.lit(column), F.col(column).cast("string"))
+    writer = rows.observe(observation, F.collect_set(names).alias("written")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    emptied = {f"{column}={day}" for day in dates} - set(observation.get["written"])
+    for name in emptied.intersection(storage.list_names(rows.sparkSession, path)):
+        write_parquet(rows.drop(column).limit(0), f"{path}/{name}")
 
 
 def write_jsonl(rows: DataFrame, path: str) -> int:

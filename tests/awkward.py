@@ -26,13 +26,15 @@ def awkward_tables(seed=7):
     """Rows for every input table."""
     draw = random.Random(seed)
     eager = [event(f"2020-12-{day}", 8, "point") for day in range(20, 30)]
+    # The second date does not exist in the calendar that older Java classes use.
+    stray = [payment("2020-12-20", 6, "unshown", None), payment("1582-10-10", 1, "point", 1)]
     return {
         "prints": [_event(draw) for _ in range(900)] + [event("2020-01-07", 1, "point")] + eager,
         "taps": [_event(draw, days_ahead=20) for _ in range(500)] + eager[::2],
-        "pays": [_payment(draw) for _ in range(500)] + [payment("2020-12-20", 6, "unshown", None)],
+        "pays": [_payment(draw) for _ in range(500)] + stray,
         "print_loads": _archive(draw, _event_as_text),
         "tap_loads": _archive(draw, _event_as_text),
-        "pay_loads": _archive(draw, _payment),
+        "pay_loads": _archive(draw, _payment) + load("stray", "2020-11-25", stray),
         "landing_lines": _landing(draw),
     }
 

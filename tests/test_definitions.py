@@ -1,38 +1,41 @@
 """Every job with an exact result returns what its SQL definition does, with a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.jobs import DEFINED_IN_SQL, JOBS
 from tests.support import assert_matches_definition, plan_of
 
-MAIN_PRODUCTS = [
-    "print_features",
-    "silver_daily",
-    "silver_conform",
-    "gold_reports",
-    "read_map_report",
-    "read_json_text",
-    "landing_validation",
+CASES = [
+    *[("awkward_dir", name) for name in DEFINED_IN_SQL],
+    *[("sample_dir", name) for name in DEFINED_IN_SQL if ".steps." not in JOBS[name].__module__],
+    *[("empty_dir", name) for name in JOBS],
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED_IN_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
+def check(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan_of(result)
-    assert_matches_definition(result, name, awkward_dir)
+    if name in DEFINED_IN_SQL:
+        assert_matches_definition(result, name, data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", MAIN_PRODUCTS)
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert_matches_definition(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side: one small job alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(check, spark, request.getfixturevalue(tables), name)
+            for tables, name in (item.callspec.params["case"] for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if ".steps." not in JOBS[name].__module__])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED_IN_SQL:
-        assert_matches_definition(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job(checks, case):
+    checks[case].result()
