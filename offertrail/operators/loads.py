@@ -131,6 +131,9 @@ def _flatten(log: str, table: DataFrame) -> DataFrame:
     if types["user_id"] == "string":
         # Tools that hold missing numbers as floats write ids like 7.0.
         table = table.withColumn("user_id", F.col("user_id").cast("decimal(20,0)").cast("bigint"))
+    if "delivery" in types:
+        # Every delivery has a prints.json, and none of them is a reload of another.
+        table = table.withColumn("source_file", F.concat_ws("/", "delivery", "source_file"))
     return table.select(
         *flat_columns(log),
         text.alias("event_data"),

@@ -3,9 +3,9 @@
 The three logs get their declared types, so any job on the logs can read the bronze folder. Any
 other file keeps whatever columns it has, as text.
 
-Beside the tables, ``_audit`` holds the ``inventory`` of files, the ``quarantine`` of bad lines
-and the ``load_report`` of records per file. A run overwrites what it writes, so running again
-never doubles rows.
+Tables are partitioned by delivery. A run replaces only the partitions that it has files for, so
+a weekly run reads just the new folders, and running again never doubles rows. Beside the tables,
+``_audit`` holds the ``quarantine`` of bad lines and the ``load_report`` of each file.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -28,7 +28,7 @@ from offertrail.operators.landing import LANDING_FILE, LOG_FILES
 from offertrail.plans.landing.validation import fail_on_first, faulty_lines
 from offertrail.schemas import LOGS, PAYS, SCHEMAS
 from offertrail.session import run_together
-from offertrail.sources.files import read_parquet, store, write_parquet
+from offertrail.sources.files import read_parquet, replace_partitions
 from offertrail.sources.inputs import table_path
 from offertrail.sources.landing import has_landing_lines, read_landing
 from offertrail.sources.layers import audit_path
@@ -39,6 +39,7 @@ logger = logging.getLogger(__name__)
 LINEAGE = ("delivery", "source_file", "load_timestamp")
 LINEAGE_SCHEMA = "delivery string, source_file string, load_timestamp timestamp"
 
+MAX_FILES = 1_000_000
 MAX_COLUMNS = 100_000
 _CLASHES_LOGGED = 20
 
@@ -60,21 +61,26 @@ def ingest_landing(
         logger.info("Nothing to load from %s", landing_folders)
         return {}
     lines = read_landing(spark, landing_folders)
-    records = _parse(lines)
+    records, files = run_together(spark, [partial(_parse, lines), partial(_list_files, lines)])
     if strict:
         fail_on_first(faulty_lines(records))
-    files = _report_files(lines, bronze_dir)
-    columns = _columns_by_table(files, landing.csv_headers(lines), records)
 
     good = with_lineage(records.where(F.col("reason").isNull()), load_time or datetime.now(UTC))
-    tables = {name: _table_rows(good, name, names) for name, names in columns.items()}
-    outputs = {table_path(bronze_dir, name): rows for name, rows in tables.items()}
-    outputs[audit_path(bronze_dir, "quarantine")] = faulty_lines(records)
-    outputs[audit_path(bronze_dir, "load_report")] = _load_report(files, records)
-    written = run_together(
-        spark, [partial(write_parquet, rows, path) for path, rows in outputs.items()]
-    )
-    return dict(zip(tables, written))
+    deliveries = _by_table(files, "delivery", MAX_FILES)
+    names = union_all([landing.csv_headers(lines), records]).withColumn("name", F.explode("names"))
+    columns = _by_table(names, "name", MAX_COLUMNS)
+
+    def write(rows: DataFrame, path: str, replaced: set[str]) -> Callable[[], int]:
+        return partial(replace_partitions, rows, path, "delivery", replaced)
+
+    writes = [
+        write(_table_rows(good, table, sorted(columns[table])), table_path(bronze_dir, table), own)
+        for table, own in deliveries.items()
+    ]
+    audits = {"quarantine": faulty_lines(records), "load_report": _load_report(files, records)}
+    loaded = set().union(*deliveries.values())
+    writes += [write(rows, audit_path(bronze_dir, name), loaded) for name, rows in audits.items()]
+    return dict(zip(deliveries, run_together(spark, writes)))
 
 
 def read_bronze_logs(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -135,26 +141,21 @@ def _table_name() -> Column:
     return F.when(_is_log_file(), stem).otherwise(safe)
 
 
-def _report_files(lines: DataFrame, bronze_dir: str) -> DataFrame:
-    """Store the inventory, and warn of files that share a stem, before any table is written."""
-    files = store(landing.inventory(lines), audit_path(bronze_dir, "inventory"))
+def _list_files(lines: DataFrame) -> DataFrame:
+    """The inventory of the files. Warns of those that share a stem; the load report has all."""
+    files = materialize(landing.inventory(lines))
     for file in files.where("clash").orderBy(*LANDING_FILE).take(_CLASHES_LOGGED):
         logger.warning("%s/%s shares its stem with another file", file.delivery, file.file_name)
     return files
 
 
-def _columns_by_table(*sources: DataFrame) -> dict[str, list[str]]:
-    """The table of every file in ``sources``, with all column ``names`` found for it."""
-    found = (
-        union_all(sources)
-        .select("file_name", F.explode_outer("names").alias("name"))
-        .distinct()
-        .select(_table_name(), "name")
-    )
-    columns = defaultdict(set)
-    for table, name in collect_bounded(found, MAX_COLUMNS, "columns in the landing tables"):
-        columns[table].add(name)
-    return {table: sorted(names - {None}) for table, names in sorted(columns.items())}
+def _by_table(rows: DataFrame, column: str, limit: int) -> dict[str, set[str]]:
+    """The distinct values of a column, for the table of each ``file_name`` among the rows."""
+    distinct = rows.select("file_name", column).distinct().select(_table_name(), column)
+    values = defaultdict(set)
+    for table, value in sorted(collect_bounded(distinct, limit, f"values of {column} in landing")):
+        values[table].add(value)
+    return values
 
 
 def _table_rows(good: DataFrame, table: str, names: list[str]) -> DataFrame:
@@ -191,5 +192,6 @@ def _load_report(files: DataFrame, records: DataFrame) -> DataFrame:
             _table_name().alias("table_name"),
             (F.col("records") - F.col("quarantined")).alias("loaded"),
             "quarantined",
+            "clash",
         )
     )

@@ -156,7 +156,7 @@ def _build_bronze(
 def _build_silver(
     spark: SparkSession, bronze_dir: str, silver_dir: str, options: RunOptions
 ) -> dict[str, int]:
-    loads = stack_loads(read_layer(spark, bronze_dir, LOGS, infer_csv_types=False))
+    loads = stack_loads(read_layer(spark, bronze_dir, LOGS, infer_types=False))
     written = conform_loads(loads, silver_dir, strict=options.strict)
     events, calendar = _recent_silver_events(spark, silver_dir, options)
     return written | {WIDE_TABLE: write_wide_table(events, calendar, silver_dir)}
@@ -169,7 +169,7 @@ def _build_gold(
     exports = print_exports(events, calendar)
     entries = event_entries(attributable(events, calendar.history))
     if options.from_wide_table:
-        wide = read_layer(spark, silver_dir, [WIDE_TABLE])[WIDE_TABLE]
+        wide = read_layer(spark, silver_dir, [WIDE_TABLE], infer_types=False)[WIDE_TABLE]
         exports[PRINTS_CLICKED], entries = wide_click_flags(wide), wide_entries(wide)
     exported, reported = run_together(
         spark,

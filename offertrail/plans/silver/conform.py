@@ -17,10 +17,10 @@ from offertrail.operators.loads import current_rows, with_faults
 from offertrail.periods import ALWAYS, Period, monday_of
 from offertrail.schemas import LOGS, PRINTS
 from offertrail.session import run_together
-from offertrail.sources.files import read_parquet, write_parquet
+from offertrail.sources.files import partition_paths, read_parquet, write_parquet
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.layers import audit_path
-from offertrail.storage import list_names, materialize, new_folder
+from offertrail.storage import materialize, new_folder
 
 SILVER_SCHEMA = (
     "day date, iso_year int, iso_week int, user_id bigint, position bigint, value_prop string, "
@@ -82,9 +82,8 @@ def read_silver_logs(spark: SparkSession, silver_dir: str, period: Period = ALWA
 
 def latest_silver_week(spark: SparkSession, silver_dir: str) -> date | None:
     """The Monday of the latest stored print, from the names of the partitions alone."""
-    names = (name.partition("=") for name in list_names(spark, f"{silver_dir}/{PRINTS}"))
-    weeks = [date.fromisoformat(value) for column, _, value in names if column == "week_start"]
-    return max(weeks, default=None)
+    weeks = partition_paths(spark, f"{silver_dir}/{PRINTS}", "week_start")
+    return max(map(date.fromisoformat, weeks), default=None)
 
 
 def _write_log(rows: DataFrame, path: str) -> int:

@@ -7,8 +7,10 @@ number of rows written, which is counted during the write.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The characters that Spark writes as percent codes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 _NESTED = (StructType, MapType, ArrayType)
 
 
@@ -54,18 +59,34 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, dates: Collection[date]) -> None:
-    """Replace the given dates of a table that is partitioned by ``column``, and no others.
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, values: Collection[date | str]
+) -> int:
+    """Replace the given partitions of a table that is partitioned by ``column``, and no others.
 
-    A date for which ``rows`` holds nothing ends up empty.
+    A partition for which ``rows`` holds nothing ends up empty.
     """
     observation = Observation()
-    names = F.concat_ws("=", F.lit(column), F.col(column).cast("string"))
-    writer = rows.observe(observation, F.collect_set(names).alias("written")).write
+    measures = ["count(*) AS rows", f"collect_set(CAST({column} AS string)) AS filled"]
+    writer = rows.observe(observation, *map(F.expr, measures)).write
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
-    emptied = {f"{column}={day}" for day in dates} - set(observation.get["written"])
-    for name in emptied.intersection(storage.list_names(rows.sparkSession, path)):
-        write_parquet(rows.drop(column).limit(0), f"{path}/{name}")
+
+    stored = partition_paths(rows.sparkSession, path, column)
+    unfilled = sorted(set(map(str, values)) - set(observation.get["filled"]))
+    if unfilled and not stored:
+        # A table without a single file would not even record its columns.
+        stored = {unfilled[0]: f"{path}/{column}={_ESCAPED.sub(_percent_code, unfilled[0])}"}
+    for value in stored.keys() & unfilled:
+        rows.drop(column).limit(0).write.parquet(stored[value], "overwrite")
+    logger.info("Wrote %d rows to %s", observation.get["rows"], path)
+    return observation.get["rows"]
+
+
+def partition_paths(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The folder of each stored partition, by the text of its value."""
+    prefix = f"{column}="
+    names = [name for name in storage.list_names(spark, path) if name.startswith(prefix)]
+    return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
 
 
 def write_jsonl(rows: DataFrame, path: str) -> int:
@@ -144,5 +165,9 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _percent_code(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

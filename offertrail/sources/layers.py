@@ -58,15 +58,15 @@ def read_layer(
     folder: str,
     names: Sequence[str] | None = None,
     *,
-    infer_csv_types: bool = True,
+    infer_types: bool = True,
 ) -> dict[str, DataFrame]:
     """The named tables of a layer, by default all of them.
 
-    Inferring the types of a CSV table costs a pass over it, and would turn an offer named 007
-    into a number. Callers that know the types turn it off.
+    Inferring types opens every file, and in CSV it would turn an offer named 007 into a number.
+    Callers that know the columns turn it off, and get CSV cells as text.
     """
     paths = require_tables(spark, folder, names) if names else table_paths(spark, folder)
-    return {name: _read_table(spark, path, infer_csv_types) for name, path in paths.items()}
+    return {name: _read_table(spark, path, infer_types) for name, path in paths.items()}
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -78,9 +78,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select()
 
 
-def _read_table(spark: SparkSession, path: str, infer_csv_types: bool) -> DataFrame:
+def _read_table(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv(spark, path, infer_types=infer_csv_types)
+        return read_csv(spark, path, infer_types=infer_types)
     if path.endswith(".json"):
         return read_jsonl(spark, path)
-    return spark.read.parquet(path)
+    # Later deliveries may have brought more columns.
+    return spark.read.parquet(path, mergeSchema=infer_types)

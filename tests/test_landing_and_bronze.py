@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
+from offertrail.operators.landing import LINE_PLACE
 from offertrail.plans.bronze.ingest import ingest_landing, read_bronze_logs
 from offertrail.plans.landing.inventory import scan_landing_folders
 from offertrail.plans.landing.validation import landing_validation
+from offertrail.plans.layers import run_layer
 from offertrail.sources.landing import read_landing
 from offertrail.sources.layers import read_layer
 from tests.awkward import awkward_tables
@@ -81,7 +83,8 @@ def test_bad_lines_are_quarantined_with_their_place(spark, bronze, awkward_dir):
         FROM landed WHERE fault IS NOT NULL""",
     )
     expected.append(("extras", "offers.csv", 4, "malformed", "too,many,cells"))
-    assert bag(spark.read.parquet(f"{bronze}/_audit/quarantine")) == bag(expected)
+    quarantine = spark.read.parquet(f"{bronze}/_audit/quarantine")
+    assert bag(quarantine.select(*LINE_PLACE, "reason", "line_text")) == bag(expected)
 
 
 def test_other_tables_keep_their_columns_and_share_a_stem_without_loss(spark, bronze):
@@ -101,14 +104,33 @@ def test_records_are_reported_per_file(spark, bronze):
     report = spark.read.parquet(f"{bronze}/_audit/load_report")
     assert bag(report.where("delivery = 'extras'").drop("delivery")) == bag(
         [
-            ("offers.csv", "offers", 2, 1),
-            ("offers.json", "offers", 1, 0),
-            ("prints.csv", "prints_csv", 1, 0),
-            ("refunds.csv", "refunds", 0, 0),
+            ("offers.csv", "offers", 2, 1, True),
+            ("offers.json", "offers", 1, 0, True),
+            ("prints.csv", "prints_csv", 1, 0, False),
+            ("refunds.csv", "refunds", 0, 0, False),
         ]
     )
 
 
+def test_a_run_replaces_its_own_deliveries_and_keeps_the_others(spark, tmp_path):
+    def delivery(name, user):
+        line = f'{{"day": "2020-12-01", "user_id": {user}}}'
+        return file_lines(name, "prints.json", [line]) + file_lines(name, "taps.json", [line])
+
+    bronze = f"{tmp_path}/bronze"
+    first = delivery("a=1%", 1) + delivery("b", 2) + file_lines("a=1%", "pays.csv", ["total", "?"])
+    ingest_landing(spark, write_landing(tmp_path / "first", first), bronze)
+    again = delivery("a=1%", 3)[:1] + file_lines("a=1%", "taps.json", [" "])
+    again += file_lines("a=1%", "pays.csv", ["pay_date", "2020-12-01"])
+    ingest_landing(spark, write_landing(tmp_path / "again", again), bronze)
+
+    assert bag(read_bronze_logs(spark, bronze).select("table_name", "delivery", "user_id")) == bag(
+        [("prints", "a=1%", 3), ("pays", "a=1%", None), ("prints", "b", 2), ("taps", "b", 2)]
+    )
+    assert spark.read.parquet(f"{bronze}/_audit/quarantine").isEmpty()
+    assert run_layer(spark, "silver", bronze, f"{tmp_path}/silver")["prints"] == 2
+
+
 def test_clashes_are_logged_and_odd_names_stay_distinct(spark, tmp_path, caplog):
     lines = file_lines("d", "a.b.csv", ["x,X,source_file,my col", "1,2,3,4"])
     lines += file_lines("d", "a.b.json", ['{"x": 5}']) + file_lines("d", "taps.json", [" "])
