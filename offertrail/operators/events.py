@@ -68,7 +68,7 @@ def is_log(*logs: str) -> Column:
 
 
 def is_attributable() -> Column:
-    """Whether a row names both its user and its offer. Rows that do not match nothing."""
+    """Whether a row names both its user and its offer. Any other row matches nothing."""
     return F.expr("user_id IS NOT NULL AND value_prop IS NOT NULL")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offertrail.functions.constants import is_among
 from offertrail.functions.csv_text import csv_amount, csv_cells, csv_integer, value_named
 from offertrail.functions.json_text import json_object
 from offertrail.operators.frames import union_all, with_costly_columns
@@ -49,6 +50,11 @@ def file_stem() -> Column:
     return F.expr(f"CASE WHEN {_ROUTE} != '{SKIPPED}' THEN {stem} END")
 
 
+def is_log_file() -> Column:
+    """Whether the file has exactly the name of one of the three logs."""
+    return is_among("file_name", LOG_FILES.values())
+
+
 def is_record() -> Column:
     """Whether a line should hold a record: it is read, and is neither blank nor a header."""
     return F.expr(f"{_ROUTE} != '{SKIPPED}' AND trim(line_text) != '' AND NOT ({_IS_HEADER})")
@@ -58,16 +64,15 @@ def inventory(lines: DataFrame) -> DataFrame:
     """One row per file: ``route, table_name, records, clash, delivery_complete``."""
     files = lines.groupBy(*LANDING_FILE).agg(F.count_if(is_record()).alias("records"))
     table = F.col("table_name")
-    logs_delivered = F.collect_set(F.when(table.isin(*LOGS), table))
+    namesakes = F.count(table).over(Window.partitionBy("delivery", table))
+    logs = F.collect_set(F.when(table.isin(*LOGS), table)).over(Window.partitionBy("delivery"))
     return files.withColumn("table_name", file_stem()).select(
         *LANDING_FILE,
         route().alias("route"),
         "table_name",
         "records",
-        (F.count(table).over(Window.partitionBy("delivery", table)) > 1).alias("clash"),
-        (F.size(logs_delivered.over(Window.partitionBy("delivery"))) == len(LOGS)).alias(
-            "delivery_complete"
-        ),
+        (namesakes > 1).alias("clash"),
+        (F.size(logs) == len(LOGS)).alias("delivery_complete"),
     )
 
 
@@ -95,12 +100,15 @@ def json_records(lines: DataFrame, data_type: str) -> DataFrame:
     return with_costly_columns(records, {"record": json_object(F.col("line_text"), data_type)})
 
 
-def text_records(lines: DataFrame) -> DataFrame:
-    """Records of any layout as ``names`` and text ``values``. Nested values stay JSON."""
-    as_json = json_records(lines, "map<string, string>").withColumns(
+def other_records(lines: DataFrame, from_csv: DataFrame) -> DataFrame:
+    """The records of files that are no log, as ``names`` and text ``values``.
+
+    ``from_csv`` are the :func:`csv_records` of the lines. Nested JSON values stay JSON.
+    """
+    from_json = json_records(lines, "map<string, string>").withColumns(
         {"names": F.map_keys("record"), "values": F.map_values("record")}
     )
-    records = csv_records(lines).unionByName(as_json.drop("record"))
+    records = from_csv.unionByName(from_json.drop("record")).where(~is_log_file())
     return records.withColumn("reason", F.when(F.col("values").isNull(), MALFORMED))
 
 
@@ -126,9 +134,9 @@ def screen_event_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def payment_records(lines: DataFrame) -> DataFrame:
-    """Like :func:`screen_event_records`, for the payments file. Cells bind by header name."""
-    records = csv_records(lines.where(F.col("file_name") == LOG_FILES[PAYS]))
+def payment_records(from_csv: DataFrame) -> DataFrame:
+    """Like :func:`screen_event_records`, for the payments among :func:`csv_records`."""
+    records = from_csv.where(F.col("file_name") == LOG_FILES[PAYS])
     day, user, value_prop, total = (
         value_named(F.col("names"), F.col("values"), name)
         for name in ("pay_date", "user_id", "value_prop", "total")
@@ -147,9 +155,9 @@ def payment_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def log_records(lines: DataFrame) -> DataFrame:
-    """The records of all three logs."""
-    return union_all([screen_event_records(lines), payment_records(lines)])
+def log_records(lines: DataFrame, from_csv: DataFrame) -> DataFrame:
+    """The records of all three logs. ``from_csv`` are the :func:`csv_records` of the lines."""
+    return union_all([screen_event_records(lines), payment_records(from_csv)])
 
 
 def _routed(lines: DataFrame, wanted: str) -> DataFrame:

@@ -24,7 +24,7 @@ from offertrail.functions.csv_text import value_named
 from offertrail.operators import landing
 from offertrail.operators.events import flat_columns
 from offertrail.operators.frames import union_all
-from offertrail.operators.landing import LANDING_FILE, LOG_FILES
+from offertrail.operators.landing import LANDING_FILE
 from offertrail.plans.landing.validation import fail_on_first, faulty_lines
 from offertrail.schemas import LOGS, PAYS, SCHEMAS
 from offertrail.session import run_together
@@ -116,17 +116,13 @@ def log_layout(records: DataFrame, log: str) -> DataFrame:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Parse each line once for all outputs. Only bad lines keep their text."""
-    others = landing.text_records(lines.where(~_is_log_file()))
-    others = others.withColumn("table_name", _table_name())
-    records = union_all([landing.log_records(lines), others])
+    from_csv = landing.csv_records(lines)
+    others = landing.other_records(lines, from_csv).withColumn("table_name", _table_name())
+    records = union_all([landing.log_records(lines, from_csv), others])
     needed_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     return materialize(records.withColumn("line_text", needed_text))
 
 
-def _is_log_file() -> Column:
-    return F.col("file_name").isin(*LOG_FILES.values())
-
-
 def _table_name() -> Column:
     """The file's stem, made safe as a folder name.
 
@@ -138,7 +134,7 @@ def _table_name() -> Column:
     name = F.when(stem.isin(*LOGS), F.col("file_name")).otherwise(stem)
     # A leading underscore would hide the folder.
     safe = F.regexp_replace(F.regexp_replace(name, r"[^\p{L}\p{N}-]", "_"), "^_|^$", "table_")
-    return F.when(_is_log_file(), stem).otherwise(safe)
+    return F.when(landing.is_log_file(), stem).otherwise(safe)
 
 
 def _list_files(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from offertrail.sources.inputs import read_loads, read_logs
 
 WEEKS_PER_PASS = 16
 
+# When the stored features are taken to have been built, unless another time is given.
+DEFAULT_BUILD_TIME = datetime(2020, 11, 30, 12)
+
 WEEKLY_FEATURES_SCHEMA = (
     "week_start date, day date, user_id bigint, value_prop string, clicked int, "
     "views_3w bigint, clicks_3w bigint, pays_3w bigint, amount_3w decimal(38,2)"
@@ -55,7 +58,7 @@ def print_features_backfill(
 
 
 def stale_feature_weeks(
-    spark: SparkSession, data_dir: str, *, built_at: datetime = datetime(2020, 11, 30, 12)
+    spark: SparkSession, data_dir: str, *, built_at: datetime = DEFAULT_BUILD_TIME
 ) -> DataFrame:
     """List the weeks whose features, built at ``built_at``, later bronze loads may have changed.
 

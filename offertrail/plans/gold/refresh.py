@@ -20,6 +20,10 @@ from offertrail.sources.layers import audit_path
 from offertrail.sources.tables import DELETED, UpsertTable
 from offertrail.storage import new_folder
 
+# The week to move to and the time of the run before, unless others are given.
+DEFAULT_WEEK = date(2020, 11, 30)
+DEFAULT_PREVIOUS_RUN = datetime(2020, 11, 24)
+
 ENTRY_SCHEMA = "user_id bigint, value_prop string, pay_count bigint, pay_sum decimal(38,2)"
 CHANGE_SCHEMA = (
     "user_id bigint, value_prop string, action string, "
@@ -32,8 +36,8 @@ def payments_report_refresh(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    week_start: date = date(2020, 11, 30),
-    previous_run: datetime = datetime(2020, 11, 24),
+    week_start: date = DEFAULT_WEEK,
+    previous_run: datetime = DEFAULT_PREVIOUS_RUN,
 ) -> DataFrame:
     """Move the payments report on to ``week_start``, and list what happened to each entry.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
 from offertrail.functions.dates import strict_date
-from offertrail.operators.landing import LINE_PLACE, log_records
+from offertrail.operators.landing import LINE_PLACE, csv_records, log_records
 from offertrail.schemas import LANDING_LINES
 from offertrail.sources.files import store
 from offertrail.sources.inputs import read_input
@@ -33,7 +33,8 @@ def landing_validation(
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The lines that bronze would refuse, and those that silver would refuse for their date."""
     bad_date = F.when(strict_date(F.col("day")).isNull(), "bad_date")
-    return faulty_lines(log_records(lines).withColumn("reason", F.coalesce("reason", bad_date)))
+    records = log_records(lines, csv_records(lines))
+    return faulty_lines(records.withColumn("reason", F.coalesce("reason", bad_date)))
 
 
 def faulty_lines(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from offertrail.session import run_together
 from offertrail.sources.files import partition_paths, read_parquet, write_parquet
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.layers import audit_path
-from offertrail.storage import materialize, new_folder
+from offertrail.storage import new_folder
 
 SILVER_SCHEMA = (
     "day date, iso_year int, iso_week int, user_id bigint, position bigint, value_prop string, "
@@ -44,8 +44,7 @@ def conform_loads(loads: DataFrame, silver_dir: str, *, strict: bool = False) ->
     strict run fails on them instead. Every current bronze row must end up in one or the other.
     """
     current = current_rows(loads)
-    needed_text = F.when(F.col("reason").isNotNull(), F.col("event_data"))
-    checked = materialize(with_faults(current).withColumn("event_data", needed_text))
+    checked = with_faults(current)
     refused = checked.where(F.col("reason").isNotNull())
     if strict:
         for row in refused.take(1):
@@ -87,7 +86,7 @@ def latest_silver_week(spark: SparkSession, silver_dir: str) -> date | None:
 
 
 def _write_log(rows: DataFrame, path: str) -> int:
-    day = F.col("day").cast("date")
+    day = F.col("day").try_cast("date")
     typed = rows.select(
         day.alias("day"),
         *iso_week_columns(day),

@@ -11,21 +11,29 @@ from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
 from offertrail.functions.dates import moment_literal
-from offertrail.operators.events import EVENT_COLUMNS, badly_dated, dated, is_log, report_dates
+from offertrail.operators.events import (
+    EVENT_COLUMNS,
+    badly_dated,
+    dated,
+    find_calendar,
+    report_dates,
+)
 from offertrail.operators.loads import current_rows, readable_logs
 from offertrail.operators.wide import WIDE_SCHEMA, wide_table
 from offertrail.periods import Calendar
-from offertrail.schemas import PRINTS
 from offertrail.session import run_together
 from offertrail.sources.files import no_rows, read_parquet, write_parquet
 from offertrail.sources.inputs import read_loads, read_logs
 from offertrail.sources.layers import audit_path
-from offertrail.storage import materialize_measured, new_folder
+from offertrail.storage import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 WIDE_TABLE = "prints_taps_and_pays_daily"
 
+# The moment to rebuild for, unless another is given.
+DEFAULT_MOMENT = datetime(2020, 12, 3, 12)
+
 
 def silver_daily(
     spark: SparkSession,
@@ -63,7 +71,7 @@ def silver_reprocess(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: datetime = datetime(2020, 12, 3, 12),
+    as_of: datetime = DEFAULT_MOMENT,
 ) -> DataFrame:
     """Rebuild the wide table from bronze alone, as a run at the moment ``as_of`` would have.
 
@@ -71,11 +79,10 @@ def silver_reprocess(
     """
     silver_dir = output_dir or new_folder(spark, "silver")
     known = read_loads(spark, data_dir).where(F.col("load_timestamp") <= moment_literal(as_of))
-    events, found = materialize_measured(
-        dated(readable_logs(current_rows(known))).select(*EVENT_COLUMNS),
-        latest_print=F.max(F.when(is_log(PRINTS), F.col("day"))),
-    )
-    write_wide_table(events, Calendar.week_of(found["latest_print"]), silver_dir)
+    logs = readable_logs(current_rows(known))
+    calendar = find_calendar(logs)
+    events = materialize(dated(logs, calendar.span).select(*EVENT_COLUMNS))
+    write_wide_table(events, calendar, silver_dir)
     return read_wide_table(spark, silver_dir)
 
 

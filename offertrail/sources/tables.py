@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offertrail import storage
-from offertrail.operators.joins import lookup_join
+from offertrail.operators.joins import lookup_join, measured
 from offertrail.sources.files import no_rows, write_parquet
 
 DELETED = "deleted"
@@ -121,12 +121,18 @@ class UpsertTable(BatchTable):
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The current rows that agree with any of ``rows`` in some of the table's ``keys``.
 
-        Null keys match each other. Versions are only compared for the rows that match.
+        Null keys match each other. For few rows, the table is scanned but not shuffled.
         """
         batches = self.batches()
-        wanted = rows.select(*[F.col(key).alias(f"wanted_{key}") for key in keys]).distinct()
+        if not batches:
+            return no_rows(self.spark, self.schema)
+        renamed = [F.col(key).alias(f"wanted_{key}") for key in keys]
+        wanted, is_small = measured(rows.select(renamed).distinct())
         same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys]
-        return self._current(self._versions(batches).join(wanted, same, "semi"), batches)
+        matching = self._versions(batches).join(
+            F.broadcast(wanted) if is_small else wanted, same, "semi"
+        )
+        return self._current(matching, batches)
 
     def _current(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
         newest = self._newest(versions) if len(batches) > 1 else versions

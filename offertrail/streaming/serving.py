@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offertrail.functions.numbers import AMOUNT_SUM, money, or_zero
 from offertrail.operators.activity import FEATURES, activity_totals, daily_activity, daily_counts
 from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, attributable, dated
-from offertrail.operators.joins import hot_key_join
+from offertrail.operators.joins import hot_key_join, measured
 from offertrail.periods import HISTORY_DAYS, Calendar
 from offertrail.schemas import PRINTS
 from offertrail.sources.inputs import read_logs, stream_logs
@@ -18,6 +18,9 @@ from offertrail.sources.tables import AppendTable, UpsertTable
 from offertrail.storage import new_folder
 from offertrail.streaming.job import StreamJob
 
+# A stream has no latest print to find its week from, so the week is a parameter.
+DEFAULT_WEEK = date(2020, 11, 30)
+
 _DAILY_COUNTS = ("views", "tap_count", "pay_count", "pay_sum")
 _MEASURES_SCHEMA = "views bigint, clicks bigint, pay_count bigint, pay_sum decimal(38,2)"
 _STATE_SCHEMA = (
@@ -85,7 +88,7 @@ def stream_print_enrichment(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    week_start: date = date(2020, 11, 30),
+    week_start: date = DEFAULT_WEEK,
 ) -> DataFrame:
     """Attach the fixed three-week history to each print of one week as it arrives."""
     prints = stream_logs(spark, data_dir, PRINTS)
@@ -118,8 +121,18 @@ def print_enrichment_job(
     )
 
     def enrich(new: DataFrame, batch: int) -> None:
-        joined = hot_key_join(new, history.read(), USER_OFFER, "left")
-        counts = joined.fillna(0, ["views", "clicks", "pay_count"])
+        counts = _with_history(new, history.read()).fillna(0, ["views", "clicks", "pay_count"])
         enriched.append(counts.withColumn("pay_sum", money(F.col("pay_sum"))), batch)
 
     return StreamJob(dated(prints, calendar.target), enrich, enriched, enriched.read)
+
+
+def _with_history(prints: DataFrame, history: DataFrame) -> DataFrame:
+    """Left-join a batch to the history, which for a small batch is scanned but not shuffled."""
+    keys = list(USER_OFFER)
+    wanted, is_small = measured(prints.select(keys).distinct())
+    if not is_small:
+        return hot_key_join(prints, history, keys, "left")
+    # At most one row of four numbers for each key that was just measured.
+    found = history.join(F.broadcast(wanted), keys, "semi")
+    return prints.join(F.broadcast(found), keys, "left")
