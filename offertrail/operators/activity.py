@@ -18,29 +18,33 @@ from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, dated, is_at
 from offertrail.periods import HISTORY_DAYS, Period
 from offertrail.schemas import PAYS, PRINTS, TAPS
 
+# What the logs hold; the same with taps matched to prints; and that summed over trailing days.
+COUNTS = ("views", "tap_count", "pay_count", "pay_sum")
 MEASURES = ("views", "clicks", "pay_count", "pay_sum")
 FEATURES = ("views_3w", "clicks_3w", "pays_3w", "amount_3w")
 
 
-def daily_counts(events: DataFrame, *, by_position: bool = False) -> DataFrame:
-    """``views, tap_count, pay_count, pay_sum`` per user, offer and day; null keys form groups.
-
-    ``pay_sum`` is null where no payment has a total. With ``by_position``, prints are counted
-    per screen position, and taps and payments under the null position.
-    """
-    keys = [*USER_OFFER_DAY, "position"] if by_position else list(USER_OFFER_DAY)
-    ones = events.withColumns(
+def as_counts(events: DataFrame) -> DataFrame:
+    """Give each event its own part of the four ``COUNTS``. Only prints keep their position."""
+    return events.withColumns(
         {
-            "position": F.when(is_log(PRINTS), F.col("position")) if by_position else F.lit(None),
+            "position": F.when(is_log(PRINTS), F.col("position")),
             "views": flag(is_log(PRINTS)),
             "tap_count": flag(is_log(TAPS)),
             "pay_count": flag(is_log(PAYS)),
+            "pay_sum": F.col("total"),
         }
     )
-    return ones.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in ("views", "tap_count", "pay_count")],
-        F.sum("total").alias("pay_sum"),
-    )
+
+
+def sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
+    """The four ``COUNTS`` per ``keys``. ``pay_sum`` is null where no payment has a total."""
+    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in COUNTS])
+
+
+def daily_counts(events: DataFrame, *, by_position: bool = False) -> DataFrame:
+    """The four ``COUNTS`` per user, offer and day, and optionally position. Nulls form groups."""
+    return sum_counts(as_counts(events), *USER_OFFER_DAY, *(["position"] if by_position else []))
 
 
 def daily_activity(events: DataFrame, *, by_position: bool = False) -> DataFrame:

@@ -50,19 +50,26 @@ def lookup_join(
 
 
 def hot_key_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    frequencies: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored lookup of any size, whose keys have the same types.
 
     Rows of the most frequent keys stay where they are, and the lookup rows of those keys are
     broadcast to them. All other rows are shuffled, and none of their keys can hold more than
-    one row in ``MAX_HOT_KEYS`` unless it is small anyway.
+    one row in ``MAX_HOT_KEYS`` unless it is small anyway. A caller that already has the
+    ``count`` of each key passes it as ``frequencies``.
     """
     keys = list(keys)
     key_hash = f"xxhash64({', '.join(keys)})"
-    frequencies = rows.groupBy(F.expr(key_hash)).count()
-    frequent = frequencies.where(F.col("count") >= hot_key_rows(rows))
-    hot = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if frequencies is None:
+        frequencies = rows.groupBy(keys).count()
+    frequent = frequencies.where(F.col("count") >= hot_key_rows(rows)).orderBy(F.desc("count"))
+    hot = frequent.selectExpr(key_hash).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, keys, how)
     is_hot = is_among(key_hash, [key[0] for key in hot])

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.dates import start_of_week, strict_date
 from offertrail.functions.numbers import money
-from offertrail.operators.activity import payment_totals
-from offertrail.operators.events import USER_OFFER, attributable, dated, is_log
+from offertrail.operators.activity import as_counts, payment_totals, sum_counts
+from offertrail.operators.events import USER_OFFER, attributable, dated
 from offertrail.operators.loads import stack_loads
 from offertrail.periods import HISTORY_DAYS, WEEK_DAYS
-from offertrail.schemas import LOAD_TABLES, PAYS, PRINTS, TAPS
+from offertrail.schemas import LOAD_TABLES, PAYS
 from offertrail.sources.inputs import stream_input, stream_logs
 from offertrail.sources.tables import DELETED, UpsertTable
 from offertrail.storage import new_folder
@@ -33,17 +33,8 @@ def daily_totals_job(logs: DataFrame, gold_dir: str) -> StreamJob:
     keys = ["day", "value_prop"]
     schema = f"day date, value_prop string, views bigint, tap_count bigint, {_PAYMENT_TOTALS}"
     table = UpsertTable(logs.sparkSession, f"{gold_dir}/offer_daily_totals", schema, keys)
-    totals = (
-        dated(logs)
-        .where(F.col("value_prop").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count_if(is_log(PRINTS)).alias("views"),
-            F.count_if(is_log(TAPS)).alias("tap_count"),
-            F.count_if(is_log(PAYS)).alias("pay_count"),
-            money(F.sum("total")).alias("pay_sum"),
-        )
-    )
+    counts = sum_counts(as_counts(dated(logs).where(F.col("value_prop").isNotNull())), *keys)
+    totals = counts.withColumn("pay_sum", money(F.col("pay_sum")))
     return StreamJob(totals, table.upsert, table, table.read)
 
 

@@ -7,8 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import AMOUNT_SUM, money, or_zero
-from offertrail.operators.activity import FEATURES, activity_totals, daily_activity, daily_counts
+from offertrail.functions.numbers import money, or_zero
+from offertrail.operators.activity import (
+    COUNTS,
+    activity_totals,
+    daily_activity,
+    daily_counts,
+    sum_counts,
+)
 from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, attributable, dated
 from offertrail.operators.joins import hot_key_join, measured
 from offertrail.periods import HISTORY_DAYS, Calendar
@@ -21,7 +27,6 @@ from offertrail.streaming.job import StreamJob
 # A stream has no latest print to find its week from, so the week is a parameter.
 DEFAULT_WEEK = date(2020, 11, 30)
 
-_DAILY_COUNTS = ("views", "tap_count", "pay_count", "pay_sum")
 _MEASURES_SCHEMA = "views bigint, clicks bigint, pay_count bigint, pay_sum decimal(38,2)"
 _STATE_SCHEMA = (
     "user_id bigint, value_prop string, last_day date, "
@@ -51,14 +56,8 @@ def user_offer_state_job(logs: DataFrame, serving_dir: str) -> StreamJob:
 
     def fold_in(events: DataFrame, batch: int) -> None:
         stored = table.read_matching(events, USER_OFFER).select(*USER_OFFER, F.inline("open_days"))
-        days = (
-            daily_counts(events)
-            .unionByName(stored)
-            .repartition(*USER_OFFER)
-            .groupBy(*USER_OFFER_DAY)
-            .agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS])
-        )
-        table.upsert(_summarize(days), batch)
+        both = daily_counts(events).unionByName(stored).repartition(*USER_OFFER)
+        table.upsert(_summarize(sum_counts(both, *USER_OFFER_DAY)), batch)
 
     def served() -> DataFrame:
         return table.read().where(F.col("last_day").isNotNull()).drop("open_days")
@@ -67,19 +66,27 @@ def user_offer_state_job(logs: DataFrame, serving_dir: str) -> StreamJob:
 
 
 def _summarize(days: DataFrame) -> DataFrame:
-    """One state row for each user and offer, from all of its known days."""
+    """One state row for each user and offer, from all of its known days.
+
+    The totals are windows too. They reuse the sort that finding ``last_day`` needs, where a
+    grouping that collects a list would sort twice more.
+    """
+    pair = Window.partitionBy(*USER_OFFER)
     is_used = (F.col("views") > 0) | (F.col("pay_count") > 0)
-    last_day = F.max(F.when(is_used, F.col("day"))).over(Window.partitionBy(*USER_OFFER))
     clicks = F.when(F.col("tap_count") > 0, F.col("views")).otherwise(0)
-    totals = [F.sum("views"), F.sum(clicks), F.sum("pay_count"), money(F.sum("pay_sum"))]
+    summary = {
+        "views_3w": F.sum("views").over(pair),
+        "clicks_3w": F.sum(clicks).over(pair),
+        "pays_3w": F.sum("pay_count").over(pair),
+        "amount_3w": money(F.sum("pay_sum").over(pair)),
+        "open_days": F.collect_list(F.struct("day", *COUNTS)).over(pair),
+        "first_open_day": F.min("day").over(pair),
+    }
     return (
-        days.withColumns({"last_day": last_day, "pay_sum": F.col("pay_sum").cast(AMOUNT_SUM)})
+        days.withColumn("last_day", F.max(F.when(is_used, F.col("day"))).over(pair))
         .where(or_zero(F.datediff("last_day", "day")) < HISTORY_DAYS)
-        .groupBy(*USER_OFFER, "last_day")
-        .agg(
-            *[total.alias(name) for total, name in zip(totals, FEATURES)],
-            F.collect_list(F.struct("day", *_DAILY_COUNTS)).alias("open_days"),
-        )
+        .withColumns(summary)
+        .where(F.col("day") == F.col("first_open_day"))
     )
 
 
@@ -130,9 +137,9 @@ def print_enrichment_job(
 def _with_history(prints: DataFrame, history: DataFrame) -> DataFrame:
     """Left-join a batch to the history, which for a small batch is scanned but not shuffled."""
     keys = list(USER_OFFER)
-    wanted, is_small = measured(prints.select(keys).distinct())
+    wanted, is_small = measured(prints.groupBy(keys).count())
     if not is_small:
-        return hot_key_join(prints, history, keys, "left")
+        return hot_key_join(prints, history, keys, "left", frequencies=wanted)
     # At most one row of four numbers for each key that was just measured.
     found = history.join(F.broadcast(wanted), keys, "semi")
     return prints.join(F.broadcast(found), keys, "left")

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # One test loses shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
         },
     )
