@@ -103,10 +103,6 @@ class Calendar:
             return NEVER
         return Period(add_days(self.start, first_offset), add_days(self.start, last_offset))
 
-    def weeks_earlier(self, weeks: int) -> Calendar:
-        """The calendar of a run made that many weeks before."""
-        return replace(self, start=self.start and add_days(self.start, -WEEK_DAYS * weeks))
-
     def offset(self, column: str = "day") -> Column:
         """Days from the start to a date column; negative in the history."""
         return F.datediff(column, date_literal(self.start))

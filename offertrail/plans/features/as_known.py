@@ -36,18 +36,7 @@ def print_features_as_known(
     prints = readable_logs(prints)
     calendar = find_calendar(prints)
     shown = attributable(prints, calendar.target).select("day", *USER_OFFER).distinct()
-
-    def first_day_that_sees(moment: str) -> Column:
-        return (F.col(moment) + timedelta(hours=24 - cutoff_hour)).cast("date")
-
-    # Reduced to days, a user's offer has few rows, however many payments and loads are behind it.
-    versions = payment_totals(
-        attributable(payments, calendar.span),
-        *USER_OFFER,
-        F.col("day").alias("pay_date"),
-        first_day_that_sees("load_timestamp").alias("known_from"),
-        first_day_that_sees("replaced_at").alias("replaced_from"),
-    )
+    versions = _payment_versions(attributable(payments, calendar.span), cutoff_hour)
 
     day = F.col("day")
     in_history = F.datediff(day, "pay_date").between(1, calendar.history_days)
@@ -65,3 +54,21 @@ def print_features_as_known(
         .groupBy("day", *USER_OFFER)
         .agg(*totals(is_final, ""), *totals(was_known, "known_"))
     )
+
+
+def _payment_versions(payments: DataFrame, cutoff_hour: int) -> DataFrame:
+    """Daily payment totals, apart by the first day that knew them and the first that did not.
+
+    Reduced to days, a user's offer has few rows, however many payments and loads are behind it.
+    """
+
+    def first_day_that_sees(moment: str) -> Column:
+        return (F.col(moment) + timedelta(hours=24 - cutoff_hour)).cast("date")
+
+    return payment_totals(
+        payments,
+        *USER_OFFER,
+        F.col("day").alias("pay_date"),
+        first_day_that_sees("load_timestamp").alias("known_from"),
+        first_day_that_sees("replaced_at").alias("replaced_from"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,12 +16,16 @@ from offertrail.operators.activity import daily_activity
 from offertrail.operators.events import USER_OFFER, attributable, find_calendar
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.maps import fold_to_maps
+from offertrail.session import run_together
 from offertrail.sources.files import store
 from offertrail.sources.inputs import read_logs
 from offertrail.storage import materialize, new_folder
 
 MAX_DIMENSIONS = 512
 
+# One start now and then spends a segment on a rare offer, so the best of several is kept.
+RANDOM_STARTS = 3
+
 
 def user_segments(
     spark: SparkSession,
@@ -86,8 +91,13 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         rest = F.aggregate("listed", F.lit(1.0), lambda left, share: left - share)
         vectors = vectors.withColumn("listed", F.array_append("listed", rest))
     vectors = materialize(vectors.withColumn("features", array_to_vector("listed")).drop("listed"))
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select(*profiles.columns, "segment")
+    starts = [
+        KMeans(k=segments, seed=seed + start, tol=1e-3, predictionCol="segment")
+        for start in range(RANDOM_STARTS)
+    ]
+    models = run_together(profiles.sparkSession, [partial(one.fit, vectors) for one in starts])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(vectors).select(*profiles.columns, "segment")
 
 
 def _mean_profiles(shares: DataFrame) -> DataFrame:

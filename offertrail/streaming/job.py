@@ -7,6 +7,7 @@ and every one of them has to count.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from offertrail.session import shuffle_partitions
 from offertrail.sources.tables import BatchTable
 
 # Without a watermark, state grows with the keys, so it is kept on disk rather than on the heap.
@@ -26,6 +28,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -47,7 +51,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
             .foreachBatch(self._apply_once)
         )
-        with _disk_backed_state(self.stream.sparkSession):
+        with _state_defaults(self.stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -76,13 +80,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
