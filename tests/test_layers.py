@@ -6,6 +6,7 @@ import pytest
 
 from offertrail import cli
 from offertrail.errors import BadDataError, MissingTableError
+from offertrail.operators.loads import with_faults
 from offertrail.plans.features.tables import print_features
 from offertrail.plans.gold.report_tables import read_csv_entries
 from offertrail.plans.layers import run_all_layers, run_layer
@@ -74,6 +75,13 @@ def test_a_stopped_run_resumes_and_a_rerun_overwrites(
     assert f"prints_clicked: {wide_rows} rows" in capsys.readouterr().out
 
 
+def test_a_restart_goes_back_to_landing_instead_of_resuming(spark, landing, tmp_path):
+    (tmp_path / "_last_finished").write_text("silver")
+    with stopped_before_marker("bronze/_status"):
+        cli.main(["all", landing, str(tmp_path), "--restart"])
+    assert (tmp_path / "_last_finished").read_text() == ""
+
+
 def test_mistakes_are_named_before_any_write(spark, tmp_path):
     write_parquet(spark.range(1), f"{tmp_path}/bronze/prints")
     with pytest.raises(ValueError, match="Unknown layer 'platinum'"):
@@ -124,6 +132,21 @@ def test_silver_accounts_for_every_current_bronze_row(spark, awkward_dir, tmp_pa
     assert bag(quarantine.select("log_name", "source_file", "reason")) == bag(expected)
 
 
+def test_silver_fails_if_rows_go_missing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(
+        "offertrail.plans.silver.conform.with_faults",
+        lambda rows: with_faults(rows).where("user_id != 2"),
+    )
+    with pytest.raises(BadDataError, match="current rows, but"):
+        silver_conform(spark, awkward_dir)
+
+
+def test_the_scan_command_lists_incomplete_deliveries_first(spark, landing, capsys):
+    cli.main(["scan", landing])
+    listing = capsys.readouterr().out
+    assert listing.index("TAPS.JSON") < listing.index("pays.csv")
+
+
 def test_a_job_runs_from_the_command_line_with_parameters(spark, awkward_dir, tmp_path):
     job = "plans.gold.exports.last_week_prints"
     cli.main(["job", job, awkward_dir, "week_start=2020-01-06", "--save", str(tmp_path)])

@@ -187,8 +187,14 @@ def test_predictions_ignore_the_outcomes_they_predict(spark, awkward_dir, tmp_pa
     assert predictions(write_tables(tmp_path, **tables)) == pytest.approx(plain, abs=1e-6)
 
 
-@pytest.mark.parametrize("folder, segments_used", [("sample_dir", 6), ("awkward_dir", None)])
-def test_segments_are_tight_and_distances_exact(spark, request, tmp_path, folder, segments_used):
+@pytest.mark.parametrize(
+    "folder, dimensions, segments_used",
+    [("sample_dir", 512, 6), ("awkward_dir", 512, None), ("awkward_dir", 3, None)],
+)
+def test_segments_are_tight_and_distances_exact(
+    spark, request, monkeypatch, tmp_path, folder, dimensions, segments_used
+):
+    monkeypatch.setattr("offertrail.plans.models.segments.MAX_DIMENSIONS", dimensions)
     data = request.getfixturevalue(folder)
     result = user_segments(spark, data, output_dir=str(tmp_path))
     users = result.toArrow().to_pandas().set_index("user_id").sort_index()
