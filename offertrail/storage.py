@@ -118,10 +118,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file that records progress."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
