@@ -12,7 +12,7 @@ SECONDS_BETWEEN_LOSSES = 0.7
 
 
 @contextmanager
-def losing_executor_data(spark):
+def losing_executor_data(spark, seconds_between=SECONDS_BETWEEN_LOSSES):
     environment = spark._jsc.sc().env()
     finished = threading.Event()
 
@@ -22,7 +22,7 @@ def losing_executor_data(spark):
             environment.blockManager().master().removeRdd(cached, False)
 
     def keep_losing():
-        while not finished.wait(SECONDS_BETWEEN_LOSSES):
+        while not finished.wait(seconds_between):
             lose_everything()
 
     thread = threading.Thread(target=keep_losing)
