@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from offertrail.llm import count_min
 from offertrail.llm.blocks import Blocks
-from offertrail.llm.columns import salted_join
+from offertrail.llm.columns import salted_join, unused_name
 from offertrail.llm.components import smallest_reachable
 from offertrail.llm.ragged import Ragged, offsets_of
 from offertrail.llm.signature_tree import DualTraversal, build_tree, leaves_of
@@ -74,8 +74,10 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of its group."""
-    followers = _components(_shingle_sets(docs, settings), settings).select("doc_id")
-    return lookup_join(docs, followers, ["doc_id"], "anti")
+    key = unused_name(docs, "own_id")
+    followers = _components(_shingle_sets(docs, settings), settings).select("doc_id").toDF(key)
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    return lookup_join(keyed, followers, [key], "anti").drop(key)
 
 
 def similar_pairs(

@@ -57,18 +57,21 @@ def mix_sources(
     sizes = docs.groupBy(source.alias("source")).agg(F.sum(size).cast("double").alias("size"))
     plans, top_rate = _plan_sources(sizes, weights, epochs, size_exponent)
 
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        source.alias("source"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("identity"),
-    )
+    # The caller's columns travel under numbers, so that no name of theirs can clash.
+    numbered = [f"column_{place}" for place in range(len(docs.columns))]
+    rows = docs.select("*", source, F.xxhash64("doc_id", "text", F.lit(seed)))
+    rows = rows.toDF(*numbered, "source", "identity")
     drawn = lookup_join(rows, plans, ["source"]).withColumn(
         "copies", poisson_quantile(F.col("fewest"), F.col("cumulative"), uniform_draw("identity"))
     )
     copies = _replicate(drawn.drop("source", "fewest", "cumulative"), top_rate)
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("identity", "copy"))
     added = ["target_weight", "rate", "copy", "shuffle_key"] if with_details else []
-    own = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
+    own = [
+        F.col(number).alias(name)
+        for number, name in zip(numbered, docs.columns)
+        if name.lower() not in added
+    ]
     return shuffled.orderBy("shuffle_key").select(*own, *added)
 
 
