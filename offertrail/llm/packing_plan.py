@@ -15,6 +15,9 @@ import numpy as np
 
 N_GROUPS = 256
 
+# The shares of a sequence that combinations of large pieces may leave free for small ones.
+RESERVES = (1 / 8, 1 / 5, 0)
+
 _PIVOTS_PER_SIZE = 30
 _TOLERANCE = 1e-9
 
@@ -42,14 +45,28 @@ def plan_sequences(
     Large pieces, of which a sequence holds three at most, are rounded up to ``n_groups`` sizes.
     A linear program chooses how often to use each combination of sizes. The true lengths then take
     those places, and the small pieces go into the remaining gaps by best fit, longest first.
+
+    Tight combinations leave slivers that hardly any piece fits. Where small pieces are plenty, it
+    pays to reserve room for one, so a few reserves are tried and the shortest plan is kept.
     """
+    lower_bound = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans: dict[int, list[Run]] = {}
+    for share in RESERVES:
+        runs = _plan(histogram, capacity, n_groups, int(share * capacity))
+        plans.setdefault(sum(run.count for run in runs), runs)
+        if lower_bound in plans:
+            break
+    return plans[min(plans)]
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, n_groups: int, reserve: int) -> list[Run]:
     large = {length: n for length, n in histogram.items() if capacity / 4 < length < capacity}
     others = Counter({length: n for length, n in histogram.items() if length not in large})
     groups = round_up_in_groups(large, n_groups)
     demand = {size: sum(count for _, count in queue) for size, queue in groups.items()}
     runs = [
         run
-        for sizes, count in choose_configurations(demand, capacity)
+        for sizes, count in choose_configurations(demand, capacity - reserve)
         for run in _substitute([_take(groups[size], count) for size in sizes], capacity)
     ]
     for queue in groups.values():
@@ -72,16 +89,16 @@ def round_up_in_groups(histogram: Mapping[int, int], n_groups: int) -> dict[int,
 def choose_configurations(
     demand: Mapping[int, int], capacity: int
 ) -> list[tuple[list[int], int]]:
-    """Combinations of sizes that fit a sequence, each with how often to use it.
+    """Combinations of sizes that fit ``capacity``, each with how often to use it.
 
-    The fractional optimum is rounded down, and then up where pieces are left for that. The few
-    pieces that remain are not placed.
+    A size above the capacity stands alone. The fractional optimum is rounded down, and then up
+    where pieces are left for that. The few pieces that remain are not placed.
     """
     if not demand:
         return []
     sizes = np.array(sorted(demand))
     left = np.array([demand[size] for size in sizes])
-    configurations, uses = _fewest_sequences(sizes, left, capacity)
+    configurations, uses = _fewest_sequences(np.minimum(sizes, capacity), left, capacity)
     counts = np.zeros(len(uses), np.int64)
     for wanted in (np.floor(uses), np.round(uses)):
         for index in np.argsort(counts - uses):
