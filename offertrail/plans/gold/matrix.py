@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from offertrail.functions.constants import constant
 from offertrail.operators.activity import MEASURES, activity_totals, daily_activity
 from offertrail.operators.events import USER_OFFER, is_log
-from offertrail.operators.maps import fold_to_maps
 from offertrail.plans.gold.reports import history_events
 from offertrail.schemas import PAYS, PRINTS
 from offertrail.sources.inputs import read_logs
@@ -22,36 +22,39 @@ _MAX_NAME_LENGTH = 48
 
 
 def user_prop_matrix(
-    spark: SparkSession, data_dir: str, *, week_start: date | None = None, max_offers: int = 500
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    week_start: date | None = None,
+    offers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Spread each user's three-week history over four columns per offer.
+    """Spread each user's three-week history over four columns for every offer in it.
 
     The columns are ``views_X``, ``clicks_X``, ``pay_count_X`` and ``pay_sum_X``, where X is the
-    offer's :func:`column_suffix`, and they hold 0 where nothing happened. Should there be more
-    than ``max_offers`` offers, the rarest stay together in the map column ``other_offers``.
+    offer's :func:`column_suffix`, and they hold 0 where nothing happened. A consumer that needs
+    the same columns every week passes its ``offers``.
     """
     events = history_events(read_logs(spark, data_dir), week_start)
-    by_size = events.where(is_log(PRINTS, PAYS)).groupBy("value_prop").count()
-    largest = by_size.orderBy(F.desc("count"), "value_prop").take(max_offers + 1)
-    offers = sorted(row.value_prop for row in largest[:max_offers])
+    if offers is None:
+        used = events.where(is_log(PRINTS, PAYS)).select("value_prop").distinct()
+        offers = sorted(row.value_prop for row in used.collect())
+    offers = list(dict.fromkeys(offers))
 
     # One shuffle by user serves the totals and the pivot. Offers without columns get slot 0.
     totals = activity_totals(daily_activity(events).repartition("user_id"), *USER_OFFER)
     slot = F.array_position(constant(offers, "array<string>"), F.col("value_prop"))
-    entries = totals.withColumn("slot", slot)
-    names = [f"{measure}_{column_suffix(offer)}" for offer in offers for measure in MEASURES]
-    matrix = (
-        entries.groupBy("user_id")
+    pivoted = (
+        totals.withColumn("slot", slot)
+        .groupBy("user_id")
         .pivot("slot", list(range(1, len(offers) + 1)))
         .agg(*[F.first(measure).alias(measure) for measure in MEASURES])
-        .toDF("user_id", *names)
-        .fillna(0)
     )
-    if len(largest) <= max_offers:
-        return matrix
-    rest = entries.where(F.col("slot") == 0).withColumn("measures", F.struct(*MEASURES))
-    others = fold_to_maps(rest, ["user_id"], "value_prop", {"other_offers": "measures"})
-    return matrix.join(others, "user_id", "left")
+    columns = [
+        f"coalesce(`{slot}_{measure}`, 0) AS {measure}_{column_suffix(offer)}"
+        for slot, offer in enumerate(offers, 1)
+        for measure in MEASURES
+    ]
+    return pivoted.selectExpr("user_id", *columns)
 
 
 def column_suffix(offer: str) -> str:

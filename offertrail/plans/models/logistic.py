@@ -10,17 +10,19 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.operators.frames import union_all
+from offertrail.storage import materialize
 
-HASHED_FEATURES = 4096
 MAX_ITERATIONS = 30
 REGULARIZATION = 1e-3
 
+_NO_CATEGORY = "none"
+
 
 def magnitude(number: Column) -> Column:
     """A count or amount on a signed log scale, in steps of half a doubling."""
@@ -30,7 +32,8 @@ def magnitude(number: Column) -> Column:
 def fit_and_save(examples: DataFrame, features: Mapping[str, Column], path: str) -> None:
     """Fit the chance of a positive outcome, and overwrite the saved model.
 
-    Each example has its numbers of ``positives`` and ``negatives``. Text features are categories.
+    Each example has its numbers of ``positives`` and ``negatives``. Text features are categories,
+    each with a weight of its own. One that was not seen in training has none.
     """
     cells = (
         _with_features(examples, features)
@@ -41,15 +44,25 @@ def fit_and_save(examples: DataFrame, features: Mapping[str, Column], path: str)
     prior = examples.sparkSession.range(1).selectExpr("1 AS positives", "1 AS negatives")
     outcomes = F.stack(F.lit(2), F.lit(1.0), "positives", F.lit(0.0), "negatives")
     weighted = union_all([cells, prior]).select("*", outcomes.alias("label", "weight"))
+    weighted = weighted.where("weight > 0").fillna(0).fillna(_NO_CATEGORY)
+
+    categories = [name for name, data_type in cells.dtypes if data_type == "string"]
+    numbers = [name for name in _feature_columns(features) if name not in categories]
+    indexes, flags = ([f"{name}_{form}" for name in categories] for form in ("index", "flags"))
     stages = [
-        FeatureHasher(
-            inputCols=_feature_columns(features), outputCol="features", numFeatures=HASHED_FEATURES
+        StringIndexer(
+            inputCols=categories,
+            outputCols=indexes,
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
         ),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
         LogisticRegression(
             weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4
         ),
     ]
-    Pipeline(stages=stages).fit(weighted.where("weight > 0")).write().overwrite().save(path)
+    Pipeline(stages=stages).fit(materialize(weighted)).write().overwrite().save(path)
 
 
 def with_scores(rows: DataFrame, features: Mapping[str, Column], path: str) -> DataFrame:
@@ -63,4 +76,8 @@ def _feature_columns(features: Mapping[str, Column]) -> list[str]:
 
 
 def _with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    return rows.withColumns(dict(zip(_feature_columns(features), features.values())))
+    names = _feature_columns(features)
+    rows = rows.withColumns(dict(zip(names, features.values())))
+    # Prefixed, because the encoder refuses an empty category, and an offer's name may be empty.
+    texts = [name for name, data_type in rows.select(names).dtypes if data_type == "string"]
+    return rows.withColumns({name: F.concat(F.lit("="), name) for name in texts})

@@ -3,14 +3,14 @@
 A print is clicked if its position is looked at (examination) and its user likes the offer
 (appeal). Fitting both keeps offers in the top slot from looking better than they are.
 
-Given the examinations, one number per position, a user's appeal for an offer depends on nothing
-but that pair's own prints. So appeals are never shuffled or stored between iterations: each
-iteration replays them inside their row. Pairs with the same counts share one weighted row.
+A user's appeal for an offer depends on nothing but the examinations and that pair's own views and
+clicks at each position. Pairs with the same counts therefore share one weighted pattern, and the
+iterations run over the patterns rather than over the users.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offertrail.operators.activity import daily_activity
@@ -18,27 +18,18 @@ from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_OFFER, attributable
 from offertrail.operators.joins import lookup_join
 from offertrail.schemas import PRINTS, TAPS
-from offertrail.session import shuffle_partitions
 from offertrail.sources.files import write_parquet
 from offertrail.sources.inputs import read_logs
-from offertrail.storage import collect_bounded, freeze_partitions, materialize, new_folder
+from offertrail.storage import materialize, new_folder
 
 INITIAL_VALUE = 0.5
-MAX_POSITIONS = 100_000
 
-Examinations = dict[int, float]
+# How many of a slot's prints were looked at, and how many liked, going by the current estimates.
+_UNCLICKED = "(views - clicks) / (1 - examination * appeal)"
+_SEEN = f"clicks + {_UNCLICKED} * examination * (1 - appeal)"
+_LIKED = f"clicks + {_UNCLICKED} * appeal * (1 - examination)"
 
-# A row's appeal (a) after one update for each of the examinations (e) in a list.
-_APPEAL = """
-    aggregate({examinations}, {start}, (a, e) ->
-        aggregate(slots, 1D, (liked, slot) ->
-            liked + slot.clicks + (slot.views - slot.clicks)
-                * a * (1 - e[slot.position]) / (1 - a * e[slot.position])
-        ) / (2 + pair_views)
-    )"""
-
-# The share of a position's unclicked prints that were looked at nonetheless.
-_SEEN_UNCLICKED = "e * (1 - appeal_before) / (1 - e * appeal_before)"
+_EXAMINATION = "(1 + sum(pairs * seen)) / (2 + sum(pairs * views)) AS examination"
 
 
 def position_bias_fit(
@@ -51,22 +42,25 @@ def position_bias_fit(
     """
     output_dir = output_dir or new_folder(spark, "models")
     pairs = materialize(_slots_by_pair(attributable(read_logs(spark, data_dir, PRINTS, TAPS))))
-    patterns = freeze_partitions(
-        count_copies(pairs.select("slots"), "pairs")
-        .repartition(shuffle_partitions(spark), "slots")
-        .withColumn("pair_views", F.expr("aggregate(slots, 0L, (n, slot) -> n + slot.views)"))
-    )
+    patterns = count_copies(pairs.select("slots"), "pairs")
+    patterns = materialize(patterns.withColumn("pattern", F.monotonically_increasing_id()))
 
-    positions = patterns.select(F.explode("slots.position")).distinct()
-    positions = collect_bounded(positions, MAX_POSITIONS, "screen positions")
-    fitted = [{position: INITIAL_VALUE for (position,) in positions}]
+    initial = dict.fromkeys(["examination", "appeal"], F.lit(INITIAL_VALUE))
+    slots = _iterate(patterns.select("pattern", "pairs", F.inline("slots")).withColumns(initial))
     for _ in range(iterations - 1):
-        fitted.append(dict(_iterate(patterns, fitted).select("position", "examination").collect()))
+        examinations = slots.groupBy("position").agg(F.expr(_EXAMINATION))
+        slots = _iterate(lookup_join(slots, examinations, ["position"]))
 
-    appeals = patterns.select("slots", _appeal(f"{INITIAL_VALUE}D", fitted).alias("appeal"))
-    by_pair = lookup_join(pairs, appeals, ["slots"]).drop("slots")
+    appeals = slots.select("pattern", "appeal").distinct().join(patterns, "pattern")
+    by_pair = lookup_join(pairs, appeals.select("slots", "appeal"), ["slots"]).drop("slots")
     write_parquet(by_pair, f"{output_dir}/offer_appeal")
-    return _iterate(patterns, fitted)
+    figures = [
+        "sum(pairs * views) AS views",
+        "sum(pairs * clicks) AS clicks",
+        _EXAMINATION,
+        "sum(pairs * views * appeal) / sum(pairs * views) AS mean_appeal",
+    ]
+    return slots.groupBy("position").agg(*map(F.expr, figures))
 
 
 def _slots_by_pair(events: DataFrame) -> DataFrame:
@@ -81,30 +75,9 @@ def _slots_by_pair(events: DataFrame) -> DataFrame:
     )
 
 
-def _iterate(patterns: DataFrame, fitted: list[Examinations]) -> DataFrame:
-    """The figures per position after the iteration that starts from the last of ``fitted``."""
-    earlier, latest = fitted[:-1], fitted[-1:]
-    figures = [
-        "sum(pairs * views) AS views",
-        "sum(pairs * clicks) AS clicks",
-        "(1 + sum(pairs * seen)) / (2 + sum(pairs * views)) AS examination",
-        "sum(pairs * views * appeal) / sum(pairs * views) AS mean_appeal",
-    ]
-    return (
-        patterns.withColumn("appeal_before", _appeal(f"{INITIAL_VALUE}D", earlier))
-        .withColumn("appeal", _appeal("appeal_before", latest))
-        .selectExpr("*", "inline(slots)")
-        .withColumn("e", F.expr(f"{_as_sql(latest)}[0][position]"))
-        .withColumn("seen", F.expr(f"clicks + (views - clicks) * {_SEEN_UNCLICKED}"))
-        .groupBy("position")
-        .agg(*map(F.expr, figures))
-    )
-
-
-def _appeal(start: str, fitted: list[Examinations]) -> Column:
-    return F.expr(_APPEAL.format(examinations=_as_sql(fitted), start=start))
-
-
-def _as_sql(fitted: list[Examinations]) -> str:
-    maps = [", ".join(f"{position}L, {value!r}D" for position, value in e.items()) for e in fitted]
-    return f"CAST(array({', '.join(f'map({one})' for one in maps)}) AS array<map<bigint, double>>)"
+def _iterate(slots: DataFrame) -> DataFrame:
+    """Store each slot with its pattern's next ``appeal``, and the prints ``seen`` in it."""
+    pattern = Window.partitionBy("pattern")
+    appeal = (1 + F.sum(F.expr(_LIKED)).over(pattern)) / (2 + F.sum("views").over(pattern))
+    updated = slots.withColumn("seen", F.expr(_SEEN)).withColumn("appeal", appeal)
+    return materialize(updated.drop("examination"))

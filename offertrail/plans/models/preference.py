@@ -6,10 +6,7 @@ also given one win and one loss against an average opponent, which keeps all str
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offertrail.operators.activity import daily_activity
@@ -19,29 +16,32 @@ from offertrail.schemas import PRINTS, TAPS
 from offertrail.sources.inputs import read_logs
 from offertrail.storage import materialize, materialize_measured
 
-MAX_MATCHUPS_IN_MEMORY = 100_000
+# The state is stored this often, which keeps plans short and bounds the work that a loss repeats.
+ITERATIONS_PER_STORE = 5
 
 
-def prop_preference_rank(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    iterations: int = 30,
-    max_in_memory: int = MAX_MATCHUPS_IN_MEMORY,
-) -> DataFrame:
+def prop_preference_rank(spark: SparkSession, data_dir: str, *, iterations: int = 30) -> DataFrame:
     """Give each offer its wins, its losses and a ``strength``; the strengths add up to 1.
 
-    The logs are reduced to one row per two offers that ever met. If that table is measured to be
-    small, the iterations run on it in memory. Otherwise each iteration is a Spark join.
+    The logs are reduced to one row per two offers that ever met. Each iteration is one shuffle of
+    that table, in which every offer sends its strength to its opponents.
     """
-    matchups, size = materialize_measured(
-        count_matchups(attributable(read_logs(spark, data_dir, PRINTS, TAPS))), rows=F.count("*")
+    events = attributable(read_logs(spark, data_dir, PRINTS, TAPS))
+    matchups = materialize(count_matchups(events))
+    # An offer's row against itself brings it its own strength in each iteration.
+    own = matchups.selectExpr("value_prop", "value_prop AS opponent", "0L", "0L").distinct()
+    state = matchups.union(own).withColumn("strength", F.lit(1.0))
+    for iteration in range(1, iterations + 1):
+        state = _iterate(state)
+        if iteration % ITERATIONS_PER_STORE == 0:
+            state = materialize(state)
+    records = state.groupBy("value_prop").agg(
+        F.sum("wins").alias("wins"),
+        F.sum(F.col("contests") - F.col("wins")).alias("losses"),
+        F.max("strength").alias("strength"),
     )
-    fit = _fit_in_memory if 0 < size["rows"] <= max_in_memory else _fit_with_joins
-    records = matchups.groupBy("value_prop").agg(
-        F.sum("wins").alias("wins"), F.sum(F.col("contests") - F.col("wins")).alias("losses")
-    )
-    return records.join(fit(matchups, iterations if size["rows"] else 0), "value_prop")
+    records, total = materialize_measured(records, strength=F.sum("strength"))
+    return records.withColumn("strength", F.col("strength") / total["strength"])
 
 
 def count_matchups(events: DataFrame) -> DataFrame:
@@ -61,31 +61,17 @@ def count_matchups(events: DataFrame) -> DataFrame:
     )
 
 
-def _fit_in_memory(matchups: DataFrame, iterations: int) -> DataFrame:
-    table = matchups.toArrow()
-    offers = table["value_prop"].unique()
-    own = pc.index_in(table["value_prop"], offers).to_numpy()
-    other = pc.index_in(table["opponent"], offers).to_numpy()
-    contests, wins = table["contests"].to_numpy(), np.bincount(own, table["wins"].to_numpy())
-    strength = np.ones(len(offers))
-    for _ in range(iterations):
-        exposure = np.bincount(own, contests / (strength[own] + strength[other]))
-        strength = (1 + wins) / (2 / (strength + 1) + exposure)
-    shares = pa.table({"value_prop": offers, "strength": strength / strength.sum()})
-    return matchups.sparkSession.createDataFrame(shares)
-
-
-def _fit_with_joins(matchups: DataFrame, iterations: int) -> DataFrame:
-    strength = F.col("strength")
-    exposure = F.sum(F.col("contests") / (strength + F.col("opposing")))
-    updated = (1 + F.sum("wins")) / (2 / (F.first(strength) + 1) + exposure)
-    strengths = matchups.select("value_prop", F.lit(1.0).alias("strength")).distinct()
-    for _ in range(iterations):
-        strengths = materialize(
-            matchups.join(strengths.toDF("opponent", "opposing"), "opponent")
-            .join(strengths, "value_prop")
-            .groupBy("value_prop")
-            .agg(updated.alias("strength"))
-        )
-    total = strengths.agg(F.sum(strength)).first()[0]
-    return strengths.withColumn("strength", strength / total)
+def _iterate(state: DataFrame) -> DataFrame:
+    """Turn every row around to its opponent's side, and give it that side's next strength."""
+    turned = state.selectExpr(
+        "opponent AS value_prop",
+        "value_prop AS opponent",
+        "contests",
+        "contests - wins AS wins",
+        "strength AS opposing",
+    )
+    offer = Window.partitionBy("value_prop")
+    own = F.max(F.when(F.col("value_prop") == F.col("opponent"), F.col("opposing"))).over(offer)
+    exposure = F.sum(F.col("contests") / (F.col("own") + F.col("opposing"))).over(offer)
+    updated = (1 + F.sum("wins").over(offer)) / (2 / (F.col("own") + 1) + exposure)
+    return turned.withColumn("own", own).withColumn("strength", updated).drop("own", "opposing")

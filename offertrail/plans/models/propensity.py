@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offertrail.operators.events import USER_OFFER, find_calendar
 from offertrail.plans.models.examples import (
+    TRAINING_WEEKS,
     pair_features,
     rows_to_score,
     training_rows,
@@ -24,17 +25,18 @@ def payment_propensity(
     *,
     output_dir: str | None = None,
     week_start: date | None = None,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Score how likely each user is to pay, in the last week, for each offer of their history.
 
-    The model is saved as ``payment_model``. It learns and scores from earlier weeks only, and
-    ``paid`` is what then really happened.
+    The model is saved as ``payment_model``. It learns from the outcomes of the ``training_weeks``
+    before the last week, scores from earlier weeks only, and ``paid`` is what really happened.
     """
     output_dir = output_dir or new_folder(spark, "models")
     model_path = f"{output_dir}/payment_model"
     logs = read_logs(spark, data_dir)
     calendar = find_calendar(logs, week_start)
-    examples = materialize(weekly_examples(logs, calendar).where("has_history"))
+    examples = materialize(weekly_examples(logs, calendar, training_weeks).where("has_history"))
     fit_and_save(training_rows(examples, "paid"), pair_features(), model_path)
     scored = with_scores(rows_to_score(examples), pair_features(), model_path)
     return scored.select(*USER_OFFER, "pays_3w", "paid", "score")

@@ -13,6 +13,7 @@ from offertrail.operators.events import USER_OFFER, find_calendar
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.ordering import top_rows
 from offertrail.plans.models.examples import (
+    TRAINING_WEEKS,
     pair_features,
     rows_to_score,
     training_rows,
@@ -33,10 +34,11 @@ def prop_recommendations(
     output_dir: str | None = None,
     week_start: date | None = None,
     slots: int = 3,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Store the offers that each recently engaged user is most likely to engage with next.
 
-    An offer that the user has met is scored by a model of all users' earlier weeks. Every offer
+    An offer that the user has met is scored by a model of the last ``training_weeks``. Every offer
     scores at least its adoption rate, which is the same for everyone. The best of all offers are
     therefore among the user's own and the few most adopted, and no other pair needs scoring.
     ``_audit/recommendations`` compares the last week's hits with those of the most popular offers.
@@ -46,7 +48,7 @@ def prop_recommendations(
     logs = read_logs(spark, data_dir)
     is_engaged_user = F.col("user_clicks") + F.col("user_pay_days") > 0
     calendar = find_calendar(logs, week_start)
-    examples = materialize(weekly_examples(logs, calendar).where(is_engaged_user))
+    examples = materialize(weekly_examples(logs, calendar, training_weeks).where(is_engaged_user))
     offers, _ = run_together(
         spark,
         [

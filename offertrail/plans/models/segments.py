@@ -6,23 +6,21 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from offertrail.functions.constants import constant
-from offertrail.functions.numbers import or_zero
 from offertrail.operators.activity import daily_activity
 from offertrail.operators.events import USER_OFFER, attributable, find_calendar
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.maps import fold_to_maps
+from offertrail.operators.ordering import with_row_numbers
 from offertrail.session import run_together
 from offertrail.sources.files import store
 from offertrail.sources.inputs import read_logs
 from offertrail.storage import materialize, new_folder
 
-MAX_DIMENSIONS = 512
-
 # One start now and then spends a segment on a rare offer, so the best of several is kept.
 RANDOM_STARTS = 3
 
@@ -77,20 +75,10 @@ def user_profiles(events: DataFrame) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add ``segment``. Offers beyond ``MAX_DIMENSIONS`` are clustered on their joint share."""
-    shares = profiles.select(F.explode("profile"))
-    weights = shares.groupBy("key").agg(F.sum("value").alias("weight"))
-    offers = [row.key for row in weights.orderBy(F.desc("weight"), "key").take(MAX_DIMENSIONS)]
-    if not offers:
+    """Add ``segment``."""
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    listed = F.transform(
-        constant(offers, "array<string>"), lambda offer: or_zero(F.try_element_at("profile", offer))
-    )
-    vectors = profiles.withColumn("listed", listed)
-    if len(offers) == MAX_DIMENSIONS:
-        rest = F.aggregate("listed", F.lit(1.0), lambda left, share: left - share)
-        vectors = vectors.withColumn("listed", F.array_append("listed", rest))
-    vectors = materialize(vectors.withColumn("features", array_to_vector("listed")).drop("listed"))
+    vectors = _with_sparse_vectors(profiles)
     starts = [
         KMeans(k=segments, seed=seed + start, tol=1e-3, predictionCol="segment")
         for start in range(RANDOM_STARTS)
@@ -100,6 +88,31 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     return tightest.transform(vectors).select(*profiles.columns, "segment")
 
 
+def _with_sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """Add ``features``: the profile as a sparse vector in which every offer has its own place."""
+    spark = profiles.sparkSession
+    shares = profiles.select("user_id", "engagements", F.explode("profile").alias("offer", "share"))
+    offers = with_row_numbers(shares.select("offer").distinct(), ["offer"], "number")
+    entry = F.struct((F.col("number") - 1).cast("int").alias("place"), "offer", "share")
+    listed = (
+        lookup_join(shares, offers, ["offer"])
+        .groupBy("user_id", "engagements")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    # No function builds a sparse vector, but a struct in its stored form is read back as one.
+    vector = f"""named_struct(
+        'type', 0Y, 'size', {offers.count()}, 'indices', entries.place, 'values', entries.share)"""
+    path = new_folder(spark, "scratch")
+    listed.selectExpr(
+        "user_id",
+        "engagements",
+        "map_from_arrays(entries.offer, entries.share) AS profile",
+        f"{vector} AS features",
+    ).write.parquet(path)
+    schema = StructType([*profiles.schema, StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def _mean_profiles(shares: DataFrame) -> DataFrame:
     sums = shares.groupBy("segment", "value_prop").agg(
         F.sum("share").alias("total"), F.count_if(F.col("place") == 0).alias("first_entries")

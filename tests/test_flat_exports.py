@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from offertrail.operators.activity import MEASURES
 from offertrail.plans.gold.matrix import column_suffix, user_prop_matrix
 from offertrail.plans.gold.ordered import order_by_keys
-from tests.support import bag, sql_rows
+from tests.support import bag, event, sql_rows, write_tables
 
 HISTORY = "-- uses: logs\nFROM history"
 
@@ -23,8 +23,9 @@ def test_files_in_name_order_are_in_row_order(spark, awkward_dir, tmp_path):
 
 def entries_in_columns(matrix, offers):
     for row in matrix:
+        cells = row.asDict()
         for offer in offers:
-            measures = [row.asDict().get(f"{m}_{column_suffix(offer)}", 0) for m in MEASURES]
+            measures = [cells[f"{measure}_{column_suffix(offer)}"] for measure in MEASURES]
             if measures != [0] * 4:
                 yield row.user_id, offer, *measures
 
@@ -37,14 +38,20 @@ def test_matrix_holds_exactly_the_report_entries(spark, awkward_dir):
     assert bag(entries_in_columns(matrix.collect(), offers)) == bag(expected)
 
 
-def test_offers_beyond_the_column_limit_are_kept_in_a_map(spark, awkward_dir):
-    expected = sql_rows(awkward_dir, HISTORY)
-    matrix = user_prop_matrix(spark, awkward_dir, max_offers=2).collect()
-    assert len(matrix[0]) == 1 + 4 * 2 + 1
-    found = list(entries_in_columns(matrix, {entry[1] for entry in expected}))
-    for row in matrix:
-        found += [(row.user_id, offer, *rest) for offer, rest in (row.other_offers or {}).items()]
-    assert bag(found) == bag(expected)
+def test_every_one_of_many_offers_gets_its_columns(spark, tmp_path):
+    offers = [f"offer_{number}" for number in range(600)]
+    prints = [event("2020-11-20", number % 3, offer) for number, offer in enumerate(offers)]
+    data = write_tables(tmp_path, prints=[*prints, event("2020-11-30", 1, "new")])
+    matrix = user_prop_matrix(spark, data).collect()
+    assert len(matrix[0]) == 1 + 2400
+    assert bag(entries_in_columns(matrix, offers)) == bag(sql_rows(data, HISTORY))
+
+
+def test_a_caller_may_fix_the_offers(spark, awkward_dir):
+    expected = [entry for entry in sql_rows(awkward_dir, HISTORY) if entry[1] == "point"]
+    matrix = user_prop_matrix(spark, awkward_dir, offers=["unused", "point"])
+    assert matrix.columns[1::4] == ["views_unused", "views_point"]
+    assert bag(entries_in_columns(matrix.collect(), ["unused", "point"])) == bag(expected)
 
 
 @given(st.sets(st.text("aA_ é`.", max_size=4) | st.text(), min_size=2))

@@ -51,8 +51,7 @@ def test_position_bias_equals_a_loop_over_prints(spark, awkward_dir, tmp_path):
     assert {row[:2]: row.appeal for row in stored} == pytest.approx(appeal, rel=1e-10)
 
 
-@pytest.mark.parametrize("options", [{"iterations": 30}, {"iterations": 3, "max_in_memory": 0}])
-def test_preference_equals_a_loop_over_contests(spark, awkward_dir, options):
+def test_preference_equals_a_loop_over_contests(spark, awkward_dir):
     contests = sql_rows(
         awkward_dir,
         """-- uses: logs
@@ -62,7 +61,7 @@ def test_preference_equals_a_loop_over_contests(spark, awkward_dir, options):
     )
     wins, losses = (Counter(side) for side in zip(*contests))
     strength = dict.fromkeys(wins | losses, 1.0)
-    for _ in range(options["iterations"]):
+    for _ in range(30):
         exposure = {offer: 2 / (own + 1) for offer, own in strength.items()}
         for contest in contests:
             for offer in contest:
@@ -70,7 +69,7 @@ def test_preference_equals_a_loop_over_contests(spark, awkward_dir, options):
         strength = {offer: (1 + wins[offer]) / exposure[offer] for offer in strength}
 
     total = sum(strength.values())
-    assert sorted(prop_preference_rank(spark, awkward_dir, **options).collect()) == [
+    assert sorted(prop_preference_rank(spark, awkward_dir).collect()) == [
         (offer, wins[offer], losses[offer], pytest.approx(own / total, rel=1e-10))
         for offer, own in sorted(strength.items())
     ]
@@ -187,14 +186,21 @@ def test_predictions_ignore_the_outcomes_they_predict(spark, awkward_dir, tmp_pa
     assert predictions(write_tables(tmp_path, **tables)) == pytest.approx(plain, abs=1e-6)
 
 
-@pytest.mark.parametrize(
-    "folder, dimensions, segments_used",
-    [("sample_dir", 512, 6), ("awkward_dir", 512, None), ("awkward_dir", 3, None)],
-)
-def test_segments_are_tight_and_distances_exact(
-    spark, request, monkeypatch, tmp_path, folder, dimensions, segments_used
-):
-    monkeypatch.setattr("offertrail.plans.models.segments.MAX_DIMENSIONS", dimensions)
+def test_users_who_differ_only_in_rare_offers_get_different_segments(spark, tmp_path):
+    def payments(users, offers):
+        return [payment("2020-11-20", user, offer, 1) for user in users for offer in offers]
+
+    # Each of the 520 common offers weighs more than either of the two rare ones.
+    common = [f"common {number}" for number in range(520)]
+    pays = payments(range(100, 1700), common)
+    pays += payments([1, 2, 3], ["a"]) + payments([4, 5, 6], ["b"])
+    data = write_tables(tmp_path, prints=[event("2020-11-30", 1, "a")], pays=pays)
+    segment = dict(user_segments(spark, data).select("user_id", "segment").collect())
+    assert len({segment[1], segment[4], segment[100]}) == 3
+
+
+@pytest.mark.parametrize("folder, segments_used", [("sample_dir", 6), ("awkward_dir", None)])
+def test_segments_are_tight_and_distances_exact(spark, request, tmp_path, folder, segments_used):
     data = request.getfixturevalue(folder)
     result = user_segments(spark, data, output_dir=str(tmp_path))
     users = result.toArrow().to_pandas().set_index("user_id").sort_index()
