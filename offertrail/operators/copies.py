@@ -22,17 +22,23 @@ def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
 def expand_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, and drop that column.
 
-    A large count is cut into pieces, which are spread over all tasks before any row is
-    repeated. Neither the number of pieces nor their size grows faster than its square root.
+    Small counts are expanded where they are. A large one is cut into pieces, which are spread
+    over all tasks before any row is repeated. Neither the number of pieces nor their size grows
+    faster than its square root. The two branches share the shuffle that ``rows`` came from.
     """
     columns = [name for name in rows.columns if name != copies]
     piece_rows = f"greatest(ceil(sqrt({copies})), {MIN_PIECE_ROWS})"
-    return (
-        rows.where(f"{copies} > 0")
+    pieces = (
+        rows.where(f"{copies} > {MIN_PIECE_ROWS}")
         .selectExpr("*", f"explode(sequence(0L, {copies} - 1, {piece_rows})) AS piece_start")
-        .withColumn(copies, F.expr(f"int(least({piece_rows}, {copies} - piece_start))"))
+        .withColumn(copies, F.expr(f"least({piece_rows}, {copies} - piece_start)"))
         # A fixed count, because adaptive execution would merge pieces for being small in bytes.
         .repartition(shuffle_partitions(rows.sparkSession), *columns, "piece_start")
-        .selectExpr("*", f"explode(array_repeat(0, {copies}))")
+        .drop("piece_start")
+    )
+    return (
+        rows.where(f"{copies} BETWEEN 1 AND {MIN_PIECE_ROWS}")
+        .unionByName(pieces)
+        .selectExpr("*", f"explode(array_repeat(0, int({copies})))")
         .selectExpr(*columns)
     )

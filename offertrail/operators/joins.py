@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from offertrail.functions.constants import is_among
+from offertrail.session import shuffle_partitions
 from offertrail.storage import materialize_measured
 
 # Session settings, and their defaults.
@@ -20,6 +22,7 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
 _BYTES_PER_FIELD = 16
+_SALT = "hot_key_salt"
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -27,12 +30,28 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 
-def measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """Store ``lookup``, and tell whether what was stored is small enough to broadcast."""
-    row_bytes = " + ".join(map(_field_bytes, lookup.schema))
-    stored, size = materialize_measured(lookup, bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return stored, size["bytes"] <= limit
+class Lookup(NamedTuple):
+    """A stored table with at most one row per key, and whether it is small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to this table: inner, left, semi or anti."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        return hot_key_join(rows, self.rows, keys, how)
+
+
+def measured(lookup: DataFrame) -> Lookup:
+    """Store ``lookup``, and size it in the same pass."""
+    stored, size = materialize_measured(lookup, bytes=_total_bytes(lookup))
+    return Lookup(stored, size["bytes"] <= _broadcast_bytes(lookup))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows that are cheap to compute again, as from a cache, may be broadcast."""
+    return rows.agg(_total_bytes(rows)).first()[0] <= _broadcast_bytes(rows)
 
 
 def lookup_join(
@@ -43,10 +62,7 @@ def lookup_join(
     The lookup is broadcast if its measured size allows it, and otherwise joined by
     :func:`hot_key_join`.
     """
-    lookup, is_small = measured(lookup)
-    if is_small:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return hot_key_join(rows, lookup, keys, how)
+    return measured(lookup).join(rows, keys, how)
 
 
 def hot_key_join(
@@ -60,9 +76,9 @@ def hot_key_join(
     """Join ``rows`` to a stored lookup of any size, whose keys have the same types.
 
     Rows of the most frequent keys stay where they are, and the lookup rows of those keys are
-    broadcast to them. All other rows are shuffled, and none of their keys can hold more than
-    one row in ``MAX_HOT_KEYS`` unless it is small anyway. A caller that already has the
-    ``count`` of each key passes it as ``frequencies``.
+    broadcast to them, or joined by salt if even they are too large. All other rows are shuffled,
+    and none of their keys can hold more than one row in ``MAX_HOT_KEYS`` unless it is small
+    anyway. A caller that already has the ``count`` of each key passes it as ``frequencies``.
     """
     keys = list(keys)
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -73,8 +89,29 @@ def hot_key_join(
     if not hot:
         return rows.join(lookup, keys, how)
     is_hot = is_among(key_hash, [key[0] for key in hot])
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+    hot_rows, hot_lookup = rows.where(is_hot), lookup.where(is_hot)
+    if fits_broadcast(hot_lookup):
+        hot_part = hot_rows.join(F.broadcast(hot_lookup), keys, how)
+    else:
+        hot_part = _join_by_salt(hot_rows, hot_lookup, keys, how)
+    return hot_part.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+
+
+def _join_by_salt(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread ``rows`` over all tasks by their content, and send each task all of ``lookup``."""
+    n_salts = shuffle_partitions(rows.sparkSession)
+    content = F.struct("*").cast("string")
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(content), F.lit(n_salts)))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.expr(f"coalesce(sum({' + '.join(map(_field_bytes, rows.schema))}), 0)")
 
 
 def _field_bytes(field: StructField) -> str:

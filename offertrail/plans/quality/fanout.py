@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.functions.numbers import money, or_zero
+from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_DAY, dated, find_calendar, is_attributable, is_log
-from offertrail.operators.joins import lookup_join
 from offertrail.operators.wide import rows_per_print, user_day_sizes
 from offertrail.schemas import PAYS, PRINTS
 from offertrail.sources.inputs import read_logs
@@ -50,8 +50,13 @@ def grain_reconciliation(
         .select(*USER_DAY, F.when(F.col(PRINTS) > 0, rows_per_print()).otherwise(0).alias("fanout"))
         .where(F.col("fanout") != 1)
     )
-    counted = events.where(is_log(PRINTS, PAYS) & is_attributable())
-    rows = lookup_join(counted, unusual_days, USER_DAY, "left").fillna(1, ["fanout"])
+    # Equal events are counted before the join, so a busy user's day brings few rows to it.
+    used = events.where(is_log(PRINTS, PAYS) & is_attributable())
+    counted = count_copies(used.select("log_name", *USER_DAY, "value_prop", "total"))
+    rows = counted.join(unusual_days, list(USER_DAY), "left").fillna(1, ["fanout"])
+
+    def count(condition: Column, times: Column | int = 1) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("copies") * times)))
 
     # Amounts that reach the wide table get a group per user, which makes them distinct.
     is_wide_amount = is_log(PAYS) & (F.col("fanout") > 0)
@@ -60,11 +65,11 @@ def grain_reconciliation(
         F.when(is_wide_amount, F.col("user_id")),
         F.when(is_wide_amount, F.col("total")).alias("wide_total"),
     ).agg(
-        F.count_if(is_log(PRINTS)).alias("views"),
-        or_zero(F.sum(F.when(is_log(PRINTS), F.col("fanout")))).alias("wide_views"),
-        F.count_if(is_log(PAYS)).alias("pay_count"),
-        F.sum("total").alias("pay_sum"),
-        F.count_if(F.col("fanout") == 0).alias("unprinted_pays"),
+        count(is_log(PRINTS)).alias("views"),
+        count(is_log(PRINTS), F.col("fanout")).alias("wide_views"),
+        count(is_log(PAYS)).alias("pay_count"),
+        F.sum(F.col("total") * F.col("copies")).alias("pay_sum"),
+        count(F.col("fanout") == 0).alias("unprinted_pays"),
     )
     return partial.groupBy("value_prop").agg(
         *[F.sum(name).alias(name) for name in ("views", "wide_views", "pay_count")],

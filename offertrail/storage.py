@@ -110,10 +110,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # Joined in the JVM, so that a long listing takes one call rather than several per name.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return [path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location))]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths of the files and folders that a glob matches."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return _paths(spark, matches) if matches else []
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also from one file system to another."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
@@ -143,6 +153,13 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _paths(spark: SparkSession, statuses: Any) -> list[str]:
+    # Joined in the JVM, so that a long listing takes one call rather than several per name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path for path in joined.split("\0") if path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

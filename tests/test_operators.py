@@ -26,16 +26,18 @@ def frame(spark, **columns):
 def test_a_huge_count_is_expanded_by_all_tasks(spark):
     rows = expand_copies(frame(spark, key=["hot", None, "gone"], copies=[1_000_003, 2, 0]))
     assert dict(rows.groupBy("key").count().collect()) == {"hot": 1_000_003, None: 2}
-    per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    hot = rows.withColumn("task", F.spark_partition_id()).where("key = 'hot'")
+    per_task = [row["count"] for row in hot.groupBy("task").count().collect()]
     assert len(per_task) == 4
     assert max(per_task) < 1.25 * 1_000_003 / 4
 
 
+@pytest.mark.parametrize("limit", [10, 100], ids=["hot keys salted", "hot keys broadcast"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_too_large_to_broadcast_gives_the_plain_join(spark, settings, how):
+def test_lookup_too_large_to_broadcast_gives_the_plain_join(spark, settings, how, limit):
     rows = frame(spark, key=["hot"] * 50 + ["unknown"] * 20 + [None] * 20 + ["a", "b", "b"])
     lookup = frame(spark, key=["hot", "b", "unused", None], value=[1, 2, 3, 4])
-    settings(BROADCAST_BYTES_SETTING, 10)
+    settings(BROADCAST_BYTES_SETTING, limit)
     settings(HOT_KEY_ROWS_SETTING, 10)
     assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from offertrail.operators import wide
-from offertrail.operators.activity import featured_prints
+from offertrail.operators.activity import featured_prints, one_row_per_print
 from offertrail.operators.events import dated, find_calendar
 from offertrail.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from offertrail.plans.gold.exports import flagged_prints
 from offertrail.sources.inputs import read_logs
 from tests.jobs import JOBS
 from tests.support import assert_matches_definition, event, payment, plan_of, write_tables
@@ -63,6 +64,16 @@ def test_features_scan_only_their_days_and_columns_and_need_no_join(spark, setti
     assert plan.count("Exchange") == 2
 
 
+def test_restoring_repeated_prints_scans_and_shuffles_the_logs_once(spark, sample_dir):
+    logs = read_logs(spark, sample_dir)
+    calendar = find_calendar(logs)
+    features = one_row_per_print(featured_prints(logs, calendar.target), "user_id", "views_3w")
+    for rows in (features, flagged_prints(logs, calendar)):
+        rows.collect()
+        executed = plan_of(rows).partition("== Initial Plan ==")[0]
+        assert executed.count("partial_sum(views") == 1
+
+
 def test_top_payers_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(JOBS["top_payers_by_prop"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
