@@ -71,6 +71,12 @@ def activity_totals(daily: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def with_zeros(rows: DataFrame) -> DataFrame:
+    """Rows with 0 for each of the four ``MEASURES`` that they lack."""
+    counts = rows.fillna(0, ["views", "clicks", "pay_count"])
+    return counts.withColumn("pay_sum", money(F.col("pay_sum")))
+
+
 def payment_totals(events: DataFrame, *keys: Column | str) -> DataFrame:
     """``pay_count`` and ``pay_sum`` of the payments among ``events``, per ``keys``."""
     payments = events.where(is_log(PAYS)).groupBy(*keys)

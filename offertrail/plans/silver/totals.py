@@ -9,17 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.dates import strict_date
+from offertrail.functions.dates import moment_literal, strict_date
 from offertrail.functions.numbers import money
 from offertrail.operators.activity import daily_activity
 from offertrail.operators.events import dated_on, is_attributable
 from offertrail.operators.loads import LOAD, latest_loads, loaded_before, readable_logs, rows_of
+from offertrail.periods import ALWAYS
 from offertrail.plans.bronze.merge import WEEKLY_CUTOFFS
 from offertrail.session import run_together
 from offertrail.sources.files import read_parquet, replace_partitions
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.ledger import LoadLedger
-from offertrail.storage import materialize, new_folder
+from offertrail.sources.tables import AppendTable
+from offertrail.storage import new_folder
 
 TOTALS_SCHEMA = (
     "day date, user_id bigint, value_prop string, "
@@ -46,12 +48,17 @@ def daily_totals_refresh(
 
 
 class DailyTotals:
-    """The stored totals, partitioned by day, and the ledger of the loads that they reflect."""
+    """The stored totals by day, the ledger of the loads that they reflect, and their days."""
 
     def __init__(self, spark: SparkSession, silver_dir: str) -> None:
         self.spark = spark
         self.path = f"{silver_dir}/daily_totals"
         self.ledger = LoadLedger(spark, f"{silver_dir}/_ledgers/daily_totals")
+        self.days_of_loads = AppendTable(
+            spark,
+            f"{silver_dir}/_indexes/daily_totals",
+            "log_name string, source_file string, load_timestamp timestamp_ntz, day date",
+        )
 
     def refresh(self, archive: DataFrame) -> list[date]:
         """Recompute the days that new loads touch, and return those days.
@@ -59,15 +66,24 @@ class DailyTotals:
         A day is touched if any load of a changed file has it, so days that a reload emptied are
         cleared too. Days are rebuilt whole rather than adjusted, which makes a repeat harmless.
         """
-        # The only pass over the whole archive. All that follows is limited to the touched days.
-        day = strict_date(F.col("day")).alias("day")
-        index = materialize(archive.select(*LOAD, day).distinct())
-        changed = self.ledger.changed_files(index)
+        # New loads are found by the lineage columns alone, and only their dates are read.
+        changed = self.ledger.changed_files(archive)
         if changed is None:
             return []
+        new = changed.where("is_new")
+        since = new.agg(F.min("load_timestamp")).first()[0]
+        recent = archive.where(F.col("load_timestamp") >= moment_literal(since))
+        day = strict_date(F.col("day")).alias("day")
+        new_days = recent.select(*LOAD, "day").distinct().join(new, list(LOAD), "semi")
+        self.days_of_loads.append(new_days.select(*LOAD, day), self.days_of_loads.next_batch())
+
+        index = self.days_of_loads.read()
         touched = index.join(changed, list(LOAD), "semi").select("day").dropna().distinct()
+        known = self.ledger.recorded().unionByName(new.select(*LOAD))
         found, current = run_together(
-            self.spark, [touched.collect, partial(rows_of, archive, latest_loads(index))]
+            self.spark,
+            # However wrong the clocks are, there are no more valid dates than the calendar has.
+            [partial(touched.take, ALWAYS.length), partial(rows_of, archive, latest_loads(known))],
         )
         days = sorted(row.day for row in found)
         events = readable_logs(dated_on(current, days)).where(is_attributable())

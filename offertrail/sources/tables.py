@@ -15,13 +15,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offertrail import storage
-from offertrail.operators.joins import lookup_join, measured
+from offertrail.operators.joins import fits_broadcast, lookup_join
 from offertrail.sources.files import no_rows, write_parquet
 
 DELETED = "deleted"
 
 _SNAPSHOT_SUFFIX = ".snapshot"
 
+# Up to this many values of a key are handed to the Parquet reader, to skip files by.
+_MAX_PUSHED_VALUES = 200
+
+
+def committed_batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """The last committed snapshot and all batches after it, now or before a given batch."""
+    live: list[int] = []
+    for marker in storage.list_names(spark, f"{path}/_commits"):
+        batch = int(marker.removesuffix(_SNAPSHOT_SUFFIX))
+        if before is not None and batch >= before:
+            break
+        if marker.endswith(_SNAPSHOT_SUFFIX):
+            live.clear()
+        live.append(batch)
+    return live
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -37,13 +53,8 @@ class BatchTable:
         return StructType.fromDDL(self.schema).names
 
     def batches(self) -> list[int]:
-        """The committed batches that make up the table: the last snapshot and all after it."""
-        live: list[int] = []
-        for marker in storage.list_names(self.spark, f"{self.path}/_commits"):
-            if marker.endswith(_SNAPSHOT_SUFFIX):
-                live.clear()
-            live.append(int(marker.removesuffix(_SNAPSHOT_SUFFIX)))
-        return live
+        """The batches that make up the table."""
+        return committed_batches(self.spark, self.path)
 
     def next_batch(self) -> int:
         """The lowest number above all committed batches."""
@@ -118,21 +129,28 @@ class UpsertTable(BatchTable):
         batches = self.batches()
         return self._current(self._versions(batches), batches)
 
-    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows that agree with any of ``rows`` in some of the table's ``keys``.
+    def read_matching(
+        self, rows: DataFrame, keys: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The rows, now or ``before`` a batch, that agree with any of ``rows`` in some ``keys``.
 
-        Null keys match each other. For few rows, the table is scanned but not shuffled.
+        Null keys match each other. ``rows`` is read several times, so it should be cached. For few
+        rows the table is not shuffled, and if they have few values of the first key, only the
+        files that hold those values are read.
         """
-        batches = self.batches()
+        batches = committed_batches(self.spark, self.path, before)
         if not batches:
             return no_rows(self.spark, self.schema)
-        renamed = [F.col(key).alias(f"wanted_{key}") for key in keys]
-        wanted, is_small = measured(rows.select(renamed).distinct())
+        versions = self._versions(batches)
+        leading = [row[0] for row in rows.select(keys[0]).distinct().take(_MAX_PUSHED_VALUES + 1)]
+        if len(leading) <= _MAX_PUSHED_VALUES and None not in leading:
+            data_type = versions.schema[keys[0]].dataType
+            values = [F.lit(str(value)).cast(data_type) for value in leading]
+            versions = versions.where(F.col(keys[0]).isin(values))
+        wanted = rows.select([F.col(key).alias(f"wanted_{key}") for key in keys]).distinct()
         same = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in keys]
-        matching = self._versions(batches).join(
-            F.broadcast(wanted) if is_small else wanted, same, "semi"
-        )
-        return self._current(matching, batches)
+        wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        return self._current(versions.join(wanted, same, "semi"), batches)
 
     def _current(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
         newest = self._newest(versions) if len(batches) > 1 else versions

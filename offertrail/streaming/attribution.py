@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.constants import is_among
 from offertrail.functions.events import flag
 from offertrail.operators.copies import expand_copies
 from offertrail.operators.events import dated, is_attributable, is_log
@@ -13,7 +12,7 @@ from offertrail.schemas import PRINTS, TAPS
 from offertrail.sources.inputs import stream_logs
 from offertrail.sources.tables import UpsertTable
 from offertrail.storage import new_folder
-from offertrail.streaming.job import StreamJob
+from offertrail.streaming.job import StreamJob, cached
 
 _CLICK = ("day", "user_id", "value_prop")
 _PRINT = ("day", "user_id", "position", "value_prop")
@@ -46,17 +45,14 @@ def click_attribution_job(logs: DataFrame, gold_dir: str) -> StreamJob:
     )
 
     def fold_in(new: DataFrame, batch: int) -> None:
-        stored = table.read_matching(new, _CLICK)
-        if table.batches():
-            # The window below leaves the stored files sorted by day, so other days are skipped.
-            days = [row.day for row in new.select("day").distinct().collect()]
-            stored = stored.where(is_among("day", days))
-        merged = (
-            new.unionByName(stored)
-            .groupBy(*_PRINT)
-            .agg(F.max("clicked").alias("clicked"), F.sum("copies").alias("copies"))
-            .withColumn("clicked", F.max("clicked").over(Window.partitionBy(*_CLICK)))
-        )
-        table.upsert(merged, batch)
+        # The window leaves the stored files sorted by day, so a later batch skips other days.
+        with cached(new):
+            merged = (
+                new.unionByName(table.read_matching(new, _CLICK))
+                .groupBy(*_PRINT)
+                .agg(F.max("clicked").alias("clicked"), F.sum("copies").alias("copies"))
+                .withColumn("clicked", F.max("clicked").over(Window.partitionBy(*_CLICK)))
+            )
+            table.upsert(merged, batch)
 
     return StreamJob(arrivals, fold_in, table, lambda: expand_copies(table.read()))

@@ -8,7 +8,7 @@ and every one of them has to count.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -36,16 +36,20 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to read the result.
 
     ``table`` is the table that ``apply_batch`` commits last. The job's progress is kept inside
-    it, so a job made again on the same folder resumes where the last one stopped.
+    it, so a job made again on the same folder resumes where the last one stopped. ``fixed`` are
+    tables that every batch reads, which are cached while the job runs.
     """
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     table: BatchTable
     result: Callable[[], DataFrame]
+    fixed: Sequence[DataFrame] = ()
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="1 minute"``."""
+        for table in self.fixed:
+            table.persist()
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
@@ -56,7 +60,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        try:
+            self.start(availableNow=True).awaitTermination()
+        finally:
+            for table in self.fixed:
+                table.unpersist()
         return self.result()
 
     def _apply_once(self, rows: DataFrame, batch: int) -> None:

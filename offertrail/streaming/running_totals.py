@@ -9,6 +9,7 @@ from offertrail.functions.dates import start_of_week, strict_date
 from offertrail.functions.numbers import money
 from offertrail.operators.activity import as_counts, payment_totals, sum_counts
 from offertrail.operators.events import USER_OFFER, attributable, dated
+from offertrail.operators.frames import union_all
 from offertrail.operators.loads import stack_loads
 from offertrail.periods import HISTORY_DAYS, WEEK_DAYS
 from offertrail.schemas import LOAD_TABLES, PAYS
@@ -70,10 +71,10 @@ def stream_corrected_spend(
 def corrected_spend_job(loads: DataFrame, gold_dir: str) -> StreamJob:
     """From a stream of payment loads to the table ``daily_spend``.
 
-    The stream keeps subtotals for every load, so loads may come in pieces and in any order. Each
-    batch then adds up the latest loads again for the dates and offers that its files have ever
-    had. Unusable rows get a subtotal too, since a load that holds only those still replaces its
-    predecessor.
+    The stream keeps subtotals for every load, so loads may come in pieces and in any order. A
+    batch looks at only the files that it names: what their latest loads added up to before it is
+    taken out of the totals, and what they add up to now is put in. Unusable rows get a subtotal
+    too, since a load that holds only those still replaces its predecessor.
     """
     spark = loads.sparkSession
     keys = ["pay_date", "value_prop"]
@@ -86,25 +87,25 @@ def corrected_spend_job(loads: DataFrame, gold_dir: str) -> StreamJob:
         ["source_file", "load_timestamp", *keys],
     )
 
+    def latest_subtotals(touched: DataFrame, before: int, sign: int) -> DataFrame:
+        of_files = by_load.read_matching(touched, ["source_file"], before)
+        latest = F.max("load_timestamp").over(Window.partitionBy("source_file"))
+        counting = of_files.withColumn("latest", latest).where("load_timestamp = latest")
+        signed = [(F.col(name) * sign).alias(name) for name in ("pay_count", "pay_sum")]
+        return counting.dropna(subset=keys).select(*keys, *signed)
+
+    def add_up(*parts: DataFrame) -> DataFrame:
+        sums = F.sum("pay_count").alias("pay_count"), money(F.sum("pay_sum")).alias("pay_sum")
+        return union_all(parts).groupBy(*keys).agg(*sums)
+
     def correct(subtotals: DataFrame, batch: int) -> None:
         with cached(subtotals):
-            by_load.upsert(subtotals, batch)
-            files = subtotals.select("source_file", F.lit(True).alias("is_touched")).distinct()
-            latest = F.max("load_timestamp").over(Window.partitionBy("source_file"))
-            totals = (
-                by_load.read()
-                .join(files, "source_file", "left")
-                .withColumn("counts", F.col("load_timestamp") == latest)
-                .dropna(subset=keys)
-                .groupBy(*keys)
-                .agg(
-                    F.some("is_touched").alias("is_touched"),
-                    F.sum(F.when(F.col("counts"), F.col("pay_count"))).alias("pay_count"),
-                    F.sum(F.when(F.col("counts"), F.col("pay_sum"))).alias("pay_sum"),
-                    (~F.some("counts")).alias(DELETED),
-                )
-            )
-            spend.upsert(totals.where("is_touched"), batch)
+            by_load.upsert(subtotals.sortWithinPartitions("source_file"), batch)
+            old = latest_subtotals(subtotals, batch, -1)
+            new = latest_subtotals(subtotals, batch + 1, +1)
+            with cached(add_up(old, new).where("pay_count != 0 OR pay_sum != 0")) as changes:
+                totals = add_up(changes, spend.read_matching(changes, keys))
+                spend.upsert(totals.withColumn(DELETED, F.col("pay_count") == 0), batch)
 
     dated_loads = loads.withColumn("pay_date", strict_date(F.col("day")))
     return StreamJob(payment_totals(dated_loads, *by_load.keys), correct, spend, spend.read)

@@ -14,15 +14,16 @@ from offertrail.operators.activity import (
     daily_activity,
     daily_counts,
     sum_counts,
+    with_zeros,
 )
 from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, attributable, dated
-from offertrail.operators.joins import hot_key_join, measured
+from offertrail.operators.joins import fits_broadcast, hot_key_join
 from offertrail.periods import HISTORY_DAYS, Calendar
 from offertrail.schemas import PRINTS
 from offertrail.sources.inputs import read_logs, stream_logs
 from offertrail.sources.tables import AppendTable, UpsertTable
 from offertrail.storage import new_folder
-from offertrail.streaming.job import StreamJob
+from offertrail.streaming.job import StreamJob, cached
 
 # A stream has no latest print to find its week from, so the week is a parameter.
 DEFAULT_WEEK = date(2020, 11, 30)
@@ -55,9 +56,10 @@ def user_offer_state_job(logs: DataFrame, serving_dir: str) -> StreamJob:
     table = UpsertTable(logs.sparkSession, path, _STATE_SCHEMA, USER_OFFER)
 
     def fold_in(events: DataFrame, batch: int) -> None:
-        stored = table.read_matching(events, USER_OFFER).select(*USER_OFFER, F.inline("open_days"))
-        both = daily_counts(events).unionByName(stored).repartition(*USER_OFFER)
-        table.upsert(_summarize(sum_counts(both, *USER_OFFER_DAY)), batch)
+        with cached(daily_counts(events)) as new:
+            stored = table.read_matching(new, USER_OFFER).select(*USER_OFFER, F.inline("open_days"))
+            both = new.unionByName(stored).repartition(*USER_OFFER)
+            table.upsert(_summarize(sum_counts(both, *USER_OFFER_DAY)), batch)
 
     def served() -> DataFrame:
         return table.read().where(F.col("last_day").isNotNull()).drop("open_days")
@@ -127,18 +129,23 @@ def print_enrichment_job(
         f"day date, user_id bigint, position bigint, value_prop string, {_MEASURES_SCHEMA}",
     )
 
+    fixed_history = history.read()
+
     def enrich(new: DataFrame, batch: int) -> None:
-        counts = _with_history(new, history.read()).fillna(0, ["views", "clicks", "pay_count"])
-        enriched.append(counts.withColumn("pay_sum", money(F.col("pay_sum"))), batch)
+        with cached(new.groupBy(*USER_OFFER).count()) as wanted:
+            enriched.append(with_zeros(_with_history(new, wanted, fixed_history)), batch)
+
+    arrivals = dated(prints, calendar.target)
+    return StreamJob(arrivals, enrich, enriched, enriched.read, [fixed_history])
 
-    return StreamJob(dated(prints, calendar.target), enrich, enriched, enriched.read)
 
+def _with_history(prints: DataFrame, wanted: DataFrame, history: DataFrame) -> DataFrame:
+    """Left-join a batch to the history, given the ``count`` of each of its ``wanted`` pairs.
 
-def _with_history(prints: DataFrame, history: DataFrame) -> DataFrame:
-    """Left-join a batch to the history, which for a small batch is scanned but not shuffled."""
+    For a small batch, neither side is shuffled.
+    """
     keys = list(USER_OFFER)
-    wanted, is_small = measured(prints.groupBy(keys).count())
-    if not is_small:
+    if not fits_broadcast(wanted):
         return hot_key_join(prints, history, keys, "left", frequencies=wanted)
     # At most one row of four numbers for each key that was just measured.
     found = history.join(F.broadcast(wanted), keys, "semi")
