@@ -9,14 +9,16 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
+from offertrail.plans.bronze.erasure import erase_users
 from offertrail.plans.landing.inventory import scan_landing_folders
 from offertrail.plans.layers import LAYER_TABLES, RunOptions, run_all_layers, run_layer
+from offertrail.plans.recurring import refresh_lake
 from offertrail.session import build_session
-from offertrail.sources.files import store
+from offertrail.sources.files import FileFormat, store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
 
     scan = commands.add_parser("scan", help="list what has landed, without loading it")
     scan.add_argument("landing", help="a landing folder, or a glob of them")
+    scan.add_argument("--save", metavar="PATH", help="also store the list there, as Parquet")
     scan.set_defaults(command=_scan)
 
     layer = commands.add_parser("layer", help="build one layer from the one before it")
@@ -55,6 +58,20 @@ def _parser() -> argparse.ArgumentParser:
         building.add_argument(
             "--from-wide-table", action="store_true", help="make gold from the wide silver table"
         )
+        building.add_argument(
+            "--format", choices=get_args(FileFormat), default="parquet", help="of bronze and silver"
+        )
+
+    refresh = commands.add_parser("refresh", help="add only new deliveries to the feature table")
+    refresh.add_argument("landing", help="a landing folder, or a glob of them")
+    refresh.add_argument("lake", help="the folder that gets bronze, silver and gold")
+    refresh.add_argument("--before", metavar="NAME", help="leave out deliveries from this name on")
+    refresh.set_defaults(command=_refresh)
+
+    erase = commands.add_parser("erase", help="remove users from a bronze archive, for good")
+    erase.add_argument("archive", help="the folder of print_loads, tap_loads and pay_loads")
+    erase.add_argument("users", help="a Parquet table with the column user_id")
+    erase.set_defaults(command=_erase)
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("job", type=_job_named, help="such as plans.features.tables.print_features")
@@ -69,7 +86,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _scan(options: argparse.Namespace) -> None:
     files = scan_landing_folders(build_session(), options.landing)
-    files.orderBy("delivery_complete", "delivery", "file_name").show(100, truncate=False)
+    files = store(files, options.save) if options.save else files
+    print(*files.columns, sep="\t")
+    for file in files.orderBy("delivery_complete", "delivery", "file_name").toLocalIterator():
+        print(*file, sep="\t")
 
 
 def _layer(options: argparse.Namespace) -> None:
@@ -83,7 +103,17 @@ def _layer(options: argparse.Namespace) -> None:
 def _all(options: argparse.Namespace) -> None:
     spark, how = build_session(), _run_options(options)
     counts = run_all_layers(spark, options.landing, options.lake, how, restart=options.restart)
-    counts.show(truncate=False)
+    counts.orderBy("layer", "table_name").show(truncate=False)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    refresh_lake(build_session(), options.landing, options.lake, before=options.before)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    spark = build_session()
+    account = erase_users(spark, options.archive, spark.read.parquet(options.users))
+    account.groupBy("log_name").sum("erased_rows", "kept_rows").show()
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -92,7 +122,7 @@ def _job(options: argparse.Namespace) -> None:
 
 
 def _run_options(options: argparse.Namespace) -> RunOptions:
-    return RunOptions(options.week_start, options.strict, options.from_wide_table)
+    return RunOptions(options.week_start, options.strict, options.from_wide_table, options.format)
 
 
 def _job_named(name: str) -> Callable[..., DataFrame]:

@@ -42,6 +42,11 @@ def csv_integer(cell: Column) -> Column:
     return F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast("bigint"))
 
 
+def without_zero_fraction(cell: Column) -> Column:
+    """7.0 as 7. Tools that hold missing numbers as floats write whole numbers that way."""
+    return F.regexp_replace(cell, r"\.0+\z", "")
+
+
 def csv_amount(cell: Column) -> Column:
     """A cell as money, to the nearest cent with halves away from zero; null unless a number."""
     return F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast(AMOUNT))

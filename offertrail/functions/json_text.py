@@ -33,17 +33,3 @@ def json_object(line: Column, data_type: str) -> Column:
     found = F.from_json(wrapped, wrapper_type, _STANDARD_JSON)
     is_whole = (found["seal"] == seal) & (F.size(found["values"]) == 1)
     return F.when(is_whole & found["rejected"].isNull(), F.get(found["values"], 0))
-
-
-def json_type(value: Column) -> Column:
-    """How a variant was written: integer, decimal, boolean, string, array or object; or null."""
-    written = F.schema_of_variant(value)
-    return (
-        F.when(written == "STRING", "string")
-        .when(written == "BOOLEAN", "boolean")
-        .when(written.startswith("OBJECT"), "object")
-        .when(written.startswith("ARRAY"), "array")
-        # Whole numbers beyond 64 bits are held as decimals of at least 19 digits.
-        .when(written.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))"), "integer")
-        .when(written != "VOID", "decimal")
-    )

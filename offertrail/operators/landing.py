@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions.constants import is_among
-from offertrail.functions.csv_text import csv_amount, csv_cells, csv_integer, value_named
+from offertrail.functions.csv_text import csv_amount, csv_cells, csv_integer, csv_type, value_named
+from offertrail.functions.json_fields import json_fields
 from offertrail.functions.json_text import json_object
 from offertrail.operators.frames import union_all, with_costly_columns
-from offertrail.operators.joins import lookup_join
+from offertrail.operators.joins import Lookup, measured
 from offertrail.schemas import LOGS, PAYS, PRINTS, SCREEN_EVENT, TAPS
 
 LANDING_FILE = ("delivery", "file_name")
@@ -33,7 +34,6 @@ _ROUTE = f"""
          WHEN endswith(file_name, '.{JSON}') THEN '{JSON}'
          WHEN endswith(file_name, '.{CSV}') THEN '{CSV}'
          ELSE '{SKIPPED}' END"""
-_IS_HEADER = f"{_ROUTE} = '{CSV}' AND line_no = 1"
 
 # What a print or a tap must fit to be well formed, whatever its numbers hold.
 _ANY_SCREEN_EVENT = "struct<event_data: struct<position: string>>"
@@ -55,9 +55,19 @@ def is_log_file() -> Column:
     return is_among("file_name", LOG_FILES.values())
 
 
+def is_blank() -> Column:
+    """Whether a line is empty or all spaces."""
+    return F.expr("trim(line_text) = ''")
+
+
+def is_header() -> Column:
+    """Whether a line is the first of a CSV file."""
+    return F.expr(f"{_ROUTE} = '{CSV}' AND line_no = 1")
+
+
 def is_record() -> Column:
     """Whether a line should hold a record: it is read, and is neither blank nor a header."""
-    return F.expr(f"{_ROUTE} != '{SKIPPED}' AND trim(line_text) != '' AND NOT ({_IS_HEADER})")
+    return (route() != SKIPPED) & ~is_blank() & ~is_header()
 
 
 def inventory(lines: DataFrame) -> DataFrame:
@@ -76,54 +86,63 @@ def inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def csv_headers(lines: DataFrame) -> DataFrame:
+def routed(lines: DataFrame, wanted: str) -> DataFrame:
+    """The lines of the files that are read as ``CSV``, or as ``JSON``."""
+    # The test of the suffix adds nothing, except that a scan can skip files by it.
+    return lines.where(f"endswith(file_name, '.{wanted}') AND {_ROUTE} = '{wanted}'")
+
+
+def csv_headers(lines: DataFrame) -> Lookup:
     """The column ``names`` of each CSV file."""
-    headers = _routed(lines, CSV).where(_IS_HEADER)
-    return headers.select(*LANDING_FILE, csv_cells(F.col("line_text")).alias("names"))
+    headers = routed(lines, CSV).where(is_header())
+    return measured(headers.select(*LANDING_FILE, csv_cells(F.col("line_text")).alias("names")))
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
-    """The records of CSV files with the ``names`` of their own file and their ``values``.
+    """The records of CSV files, as :func:`split_cells` gives them."""
+    return split_cells(routed(lines, CSV).where(is_record()), csv_headers(lines))
 
-    ``values`` is null for a line that does not have exactly one cell for each name.
-    """
-    records = _routed(lines, CSV).where(is_record())
-    named = lookup_join(records, csv_headers(lines), LANDING_FILE, "left")
-    split = with_costly_columns(named, {"values": csv_cells(F.col("line_text"))})
-    fits = F.array_size("values") == F.array_size("names")
-    return split.withColumn("values", F.when(fits, F.col("values")))
+
+def screen_event_records(lines: DataFrame) -> DataFrame:
+    """The parsed records of the prints and taps files."""
+    is_ours = F.col("file_name").isin(LOG_FILES[PRINTS], LOG_FILES[TAPS])
+    return parse_screen_events(lines.where(is_ours & is_record()))
 
 
-def json_records(lines: DataFrame, data_type: str) -> DataFrame:
-    """The records of JSON Lines files with their ``record``; null unless it is one object."""
-    records = _routed(lines, JSON).where(is_record())
-    return with_costly_columns(records, {"record": json_object(F.col("line_text"), data_type)})
+def log_records(lines: DataFrame) -> DataFrame:
+    """The parsed records of all three logs."""
+    payments = csv_records(lines.where(F.col("file_name") == LOG_FILES[PAYS]))
+    return union_all([screen_event_records(lines), parse_payments(payments)])
 
 
-def other_records(lines: DataFrame, from_csv: DataFrame) -> DataFrame:
-    """The records of files that are no log, as ``names`` and text ``values``.
+def parse_other_lines(lines: DataFrame) -> DataFrame:
+    """Parse all lines of JSON Lines and CSV files without a schema, headers and blank ones too."""
+    from_csv = parse_other_csv(split_cells(routed(lines, CSV), csv_headers(lines)))
+    return from_csv.unionByName(parse_other_json(routed(lines, JSON)))
 
-    ``from_csv`` are the :func:`csv_records` of the lines. Nested JSON values stay JSON.
+
+def split_cells(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """Add to CSV lines the ``names`` of their own file, and their ``values``.
+
+    ``values`` is null for a line that does not have exactly one cell for each name.
     """
-    from_json = json_records(lines, "map<string, string>").withColumns(
-        {"names": F.map_keys("record"), "values": F.map_values("record")}
-    )
-    records = from_csv.unionByName(from_json.drop("record")).where(~is_log_file())
-    return records.withColumn("reason", F.when(F.col("values").isNull(), MALFORMED))
+    named = headers.join(lines, LANDING_FILE, "left")
+    split = with_costly_columns(named, {"values": csv_cells(F.col("line_text"))})
+    fits = F.array_size("values") == F.array_size("names")
+    return split.withColumn("values", F.when(fits, F.col("values")))
 
 
-def screen_event_records(lines: DataFrame) -> DataFrame:
-    """The records of the prints and taps files as stacked logs, beside their lines.
+def parse_screen_events(lines: DataFrame) -> DataFrame:
+    """Add the columns of stacked logs to lines of the prints and taps files.
 
     ``reason`` says why a line cannot be loaded, and is null for a good one. Missing and empty
     values are null and no fault. Dates are not checked.
     """
-    ours = lines.where(F.col("file_name").isin(LOG_FILES[PRINTS], LOG_FILES[TAPS]))
     is_malformed = json_object(F.col("line_text"), _ANY_SCREEN_EVENT).isNull()
     fault = F.when(is_malformed, MALFORMED).otherwise(BAD_NUMBER)
-    return json_records(ours, f"struct<{SCREEN_EVENT}>").select(
-        *LINE_PLACE,
-        "line_text",
+    record = json_object(F.col("line_text"), f"struct<{SCREEN_EVENT}>")
+    return with_costly_columns(lines, {"record": record}).select(
+        *lines.columns,
         F.substring_index("file_name", ".", 1).alias("log_name"),
         "record.day",
         "record.user_id",
@@ -134,18 +153,16 @@ def screen_event_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def payment_records(from_csv: DataFrame) -> DataFrame:
-    """Like :func:`screen_event_records`, for the payments among :func:`csv_records`."""
-    records = from_csv.where(F.col("file_name") == LOG_FILES[PAYS])
+def parse_payments(split: DataFrame) -> DataFrame:
+    """Like :func:`parse_screen_events`, for payment lines from :func:`split_cells`."""
     day, user, value_prop, total = (
         value_named(F.col("names"), F.col("values"), name)
         for name in ("pay_date", "user_id", "value_prop", "total")
     )
-    typed = with_costly_columns(records, {"user_id": csv_integer(user), "total": csv_amount(total)})
+    typed = with_costly_columns(split, {"user_id": csv_integer(user), "total": csv_amount(total)})
     mistyped = _unreadable("user_id", user) | _unreadable("total", total)
     return typed.select(
-        *LINE_PLACE,
-        "line_text",
+        *split.drop("names", "values").columns,
         F.lit(PAYS).alias("log_name"),
         day.alias("day"),
         "user_id",
@@ -155,14 +172,28 @@ def payment_records(from_csv: DataFrame) -> DataFrame:
     )
 
 
-def log_records(lines: DataFrame, from_csv: DataFrame) -> DataFrame:
-    """The records of all three logs. ``from_csv`` are the :func:`csv_records` of the lines."""
-    return union_all([screen_event_records(lines), payment_records(from_csv)])
+def parse_other_json(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, a map from each field to the kind and text of its values, and ``reason``."""
+    return _with_fields(lines, json_fields(F.col("line_text")))
 
 
-def _routed(lines: DataFrame, wanted: str) -> DataFrame:
-    # The test of the suffix adds nothing, except that a scan can skip files by it.
-    return lines.where(f"endswith(file_name, '.{wanted}') AND {_ROUTE} = '{wanted}'")
+def parse_other_csv(split: DataFrame) -> DataFrame:
+    """Like :func:`parse_other_json`, for lines from :func:`split_cells`."""
+
+    def entry(name: Column, cell: Column) -> Column:
+        value = F.when(cell != "", F.struct(csv_type(cell).alias("kind"), cell.alias("text")))
+        return F.struct(name.alias("name"), F.array_compact(F.array(value)).alias("values"))
+
+    def is_last_of_its_name(entry: Column, place: Column) -> Column:
+        return F.array_position(F.reverse("names"), entry["name"]) == F.size("names") - place
+
+    entries = F.filter(F.zip_with("names", "values", entry), is_last_of_its_name)
+    return _with_fields(split, F.map_from_entries(entries)).drop("names", "values")
+
+
+def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+    parsed = with_costly_columns(lines, {"fields": fields})
+    return parsed.withColumn("reason", F.when(F.col("fields").isNull(), MALFORMED))
 
 
 def _unreadable(parsed: str, written: Column) -> Column:

@@ -3,8 +3,9 @@
 A load is one source file as it stood at one ``load_timestamp``. A file loaded again replaces its
 earlier loads entirely, so loads are chosen before any row is checked.
 
-Stacked loads have the columns ``log_name, day, user_id, position, value_prop, total, event_data,
-source_file, load_timestamp``, where ``day`` is text and ``event_data`` is text still to be read.
+Stacked loads have the columns ``log_name, day, user_id, position, value_prop, total, source_file,
+load_timestamp``, where ``day`` is text. Tables that hold it as text add ``event_data``, still to be
+read, and tables whose numbers are text add ``bad_number``, the first that could not be read.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions import dict_text
+from offertrail.functions.csv_text import csv_amount, csv_integer, without_zero_fraction
 from offertrail.functions.dates import moment_literal, strict_date
 from offertrail.operators.events import flat_columns
 from offertrail.operators.frames import union_all
-from offertrail.operators.joins import lookup_join
+from offertrail.operators.joins import lookup_join, measured
 from offertrail.schemas import EVENT_DATA
 
 FILE = ("log_name", "source_file")
@@ -43,6 +45,20 @@ def latest_loads(loads: DataFrame) -> DataFrame:
     return loads.groupBy(*FILE).agg(F.max("load_timestamp").alias("load_timestamp"))
 
 
+def counted_current_rows(loads: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`current_rows` and their number, for one pass over the lineage columns."""
+    files = loads.groupBy(*LOAD).count().groupBy(*FILE).agg(
+        F.max("load_timestamp").alias("load_timestamp"),
+        F.max_by("count", F.struct("load_timestamp")).alias("current"),
+        F.sum("count").alias("all"),
+    )
+    rows = Observation()
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("current", "all")]
+    latest = measured(files.observe(rows, *sums))
+    is_any_replaced = rows.get["current"] < rows.get["all"]
+    return latest.join(loads, LOAD, "semi") if is_any_replaced else loads, rows.get["current"]
+
+
 def rows_of(loads: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of the ``chosen`` loads. However large a file is, its rows stay spread out."""
     return lookup_join(loads, chosen.select(*LOAD), LOAD, "semi")
@@ -104,6 +120,8 @@ def with_faults(loads: DataFrame) -> DataFrame:
     reason = F.when(strict_date(F.col("day")).isNull(), "bad_date").when(
         _is_unparseable(), "unparseable_event_data"
     )
+    if "bad_number" in loads.columns:
+        reason = reason.when(F.col("bad_number").isNotNull(), "bad_number")
     return _with_offers(loads).withColumn("reason", reason).drop("field_status")
 
 
@@ -113,6 +131,8 @@ def readable_logs(loads: DataFrame) -> DataFrame:
 
 
 def _with_offers(loads: DataFrame) -> DataFrame:
+    if "event_data" not in loads.columns:
+        return loads.withColumn("field_status", F.lit(dict_text.ABSENT))
     offer = F.coalesce("value_prop", "field_value")
     return with_event_field(loads).withColumn("value_prop", offer).drop("field_value")
 
@@ -123,20 +143,32 @@ def _is_unparseable() -> Column:
 
 def _flatten(log: str, table: DataFrame) -> DataFrame:
     types = dict(table.dtypes)
-    text = F.lit(None).cast("string")
+    extra = []
     if types.get("event_data") == "string":
         unread = F.lit(None).cast(EVENT_DATA)
         table = table.withColumns({"event_text": F.col("event_data"), "event_data": unread})
-        text = F.col("event_text")
+        extra.append(F.col("event_text").alias("event_data"))
     if types["user_id"] == "string":
-        # Tools that hold missing numbers as floats write ids like 7.0.
-        table = table.withColumn("user_id", F.col("user_id").cast("decimal(20,0)").cast("bigint"))
+        table = _with_numbers(table)
+        extra.append(F.col("bad_number"))
     if "delivery" in types:
         # Every delivery has a prints.json, and none of them is a reload of another.
         table = table.withColumn("source_file", F.concat_ws("/", "delivery", "source_file"))
+    if "batch" in types:
+        # A stream appends a file in pieces, each with its own time. Together they are one load.
+        table = table.withColumn("load_timestamp", moment_literal(datetime(1970, 1, 1)))
     return table.select(
-        *flat_columns(log),
-        text.alias("event_data"),
-        "source_file",
-        F.col("load_timestamp").cast("timestamp_ntz"),
+        *flat_columns(log), *extra, "source_file", F.col("load_timestamp").cast("timestamp_ntz")
     )
+
+
+def _with_numbers(table: DataFrame) -> DataFrame:
+    """Read ``user_id`` and any ``total`` from their text, and note what is not such a number."""
+    numbers = {"user_id": csv_integer(without_zero_fraction(F.col("user_id")))}
+    if "total" in table.columns:
+        numbers["total"] = csv_amount(F.col("total").cast("string"))
+    unread = [
+        F.when(number.isNull() & (F.col(name).cast("string") != ""), F.col(name).cast("string"))
+        for name, number in numbers.items()
+    ]
+    return table.withColumns({**numbers, "bad_number": F.coalesce(*unread)})

@@ -27,9 +27,11 @@ def json_to_csv(
 def convert_screen_events(spark: SparkSession, json_path: str, output_dir: str) -> DataFrame:
     """Convert a prints or taps log to CSV, and read it back with its nested cell parsed.
 
-    Nothing is lost but the difference between an empty ``day`` and a null one.
+    Nothing is lost, except that an empty ``day`` is returned as a missing one.
     """
     csv_path = json_to_csv(spark, json_path, output_dir, SCREEN_EVENT)
     cells = read_csv(spark, csv_path, SCREEN_EVENT_AS_TEXT, line_breaks_in_cells=True)
-    parsed = cells.withColumn("event", F.from_json("event_data", EVENT_DATA))
+    parsed = cells.withColumns(
+        {"day": F.nullif("day", F.lit("")), "event": F.from_json("event_data", EVENT_DATA)}
+    )
     return parsed.select(*cells.columns, "event.position", "event.value_prop")

@@ -1,7 +1,7 @@
 """Loading landing files into bronze: one table per file stem, every row with its lineage.
 
 The three logs get their declared types, so any job on the logs can read the bronze folder. Any
-other file keeps whatever columns it has, as text.
+other file keeps whatever columns it has, with the types that :mod:`typed` infers.
 
 Tables are partitioned by delivery. A run replaces only the partitions that it has files for, so
 a weekly run reads just the new folders, and running again never doubles rows. Beside the tables,
@@ -11,38 +11,45 @@ a weekly run reads just the new folders, and running again never doubles rows. B
 from __future__ import annotations
 
 import logging
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Collection
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.csv_text import value_named
+from offertrail.functions.csv_text import csv_cells
 from offertrail.operators import landing
 from offertrail.operators.events import flat_columns
 from offertrail.operators.frames import union_all
-from offertrail.operators.landing import LANDING_FILE
+from offertrail.operators.joins import measured
+from offertrail.operators.landing import CSV, LANDING_FILE, LOG_FILES
+from offertrail.plans.bronze.layout import (
+    LINEAGE,
+    LINEAGE_SCHEMA,
+    log_layout,
+    replace_deliveries,
+    table_name,
+    with_lineage,
+)
+from offertrail.plans.bronze.typed import write_typed_tables
 from offertrail.plans.landing.validation import fail_on_first, faulty_lines
-from offertrail.schemas import LOGS, PAYS, SCHEMAS
+from offertrail.schemas import LOGS, PAYS, PRINTS, SCHEMAS, TAPS
 from offertrail.session import run_together
-from offertrail.sources.files import read_parquet, replace_partitions
+from offertrail.sources.files import FileFormat, read_parquet
 from offertrail.sources.inputs import table_path
-from offertrail.sources.landing import has_landing_lines, read_landing
+from offertrail.sources.landing import (
+    BLOCK,
+    block_shifts,
+    has_landing_lines,
+    read_blocks,
+    with_serials,
+)
 from offertrail.sources.layers import audit_path
-from offertrail.storage import collect_bounded, materialize
+from offertrail.storage import materialize
 
 logger = logging.getLogger(__name__)
 
-LINEAGE = ("delivery", "source_file", "load_timestamp")
-LINEAGE_SCHEMA = "delivery string, source_file string, load_timestamp timestamp"
-
-MAX_FILES = 1_000_000
-MAX_COLUMNS = 100_000
-_CLASHES_LOGGED = 20
-
 
 def ingest_landing(
     spark: SparkSession,
@@ -51,36 +58,51 @@ def ingest_landing(
     *,
     strict: bool = False,
     load_time: datetime | None = None,
+    file_format: FileFormat = "parquet",
+    deliveries: Collection[str] | None = None,
 ) -> dict[str, int]:
     """Load a landing folder, or a glob of them, and return the rows written to each table.
 
-    A strict run fails on the first bad line, before any table is written. With no files to
-    read, nothing is written.
+    ``deliveries`` limits the run to the folders of those names, and ``file_format`` is that of the
+    three logs. A strict run fails on the first bad line, before anything is written. The load
+    report, which marks all files that share a stem, is written before any table. With no files
+    to read, nothing is written.
     """
     if not has_landing_lines(spark, landing_folders):
         logger.info("Nothing to load from %s", landing_folders)
         return {}
-    lines = read_landing(spark, landing_folders)
-    records, files = run_together(spark, [partial(_parse, lines), partial(_list_files, lines)])
+    lines = read_blocks(spark, landing_folders)
+    if deliveries is not None:
+        lines = lines.where(F.col("delivery").isin(*deliveries))
+    parsed = with_lineage(materialize(_parse(lines)), load_time or datetime.now(UTC))
+
+    found = Observation()
+    summary = ["collect_set(table_name) AS tables", "count_if(clash) AS clashes"]
+    blocks = measured(_survey(parsed).observe(found, *map(F.expr, summary)))
+    files = blocks.rows.where("block = 0")
+    numbered = blocks.join(parsed, BLOCK).withColumn("line_no", F.expr("serial + shift"))
+    records = numbered.where(~landing.is_header())
     if strict:
         fail_on_first(faulty_lines(records))
-
-    good = with_lineage(records.where(F.col("reason").isNull()), load_time or datetime.now(UTC))
-    deliveries = _by_table(files, "delivery", MAX_FILES)
-    names = union_all([landing.csv_headers(lines), records]).withColumn("name", F.explode("names"))
-    columns = _by_table(names, "name", MAX_COLUMNS)
-
-    def write(rows: DataFrame, path: str, replaced: set[str]) -> Callable[[], int]:
-        return partial(replace_partitions, rows, path, "delivery", replaced)
-
-    writes = [
-        write(_table_rows(good, table, sorted(columns[table])), table_path(bronze_dir, table), own)
-        for table, own in deliveries.items()
-    ]
-    audits = {"quarantine": faulty_lines(records), "load_report": _load_report(files, records)}
-    loaded = set().union(*deliveries.values())
-    writes += [write(rows, audit_path(bronze_dir, name), loaded) for name, rows in audits.items()]
-    return dict(zip(deliveries, run_together(spark, writes)))
+    _report(files, bronze_dir, bool(found.get["clashes"]))
+
+    def write_log(log: str) -> dict[str, int]:
+        # JSON Lines have no header, so their good lines can do without numbers.
+        good = (records if log == PAYS else parsed).where("reason IS NULL AND NOT is_blank")
+        own = files.where(F.col("table_name") == log)
+        path = f"{bronze_dir}/{log}.{file_format}"
+        return {log: replace_deliveries(log_layout(good, log), path, own, file_format)}
+
+    tables = set(found.get["tables"])
+    writes = [partial(write_log, log) for log in LOGS if log in tables]
+    if tables - set(LOGS):
+        others = numbered.where(F.col("fields").isNotNull() & ~landing.is_log_file())
+        writes.append(partial(write_typed_tables, others.where("NOT is_blank"), files, bronze_dir))
+    quarantine = audit_path(bronze_dir, "quarantine")
+    *written, _ = run_together(
+        spark, [*writes, partial(replace_deliveries, faulty_lines(records), quarantine, files)]
+    )
+    return dict(sorted(entry for some in written for entry in some.items()))
 
 
 def read_bronze_logs(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -97,97 +119,67 @@ def read_bronze_logs(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def with_lineage(records: DataFrame, load_time: datetime) -> DataFrame:
-    """Stamp parsed records with their file and one load time."""
-    return records.withColumns(
-        {"source_file": F.col("file_name"), "load_timestamp": F.lit(load_time)}
-    )
+def _parse(lines: DataFrame) -> DataFrame:
+    """Parse each line straight from its file, once for all outputs. Only bad lines keep their text.
 
+    Blank lines and headers stay in for now, since lines are still to be numbered. Each kind of
+    file has its own tasks, so that the write of one table can skip the rows of the others.
+    """
 
-def log_layout(records: DataFrame, log: str) -> DataFrame:
-    """Stamped records of one log in that log's declared layout."""
-    if log == PAYS:
-        columns = [F.col("day").alias("pay_date"), "total", "user_id", "value_prop"]
-    else:
-        event_data = F.when(F.col("has_event_data"), F.struct("position", "value_prop"))
-        columns = ["day", event_data.alias("event_data"), "user_id"]
-    return records.where(F.col("log_name") == log).select(*columns, *LINEAGE)
+    def of_files(condition: Column) -> DataFrame:
+        return with_serials(lines.where(condition))
 
+    prints, taps, pays = (
+        of_files(F.col("file_name") == LOG_FILES[log]) for log in (PRINTS, TAPS, PAYS)
+    )
+    is_csv, is_other = landing.route() == CSV, ~landing.is_log_file()
+    starts = of_files(is_csv & (F.col("block") == 0)).groupBy(*LANDING_FILE)
+    headers = measured(starts.agg(csv_cells(F.min_by("line_text", "serial")).alias("names")))
+    parsed = union_all(
+        [
+            landing.parse_screen_events(prints),
+            landing.parse_screen_events(taps),
+            landing.parse_payments(landing.split_cells(pays, headers)),
+            landing.parse_other_csv(landing.split_cells(of_files(is_other & is_csv), headers)),
+            landing.parse_other_json(of_files(is_other & ~is_csv)),
+        ]
+    )
+    reason = F.when(~landing.is_blank(), F.col("reason"))
+    needed_text = F.when(reason.isNotNull(), F.col("line_text"))
+    return parsed.withColumns(
+        {"is_blank": landing.is_blank(), "reason": reason, "line_text": needed_text}
+    )
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Parse each line once for all outputs. Only bad lines keep their text."""
-    from_csv = landing.csv_records(lines)
-    others = landing.other_records(lines, from_csv).withColumn("table_name", _table_name())
-    records = union_all([landing.log_records(lines, from_csv), others])
-    needed_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return materialize(records.withColumn("line_text", needed_text))
 
+def _survey(parsed: DataFrame) -> DataFrame:
+    """One row per block, with its ``shift`` and the figures of its whole file."""
 
-def _table_name() -> Column:
-    """The file's stem, made safe as a folder name.
+    def count_records(condition: str) -> Column:
+        has_header = (landing.route() == CSV) & (F.col("block") == 0)
+        in_header = has_header & F.min_by(F.expr(condition), "serial")
+        return F.count_if(F.expr(condition)) - in_header.cast("int")
 
-    Files that share a stem share a table, where ``source_file`` tells them apart. The exception
-    is a file like ``prints.csv``, which has a log's stem but not its format: it gets a table of
-    its own, ``prints_csv``.
-    """
-    stem = landing.file_stem()
-    name = F.when(stem.isin(*LOGS), F.col("file_name")).otherwise(stem)
-    # A leading underscore would hide the folder.
-    safe = F.regexp_replace(F.regexp_replace(name, r"[^\p{L}\p{N}-]", "_"), "^_|^$", "table_")
-    return F.when(landing.is_log_file(), stem).otherwise(safe)
-
-
-def _list_files(lines: DataFrame) -> DataFrame:
-    """The inventory of the files. Warns of those that share a stem; the load report has all."""
-    files = materialize(landing.inventory(lines))
-    for file in files.where("clash").orderBy(*LANDING_FILE).take(_CLASHES_LOGGED):
-        logger.warning("%s/%s shares its stem with another file", file.delivery, file.file_name)
-    return files
-
-
-def _by_table(rows: DataFrame, column: str, limit: int) -> dict[str, set[str]]:
-    """The distinct values of a column, for the table of each ``file_name`` among the rows."""
-    distinct = rows.select("file_name", column).distinct().select(_table_name(), column)
-    values = defaultdict(set)
-    for table, value in sorted(collect_bounded(distinct, limit, f"values of {column} in landing")):
-        values[table].add(value)
-    return values
-
-
-def _table_rows(good: DataFrame, table: str, names: list[str]) -> DataFrame:
-    if table in LOGS:
-        return log_layout(good, table)
-    values = [
-        value_named(F.col("names"), F.col("values"), name).alias(column)
-        for name, column in zip(names, _storable_names(names))
-    ]
-    return good.where(F.col("table_name") == table).select(*values, *LINEAGE)
-
-
-def _storable_names(names: Iterable[str]) -> list[str]:
-    """Column names that stay distinct, also from the lineage, where case is ignored."""
-    taken = set(LINEAGE)
-    storable = []
-    for name in names:
-        column = re.sub(r"\W", "_", name) or "_"
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        storable.append(column)
-    return storable
-
-
-def _load_report(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Records loaded and quarantined per file, including files that have none."""
-    refused = faulty_lines(records).groupBy(*LANDING_FILE).agg(F.count("*").alias("quarantined"))
-    return (
-        files.join(refused, list(LANDING_FILE), "left")
-        .fillna(0, ["quarantined"])
-        .select(
-            *LANDING_FILE,
-            _table_name().alias("table_name"),
-            (F.col("records") - F.col("quarantined")).alias("loaded"),
-            "quarantined",
-            "clash",
-        )
+    blocks = block_shifts(
+        parsed,
+        count_records("reason IS NULL AND NOT is_blank").alias("loaded"),
+        count_records("reason IS NOT NULL").alias("quarantined"),
+    )
+    file = Window.partitionBy(*LANDING_FILE)
+    namesakes = Window.partitionBy("delivery", landing.file_stem())
+    return blocks.withColumns(
+        {
+            "table_name": table_name(),
+            "loaded": F.sum("loaded").over(file),
+            "quarantined": F.sum("quarantined").over(file),
+            "clash": F.min("file_name").over(namesakes) != F.max("file_name").over(namesakes),
+        }
     )
+
+
+def _report(files: DataFrame, bronze_dir: str, has_clashes: bool) -> None:
+    """Store the figures of each file, and warn of every file that shares its stem."""
+    report = files.select(*LANDING_FILE, "table_name", "loaded", "quarantined", "clash")
+    replace_deliveries(report, audit_path(bronze_dir, "load_report"), files)
+    if has_clashes:
+        for delivery, name in files.where("clash").select(*LANDING_FILE).toLocalIterator():
+            logger.warning("%s/%s shares its stem with another file", delivery, name)

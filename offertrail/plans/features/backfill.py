@@ -30,6 +30,9 @@ WEEKLY_FEATURES_SCHEMA = (
     "views_3w bigint, clicks_3w bigint, pays_3w bigint, amount_3w decimal(38,2)"
 )
 
+# However wrong the clocks are, valid dates fall into no more weeks than these.
+_WEEKS_IN_CALENDAR = ALWAYS.length // WEEK_DAYS + 1
+
 _PENDING = "pending"
 _FINISHED = "finished"
 
@@ -47,7 +50,8 @@ def print_features_backfill(
     """Store the features of every print in a range of weeks, by default all, and return them.
 
     Weeks that an earlier run finished are skipped, so a stopped backfill is resumed by running
-    it again. With ``rebuild``, all weeks of the range are done anew.
+    it again. The week of the latest print is still open, and every run builds it anew until a
+    later week has a print. With ``rebuild``, all weeks of the range are done anew.
     """
     table = WeeklyFeatures(spark, output_dir or storage.new_folder(spark, "gold"))
     period = _whole_weeks(first_week, last_week)
@@ -99,22 +103,22 @@ class WeeklyFeatures:
         work to a stop.
         """
         status = self._status(period)
-        days = dated(logs.where(is_log(PRINTS)).select("day").distinct(), period)
-        printed = {row[0] for row in days.select(start_of_week(F.col("day"))).distinct().collect()}
-        pending = sorted(week for week in printed | set(status) if status.get(week) != _FINISHED)
+        days = logs.where(is_log(PRINTS)).select("day").distinct()
+        weeks = dated(days, Period(period.first, date.max)).select(start_of_week(F.col("day")))
+        printed = {row[0] for row in weeks.distinct().take(_WEEKS_IN_CALENDAR)}
+        open_week = max(printed, default=None)
+        known = {week for week in printed if week <= period.last} | set(status)
+        pending = sorted(week for week in known if status.get(week) != _FINISHED)
         for start in range(0, len(pending), weeks_per_pass):
-            self._build(logs, pending[start : start + weeks_per_pass])
+            built = pending[start : start + weeks_per_pass]
+            self.build(logs, built)
+            self._mark([week for week in built if week != open_week], _FINISHED)
         return pending
 
-    def invalidate(self, period: Period) -> None:
-        """Mark the stored weeks of ``period`` as unfinished. Their rows stay until replaced."""
-        self._mark(list(self._status(period)), _PENDING)
-
-    def read(self) -> DataFrame:
-        """All stored weeks."""
-        return read_parquet(self.spark, self.path, WEEKLY_FEATURES_SCHEMA)
-
-    def _build(self, logs: DataFrame, weeks: Sequence[date]) -> None:
+    def build(self, logs: DataFrame, weeks: Sequence[date]) -> None:
+        """Replace the weeks that start on the given Mondays, which must be in order."""
+        if not weeks:
+            return
         distinct = (
             featured_prints(logs, _whole_weeks(weeks[0], weeks[-1]))
             .withColumn("week_start", start_of_week(F.col("day")))
@@ -122,7 +126,14 @@ class WeeklyFeatures:
         )
         rows = one_row_per_print(distinct, "week_start", "day", *USER_OFFER, "clicked", *FEATURES)
         replace_partitions(rows, self.path, "week_start", weeks)
-        self._mark(weeks, _FINISHED)
+
+    def invalidate(self, period: Period) -> None:
+        """Mark the stored weeks of ``period`` as unfinished. Their rows stay until replaced."""
+        self._mark(list(self._status(period)), _PENDING)
+
+    def read(self) -> DataFrame:
+        """All stored weeks."""
+        return read_parquet(self.spark, self.path, WEEKLY_FEATURES_SCHEMA)
 
     def _status(self, period: Period) -> dict[date, str | None]:
         weeks = map(date.fromisoformat, storage.list_names(self.spark, self.markers))

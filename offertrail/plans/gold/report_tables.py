@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +22,9 @@ from offertrail.operators.frames import union_all
 from offertrail.operators.maps import fold_to_maps, unfold_maps
 from offertrail.periods import HISTORY_LABEL
 from offertrail.session import run_together
-from offertrail.sources.files import read_csv, write_csv, write_parquet
+from offertrail.sources.files import FileFormat, read_csv, write_table
 from offertrail.storage import materialize
 
-FileFormat = Literal["parquet", "csv"]
-
 
 @dataclass(frozen=True)
 class Report:
@@ -59,8 +56,7 @@ class Report:
 
     def write(self, user_maps: DataFrame, gold_dir: str, file_format: FileFormat) -> int:
         """Overwrite the report, check that it has one row per user, and return their number."""
-        write = {"parquet": write_parquet, "csv": write_csv}[file_format]
-        written = write(self.rows(user_maps), self._path(gold_dir, file_format))
+        written = write_table(self.rows(user_maps), self._path(gold_dir, file_format), file_format)
         stored = self.read(user_maps.sparkSession, gold_dir, file_format)
         check_one_row_each(stored, "user_id", self.name)
         return written
@@ -95,14 +91,26 @@ def fold_entries(entries: DataFrame, *reports: Report) -> DataFrame:
     return fold_to_maps(entries, ["user_id"], "value_prop", maps)
 
 
-def write_csv_reports(entries: DataFrame, gold_dir: str) -> dict[str, int]:
-    """Overwrite all three reports from one pass over the entries; return the users of each."""
-    user_maps = materialize(fold_entries(entries, *REPORTS))
+def stored_user_maps(entries: DataFrame) -> DataFrame:
+    """The maps of all three reports, stored once for their several readers."""
+    return materialize(fold_entries(entries, *REPORTS))
+
+
+def write_csv_reports(user_maps: DataFrame, gold_dir: str) -> dict[str, int]:
+    """Overwrite all three reports from :func:`stored_user_maps`; return the users of each."""
     writes = [partial(report.write, user_maps, gold_dir, "csv") for report in REPORTS]
-    written = run_together(entries.sparkSession, writes)
+    written = run_together(user_maps.sparkSession, writes)
     return {report.name: users for report, users in zip(REPORTS, written)}
 
 
+def unfold_entries(user_maps: DataFrame) -> DataFrame:
+    """The entries that :func:`stored_user_maps` was given, without a shuffle."""
+    maps = {name: measure for report in REPORTS for name, measure in report.maps.items()}
+    offers = F.array_distinct(F.concat(*map(F.map_keys, maps)))
+    measures = [F.try_element_at(name, "value_prop").alias(own) for name, own in maps.items()]
+    return user_maps.withColumn("value_prop", F.explode(offers)).select(*USER_OFFER, *measures)
+
+
 def read_csv_entries(spark: SparkSession, gold_dir: str) -> DataFrame:
     """The entries of the three stored CSV reports, side by side."""
     return line_up([report.entries(report.read(spark, gold_dir, "csv")) for report in REPORTS])

@@ -13,13 +13,14 @@ from offertrail.plans.gold.report_tables import (
     CLICKS,
     PAYMENTS,
     VIEWS,
-    FileFormat,
     Report,
     fold_entries,
     read_csv_entries,
+    stored_user_maps,
     write_csv_reports,
 )
 from offertrail.schemas import PAYS, PRINTS, TAPS
+from offertrail.sources.files import FileFormat
 from offertrail.sources.inputs import read_logs
 from offertrail.storage import new_folder
 
@@ -79,7 +80,7 @@ def read_map_report(
     """
     gold_dir = output_dir or new_folder(spark, "gold")
     events = history_events(read_logs(spark, data_dir), week_start)
-    write_csv_reports(event_entries(events), gold_dir)
+    write_csv_reports(stored_user_maps(event_entries(events)), gold_dir)
     return read_csv_entries(spark, gold_dir)
 
 

@@ -15,17 +15,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import money
+from offertrail.operators.activity import with_zeros
 from offertrail.operators.counts import distinct_amount_totals
 from offertrail.operators.events import USER_OFFER, find_calendar
 from offertrail.periods import HISTORY_LABEL
 from offertrail.plans.gold.exports import PRINTS_CLICKED, export_path
-from offertrail.plans.gold.report_tables import line_up, write_csv_reports
+from offertrail.plans.gold.report_tables import (
+    line_up,
+    stored_user_maps,
+    unfold_entries,
+    write_csv_reports,
+)
 from offertrail.plans.silver.daily import read_wide_table, write_wide_table
 from offertrail.session import run_together
 from offertrail.sources.files import write_jsonl
 from offertrail.sources.inputs import read_logs
-from offertrail.storage import materialize, new_folder
+from offertrail.storage import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -48,22 +53,23 @@ def gold_reports(
 
 
 def gold_from_wide_table(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
-    """Overwrite the four outputs, unless the wide table is empty, and return the entries."""
+    """Overwrite the four outputs, unless the wide table is empty, and return the entries.
+
+    The wide table, as Parquet or CSV, is all that ``silver_dir`` needs, and it must be there.
+    """
     wide = read_wide_table(spark, silver_dir)
-    entries = wide_entries(wide)
     if wide.isEmpty():
         logger.info("The wide table in %s is empty", silver_dir)
-    else:
-        entries = materialize(entries)
-        run_together(
-            spark,
-            [
-                partial(write_jsonl, wide_click_flags(wide), export_path(gold_dir, PRINTS_CLICKED)),
-                partial(write_csv_reports, entries, gold_dir),
-            ],
-        )
-    counts = entries.fillna(0, ["views", "clicks", "pay_count"])
-    return counts.withColumn("pay_sum", money(F.col("pay_sum")))
+        return with_zeros(wide_entries(wide))
+
+    def report() -> DataFrame:
+        user_maps = stored_user_maps(wide_entries(wide))
+        write_csv_reports(user_maps, gold_dir)
+        return with_zeros(unfold_entries(user_maps))
+
+    export = partial(write_jsonl, wide_click_flags(wide), export_path(gold_dir, PRINTS_CLICKED))
+    entries, _ = run_together(spark, [report, export])
+    return entries
 
 
 def wide_click_flags(wide: DataFrame) -> DataFrame:

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.functions.csv_text import csv_type
-from offertrail.functions.json_text import json_type
-from offertrail.operators.frames import union_all
-from offertrail.operators.joins import lookup_join
-from offertrail.operators.landing import LANDING_FILE, LINE_PLACE, csv_records, json_records
+from offertrail.functions.json_fields import json_fields, json_shape
+from offertrail.operators.landing import JSON, csv_records, routed
 from offertrail.schemas import LANDING_LINES
 from offertrail.sources.inputs import read_input
-from offertrail.storage import materialize_measured
-
-_OBJECT = "map<string, variant>"
-_SOURCE = ("file_name", "delivery", "count")
 
 
 def landing_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the fields and types of every landing table, and the delivery each first came in.
 
-    Nested objects give their leaves, as dotted paths. ``usual_type`` is a field's most frequent
-    type, and ``inferred_type`` the narrowest one that holds all of its values.
+    Nested objects give their leaves, as dotted paths, and of a repeated key the last counts.
+    Numbers are typed as they are written. ``usual_type`` is a field's most frequent type, and
+    ``inferred_type`` the narrowest one that holds all of its values.
     """
     return infer_fields(read_input(spark, data_dir, LANDING_LINES))
 
@@ -56,35 +51,14 @@ def _csv_type_counts(lines: DataFrame) -> DataFrame:
 
 
 def _json_type_counts(lines: DataFrame) -> DataFrame:
-    """Count each file's lines by shape, then take one of each shape apart, level by level."""
-    shape = F.transform_values("record", lambda _, value: F.schema_of_variant(value))
+    """Count each file name's lines by shape, and take each distinct shape apart once."""
     shapes = (
-        json_records(lines, _OBJECT)
-        .groupBy(*LANDING_FILE, F.map_entries(shape))
-        .agg(F.count("*").alias("count"), F.min("line_no").alias("line_no"))
+        routed(lines, JSON)
+        .groupBy("file_name", "delivery", json_shape(F.col("line_text")).alias("shape"))
+        .count()
     )
-    examples = lookup_join(lines, shapes.select(*LINE_PLACE, "count"), LINE_PLACE)
-    members = F.explode("record").alias("field", "value")
-    values = json_records(examples, _OBJECT).select(*_SOURCE, members)
-    levels = []
-    while True:
-        level, found = materialize_measured(
-            values.withColumn("type", json_type(F.col("value"))), objects=F.count_if(_is_object())
-        )
-        levels.append(level.where(~_is_object()))
-        if not found["objects"]:
-            return _add_up(union_all(levels))
-        values = _members(level.where(_is_object()))
-
-
-def _members(objects: DataFrame) -> DataFrame:
-    members = F.explode(F.col("value").try_cast(_OBJECT)).alias("key", "value")
-    path = F.concat_ws(".", "field", "key").alias("field")
-    return objects.select(*_SOURCE, "field", members).select(*_SOURCE, path, "value")
-
-
-def _is_object() -> Column:
-    return F.col("type") == "object"
+    fields = F.explode(json_fields(F.col("shape"), open_lists=False)).alias("field", "values")
+    return _add_up(shapes.select("*", fields).withColumn("type", F.explode("values.kind")))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -6,18 +6,26 @@ built on top of an unfinished layer, and a stopped run resumes at the first one.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail import storage
+from offertrail.errors import MissingTableError
+from offertrail.operators.activity import with_zeros
 from offertrail.operators.events import attributable
 from offertrail.operators.frames import union_all
+from offertrail.operators.landing import LOG_FILES
 from offertrail.operators.loads import stack_loads
+from offertrail.operators.wide import WIDE_SCHEMA
 from offertrail.periods import Calendar
 from offertrail.plans.bronze.ingest import ingest_landing
 from offertrail.plans.gold.exports import (
@@ -26,14 +34,20 @@ from offertrail.plans.gold.exports import (
     print_exports,
     write_exports,
 )
-from offertrail.plans.gold.report_tables import REPORTS, write_csv_reports
+from offertrail.plans.gold.report_tables import (
+    REPORTS,
+    read_csv_entries,
+    stored_user_maps,
+    write_csv_reports,
+)
 from offertrail.plans.gold.reports import event_entries
 from offertrail.plans.gold.wide_reports import wide_click_flags, wide_entries
 from offertrail.plans.silver.conform import conform_loads, latest_silver_week, read_silver_logs
-from offertrail.plans.silver.daily import WIDE_TABLE, write_wide_table
+from offertrail.plans.silver.daily import WIDE_TABLE, read_wide_table, write_wide_table
 from offertrail.schemas import LOGS
 from offertrail.session import run_together
-from offertrail.sources.landing import has_landing_lines
+from offertrail.sources.files import FileFormat, no_rows
+from offertrail.sources.landing import has_landing_lines, routed_paths
 from offertrail.sources.layers import read_layer, read_records, require_tables, table_paths
 
 logger = logging.getLogger(__name__)
@@ -52,6 +66,8 @@ LAYER_TABLES = {
 _BUILDING = "building"
 _FINISHED = "finished"
 
+_LAYERS_AFTER = {BRONZE: (SILVER, GOLD), SILVER: (GOLD,)}
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -59,12 +75,19 @@ class RunOptions:
 
     ``week_start`` overrides the week of the latest print. ``strict`` fails on bad rows instead
     of setting them aside. ``from_wide_table`` makes the click export and the reports count rows
-    of the wide silver table instead of single events.
+    of the wide silver table instead of single events, as they always do if silver has no other.
+
+    With ``file_format="csv"``, bronze stores the logs as CSV, and silver is the wide CSV alone.
     """
 
     week_start: date | None = None
     strict: bool = False
     from_wide_table: bool = False
+    file_format: FileFormat = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.file_format not in get_args(FileFormat):
+            raise ValueError(f"Unknown file format {self.file_format!r}")
 
 
 def run_layer(
@@ -82,12 +105,13 @@ def run_layer(
     builders = {BRONZE: _build_bronze, SILVER: _build_silver, GOLD: _build_gold}
     if layer not in builders:
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(builders)}")
-    if not _has_input(spark, layer, origin):
+    if not _has_input(spark, layer, origin, options):
         logger.info("Nothing to build %s from in %s", layer, origin)
         return {}
-    storage.write_marker(spark, f"{destination}/_status", _BUILDING)
+    _require_same_format(spark, layer, destination, options)
+    storage.write_marker(spark, status_path(destination), _BUILDING)
     written = builders[layer](spark, origin, destination, options)
-    storage.write_marker(spark, f"{destination}/_status", _FINISHED)
+    storage.write_marker(spark, status_path(destination), _FINISHED)
     return written
 
 
@@ -101,81 +125,143 @@ def run_all_layers(
 ) -> DataFrame:
     """Build ``bronze``, ``silver`` and ``gold`` under ``lake_dir``; return their row counts.
 
-    ``_last_finished`` names the last layer that a run completed. If that is not gold, the run
-    was stopped, and this one carries on without reading landing again. Otherwise, or with
-    ``restart``, everything is rebuilt.
+    ``_progress`` records the last layer that a run completed, with that run's landing path, file
+    names and options. If the same run is started again after a stop, it carries on without reading
+    landing again. Any other run, and one with ``restart``, starts at bronze, which keeps what a
+    stopped run had loaded. Landing and bronze together must hold all three logs.
     """
     origins = {BRONZE: landing, SILVER: f"{lake_dir}/{BRONZE}", GOLD: f"{lake_dir}/{SILVER}"}
-    remaining_after = {BRONZE: [SILVER, GOLD], SILVER: [GOLD]}
-    progress = f"{lake_dir}/_last_finished"
-    if restart and storage.exists(spark, progress):
-        storage.write_marker(spark, progress, "")
-    for layer in remaining_after.get(storage.read_marker(spark, progress), list(origins)):
-        written = run_layer(spark, layer, origins[layer], f"{lake_dir}/{layer}", options)
-        if layer == BRONZE and not written:
-            break
-        storage.write_marker(spark, progress, layer)
+    progress = f"{lake_dir}/_progress"
+    earlier = json.loads(storage.read_marker(spark, progress) or "{}")
+    files = hashlib.sha256("\n".join(routed_paths(spark, landing)).encode()).hexdigest()
+    run = {"landing": landing, "files": files, "options": repr(options)}
+
+    unfinished = _LAYERS_AFTER.get(earlier.get("finished"), ())
+    if unfinished and earlier["run"] == run and not restart:
+        logger.info("Resuming at %s; restart to read landing again", unfinished[0])
+        layers = unfinished
+    elif has_landing_lines(spark, landing):
+        _require_all_logs(spark, landing, origins[SILVER])
+        layers = tuple(origins)
+        if earlier:
+            storage.write_marker(spark, progress, "")
+    else:
+        layers = _LAYERS_AFTER[BRONZE] if unfinished else ()
+
+    for layer in layers:
+        run_layer(spark, layer, origins[layer], f"{lake_dir}/{layer}", options)
+        storage.write_marker(spark, progress, json.dumps({"run": run, "finished": layer}))
     return stored_row_counts(spark, lake_dir)
 
 
+def csv_lake_entries(spark: SparkSession, landing: str, lake_dir: str) -> DataFrame:
+    """Build all layers with CSV for bronze and silver, and return the entries of the reports.
+
+    This serves tools that read only CSV. Gold then counts rows of the wide table, and if that is
+    empty there is no gold and there are no entries.
+    """
+    run_all_layers(spark, landing, lake_dir, RunOptions(file_format="csv"))
+    if not table_paths(spark, f"{lake_dir}/{GOLD}"):
+        return with_zeros(wide_entries(no_rows(spark, WIDE_SCHEMA)))
+    return with_zeros(read_csv_entries(spark, f"{lake_dir}/{GOLD}"))
+
+
+def status_path(layer_dir: str) -> str:
+    """The file that says whether a layer is being built or is finished."""
+    return f"{layer_dir}/_status"
+
+
 def stored_row_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The rows that each main table holds now; 0 for one that has not been written."""
-    counts = []
+    parts = []
     for layer, names in LAYER_TABLES.items():
         paths = table_paths(spark, f"{lake_dir}/{layer}")
         for name in names:
-            rows = read_records(spark, paths[name]) if name in paths else spark.range(0)
-            counts.append(
-                rows.select(
-                    F.lit(layer).alias("layer"),
-                    F.lit(name).alias("table_name"),
-                    F.count("*").alias("row_count"),
-                )
-            )
-    return union_all(counts)
-
-
-def _has_input(spark: SparkSession, layer: str, origin: str) -> bool:
-    """Whether the origin has any rows. Raises if it is unfinished or lacks one of the logs."""
+            table = f"'{layer}' AS layer", f"'{name}' AS table_name"
+            parts.append(spark.range(0, 1, 1, 1).selectExpr(*table, "0 AS records"))
+            if name in paths:
+                parts.append(read_records(spark, paths[name]).selectExpr(*table, "1 AS records"))
+    return union_all(parts).groupBy("layer", "table_name").agg(F.sum("records").alias("row_count"))
+
+
+def _require_all_logs(spark: SparkSession, landing: str, bronze_dir: str) -> None:
+    stored = table_paths(spark, bronze_dir)
+    missing = [
+        log
+        for log, file_name in LOG_FILES.items()
+        if log not in stored and not storage.has_content(spark, f"{landing}/{file_name}")
+    ]
+    if missing:
+        raise MissingTableError(landing, missing)
+
+
+def _require_same_format(
+    spark: SparkSession, layer: str, destination: str, options: RunOptions
+) -> None:
+    stored = table_paths(spark, destination) if layer != GOLD else {}
+    for name in stored.keys() & LAYER_TABLES[layer]:
+        if stored[name].endswith(".csv") != (options.file_format == "csv"):
+            raise ValueError(f"{stored[name]} is not {options.file_format}; use another folder")
+
+
+def _has_input(spark: SparkSession, layer: str, origin: str, options: RunOptions) -> bool:
+    """Whether the origin has any rows. Raises if it is unfinished or lacks a table."""
     if layer == BRONZE:
         return has_landing_lines(spark, origin)
-    if storage.read_marker(spark, f"{origin}/_status") not in (None, _FINISHED):
+    if storage.read_marker(spark, status_path(origin)) not in (None, _FINISHED):
         raise ValueError(f"The layer in {origin} is unfinished; build it again first")
     if not table_paths(spark, origin):
         return False
-    paths = require_tables(spark, origin, LOGS).values()
+    names = LOGS if layer == SILVER else _gold_inputs(spark, origin, options)
+    paths = require_tables(spark, origin, names).values()
     return any(not read_records(spark, path).isEmpty() for path in paths)
 
 
+def _gold_inputs(spark: SparkSession, silver_dir: str, options: RunOptions) -> Sequence[str]:
+    """The silver tables to build gold from: the logs, the wide table, or both."""
+    stored = table_paths(spark, silver_dir).keys()
+    if options.from_wide_table or stored.isdisjoint(LOGS):
+        return (*LOGS, WIDE_TABLE) if stored >= set(LOGS) else (WIDE_TABLE,)
+    return LOGS
+
+
 def _build_bronze(
     spark: SparkSession, landing: str, bronze_dir: str, options: RunOptions
 ) -> dict[str, int]:
-    return ingest_landing(spark, landing, bronze_dir, strict=options.strict)
+    return ingest_landing(
+        spark, landing, bronze_dir, strict=options.strict, file_format=options.file_format
+    )
 
 
 def _build_silver(
     spark: SparkSession, bronze_dir: str, silver_dir: str, options: RunOptions
 ) -> dict[str, int]:
     loads = stack_loads(read_layer(spark, bronze_dir, LOGS, infer_types=False))
-    written = conform_loads(loads, silver_dir, strict=options.strict)
-    events, calendar = _recent_silver_events(spark, silver_dir, options)
-    return written | {WIDE_TABLE: write_wide_table(events, calendar, silver_dir)}
+    keeps_logs = options.file_format == "parquet"
+    logs_dir = silver_dir if keeps_logs else storage.new_folder(spark, "conformed")
+    logs = conform_loads(loads, silver_dir, strict=options.strict, logs_dir=logs_dir)
+    events, calendar = _recent_silver_events(spark, logs_dir, options)
+    wide = {WIDE_TABLE: write_wide_table(events, calendar, silver_dir, options.file_format)}
+    return logs | wide if keeps_logs else wide
 
 
 def _build_gold(
     spark: SparkSession, silver_dir: str, gold_dir: str, options: RunOptions
 ) -> dict[str, int]:
-    events, calendar = _recent_silver_events(spark, silver_dir, options)
-    exports = print_exports(events, calendar)
-    entries = event_entries(attributable(events, calendar.history))
-    if options.from_wide_table:
-        wide = read_layer(spark, silver_dir, [WIDE_TABLE], infer_types=False)[WIDE_TABLE]
+    inputs = _gold_inputs(spark, silver_dir, options)
+    exports = {}
+    if set(LOGS) <= set(inputs):
+        events, calendar = _recent_silver_events(spark, silver_dir, options)
+        exports = print_exports(events, calendar)
+        entries = event_entries(attributable(events, calendar.history))
+    if WIDE_TABLE in inputs:
+        wide = read_wide_table(spark, silver_dir)
         exports[PRINTS_CLICKED], entries = wide_click_flags(wide), wide_entries(wide)
     exported, reported = run_together(
         spark,
         [
             partial(write_exports, spark, exports, gold_dir),
-            partial(write_csv_reports, entries, gold_dir),
+            lambda: write_csv_reports(stored_user_maps(entries), gold_dir),
         ],
     )
     return exported | reported

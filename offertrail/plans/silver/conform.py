@@ -13,7 +13,7 @@ from offertrail.functions.dates import iso_week_columns, start_of_week
 from offertrail.functions.events import day_offer_key
 from offertrail.operators.events import is_log
 from offertrail.operators.frames import union_all
-from offertrail.operators.loads import current_rows, with_faults
+from offertrail.operators.loads import counted_current_rows, with_faults
 from offertrail.periods import ALWAYS, Period, monday_of
 from offertrail.schemas import LOGS, PRINTS
 from offertrail.session import run_together
@@ -37,13 +37,17 @@ def silver_conform(
     return read_silver_logs(spark, silver_dir).drop("position", "week_start")
 
 
-def conform_loads(loads: DataFrame, silver_dir: str, *, strict: bool = False) -> dict[str, int]:
-    """Overwrite the three silver logs, and return the rows written to each.
+def conform_loads(
+    loads: DataFrame, silver_dir: str, *, strict: bool = False, logs_dir: str | None = None
+) -> dict[str, int]:
+    """Overwrite the three silver logs, or put them in ``logs_dir``; return the rows of each.
 
-    Rows with a bad date or unparseable text go to ``_audit/quarantine`` with their reason; a
-    strict run fails on them instead. Every current bronze row must end up in one or the other.
+    Rows with a bad date, unparseable text or a bad number go to ``_audit/quarantine`` with their
+    reason; a strict run fails on them instead. Every current bronze row must end up in one or the
+    other.
     """
-    current = current_rows(loads)
+    logs_dir = logs_dir or silver_dir
+    current, expected = counted_current_rows(loads)
     checked = with_faults(current)
     refused = checked.where(F.col("reason").isNotNull())
     if strict:
@@ -51,12 +55,11 @@ def conform_loads(loads: DataFrame, silver_dir: str, *, strict: bool = False) ->
             raise BadDataError(f"{row.source_file} has a row with {row.reason}")
 
     kept = checked.where(F.col("reason").isNull())
-    expected, quarantined, *written = run_together(
+    quarantined, *written = run_together(
         loads.sparkSession,
         [
-            current.count,
             partial(write_parquet, refused, audit_path(silver_dir, "quarantine")),
-            *[partial(_write_log, kept.where(is_log(log)), f"{silver_dir}/{log}") for log in LOGS],
+            *[partial(_write_log, kept.where(is_log(log)), f"{logs_dir}/{log}") for log in LOGS],
         ],
     )
     if sum(written) + quarantined != expected:
@@ -85,14 +88,19 @@ def latest_silver_week(spark: SparkSession, silver_dir: str) -> date | None:
     return max(map(date.fromisoformat, weeks), default=None)
 
 
-def _write_log(rows: DataFrame, path: str) -> int:
+def silver_layout(rows: DataFrame, *more: str) -> DataFrame:
+    """Well-dated rows of one log with the columns of ``SILVER_SCHEMA``, and any ``more``."""
     day = F.col("day").try_cast("date")
-    typed = rows.select(
+    return rows.select(
         day.alias("day"),
         *iso_week_columns(day),
         *("user_id", "position", "value_prop"),
         day_offer_key(day, F.col("value_prop")).alias("day_value_prop"),
         *("total", "source_file"),
         start_of_week(day).alias("week_start"),
+        *more,
     )
-    return write_parquet(typed, path, partition_by="week_start")
+
+
+def _write_log(rows: DataFrame, path: str) -> int:
+    return write_parquet(silver_layout(rows), path, partition_by="week_start")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
+from offertrail.functions.csv_text import without_zero_fraction
 from offertrail.functions.dates import moment_literal
 from offertrail.operators.events import (
     EVENT_COLUMNS,
@@ -22,9 +23,16 @@ from offertrail.operators.loads import current_rows, readable_logs
 from offertrail.operators.wide import WIDE_SCHEMA, wide_table
 from offertrail.periods import Calendar
 from offertrail.session import run_together
-from offertrail.sources.files import no_rows, read_parquet, write_parquet
+from offertrail.sources.files import (
+    FileFormat,
+    no_rows,
+    read_csv,
+    read_parquet,
+    write_parquet,
+    write_table,
+)
 from offertrail.sources.inputs import read_loads, read_logs
-from offertrail.sources.layers import audit_path
+from offertrail.sources.layers import audit_path, require_tables
 from offertrail.storage import materialize, new_folder
 
 logger = logging.getLogger(__name__)
@@ -50,19 +58,20 @@ def silver_daily(
     """
     silver_dir = output_dir or new_folder(spark, "silver")
     logs = read_logs(spark, data_dir)
-    dates = report_dates(logs)
-    if strict and dates.bad_dates:
-        raise BadDataError(f"Rows without a valid date: {dates.bad_dates}")
-    if not dates.records:
+    if strict and (bad_dates := report_dates(logs).bad_dates):
+        raise BadDataError(f"Rows without a valid date: {bad_dates}")
+    if logs.isEmpty():
         logger.info("The logs in %s are empty", data_dir)
         return no_rows(spark, WIDE_SCHEMA)
-    run_together(
+    _, set_aside = run_together(
         spark,
         [
-            partial(write_wide_table, logs, dates.calendar(week_start), silver_dir),
+            lambda: write_wide_table(logs, find_calendar(logs, week_start), silver_dir),
             partial(write_parquet, badly_dated(logs), audit_path(silver_dir, "bad_dates")),
         ],
     )
+    if set_aside:
+        logger.warning("%d rows have no valid date", set_aside)
     return read_wide_table(spark, silver_dir)
 
 
@@ -86,11 +95,20 @@ def silver_reprocess(
     return read_wide_table(spark, silver_dir)
 
 
-def write_wide_table(logs: DataFrame, calendar: Calendar, silver_dir: str) -> int:
+def write_wide_table(
+    logs: DataFrame, calendar: Calendar, silver_dir: str, file_format: FileFormat = "parquet"
+) -> int:
     """Overwrite the wide table, and log and return the rows written."""
-    return write_parquet(wide_table(logs, calendar), f"{silver_dir}/{WIDE_TABLE}")
+    name = f"{WIDE_TABLE}.csv" if file_format == "csv" else WIDE_TABLE
+    return write_table(wide_table(logs, calendar), f"{silver_dir}/{name}", file_format)
 
 
 def read_wide_table(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The stored wide table; no rows if there is none."""
-    return read_parquet(spark, f"{silver_dir}/{WIDE_TABLE}", WIDE_SCHEMA)
+    """The stored wide table: Parquet, or CSV in one file or many. A missing one is an error."""
+    path = require_tables(spark, silver_dir, [WIDE_TABLE])[WIDE_TABLE]
+    if not path.endswith(".csv"):
+        return read_parquet(spark, path, WIDE_SCHEMA)
+    as_written = WIDE_SCHEMA.replace("user_id bigint", "user_id string")
+    wide = read_csv(spark, path, as_written, line_breaks_in_cells=True)
+    user = without_zero_fraction(F.nullif("user_id", F.lit("")))
+    return wide.withColumn("user_id", user.cast("bigint"))

@@ -17,7 +17,7 @@ from offertrail.storage import new_folder
 def export_payments_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the whole payments log as CSV. Empty text comes back as null."""
+    """Export the whole payments log as CSV. Empty text and null stay apart."""
     output_dir = output_dir or new_folder(spark, "export")
     path = f"{output_dir}/{PAYS}.csv"
     write_csv(read_input(spark, data_dir, PAYS), path)

@@ -16,6 +16,10 @@ SCREEN_EVENT_AS_TEXT = "day string, event_data string, user_id bigint"
 PAYMENT = "pay_date string, total decimal(18,2), user_id bigint, value_prop string"
 _LINEAGE = "source_file string, load_timestamp timestamp_ntz"
 
+ERASURE_ACCOUNT = (
+    f"log_name string, {_LINEAGE}, erased_rows bigint, erased_users bigint, kept_rows bigint"
+)
+
 SCHEMAS = {
     PRINTS: SCREEN_EVENT,
     TAPS: SCREEN_EVENT,

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from offertrail import storage
 
 logger = logging.getLogger(__name__)
 
+FileFormat = Literal["parquet", "csv"]
+
 # Standard CSV: a header, quotes doubled inside cells, and spaces left as they are.
 _CSV_DIALECT = {
     "header": True,
@@ -28,6 +31,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark reads a bare empty cell as this text, and then takes only this text for null.
+_BARE_EMPTY_CELL = "\uffffnull\uffff"
+
 # The characters that Spark writes as percent codes in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -40,10 +46,10 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         # Gathers small partitions into few files, and splits large ones over many tasks.
         rows = rows.hint("rebalance", partition_by)
 
-    def save(writer: DataFrameWriter) -> None:
-        writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
+    def save(own: DataFrame) -> None:
+        own.write.save(path, "parquet", "overwrite", partition_by, partitionOverwriteMode="static")
 
-    return _overwrite(rows, path, save)
+    return _counted(rows, path, save)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -59,25 +65,42 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def overwrite_partitions(
+    rows: DataFrame, path: str, columns: Sequence[str], file_format: FileFormat = "parquet"
+) -> None:
+    """Replace those partitions of a table for which ``rows`` holds something, and no others."""
+    writer = _csv_writer(rows) if file_format == "csv" else rows.write
+    writer.save(path, file_format, "overwrite", list(columns), partitionOverwriteMode="dynamic")
+
+
 def replace_partitions(
-    rows: DataFrame, path: str, column: str, values: Collection[date | str]
+    rows: DataFrame,
+    path: str,
+    column: str,
+    values: Iterable[date | str],
+    file_format: FileFormat = "parquet",
 ) -> int:
     """Replace the given partitions of a table that is partitioned by ``column``, and no others.
 
-    A partition for which ``rows`` holds nothing ends up empty.
+    A partition for which ``rows`` holds nothing ends up empty. ``values`` is gone through once,
+    and only if there could be such a partition.
     """
     observation = Observation()
     measures = ["count(*) AS rows", f"collect_set(CAST({column} AS string)) AS filled"]
-    writer = rows.observe(observation, *map(F.expr, measures)).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    observed = rows.observe(observation, *map(F.expr, measures))
+    overwrite_partitions(observed, path, [column], file_format)
+
+    def clear(folder: str) -> None:
+        write_table(rows.drop(column).limit(0), folder, file_format)
 
     stored = partition_paths(rows.sparkSession, path, column)
-    unfilled = sorted(set(map(str, values)) - set(observation.get["filled"]))
-    if unfilled and not stored:
+    if unfilled := stored.keys() - set(observation.get["filled"]):
+        for value in unfilled.intersection(map(str, values)):
+            clear(stored[value])
+    elif not stored:
         # A table without a single file would not even record its columns.
-        stored = {unfilled[0]: f"{path}/{column}={_ESCAPED.sub(_percent_code, unfilled[0])}"}
-    for value in stored.keys() & unfilled:
-        rows.drop(column).limit(0).write.parquet(stored[value], "overwrite")
+        for value in sorted(map(str, values))[:1]:
+            clear(f"{path}/{column}={_ESCAPED.sub(_percent_code, value)}")
     logger.info("Wrote %d rows to %s", observation.get["rows"], path)
     return observation.get["rows"]
 
@@ -91,7 +114,9 @@ def partition_paths(spark: SparkSession, path: str, column: str) -> dict[str, st
 
 def write_jsonl(rows: DataFrame, path: str) -> int:
     """Overwrite a JSON Lines table. Nulls are written out, so all records have the same keys."""
-    return _overwrite(rows, path, lambda writer: writer.json(path, ignoreNullFields=False))
+    return _counted(
+        rows, path, lambda own: own.write.json(path, "overwrite", ignoreNullFields=False)
+    )
 
 
 def read_jsonl(
@@ -107,10 +132,13 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Overwrite a CSV table. Structs, maps and arrays become JSON text."""
-    nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED)]
-    flat = rows.withColumns({name: F.to_json(_quoted(name)) for name in nested})
-    return _overwrite(flat, path, lambda writer: writer.csv(path, **_CSV_DIALECT))
+    """Overwrite a CSV table. Structs, maps and arrays become JSON text, and empty text ``""``."""
+    return _counted(rows, path, lambda own: _csv_writer(own).csv(path, "overwrite"))
+
+
+def write_table(rows: DataFrame, path: str, file_format: FileFormat) -> int:
+    """Overwrite a table in the given format."""
+    return {"parquet": write_parquet, "csv": write_csv}[file_format](rows, path)
 
 
 def read_csv(
@@ -121,30 +149,18 @@ def read_csv(
     infer_types: bool = True,
     line_breaks_in_cells: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header. Empty cells are null.
+    """Read CSV with a header. A bare empty cell is null, and a quoted one is empty text.
 
     Columns bind to ``schema`` by name, where Spark alone would bind them by position, and JSON
     cells are parsed into the nested types that it declares. Without a schema, types are
     inferred or cells stay text. Allowing line breaks in cells makes one task read each file.
     """
-    cells = spark.read.csv(
-        path,
-        inferSchema=infer_types and schema is None,
-        enforceSchema=False,
-        multiLine=line_breaks_in_cells,
-        mode="FAILFAST",
-        **_CSV_DIALECT,
-    )
-    if schema is None:
+    options = _CSV_DIALECT | {"enforceSchema": False, "multiLine": line_breaks_in_cells}
+    cells = spark.read.csv(path, nullValue=_BARE_EMPTY_CELL, mode="FAILFAST", **options)
+    if schema is None and not infer_types:
         return cells
-    fields = _as_struct(schema)
-    typed = [
-        F.from_json(_quoted(field.name), field.dataType, {"mode": "FAILFAST"})
-        if isinstance(field.dataType, _NESTED)
-        else F.col(_quoted(field.name)).cast(field.dataType)
-        for field in fields
-    ]
-    return cells.select(*[column.alias(name) for column, name in zip(typed, fields.names)])
+    fields = _as_struct(schema or spark.read.csv(path, inferSchema=True, **options).schema)
+    return cells.select(*[_typed_cell(field).alias(field.name) for field in fields])
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -153,14 +169,30 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def _overwrite(rows: DataFrame, path: str, save: Callable[[DataFrameWriter], None]) -> int:
+def _counted(rows: DataFrame, path: str, save: Callable[[DataFrame], None]) -> int:
     observation = Observation()
-    save(rows.observe(observation, F.expr("count(*) AS rows")).write.mode("overwrite"))
+    save(rows.observe(observation, F.expr("count(*) AS rows")))
     written = observation.get["rows"]
     logger.info("Wrote %d rows to %s", written, path)
     return written
 
 
+def _csv_writer(rows: DataFrame) -> DataFrameWriter:
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED)]
+    flat = rows.withColumns({name: F.to_json(_quoted(name)) for name in nested})
+    return flat.write.options(**_CSV_DIALECT)
+
+
+def _typed_cell(field: StructField) -> Column:
+    cell = F.col(_quoted(field.name))
+    if isinstance(field.dataType, StringType):
+        return cell
+    filled = F.nullif(cell, F.lit(""))
+    if isinstance(field.dataType, _NESTED):
+        return F.from_json(filled, field.dataType, {"mode": "FAILFAST"})
+    return filled.cast(field.dataType)
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offertrail import storage
 from offertrail.errors import MissingTableError
-from offertrail.operators.events import stack_logs
-from offertrail.operators.loads import stack_loads
-from offertrail.schemas import LOAD_TABLES, LOGS, SCHEMAS
+from offertrail.operators.events import is_log, stack_logs
+from offertrail.operators.frames import union_all
+from offertrail.operators.loads import LOAD, stack_loads
+from offertrail.schemas import ERASURE_ACCOUNT, LOAD_TABLES, LOGS, SCHEMAS
+from offertrail.sources.layers import audit_path
 
 FILES_PER_BATCH = 1000
 
@@ -37,10 +39,23 @@ def read_logs(spark: SparkSession, data_dir: str, *logs: str) -> DataFrame:
 
 
 def read_loads(spark: SparkSession, data_dir: str, *logs: str) -> DataFrame:
-    """Every archived bronze load of the named logs, by default all three, in one frame."""
+    """Every archived bronze load of the named logs, by default all three, in one frame.
+
+    A load that an erasure has emptied is stood in for by one row of nulls. Having no date, that
+    row reaches no layer, but it keeps the file's earlier loads replaced.
+    """
     logs = logs or LOGS
     tables = read_inputs(spark, data_dir, *[LOAD_TABLES[log] for log in logs])
-    return stack_loads({log: tables[LOAD_TABLES[log]] for log in logs})
+    loads = stack_loads({log: tables[LOAD_TABLES[log]] for log in logs})
+    if not storage.exists(spark, erasure_account_path(data_dir)):
+        return loads
+    account = spark.read.schema(ERASURE_ACCOUNT).parquet(erasure_account_path(data_dir))
+    return union_all([loads, account.where(is_log(*logs)).where("kept_rows = 0").select(*LOAD)])
+
+
+def erasure_account_path(data_dir: str) -> str:
+    """Where an archive records how many rows have been erased from each of its loads."""
+    return audit_path(data_dir, "erasure")
 
 
 def stream_input(

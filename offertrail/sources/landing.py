@@ -1,8 +1,11 @@
-"""Reading landing folders as numbered lines.
+"""Reading landing folders as lines.
 
 ``landing`` is the path of one landing folder, or a glob over many, such as ``/landing/*``. The
-name of a folder is its delivery. Spark passes over empty files and over names that start with a
-dot or an underscore.
+name of a folder is its delivery. Empty files are passed over. A line ends with a line feed, with
+or without a carriage return before it; a carriage return elsewhere is part of the line.
+
+Large files are read in blocks by many tasks. A line's number is its place in its block plus the
+lines of the blocks before, so numbering needs no shuffle of the text.
 """
 
 from __future__ import annotations
@@ -16,8 +19,15 @@ from offertrail.operators.landing import CSV, JSON, LANDING_FILE
 from offertrail.schemas import LANDING_LINES, SCHEMAS
 from offertrail.sources.files import no_rows
 
+BLOCK = (*LANDING_FILE, "block")
+
 _ROUTED_FILES = f"*.{{{JSON},{CSV}}}"
 
+# Spark's readers skip names that start with a dot or an underscore, so such files are read from
+# copies whose names start with this letter.
+_HIDDEN_FILES = f"{{[._]*,}}.{{{JSON},{CSV}}}"
+_COPY_PREFIX = "c"
+
 # The scheme and any host at the start of a file's URI.
 _URI_START = r"\A[^/]*+(?://[^/]*+)?+"
 
@@ -34,42 +44,72 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def routed_paths(spark: SparkSession, landing: str) -> list[str]:
+    """The sorted paths of the JSON Lines and CSV files that lie directly in the landing folders."""
+    return storage.matching_paths(spark, f"{landing}/{_ROUTED_FILES}")
+
+
 def has_landing_lines(spark: SparkSession, landing: str) -> bool:
-    """Whether there is anything for :func:`read_landing` to read."""
+    """Whether there is anything for :func:`read_blocks` to read."""
     return storage.has_content(spark, f"{landing}/{_ROUTED_FILES}")
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of the JSON Lines and CSV files that lie directly in the landing folders.
-
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the blocks before, so numbering needs no shuffle of the text. The files are read
-    once, into a table that keeps those places fixed.
-    """
+    """The lines of :func:`read_blocks`, each with its ``line_no``."""
     if not has_landing_lines(spark, landing):
         return no_rows(spark, SCHEMAS[LANDING_LINES])
-    lines = storage.materialize(_lines_by_block(spark, landing))
-    block = [*LANDING_FILE, "block"]
+    lines = storage.materialize(with_serials(read_blocks(spark, landing)))
+    numbered = lookup_join(lines, block_shifts(lines), BLOCK)
+    return numbered.selectExpr(*LANDING_FILE, "serial + shift AS line_no", "line_text")
+
+
+def read_blocks(spark: SparkSession, landing: str) -> DataFrame:
+    """``delivery, file_name, block, line_text`` of the files that :func:`routed_paths` lists.
+
+    ``block`` is the byte at which the line's block starts. A filter on any of the first three
+    columns skips whole files or blocks.
+    """
+    lines = _lines_by_block(spark, landing).where(~F.col("file_name").rlike("^[._]"))
+    hidden = storage.matching_paths(spark, f"{landing}/{_HIDDEN_FILES}")
+    hidden = [path for path in hidden if storage.is_file(spark, path)]
+    if not hidden:
+        return lines
+    copies = storage.new_folder(spark, "hidden-landing")
+    for path in hidden:
+        delivery, name = path.split("/")[-2:]
+        storage.copy_file(spark, path, f"{copies}/{delivery}/{_COPY_PREFIX}{name}")
+    own_name = F.substr("file_name", F.lit(len(_COPY_PREFIX) + 1))
+    return lines.union(_lines_by_block(spark, f"{copies}/*").withColumn("file_name", own_name))
+
+
+def with_serials(lines: DataFrame) -> DataFrame:
+    """Count through the lines of whole blocks. The serials hold only once they are stored."""
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
+def block_shifts(lines: DataFrame, *measures: Column) -> DataFrame:
+    """For each block of stored lines, the ``shift`` from serial to line number, and aggregates."""
     last_line_no = F.sum("lines").over(Window.partitionBy(*LANDING_FILE).orderBy("block"))
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
+    return (
+        lines.groupBy(*BLOCK)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"), *measures)
+        .repartition("delivery")
+        .withColumn("shift", last_line_no - F.col("last_serial"))
+        .drop("lines", "last_serial")
     )
-    numbered = lookup_join(lines, shifts, block)
-    return numbered.selectExpr(*LANDING_FILE, "serial + shift AS line_no", "line_text")
 
 
 def _lines_by_block(spark: SparkSession, landing: str) -> DataFrame:
     uri = F.col("_metadata.file_path")
     outside_subfolders = rf"{_URI_START}(?:/[^/]++){{{storage.path_depth(spark, landing) + 1}}}\z"
-    text = spark.read.text(landing, pathGlobFilter=_ROUTED_FILES, recursiveFileLookup=True)
+    text = spark.read.text(
+        landing, lineSep="\n", pathGlobFilter=_ROUTED_FILES, recursiveFileLookup=True
+    )
     return text.where(uri.rlike(outside_subfolders)).select(
         _decoded(F.substring_index(F.substring_index(uri, "/", -2), "/", 1)).alias("delivery"),
         _decoded(F.substring_index(uri, "/", -1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
 
 

@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from posixpath import splitext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from offertrail import storage
 from offertrail.errors import MissingTableError
-from offertrail.sources.files import read_csv, read_jsonl, read_text, store
+from offertrail.functions.constants import is_among
+from offertrail.sources.files import partition_paths, read_csv, read_jsonl, read_text, store
+from offertrail.sources.tables import committed_batches
 
 logger = logging.getLogger(__name__)
 
@@ -72,16 +75,30 @@ def read_layer(
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of a table, for counting: no schema is inferred and nothing is parsed."""
     if path.endswith(".csv"):
-        return spark.read.csv(path, schema="first_cell string", header=True).select()
+        cells = spark.read.csv(path, "first_cell string", header=True, escape='"', multiLine=True)
+        return cells.select()
     if path.endswith(".json"):
         return read_text(spark, path).select()
-    return spark.read.parquet(path).select()
+    return _committed(spark.read.schema("any_column int").parquet(path), path).select()
 
 
 def _read_table(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
     if path.endswith(".csv"):
-        return read_csv(spark, path, infer_types=infer_types)
+        return read_csv(spark, path, infer_types=infer_types, line_breaks_in_cells=True)
     if path.endswith(".json"):
         return read_jsonl(spark, path)
     # Later deliveries may have brought more columns.
-    return spark.read.parquet(path, mergeSchema=infer_types)
+    schema = spark.read.parquet(path, mergeSchema=infer_types).schema
+    if partition_paths(spark, path, "delivery"):
+        # Left to itself, Spark would read a delivery named 007 as the number 7.
+        schema = StructType([one for one in schema if one.name != "delivery"])
+        schema.add("delivery", "string")
+    return _committed(spark.read.schema(schema).parquet(path), path)
+
+
+def _committed(table: DataFrame, path: str) -> DataFrame:
+    """Of a table that a stream appends to, only the batches that it has finished."""
+    spark = table.sparkSession
+    if not partition_paths(spark, path, "batch"):
+        return table
+    return table.where(is_among("batch", committed_batches(spark, path)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offertrail.operators.events import USER_OFFER, attributable
 from offertrail.operators.frames import union_all
 from offertrail.operators.landing import screen_event_records
-from offertrail.plans.bronze.ingest import LINEAGE_SCHEMA, log_layout, with_lineage
+from offertrail.plans.bronze.layout import LINEAGE_SCHEMA, log_layout, with_lineage
 from offertrail.plans.landing.validation import faulty_lines
 from offertrail.schemas import LANDING_LINES, PRINTS, SCHEMAS, TAPS
 from offertrail.session import run_together
@@ -31,7 +31,11 @@ def stream_bronze_ingest(
 
 
 def bronze_ingest_job(lines: DataFrame, bronze_dir: str) -> StreamJob:
-    """From a stream of landing lines to ``prints``, ``taps`` and ``_audit/quarantine``."""
+    """From a stream of landing lines to ``prints``, ``taps`` and ``_audit/quarantine``.
+
+    Silver can be built from these tables. It reads their committed batches, and takes all the
+    batches of a file for one load.
+    """
     spark = lines.sparkSession
     tables = {
         log: AppendTable(spark, f"{bronze_dir}/{log}", f"{SCHEMAS[log]}, {LINEAGE_SCHEMA}")

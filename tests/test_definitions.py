@@ -1,8 +1,10 @@
 """Every job with an exact result returns what its SQL definition does, with a plan that scales."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.jobs import DEFINED_IN_SQL, JOBS
 from tests.support import assert_matches_definition, plan_of
@@ -14,10 +16,15 @@ CASES = [
 ]
 
 
-def check(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
+def with_sound_plan(frame):
+    plan = plan_of(frame)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+        assert unwanted not in plan
+    return frame
+
+
+def check(spark, data_dir, name):
+    result = with_sound_plan(JOBS[name](spark, data_dir))
     if name in DEFINED_IN_SQL:
         assert_matches_definition(result, name, data_dir)
     else:
@@ -26,9 +33,16 @@ def check(spark, data_dir, name):
 
 @pytest.fixture(scope="module")
 def checks(request, spark):
-    """The selected cases, running side by side: one small job alone leaves most cores idle."""
+    """The selected cases, running side by side: one small job alone leaves most cores idle.
+
+    Many jobs store their result, so the plan of every frame is checked before it is written.
+    """
+    checked_writer = property(lambda frame: DataFrameWriter(with_sound_plan(frame)))
     selected = [item for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with (
+        mock.patch.object(type(spark.range(0)), "write", checked_writer),
+        ThreadPoolExecutor(4) as pool,
+    ):
         yield {
             (tables, name): pool.submit(check, spark, request.getfixturevalue(tables), name)
             for tables, name in (item.callspec.params["case"] for item in selected)

@@ -120,7 +120,11 @@ def test_backfill_resumes_and_rebuilds_single_weeks(spark, tmp_path):
     before = file_states(table)
     backfill(first_week=date(2020, 11, 16), last_week=date(2020, 11, 18), rebuild=True)
     assert weeks_changed_since(before) == {"week_start=2020-11-16"}
+
+    add_rows(data, "prints", [event("2021-01-09", 1, "point")] * 3)
+    before = file_states(table)
     assert_matches_definition(backfill(), "print_features_backfill", data)
+    assert weeks_changed_since(before) == {"week_start=2021-01-04"}
 
 
 def test_reprocessing_sees_loads_up_to_its_moment_and_leaves_bronze_alone(spark, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from offertrail.errors import BadDataError
 from offertrail.operators.landing import LINE_PLACE
 from offertrail.plans.bronze.ingest import ingest_landing, read_bronze_logs
+from offertrail.plans.bronze.typed import bronze_typed_tables, stored_values
 from offertrail.plans.landing.inventory import scan_landing_folders
 from offertrail.plans.landing.validation import landing_validation
 from offertrail.plans.layers import run_layer
@@ -38,9 +39,14 @@ def landing(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def bronze(spark, landing, tmp_path_factory):
+    """Loaded twice, the second time in small blocks."""
     folder = str(tmp_path_factory.mktemp("bronze"))
     ingest_landing(spark, landing, folder)
-    ingest_landing(spark, landing, folder, load_time=LOAD_TIME)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        ingest_landing(spark, landing, folder, load_time=LOAD_TIME)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     return folder
 
 
@@ -89,12 +95,13 @@ def test_bad_lines_are_quarantined_with_their_place(spark, bronze, awkward_dir):
 
 def test_other_tables_keep_their_columns_and_share_a_stem_without_loss(spark, bronze):
     tables = read_layer(spark, bronze)
-    assert sorted(tables) == ["offers", "pays", "prints", "prints_csv", "refunds", "taps"]
-    assert bag(tables["offers"].select("source_file", "name", "cap", "rule")) == bag(
+    assert sorted(tables) == ["offers", "pays", "prints", "prints~csv", "refunds", "taps"]
+    offers = tables["offers"].select("source_file", "name", "cap", "rule_age_over_years")
+    assert bag(offers) == bag(
         [
-            ("offers.csv", "a, b", "1", None),
-            ("offers.csv", "c", "2.5", None),
-            ("offers.json", "d", None, '{"age":{"over":{"years":17}},"tags":[]}'),
+            ("offers.csv", "a, b", 1.0, None),
+            ("offers.csv", "c", 2.5, None),
+            ("offers.json", "d", None, 17),
         ]
     )
     assert tables["refunds"].columns[:2] == ["refund_date", "total"]
@@ -106,7 +113,7 @@ def test_records_are_reported_per_file(spark, bronze):
         [
             ("offers.csv", "offers", 2, 1, True),
             ("offers.json", "offers", 1, 0, True),
-            ("prints.csv", "prints_csv", 1, 0, False),
+            ("prints.csv", "prints~csv", 1, 0, False),
             ("refunds.csv", "refunds", 0, 0, False),
         ]
     )
@@ -136,10 +143,92 @@ def test_clashes_are_logged_and_odd_names_stay_distinct(spark, tmp_path, caplog)
     lines += file_lines("d", "a.b.json", ['{"x": 5}']) + file_lines("d", "taps.json", [" "])
     with caplog.at_level(logging.WARNING):
         written = ingest_landing(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/out")
-    assert written == {"a_b": 2, "taps": 0}
+    assert written == {"a.b": 2, "taps": 0}
     assert "d/a.b.csv shares its stem" in caplog.text
-    stored = read_layer(spark, f"{tmp_path}/out")["a_b"].select("X", "my_col", "source_file_", "x_")
-    assert bag(stored) == bag([("2", "4", "3", "1"), (None, None, None, "5")])
+    stored = read_layer(spark, f"{tmp_path}/out")["a.b"].select("X", "my_col", "source_file_", "x_")
+    assert bag(stored) == bag([(2, 4, 3, 1), (None, None, None, 5)])
+
+
+def test_all_clashes_are_reported_before_any_table_is_written(spark, tmp_path, caplog, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("simulated stop")
+
+    monkeypatch.setattr("offertrail.plans.bronze.ingest.write_typed_tables", stop)
+    lines = [
+        (f"d{number}", name, 1, "{}") for number in range(15) for name in ("x.csv", "x.json")
+    ]
+    with caplog.at_level(logging.WARNING), pytest.raises(RuntimeError, match="simulated stop"):
+        ingest_landing(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/out")
+    assert caplog.text.count("shares its stem") == 30
+    assert spark.read.parquet(f"{tmp_path}/out/_audit/load_report").where("clash").count() == 30
+    assert read_layer(spark, f"{tmp_path}/out") == {}
+
+
+def test_every_stem_gets_its_own_table_even_if_its_file_is_hidden(spark, tmp_path):
+    tables = {"a b": "a~20b", "a.b": "a.b", "a_b": "a_b", "a~20b": "a~7E20b", "_extra": "~5Fextra"}
+    tables |= {"": "~", "_k=v": "~5Fk~3Dv"}
+    lines = [line for stem in tables for line in file_lines("d", f"{stem}.csv", ["n", "1"])]
+    written = ingest_landing(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/out")
+    assert written == dict.fromkeys(tables.values(), 1)
+    (row,) = read_layer(spark, f"{tmp_path}/out", ["~5Fextra"])["~5Fextra"].collect()
+    assert (row.delivery, row.source_file, row.n) == ("d", "_extra.csv", 1)
+
+
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path):
+    lines = file_lines("d", "pays.csv", ["value_prop,total\r", '"a\rb",1\r', "c,2"])
+    ingest_landing(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/out", strict=True)
+    stored = read_bronze_logs(spark, f"{tmp_path}/out").select("value_prop", "total")
+    assert bag(stored) == bag([("a\rb", 1), ("c", 2)])
+
+
+def typed_values(values):
+    return bag(
+        (row.delivery, row.source_file, row.field, row.stored_type, row[f"{row.stored_type}_value"])
+        for row in values.collect()
+    )
+
+
+def test_undeclared_tables_get_the_narrowest_types(spark, tmp_path):
+    records = [
+        '{"id": 1, "id": 2, "on": true, "big": 9223372036854775808, "mixed": 1.50, "no": null}',
+        r'{"quoted": "7", "mixed": "\u00e9", "a": [{"b": 1}, {"b": 2.5}, null], "c": [[false]]}',
+        '{"x.y": 1, "x": {"y": 2}, "delivery": "own", "empty": ""}',
+        *("[1]", " ", "{}"),
+    ]
+    lines = file_lines("007", "t.json", records)
+    lines += file_lines("007", "t.csv", ["id,ID,id,on", "0,-05,1,true", "0,,1e3,", "short"])
+    lines += file_lines("008", "t.csv", ["ID", "6"]) + file_lines("008", "taps.csv", ["n", "1"])
+    data = write_tables(tmp_path / "data", landing_lines=lines)
+    bronze_typed_tables(spark, data, output_dir=f"{tmp_path}/out")
+    values = bronze_typed_tables(spark, data, output_dir=f"{tmp_path}/out")
+    from_json = [
+        *[("id", "bigint", 2), ("on", "boolean", True), ("big", "double", 2.0**63)],
+        *[("mixed", "string", "1.50"), ("mixed", "string", "é"), ("quoted", "string", "7")],
+        *[("a[].b", "double", 1.0), ("a[].b", "double", 2.5), ("c[][]", "boolean", False)],
+        *[("x.y", "bigint", 1), ("x.y", "bigint", 2), ("delivery", "string", "own")],
+    ]
+    from_csv = [("ID", "bigint", -5), ("on", "string", "true")]
+    from_csv += [("id", "string", "1"), ("id", "string", "1e3")]
+    assert typed_values(values) == bag(
+        [("007", "t.json", *value) for value in from_json]
+        + [("007", "t.csv", *value) for value in from_csv]
+        + [("008", "t.csv", "ID", "bigint", 6)]
+    )
+    assert read_layer(spark, f"{tmp_path}/out")["t"].count() == 7
+    quarantine = spark.read.parquet(f"{tmp_path}/out/_audit/typed_quarantine")
+    assert bag(quarantine.select("file_name", "line_no")) == bag([("t.json", 4), ("t.csv", 4)])
+
+
+def test_a_field_that_outgrows_its_type_leaves_earlier_deliveries_readable(spark, tmp_path):
+    for delivery, record in (("a", "1,1.5"), ("b", "many,2")):
+        lines = file_lines(delivery, "t.csv", ["n,x", record])
+        ingest_landing(spark, write_landing(tmp_path / delivery, lines), f"{tmp_path}/out")
+    assert typed_values(stored_values(read_layer(spark, f"{tmp_path}/out")["t"])) == bag(
+        [
+            *[("a", "t.csv", "n", "bigint", 1), ("b", "t.csv", "n", "string", "many")],
+            *[("a", "t.csv", "x", "double", 1.5), ("b", "t.csv", "x", "double", 2.0)],
+        ]
+    )
 
 
 def test_strict_ingest_names_the_line_and_writes_nothing(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Building the lake layer by layer, also from the command line."""
 
+import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,15 +11,19 @@ from offertrail.errors import BadDataError, MissingTableError
 from offertrail.operators.loads import with_faults
 from offertrail.plans.features.tables import print_features
 from offertrail.plans.gold.report_tables import read_csv_entries
-from offertrail.plans.layers import run_all_layers, run_layer
+from offertrail.plans.gold.wide_reports import gold_from_wide_table
+from offertrail.plans.layers import RunOptions, csv_lake_entries, run_all_layers, run_layer
+from offertrail.plans.recurring import refresh_lake
 from offertrail.plans.silver.conform import silver_conform
 from offertrail.plans.silver.daily import read_wide_table
 from offertrail.sources.files import write_parquet
+from offertrail.sources.layers import table_paths
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_definition,
     bag,
     event,
+    file_lines,
     file_states,
     sql_rows,
     stopped_before_marker,
@@ -47,6 +53,23 @@ def landed_logs(awkward_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("landed"), **logs)
 
 
+def delivery(name, prints=(), taps=(), pays=None):
+    """Landing lines from (day, user, offer) triples. Without ``pays`` there is no such file."""
+
+    def records(events):
+        return [
+            json.dumps({"day": day, "user_id": user, "event_data": {"value_prop": offer}})
+            for day, user, offer in events
+        ]
+
+    lines = file_lines(name, "prints.json", records(prints))
+    lines += file_lines(name, "taps.json", records(taps))
+    if pays is None:
+        return lines
+    payments = [f"{day},{user},{offer},1" for day, user, offer in pays]
+    return lines + file_lines(name, "pays.csv", ["pay_date,user_id,value_prop,total", *payments])
+
+
 def test_a_stopped_run_resumes_and_a_rerun_overwrites(
     spark, landing, landed_logs, tmp_path, capsys
 ):
@@ -57,7 +80,7 @@ def test_a_stopped_run_resumes_and_a_rerun_overwrites(
         run_layer(spark, "gold", f"{lake}/silver", f"{lake}/gold")
 
     bronze_files = file_states(f"{lake}/bronze")
-    counts = run_all_layers(spark, f"{lake}/landing-is-gone", lake).collect()
+    counts = run_all_layers(spark, landing, lake).collect()
     assert file_states(f"{lake}/bronze") == bronze_files
     assert len(counts) == 9
     assert all(row.row_count > 0 for row in counts)
@@ -75,11 +98,108 @@ def test_a_stopped_run_resumes_and_a_rerun_overwrites(
     assert f"prints_clicked: {wide_rows} rows" in capsys.readouterr().out
 
 
-def test_a_restart_goes_back_to_landing_instead_of_resuming(spark, landing, tmp_path):
-    (tmp_path / "_last_finished").write_text("silver")
+def test_a_new_landing_after_a_stop_is_loaded_beside_the_old(spark, tmp_path):
+    first = delivery(
+        "first",
+        prints=[("2020-11-08", 1, "a"), ("2020-11-09", 1, "a"), ("2020-11-29", 2, "b")],
+        taps=[("2020-11-09", 1, "a"), ("2020-11-09", 1, "b")],
+        pays=[("2020-11-09", 1, "a")] * 3 + [("2020-11-10", 3, "a"), ("2020-11-10", 4, "a")],
+    )
+    second = delivery("second", prints=[("2020-11-30", 1, "a")] * 2 + [("2020-11-31", 1, "a")])
+    lake = f"{tmp_path}/lake"
+    with stopped_before_marker("silver/_status"):
+        run_all_layers(spark, write_landing(tmp_path / "first", first), lake)
     with stopped_before_marker("bronze/_status"):
-        cli.main(["all", landing, str(tmp_path), "--restart"])
-    assert (tmp_path / "_last_finished").read_text() == ""
+        cli.main(["all", f"{tmp_path}/first/*", lake, "--restart"])
+    with stopped_before_marker("silver/_status"):
+        run_all_layers(spark, f"{tmp_path}/first/*", lake)
+
+    counts = run_all_layers(spark, write_landing(tmp_path / "second", second), lake)
+    assert {f"{layer}.{table}": rows for layer, table, rows in counts.collect()} == {
+        "bronze.prints": 6,
+        "bronze.taps": 2,
+        "bronze.pays": 5,
+        "silver.prints_taps_and_pays_daily": 2 * 3 + 1 + 2,
+        "gold.last_week_prints": 2,
+        "gold.prints_clicked": 4,
+        "gold.views_by_prop": 2,
+        "gold.clicks_by_prop": 2,
+        "gold.payments_by_prop": 3,
+    }
+
+
+def test_a_missing_log_fails_before_any_write_and_not_once_it_has_landed(spark, tmp_path):
+    shown = [("2020-11-30", 1, "a")]
+    landing = write_landing(tmp_path / "in", delivery("d", shown, shown))
+    with pytest.raises(MissingTableError, match=": pays$"):
+        run_all_layers(spark, landing, f"{tmp_path}/lake")
+    assert not (tmp_path / "lake").exists()
+    write_landing(tmp_path / "in", delivery("d", pays=shown))
+    counts = run_all_layers(spark, landing, f"{tmp_path}/lake").collect()
+    assert ("gold", "prints_clicked", 1) in counts
+
+
+def test_a_lake_of_csv_files_reports_from_its_wide_table(spark, landing, landed_logs, tmp_path):
+    entries = csv_lake_entries(spark, landing, str(tmp_path))
+    assert_matches_definition(entries, "gold_reports", landed_logs)
+    assert list(table_paths(spark, f"{tmp_path}/silver").values()) == [
+        f"{tmp_path}/silver/prints_taps_and_pays_daily.csv"
+    ]
+    header = next(tmp_path.glob("bronze/prints.csv/*/part-*")).read_text().splitlines()[0]
+    assert header == "day,event_data,user_id,source_file,load_timestamp"
+    with pytest.raises(ValueError, match="is not parquet"):
+        run_all_layers(spark, landing, str(tmp_path))
+
+
+def test_awkward_offers_survive_every_csv_hop(spark, tmp_path):
+    offers = ["a\nb", "a\rb", "a\r\nb", " \t#", '\\"', "\x00\u2028/", "null"]
+    prints = [("2020-11-20", 1, offer) for offer in offers] + [("2020-11-30", 1, "a")]
+    lines = delivery("d", prints, [("bad\nday", 1, "a")], [("2020-11-20", 1, "a\rb")])
+    entries = csv_lake_entries(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/lake")
+    paid = {"a\rb": 1}
+    assert bag(entries) == bag((1, one, 1, 0, *[paid.get(one, 0)] * 2) for one in offers)
+
+
+def test_gold_needs_only_one_plain_wide_csv(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="prints_taps_and_pays_daily"):
+        gold_from_wide_table(spark, f"{tmp_path}/mistyped", f"{tmp_path}/gold")
+    (tmp_path / "prints_taps_and_pays_daily.csv").write_text(
+        "user_id,day_prints,week_prints,value_prop_prints,value_prop_taps,value_prop_pays,"
+        "total,clicked\n7.0,2020-11-20,last-3,a,a,b,1.5,1\n,2020-11-30,last,a,,,,0\n"
+    )
+    written = run_layer(spark, "gold", str(tmp_path), f"{tmp_path}/_gold", RunOptions())
+    assert written == {
+        "prints_clicked": 2,
+        **dict.fromkeys(["views_by_prop", "clicks_by_prop", "payments_by_prop"], 1),
+    }
+
+
+def test_refreshes_take_only_new_deliveries_and_mend_the_weeks_they_reach(spark, tmp_path):
+    lake = tmp_path / "lake"
+    days = ["2020-10-05", "2020-10-19", "2020-11-09", "2020-11-16"]
+    landing = write_landing(tmp_path / "in", delivery("b", [(day, 1, "a") for day in days]))
+    write_landing(tmp_path / "in", delivery("c", pays=[("2020-10-19", 1, "a"), ("soon", 1, "a")]))
+    assert refresh_lake(spark, landing, str(lake), before="c").count() == 4
+    before = file_states(lake)
+
+    with stopped_before_marker("_refresh/gold"):
+        refresh_lake(spark, landing, str(lake))
+    write_landing(tmp_path / "in", delivery("a", taps=[("2020-10-19", 1, "a")]))
+    features = refresh_lake(spark, landing, str(lake))
+    assert sorted(features.collect()) == [
+        (date(2020, 10, 5), 1, "a", 0, 0, 0, 0, 0),
+        (date(2020, 10, 19), 1, "a", 1, 1, 0, 0, 0),
+        (date(2020, 11, 9), 1, "a", 0, 1, 1, 1, 1),
+        (date(2020, 11, 16), 1, "a", 0, 1, 0, 0, 0),
+    ]
+    after = file_states(lake)
+    assert {path.parent.name for path, _ in before.items() - after.items() if "=" in str(path)} == {
+        "week_start=2020-10-19",
+        "week_start=2020-11-09",
+    }
+    assert spark.read.parquet(f"{lake}/silver/_audit/quarantine").first().day == "soon"
+    cli.main(["refresh", landing, str(lake)])
+    assert file_states(lake) == after
 
 
 def test_mistakes_are_named_before_any_write(spark, tmp_path):
@@ -111,7 +231,14 @@ def test_silver_reads_a_bronze_layer_of_csv_files_with_dict_text(spark, tmp_path
     (bronze / "pays.csv").write_text(
         f"user_id,pay_date,total,value_prop,{lineage}\n7.0,2020-12-01,1.5,007,pays.csv,{loaded}\n"
     )
+    with (bronze / "pays.csv").open("a") as pays:
+        for user, total in (("7.5", 1), ("guest", 1), (7, "due")):
+            pays.write(f"{user},2020-12-01,{total},x,pays.csv,{loaded}\n")
     written = run_layer(spark, "silver", str(bronze), f"{tmp_path}/silver")
+    refused = spark.read.parquet(f"{tmp_path}/silver/_audit/quarantine")
+    assert bag(refused.where("reason = 'bad_number'").select("bad_number")) == bag(
+        [("7.5",), ("guest",), ("due",)]
+    )
     assert written == {"prints": 1, "taps": 1, "pays": 1, "prints_taps_and_pays_daily": 1}
     (row,) = read_wide_table(spark, f"{tmp_path}/silver").collect()
     assert row[1:] == (7, "last", "point", "point", "007", 1, 1.5)

@@ -42,6 +42,13 @@ def test_csv_binds_by_name_and_infers_types_without_a_schema(spark, tmp_path):
     assert files.read_csv(spark, str(path)).dtypes == [("b", "string"), ("a", "int")]
 
 
+def test_csv_keeps_empty_text_and_null_apart(spark, tmp_path):
+    rows = rows_of(spark, "('', 1), (NULL, 2), ('a', NULL)", "text, n")
+    files.write_csv(rows, str(tmp_path))
+    assert bag(files.read_csv(spark, str(tmp_path), "text string, n int")) == bag(rows)
+    assert bag(files.read_csv(spark, str(tmp_path))) == bag(rows)
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

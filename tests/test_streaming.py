@@ -1,12 +1,15 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from offertrail import storage
 from offertrail.operators.loads import stack_loads
+from offertrail.plans.layers import run_layer
 from offertrail.sources.inputs import read_logs, stream_input, stream_logs
 from offertrail.streaming import attribution, ingest, running_totals, serving
 from tests.awkward import awkward_tables
@@ -14,6 +17,7 @@ from tests.support import (
     add_rows,
     assert_matches_definition,
     bag,
+    file_lines,
     load,
     payment,
     sql_rows,
@@ -75,6 +79,7 @@ def test_shuffled_batches_with_stops_before_and_after_a_commit(spark, awkward_di
     def restarted():
         return make_job(name, spark, arriving, awkward_dir, f"{tmp_path}/out")
 
+    scratch = storage.list_names(spark, storage.shared_root(spark))
     deliver(0)
     deliver(1)
     job = restarted()
@@ -93,6 +98,34 @@ def test_shuffled_batches_with_stops_before_and_after_a_commit(spark, awkward_di
     deliver(2)
     assert_matches_definition(restarted().catch_up(), name, awkward_dir)
     assert job.table.batches() == [0, 1, 2]
+    assert storage.list_names(spark, storage.shared_root(spark)) == scratch
+
+
+def test_silver_takes_all_committed_batches_of_a_streamed_file(spark, tmp_path):
+    lines = file_lines("d", "prints.json", ['{"day": "2020-12-01", "user_id": 1}'] * 12)
+    for part in (lines[:7], lines[7:10], lines[10:]):
+        add_rows(tmp_path / "in", "landing_lines", part)
+        job = make_job("stream_bronze_ingest", spark, f"{tmp_path}/in", None, f"{tmp_path}/bronze")
+        is_last = part == lines[10:]
+        with stopped_before_marker("prints/_commits") if is_last else nullcontext():
+            job.catch_up()
+    assert spark.read.parquet(f"{tmp_path}/bronze/prints").count() == 12
+    header = "pay_date,total,user_id,value_prop,source_file,load_timestamp\n"
+    (tmp_path / "bronze" / "pays.csv").write_text(header)
+    assert run_layer(spark, "silver", f"{tmp_path}/bronze", f"{tmp_path}/silver")["prints"] == 10
+
+
+def test_a_reload_rewrites_only_the_totals_that_it_changes(spark, tmp_path):
+    def paid(file, moment, **totals):
+        return load(file, moment, [payment("2020-11-01", 1, *one) for one in totals.items()])
+
+    first = paid("a", "2020-11-02", x=1, same=2) + paid("b", "2020-11-02", x=4, other=8)
+    for rows in (first, paid("a", "2020-11-03", x=16, same=2)):
+        add_rows(tmp_path, "pay_loads", rows)
+        job = make_job("stream_corrected_spend", spark, str(tmp_path), None, f"{tmp_path}/out")
+        job.catch_up()
+    rewritten = spark.read.parquet(f"{job.table.path}/batch=1")
+    assert rewritten.select("value_prop", "pay_count", "pay_sum").collect() == [("x", 2, 20)]
 
 
 def test_a_table_that_is_ahead_of_its_checkpoint_is_refused(spark, awkward_dir, tmp_path):

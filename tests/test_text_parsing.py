@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from offertrail.functions.csv_text import csv_amount, csv_cells, csv_integer
 from offertrail.functions.dates import strict_date
 from offertrail.functions.dict_text import read_dict_field
-from offertrail.functions.json_text import json_object, json_type
+from offertrail.functions.json_fields import json_shape, read_json_fields
+from offertrail.functions.json_text import json_object
 from offertrail.operators.events import dated
 from offertrail.operators.loads import with_event_field
 from offertrail.periods import ALWAYS, Period
+from offertrail.plans.landing.fields import landing_schemas
+from tests.support import bag, file_lines, write_tables
 
 
 def texts(spark, values, name="text"):
@@ -136,7 +139,29 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     assert parsed == expected
 
 
-def test_json_types_are_as_written(spark):
-    expected = {"1": "integer", "9" * 25: "integer", "1.0": "decimal", "1e3": "decimal"}
-    expected |= {'"1"': "string", "true": "boolean", "[]": "array", "{}": "object", "null": None}
-    assert evaluate(spark, lambda text: json_type(F.parse_json(text)), expected) == expected
+def test_json_types_are_as_written_and_the_last_key_counts(spark, tmp_path):
+    types = {"1": "integer", "9" * 40: "integer", "1.0": "decimal", "1e3": "decimal"}
+    types |= {"1000000000000000000.0": "decimal", '"1"': "string", "true": "boolean", "[]": "array"}
+    lines = [f'{{"f{number}": {text}}}' for number, text in enumerate(types)]
+    lines += ['{"keep":1,"n":{"k":1,"k":2.5}}', '{"twice": 1, "twice": "a"}', '{"bad": 01}']
+    lines += ['{"none": null, "empty": "", "bare": {}}']
+    data = write_tables(tmp_path, landing_lines=file_lines("d", "any.json", lines))
+    expected = {f"f{number}": kind for number, kind in enumerate(types.values())}
+    expected |= {"keep": "integer", "n.k": "decimal", "twice": "string"}
+    found = landing_schemas(spark, data).select("field", "value_count", "inferred_type")
+    assert bag(found) == bag((field, 1, kind) for field, kind in expected.items())
+
+
+def test_a_lines_shape_has_its_fields_and_is_as_well_formed(spark):
+    draw = random.Random(5)
+    values = ['"a1"', '""', r'"\"7\":"', r'"\u00e9"', r'"\x"', '"\t"', '"a', "-10.05e+12", "007"]
+    values += ["0", "1.", "NaN", "true", "null", '["x", 25]', '{"k2" : "v", "": 30}', '"a" "b"']
+    members = [f"{key}: {value}" for key in ('"k1"', '"k 22"', r'"\"3"') for value in values]
+    lines = {"{" + ",".join(draw.choices(members, k=draw.randrange(4))) + "}" for _ in range(3000)}
+
+    def kinds(line):
+        fields = read_json_fields(line)
+        return fields and {field: [kind for kind, _ in own] for field, own in fields.items()}
+
+    for line, shape in evaluate(spark, json_shape, lines).items():
+        assert kinds(shape) == kinds(line), line
