@@ -1,3 +1,3 @@
 """Spark jobs over three logs: offers shown (prints), clicked (taps) and paid for (pays)."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

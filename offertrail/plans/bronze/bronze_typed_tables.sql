@@ -9,8 +9,8 @@ WITH RECURSIVE members AS (
         SELECT delivery, file_name,
                unnest(
                    [
-                       {field: concat_ws('.', field, name), member: member -> ('$."' || name || '"')}
-                       FOR name IN json_keys(member)
+                       {field: concat_ws('.', field, key), member: member -> ('$."' || key || '"')}
+                       FOR key IN json_keys(member)
                    ]
                    || [{field: field || '[]', member: one} FOR one IN json_extract(member, '$[*]')]
                ) AS child
