@@ -15,7 +15,7 @@ windows AS (
 judged AS (
     SELECT row_no, place, word, coalesce(first_id < doc_id, false) AS starts_repeat
     FROM windows
-    LEFT JOIN (SELECT passage, min(doc_id) AS first_id FROM windows GROUP BY passage) USING (passage)
+    LEFT JOIN (SELECT passage, min(doc_id) AS first_id FROM windows GROUP BY ALL) USING (passage)
 ),
 kept AS (
     FROM judged

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offertrail.llm.columns import bind, running
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 Cutter = Callable[[Column, Column], Column]
 

@@ -26,7 +26,7 @@ CLASHING_COLUMNS = (
 
 ODD_TEXTS = [
     *(None, "", " \t\n\x0b\x0c\r", "one", "One", "a b c d", "a  b\tc\nd", "12 34 !?"),
-    *("É é 乗 🎁\x1c\x85 x", "﻿nul\x00inside", "<|endoftext|> it's <|endoftext|>"),
+    *("É\u00a0é\u2003乗 🎁\x1c\x85 x", "\ufeffnul\x00inside", "<|endoftext|> it's <|endoftext|>"),
     "word " * 300,
     "x" * 70_000,
 ]

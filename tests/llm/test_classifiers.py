@@ -84,7 +84,7 @@ def test_the_whole_text_decides_and_the_weights_are_sparse(sample_dir, language_
 
 
 def test_tiny_and_unlabelled_corpora_give_usable_models(spark):
-    rows = [(1, "aaa aa", "a"), (1, "aaa aa", "a"), (2, "bb b", "b"), (3, None, "c"), (4, "x", None)]
+    rows = [(1, "aaa aa", "a")] * 2 + [(2, "bb b", "b"), (3, None, "c"), (4, "x", None)]
     tiny = language_id.train_language_model(documents(spark, rows))
     assert tiny.predict(pa.array(["a", "bbb"])).field("lang_pred").to_pylist() == ["a", "b"]
     ignorant = language_id.train_language_model(documents(spark, rows[3:]))

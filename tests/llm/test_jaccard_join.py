@@ -101,8 +101,8 @@ def test_dropping_keeps_the_smallest_id_and_the_callers_columns(spark):
 )
 def test_the_traversal_finds_exactly_the_similar_pairs(sets, threshold):
     tree = tree_of(sets)
-    found = [(*sorted(pair), shared) for *pair, shared in DualTraversal(threshold).links(tree, tree)]
-    assert sorted(found) == [
+    links = DualTraversal(threshold).links(tree, tree)
+    assert sorted((*sorted(pair), shared) for *pair, shared in links) == [
         (left, right, len(one & other))
         for (left, one), (right, other) in combinations(enumerate(sets), 2)
         if len(one & other) >= threshold * len(one | other)

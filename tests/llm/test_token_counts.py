@@ -18,8 +18,8 @@ from tests.support import bag, plan_of
 COUNTING = jobs.COUNTING_TOKENIZER
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x1c\x85  ᠎    　",
-    *"aZs.,'!7é́ßİΣ乗🎁\x00",
+    *" \t\n\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u2028\u202f\u205f\u3000",
+    *"aZs.,'!7é\u0301ßİΣ乗🎁\x00",
     *("  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"),
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()
