@@ -125,12 +125,13 @@ def entity_spans(text: Column) -> Column:
 
 def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     """For each ``document`` that has any, a map from its revealing terms to their disclosure."""
-    mentions = materialize(
-        texts.select("document", F.inline(_mentions(F.col("text"), policy.context_chars)))
-    )
-    near = mentions.select("document", "entity", F.explode("context").alias("term")).distinct()
-    near = materialize(near)
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("document").alias("n_entity"))
+    # Repeated rows have the same ``document`` key, so they are counted by a stored number.
+    numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
+    found = F.inline(_mentions(F.col("text"), policy.context_chars))
+    mentions = materialize(numbered.select("document", "row_no", found))
+    near = mentions.withColumn("term", F.explode("context")).drop("context")
+    near = materialize(near.distinct())
+    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
     all_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
     with_term = texts.select(F.explode(all_terms).alias("term")).groupBy("term")
     with_term = with_term.agg(F.count("*").alias("n_term"))

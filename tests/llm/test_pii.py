@@ -56,7 +56,7 @@ def test_sample_has_the_plain_spans_and_runs_no_python(spark, sample_dir):
 def test_odd_rows_and_jumbled_fragments_have_the_plain_spans(spark, settings, tmp_path):
     settings(BROADCAST_BYTES_SETTING, 0)
     draw = random.Random(1)
-    fragments = [*" .-+@_()🎁é\n﻿7", "a@b.example", "10.0.0.1", "256", "007", "x.y"]
+    fragments = [*" .-+@_()🎁é\n\ufeff7", "a@b.example", "10.0.0.1", "256", "007", "x.y"]
     fragments += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0100"]
     rows = [(n, "".join(draw.choices(fragments, k=draw.randrange(16)))) for n in range(1500)]
     rows += odd_rows()
@@ -92,7 +92,13 @@ def test_terms_are_removed_generalised_or_left_by_what_they_disclose(spark):
     assert {row.own_text for row in result.values()} == {"theirs"}
 
 
+def test_repeating_a_row_does_not_hide_what_its_terms_disclose(spark):
+    docs = documents(spark, [(1, "Zorblat: zb@mail.example")] * 30 + [(2, "other")] * 70)
+    result = pii.sanitise(docs).select("sanitised_text")
+    assert bag(result) == {(": [EMAIL]",): 30, ("other",): 70}
+
+
 def test_overlapping_spans_leave_nothing_behind(spark):
-    docs = documents(spark, [(1, "﻿to 10.0.0.1@b.example or +1 202.55.50.100 9 ﻿")] * 2)
+    docs = documents(spark, [(1, "\ufeffto 10.0.0.1@b.example or +1 202.55.50.100 9 \ufeff")] * 2)
     result = pii.sanitise(docs).select("sanitised_text").collect()
-    assert result == [("﻿to [IP][EMAIL] or [PHONE] ﻿",)] * 2
+    assert result == [("\ufeffto [IP][EMAIL] or [PHONE] \ufeff",)] * 2
