@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offertrail.llm.columns import text_or_empty
 from offertrail.llm.workers import ship_package
+from offertrail.operators.copies import count_copies, expand_copies
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_SHARD = 3
@@ -24,20 +25,30 @@ _ROW_BYTES = 32
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows of ``block``, ``doc_id`` and ``text``, and the number of blocks."""
+    """Rows of ``block``, ``doc_id``, ``text`` and ``copies``, and the number of blocks."""
 
     rows: DataFrame
     count: int
+    has_copies: bool
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Deal documents by a hash of id and text, so that copies of one text spread out."""
+        """Deal documents by a hash of id and text, so that copies of one text spread out.
+
+        Rows that also repeat their id cannot spread. If some would overfill a block, repeated rows
+        are merged first, and ``copies`` says how many each stands for.
+        """
         ship_package(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = n_bytes // block_bytes + 1
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(rows.withColumn("block", block), count)
+        identity = F.xxhash64("doc_id", "text")
+        sizes = rows.groupBy(identity).agg(
+            F.count("*").alias("copies"), F.max(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+        )
+        total, surplus = sizes.selectExpr("sum(copies * bytes)", "max((copies - 1) * bytes)").head()
+        count = (total or 0) // block_bytes + 1
+        has_copies = (surplus or 0) > block_bytes
+        rows = count_copies(rows) if has_copies else rows.selectExpr("*", "1L AS copies")
+        return cls(rows.withColumn("block", F.pmod(identity, F.lit(count))), count, has_copies)
 
     @property
     def n_shards(self) -> int:
@@ -55,6 +66,10 @@ class Blocks:
         together = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
         return together.applyInArrow(lambda block, own: step(_ordered(block), own), schema)
 
+    def restore_copies(self, results: DataFrame) -> DataFrame:
+        """One result per input row, from results that carry their row's ``copies``."""
+        return expand_copies(results) if self.has_copies else results.drop("copies")
+
 
 def _ordered(block: pa.Table) -> pa.Table:
     """Answers refer to positions in a block, so every pass and retry must see one order."""

@@ -37,6 +37,7 @@ from offertrail.llm.components import smallest_reachable
 from offertrail.llm.ragged import Ragged, offsets_of
 from offertrail.llm.signature_tree import DualTraversal, build_tree, leaves_of
 from offertrail.llm.words import Words, window_hashes
+from offertrail.operators.copies import expand_copies
 from offertrail.operators.joins import hot_key_join, lookup_join
 from offertrail.storage import materialize, materialize_measured
 
@@ -68,8 +69,8 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     """For each row: ``doc_id``, ``n_shingles``, and the smallest linked id as ``component_id``."""
     sets = _shingle_sets(docs, settings)
     components = _components(sets, settings)
-    labelled = sets.select("doc_id", "n_shingles").join(components, "doc_id", "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = sets.select("doc_id", "n_shingles", "copies").join(components, "doc_id", "left")
+    return expand_copies(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -141,7 +142,7 @@ def _shingle_sets(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = blocks.apply_with(
         estimates,
         lambda block, own: _describe_sets(block, own, n_shards, settings),
-        "doc_id bigint, n_shingles bigint, digest binary, repeated array<bigint>",
+        "doc_id bigint, n_shingles bigint, digest binary, repeated array<bigint>, copies bigint",
     )
     return materialize(sets.withColumn("n_repeated", F.size("repeated")))
 
@@ -182,6 +183,7 @@ def _describe_sets(
             "n_shingles": sets.lengths,
             "digest": pa.array(digests, pa.binary()),
             "repeated": repeated.holding(repeated.values.view(np.int64)).to_lists(),
+            "copies": block["copies"],
         }
     )
 

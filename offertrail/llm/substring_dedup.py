@@ -64,12 +64,13 @@ def remove_repeated_passages(
     owners = suspects.groupBy("shard").applyInArrow(
         _earlier_owners, "block bigint, places binary, owner_ids binary"
     )
-    return blocks.apply_with(
+    cut = blocks.apply_with(
         owners,
         lambda block, own: _cut_block(block, own, window),
         "doc_id bigint, text string, n_words bigint, n_removed bigint, "
-        "removed array<struct<start: bigint, end: bigint>>",
+        "removed array<struct<start: bigint, end: bigint>>, copies bigint",
     )
+    return blocks.restore_copies(cut)
 
 
 def _suspected_windows(
@@ -138,6 +139,7 @@ def _cut_block(block: pa.Table, owners: pa.Table, window: int) -> pa.Table:
             "n_words": words.starts.lengths,
             "n_removed": words.starts.totals(is_removed),
             "removed": removed,
+            "copies": block["copies"],
         }
     )
 

@@ -57,6 +57,13 @@ def test_many_blocks_and_a_saturated_sketch_change_nothing(spark, sketch_width):
     }
 
 
+def test_a_row_that_is_repeated_very_often_does_not_overfill_its_block(spark):
+    docs = documents(spark, [(1, "a b c"), *[(2, "a b c d")] * 1000])
+    assert Blocks.of(docs, block_bytes=2000).rows.count() == 2
+    result = remove_repeated_passages(docs, 3, block_bytes=2000).select("doc_id", "text")
+    assert bag(result) == {(1, "a b c"): 1, (2, "d"): 1000}
+
+
 def test_kept_text_keeps_its_layout_and_is_shuffled_once(spark):
     docs = documents(spark, [(2, " x\ty\na  b\nc z\n a b c"), (1, "a b c")])
     result = remove_repeated_passages(docs, 3)
