@@ -18,7 +18,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offertrail.functions.csv_text import csv_cells
 from offertrail.operators import landing
 from offertrail.operators.events import flat_columns
 from offertrail.operators.frames import union_all
@@ -42,6 +41,7 @@ from offertrail.sources.landing import (
     BLOCK,
     block_shifts,
     has_landing_lines,
+    header_lines,
     read_blocks,
     with_serials,
 )
@@ -133,8 +133,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         of_files(F.col("file_name") == LOG_FILES[log]) for log in (PRINTS, TAPS, PAYS)
     )
     is_csv, is_other = landing.route() == CSV, ~landing.is_log_file()
-    starts = of_files(is_csv & (F.col("block") == 0)).groupBy(*LANDING_FILE)
-    headers = measured(starts.agg(csv_cells(F.min_by("line_text", "serial")).alias("names")))
+    headers = landing.csv_headers(header_lines(lines).withColumn("line_no", F.lit(1)))
     parsed = union_all(
         [
             landing.parse_screen_events(prints),

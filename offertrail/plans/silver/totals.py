@@ -19,7 +19,7 @@ from offertrail.plans.bronze.merge import WEEKLY_CUTOFFS
 from offertrail.session import run_together
 from offertrail.sources.files import read_parquet, replace_partitions
 from offertrail.sources.inputs import read_loads
-from offertrail.sources.ledger import LoadLedger
+from offertrail.sources.ledger import LOAD_SCHEMA, LoadLedger
 from offertrail.sources.tables import AppendTable
 from offertrail.storage import new_folder
 
@@ -57,7 +57,7 @@ class DailyTotals:
         self.days_of_loads = AppendTable(
             spark,
             f"{silver_dir}/_indexes/daily_totals",
-            "log_name string, source_file string, load_timestamp timestamp_ntz, day date",
+            f"{LOAD_SCHEMA}, day date, count bigint",
         )
 
     def refresh(self, archive: DataFrame) -> list[date]:
@@ -66,16 +66,14 @@ class DailyTotals:
         A day is touched if any load of a changed file has it, so days that a reload emptied are
         cleared too. Days are rebuilt whole rather than adjusted, which makes a repeat harmless.
         """
-        # New loads are found by the lineage columns alone, and only their dates are read.
-        changed = self.ledger.changed_files(archive)
+        unseen = self._possibly_unseen(archive)
+        changed = self.ledger.changed_files(unseen)
         if changed is None:
             return []
         new = changed.where("is_new")
-        since = new.agg(F.min("load_timestamp")).first()[0]
-        recent = archive.where(F.col("load_timestamp") >= moment_literal(since))
-        day = strict_date(F.col("day")).alias("day")
-        new_days = recent.select(*LOAD, "day").distinct().join(new, list(LOAD), "semi")
-        self.days_of_loads.append(new_days.select(*LOAD, day), self.days_of_loads.next_batch())
+        new_days = unseen.groupBy(*LOAD, strict_date(F.col("day")).alias("day")).count()
+        new_days = new_days.join(new, list(LOAD), "semi")
+        self.days_of_loads.append(new_days, self.days_of_loads.next_batch())
 
         index = self.days_of_loads.read()
         touched = index.join(changed, list(LOAD), "semi").select("day").dropna().distinct()
@@ -95,3 +93,16 @@ class DailyTotals:
     def read(self) -> DataFrame:
         """One row per day, user and offer with a print or a payment."""
         return read_parquet(self.spark, self.path, TOTALS_SCHEMA)
+
+    def _possibly_unseen(self, archive: DataFrame) -> DataFrame:
+        """The loads after the newest recorded one, which lets the scan skip all older files.
+
+        Should the archive's row count, which Parquet keeps in its footers, show that a load has
+        come in with an older time, all of the archive is searched for it.
+        """
+        recorded = self.days_of_loads.read().distinct().join(self.ledger.recorded(), list(LOAD))
+        rows, newest = recorded.agg(F.sum("count"), F.max("load_timestamp")).first()
+        if newest is None:
+            return archive
+        later = archive.where(F.col("load_timestamp") > moment_literal(newest))
+        return later if archive.count() == rows + later.count() else archive

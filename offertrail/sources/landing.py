@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offertrail import storage
-from offertrail.operators.joins import lookup_join
-from offertrail.operators.landing import CSV, JSON, LANDING_FILE
+from offertrail.operators.copies import count_copies, expand_copies
+from offertrail.operators.frames import union_all
+from offertrail.operators.joins import lookup_join, measured
+from offertrail.operators.landing import CSV, JSON, LANDING_FILE, is_blank, routed
 from offertrail.schemas import LANDING_LINES, SCHEMAS
 from offertrail.sources.files import no_rows
 
@@ -63,6 +65,28 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return numbered.selectExpr(*LANDING_FILE, "serial + shift AS line_no", "line_text")
 
 
+def read_landing_records(spark: SparkSession, landing: str) -> DataFrame:
+    """``delivery, file_name, line_text`` of the lines that are neither blank nor a CSV header.
+
+    Without line numbers, nothing has to be stored. Lines that repeat their file's header are
+    counted instead, and all but one of them are kept.
+    """
+    columns = [*LANDING_FILE, "line_text"]
+    if not has_landing_lines(spark, landing):
+        return no_rows(spark, SCHEMAS[LANDING_LINES]).select(columns)
+    lines = read_blocks(spark, landing)
+    headers = measured(header_lines(lines))
+    filled = lines.where(~is_blank()).select(columns)
+    repeats = count_copies(headers.join(routed(filled, CSV), columns, "semi"))
+    return union_all(
+        [
+            routed(filled, JSON),
+            headers.join(routed(filled, CSV), columns, "anti"),
+            expand_copies(repeats.withColumn("copies", F.col("copies") - 1)),
+        ]
+    )
+
+
 def read_blocks(spark: SparkSession, landing: str) -> DataFrame:
     """``delivery, file_name, block, line_text`` of the files that :func:`routed_paths` lists.
 
@@ -87,6 +111,12 @@ def with_serials(lines: DataFrame) -> DataFrame:
     return lines.withColumn("serial", F.monotonically_increasing_id())
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The first ``line_text`` of each CSV file among :func:`read_blocks`."""
+    first_blocks = with_serials(routed(lines, CSV).where("block = 0"))
+    return first_blocks.groupBy(*LANDING_FILE).agg(F.expr("min_by(line_text, serial) AS line_text"))
+
+
 def block_shifts(lines: DataFrame, *measures: Column) -> DataFrame:
     """For each block of stored lines, the ``shift`` from serial to line number, and aggregates."""
     last_line_no = F.sum("lines").over(Window.partitionBy(*LANDING_FILE).orderBy("block"))

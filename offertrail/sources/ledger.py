@@ -9,6 +9,8 @@ from offertrail.operators.loads import FILE, LOAD
 from offertrail.sources.tables import AppendTable
 from offertrail.storage import materialize_measured
 
+LOAD_SCHEMA = "log_name string, source_file string, load_timestamp timestamp_ntz"
+
 
 class LoadLedger:
     """Loads that are done with.
@@ -18,8 +20,7 @@ class LoadLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "log_name string, source_file string, load_timestamp timestamp_ntz"
-        self._table = AppendTable(spark, path, schema)
+        self._table = AppendTable(spark, path, LOAD_SCHEMA)
 
     def recorded(self) -> DataFrame:
         """One row per recorded load."""

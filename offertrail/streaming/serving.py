@@ -4,37 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offertrail.functions.numbers import money, or_zero
-from offertrail.operators.activity import (
-    COUNTS,
-    activity_totals,
-    daily_activity,
-    daily_counts,
-    sum_counts,
-    with_zeros,
-)
-from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, attributable, dated
+from offertrail.operators.activity import activity_totals, daily_activity, with_zeros
+from offertrail.operators.events import USER_OFFER, attributable, dated
 from offertrail.operators.joins import fits_broadcast, hot_key_join
-from offertrail.periods import HISTORY_DAYS, Calendar
+from offertrail.periods import Calendar
 from offertrail.schemas import PRINTS
 from offertrail.sources.inputs import read_logs, stream_logs
 from offertrail.sources.tables import AppendTable, UpsertTable
 from offertrail.storage import new_folder
 from offertrail.streaming.job import StreamJob, cached
+from offertrail.streaming.recent_activity import SUMMARY_SCHEMA, changed_summaries
 
 # A stream has no latest print to find its week from, so the week is a parameter.
 DEFAULT_WEEK = date(2020, 11, 30)
 
 _MEASURES_SCHEMA = "views bigint, clicks bigint, pay_count bigint, pay_sum decimal(38,2)"
-_STATE_SCHEMA = (
-    "user_id bigint, value_prop string, last_day date, "
-    "views_3w bigint, clicks_3w bigint, pays_3w bigint, amount_3w decimal(38,2), "
-    "open_days array<struct<"
-    "day: date, views: bigint, tap_count: bigint, pay_count: bigint, pay_sum: decimal(38,2)>>"
-)
 
 
 def stream_user_prop_state(
@@ -46,50 +33,10 @@ def stream_user_prop_state(
 
 
 def user_offer_state_job(logs: DataFrame, serving_dir: str) -> StreamJob:
-    """From a stream of the three stacked logs to the table ``user_offer_state``.
-
-    A row carries its own state in ``open_days``: the counts of the days that can still matter.
-    ``last_day`` only moves forward, so days that have left its window are dropped for good. Taps
-    dated after it are kept for prints to come, and a pair with only taps is stored but not served.
-    """
+    """From a stream of the three stacked logs to the table ``user_offer_state``."""
     path = f"{serving_dir}/user_offer_state"
-    table = UpsertTable(logs.sparkSession, path, _STATE_SCHEMA, USER_OFFER)
-
-    def fold_in(events: DataFrame, batch: int) -> None:
-        with cached(daily_counts(events)) as new:
-            stored = table.read_matching(new, USER_OFFER).select(*USER_OFFER, F.inline("open_days"))
-            both = new.unionByName(stored).repartition(*USER_OFFER)
-            table.upsert(_summarize(sum_counts(both, *USER_OFFER_DAY)), batch)
-
-    def served() -> DataFrame:
-        return table.read().where(F.col("last_day").isNotNull()).drop("open_days")
-
-    return StreamJob(attributable(logs), fold_in, table, served)
-
-
-def _summarize(days: DataFrame) -> DataFrame:
-    """One state row for each user and offer, from all of its known days.
-
-    The totals are windows too. They reuse the sort that finding ``last_day`` needs, where a
-    grouping that collects a list would sort twice more.
-    """
-    pair = Window.partitionBy(*USER_OFFER)
-    is_used = (F.col("views") > 0) | (F.col("pay_count") > 0)
-    clicks = F.when(F.col("tap_count") > 0, F.col("views")).otherwise(0)
-    summary = {
-        "views_3w": F.sum("views").over(pair),
-        "clicks_3w": F.sum(clicks).over(pair),
-        "pays_3w": F.sum("pay_count").over(pair),
-        "amount_3w": money(F.sum("pay_sum").over(pair)),
-        "open_days": F.collect_list(F.struct("day", *COUNTS)).over(pair),
-        "first_open_day": F.min("day").over(pair),
-    }
-    return (
-        days.withColumn("last_day", F.max(F.when(is_used, F.col("day"))).over(pair))
-        .where(or_zero(F.datediff("last_day", "day")) < HISTORY_DAYS)
-        .withColumns(summary)
-        .where(F.col("day") == F.col("first_open_day"))
-    )
+    table = UpsertTable(logs.sparkSession, path, SUMMARY_SCHEMA, USER_OFFER)
+    return StreamJob(changed_summaries(attributable(logs)), table.upsert, table, table.read)
 
 
 def stream_print_enrichment(

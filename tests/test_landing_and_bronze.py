@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
-from offertrail.operators.landing import LINE_PLACE
+from offertrail.operators.landing import LINE_PLACE, is_record
 from offertrail.plans.bronze.ingest import ingest_landing, read_bronze_logs
 from offertrail.plans.bronze.typed import bronze_typed_tables, stored_values
 from offertrail.plans.landing.inventory import scan_landing_folders
 from offertrail.plans.landing.validation import landing_validation
 from offertrail.plans.layers import run_layer
-from offertrail.sources.landing import read_landing
+from offertrail.sources.landing import read_landing, read_landing_records
 from offertrail.sources.layers import read_layer
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -57,6 +57,12 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, settings,
     assert bag(read_landing(spark, landing)) == bag(expected)
 
 
+def test_records_are_the_lines_but_for_blanks_and_one_header_a_file(spark, settings, landing):
+    settings("spark.sql.files.maxPartitionBytes", 2000)
+    numbered = read_landing(spark, landing).where(is_record())
+    assert bag(read_landing_records(spark, landing)) == bag(numbered.drop("line_no"))
+
+
 def test_one_folder_is_one_delivery(spark, landing):
     lines = read_landing(spark, landing.replace("*", "extras"))
     assert {(row.delivery, row.file_name) for row in lines.collect()} == {
