@@ -14,6 +14,9 @@ from offertrail.llm.words import Words, starts_character
 # 2^32 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A longer text is counted this many characters or words at a time, to bound the working memory.
+STRIDE = 1 << 18
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -74,16 +77,32 @@ def _count_ngrams(items: Ragged, orders: Sequence[int], bits: int) -> SparseRows
     key_type = np.uint32 if len(items) << bits < 1 << 32 else np.uint64
     row_keys = np.arange(len(items) + 1, dtype=key_type) << key_type(bits)
     row_of = items.spread(row_keys[:-1])
+    if len(items) == 1 and len(row_of) > STRIDE:
+        totals = np.zeros(1 << bits, np.int64)
+        for start in range(0, len(row_of), STRIDE):
+            part = slice(start, start + STRIDE + max(orders) - 1)
+            np.add.at(totals, _keys(items.values[part], row_of[part], orders, bits, STRIDE), 1)
+        keys = np.flatnonzero(totals).astype(key_type)
+        counts = totals[keys]
+    else:
+        keys, bounds = runs(np.sort(_keys(items.values, row_of, orders, bits, len(row_of))))
+        counts = np.diff(bounds)
+    columns = (keys & key_type((1 << bits) - 1)).astype(np.int32)
+    return SparseRows(Ragged(columns, np.searchsorted(keys, row_keys)), counts.astype(np.float32))
+
+
+def _keys(
+    items: np.ndarray, row_of: np.ndarray, orders: Sequence[int], bits: int, n_starts: int
+) -> np.ndarray:
+    """Row and column of each n-gram that starts among the first items and stays in its row."""
     keys = []
-    hashes = np.full(len(items.values), _MULTIPLIER)
+    hashes = np.full(n_starts, _MULTIPLIER)
     for order in range(1, max(orders) + 1):
-        last = items.values[order - 1 :]
+        ends = slice(order - 1, order - 1 + n_starts)
+        last = items[ends]
         hashes = hashes[: len(last)]
         hashes = (hashes ^ hashes >> np.uint32(15) ^ last) * _MULTIPLIER
         if order in orders:
             rows = row_of[: len(last)]
-            keys.append((rows | hashes >> np.uint32(32 - bits))[rows == row_of[order - 1 :]])
-    distinct, bounds = runs(np.sort(np.concatenate(keys)))
-    columns = (distinct & key_type((1 << bits) - 1)).astype(np.int32)
-    counts = np.diff(bounds).astype(np.float32)
-    return SparseRows(Ragged(columns, np.searchsorted(distinct, row_keys)), counts)
+            keys.append((rows | hashes >> np.uint32(32 - bits))[rows == row_of[ends]])
+    return np.concatenate(keys)

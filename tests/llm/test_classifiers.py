@@ -8,8 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offertrail.llm import calibration, ftrl, jobs, language_id, quality
-from offertrail.llm.features import character_ngrams
+from offertrail.llm import calibration, features, ftrl, jobs, language_id, quality
 from tests.llm.support import documents, long_text, odd_rows, stored_rows, words_of
 from tests.support import bag
 
@@ -102,12 +101,22 @@ def test_the_sample_is_bounded_distinct_and_keeps_rare_classes(spark):
 
 def test_ngrams_are_counted_within_their_own_text():
     texts = ["abab", "", "é", "乗🎁乗🎁乗"]
-    rows = character_ngrams(pa.array(texts), (1, 3), 20)
+    rows = features.character_ngrams(pa.array(texts), (1, 3), 20)
     for row, text in enumerate(texts):
         grams = Counter(text[at : at + n] for n in (1, 3) for at in range(len(text) - n + 1))
         assert sorted(rows.columns.holding(rows.values)[row]) == sorted(grams.values())
 
 
+@pytest.mark.parametrize("length", [8, 9, 10, 100])
+def test_a_long_text_has_the_same_ngrams_when_it_is_counted_in_strides(monkeypatch, length):
+    texts = pa.array([long_text(100)[:length]])
+    whole = features.character_ngrams(texts, (1, 2, 3), 12)
+    monkeypatch.setattr(features, "STRIDE", 7)
+    strided = features.character_ngrams(texts, (1, 2, 3), 12)
+    assert strided.columns.values.tolist() == whole.columns.values.tolist()
+    assert strided.values.tolist() == whole.values.tolist()
+
+
 def test_calibration_recovers_the_true_scale():
     draw = np.random.default_rng(1)
     logits = draw.normal(0, 2, (20_000, 3))

@@ -59,6 +59,14 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     assert bag(unpacked) == bag((piece[0], piece[-1]) for piece in library_pieces(rows, 64))
 
 
+def test_pieces_keep_their_other_columns(spark):
+    pieces = documents(spark, [(1, "a"), (1, "a"), (None, None)]).drop("length")
+    pieces = pieces.selectExpr("*", "0 AS piece", "3 AS length", "'theirs' AS offset")
+    packed = packing.pack_pieces(pieces, 8)
+    assert count_valid_sequences(packed.collect(), 8) == 2
+    assert bag(packed.drop("sequence_id", "offset")) == bag(pieces.drop("offset"))
+
+
 def test_pieces_that_cannot_be_placed_are_an_error(spark):
     pieces = pa.table({"doc_id": [1, 2, 3], "piece": [0, 0, 0], "length": [8, 9, None]})
     with pytest.raises(ValueError, match="2 pieces have no length between 1 and 8"):
