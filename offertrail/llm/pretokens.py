@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 from pathlib import Path
@@ -41,7 +42,9 @@ _WORD_NORMALIZERS = [
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
-_ENCODED_AT_ONCE = 4096
+# The lower-case letters of Latin-1, which no known normalizer changes and no known pattern splits.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_is_plain_word = re.compile(f" [{_PLAIN_LETTERS}]+").fullmatch
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -71,6 +74,8 @@ class CachingEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _splits_at_words(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._spelling = _model_spelling(self._tokenizer) if self._can_cut else {}
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -103,24 +108,32 @@ class CachingEncoder:
         found = list(map(self._recent.get, pre_tokens))
         absent = [place for place, ids in enumerate(found) if ids is None]
         for place in absent:
-            found[place] = self._older.pop(pre_tokens[place], None)
-
-        misses = [place for place in absent if found[place] is None]
-        for first in range(0, len(misses), _ENCODED_AT_ONCE):
-            places = misses[first : first + _ENCODED_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(
-                [pre_tokens[place] for place in places], add_special_tokens=False
-            )
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-
-        for place in absent:
-            if len(pre_tokens[place]) <= MAX_CACHED_CHARS:
-                self._recent[pre_tokens[place]] = found[place]
+            pre_token = pre_tokens[place]
+            found[place] = self._older.pop(pre_token, None) or self._ask_tokenizer(pre_token)
+            if len(pre_token) <= MAX_CACHED_CHARS:
+                self._recent[pre_token] = found[place]
         ids = np.frombuffer(b"".join(found), np.uint32)
         n_bytes = np.fromiter(map(len, found), np.int64, len(found))
         return Ragged(ids, offsets_of(n_bytes // ids.itemsize))
 
+    def _ask_tokenizer(self, pre_token: str) -> bytes:
+        if self._can_cut and _is_plain_word(pre_token):
+            # With nothing to normalize or split, the model alone answers in a third of the time.
+            ids = [token.id for token in self._model.tokenize(pre_token.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([pre_token], add_special_tokens=False)[0].ids
+        return array("I", ids).tobytes()
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the pre-tokenizer writes each plain letter, and a space before a word, for the model."""
+
+    def spelt(text: str) -> str:
+        return tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+
+    letters = {ord(letter): spelt(letter) for letter in _PLAIN_LETTERS}
+    return letters | {ord(" "): spelt(" a").removesuffix("a")}
+
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Where a run of white space begins, and where a comma or full stop follows a letter a to z."""
