@@ -26,7 +26,7 @@ CAPACITY = 4096
 END_ID = 1
 
 # Pieces of one length are numbered in groups of about this many.
-SALT_ROWS = 4096
+SALT_ROWS = 256
 
 
 def cut_into_pieces(
