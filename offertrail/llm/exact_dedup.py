@@ -85,9 +85,8 @@ def _marked(
     """The rows with their verdicts, and the working name of each column of a verdict."""
     row = unused_name(docs, "row_no")
     names = {name: unused_name(docs, f"own_{name}") for name in ("keep_id", "group_size", "kept")}
-    # Ids may repeat or be missing. Storing the numbered rows keeps their numbers over retries.
-    stored = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
-    texts = stored.select(F.col(row).alias("row_no"), "doc_id", "text")
+    numbered = _numbered(docs, row)
+    texts = numbered.select(F.col(row).alias("row_no"), "doc_id", "text")
 
     prints = materialize(fingerprints(texts, chunk_bytes=chunk_bytes, bases=bases))
     shared = prints.groupBy("fingerprint").agg(
@@ -106,11 +105,20 @@ def _marked(
     verdicts = salted_join(classes, groups, keys, "row_no").selectExpr(
         "row_no", "keeper.doc_id", "group_size", "keeper.row_no = row_no"
     )
-    marked = lookup_join(stored, verdicts.toDF(row, *names.values()), [row], "left").drop(row)
+    marked = lookup_join(numbered, verdicts.toDF(row, *names.values()), [row], "left").drop(row)
     if_alone = zip(names.values(), (F.col("doc_id"), F.lit(1), F.lit(True)))
     return marked.withColumns({name: F.coalesce(name, alone) for name, alone in if_alone}), names
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Give each row a number of its own: its id, unless ids repeat or are missing."""
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn(name, F.col("doc_id").cast("long"))
+    # Storing the rows keeps their numbers the same when a task is run again.
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
 def _shifted_hashes(chunks: Ragged, starts: list[int], bases: Sequence[int]) -> pa.Array:
     """What each chunk adds to the hashes of its text, given the byte at which it starts."""
     powers = np.ones((len(bases), 1), np.int64)
