@@ -29,6 +29,7 @@ TERM_KIND = "term"
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}+"
+_TERM_BUCKETS = 256
 _SPANS = "array<struct<start: int, end: int, kind: string, value: string, disclosure: double>>"
 
 
@@ -124,7 +125,7 @@ def entity_spans(text: Column) -> Column:
 
 
 def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``document`` that has any, a map from its revealing terms to their disclosure."""
+    """For each ``document`` that has any, the disclosure of its revealing terms, by bucket."""
     # Repeated rows have the same ``document`` key, so they are counted by a stored number.
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
     found = F.inline(_mentions(F.col("text"), policy.context_chars))
@@ -146,9 +147,19 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     risky = scored.where(F.col("disclosure") >= policy.generalise_from)
 
     per_term = salted_join(near, risky, ["entity", "term"], "document").groupBy("document", "term")
-    per_term = per_term.agg(F.max("disclosure").alias("disclosure"))
-    entries = F.collect_list(F.struct("term", "disclosure"))
-    return per_term.groupBy("document").agg(F.map_from_entries(entries))
+    return (
+        per_term.agg(F.max("disclosure").alias("disclosure"))
+        .repartition("document")
+        .groupBy("document", _bucket(F.col("term")).alias("bucket"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
+        .groupBy("document")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))))
+    )
+
+
+def _bucket(term: Column) -> Column:
+    """Spark searches a map from its start, so the many terms of a directory need two levels."""
+    return F.pmod(F.hash(term), F.lit(_TERM_BUCKETS))
 
 
 def _mentions(text: Column, reach: int) -> Column:
@@ -177,11 +188,12 @@ def _mentions(text: Column, reach: int) -> Column:
 
 
 def _all_spans(text: Column, revealing: Column) -> Column:
+    def as_span(match: Column) -> Column:
+        term = F.lower(match["value"])
+        return _span(match, TERM_KIND, revealing[_bucket(term)][term])
+
     def with_terms(entities: Column) -> Column:
-        terms = F.transform(
-            find_matches(_blanked(text, entities), _TERM),
-            lambda match: _span(match, TERM_KIND, revealing[F.lower(match["value"])]),
-        )
+        terms = F.transform(find_matches(_blanked(text, entities), _TERM), as_span)
         terms = F.filter(terms, lambda span: span["disclosure"].isNotNull())
         return F.when(revealing.isNull(), entities).otherwise(F.concat(entities, terms))
 

@@ -65,7 +65,8 @@ def test_odd_rows_and_jumbled_fragments_have_the_plain_spans(spark, settings, tm
 
 
 def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark):
-    texts = ["1 " * 300_000, "a" * 500_000 + "@", "x@y" + ".z" * 100_000, "é a@b.example " * 20_000]
+    directory = "".join(f"né{number}x a{number}@b.example " for number in range(20_000))
+    texts = ["1 " * 300_000, "a" * 500_000 + "@", "x@y" + ".z" * 100_000, directory]
     result = pii.sanitise(documents(spark, enumerate(texts))).orderBy("doc_id")
     found = result.selectExpr("size(filter(spans, one -> one.kind != 'term'))", "sanitised_text")
     assert found.collect() == [
