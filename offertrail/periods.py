@@ -56,6 +56,9 @@ class Period:
 ALWAYS = Period(date.min, date.max)
 NEVER = Period(date.max, date.min)
 
+# However wrong the clocks are, valid dates fall into no more weeks than these.
+WEEKS_IN_CALENDAR = ALWAYS.length // WEEK_DAYS + 1
+
 
 @dataclass(frozen=True)
 class Calendar:

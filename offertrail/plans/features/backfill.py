@@ -15,7 +15,15 @@ from offertrail.operators.activity import FEATURES, featured_prints, one_row_per
 from offertrail.operators.events import USER_OFFER, dated, is_log
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.loads import FILE, load_differences
-from offertrail.periods import ALWAYS, HISTORY_DAYS, WEEK_DAYS, Period, add_days, monday_of
+from offertrail.periods import (
+    ALWAYS,
+    HISTORY_DAYS,
+    WEEK_DAYS,
+    WEEKS_IN_CALENDAR,
+    Period,
+    add_days,
+    monday_of,
+)
 from offertrail.schemas import PRINTS
 from offertrail.sources.files import read_parquet, replace_partitions
 from offertrail.sources.inputs import read_loads, read_logs
@@ -30,9 +38,6 @@ WEEKLY_FEATURES_SCHEMA = (
     "views_3w bigint, clicks_3w bigint, pays_3w bigint, amount_3w decimal(38,2)"
 )
 
-# However wrong the clocks are, valid dates fall into no more weeks than these.
-_WEEKS_IN_CALENDAR = ALWAYS.length // WEEK_DAYS + 1
-
 _PENDING = "pending"
 _FINISHED = "finished"
 
@@ -105,7 +110,7 @@ class WeeklyFeatures:
         status = self._status(period)
         days = logs.where(is_log(PRINTS)).select("day").distinct()
         weeks = dated(days, Period(period.first, date.max)).select(start_of_week(F.col("day")))
-        printed = {row[0] for row in weeks.distinct().take(_WEEKS_IN_CALENDAR)}
+        printed = {row[0] for row in weeks.distinct().take(WEEKS_IN_CALENDAR)}
         open_week = max(printed, default=None)
         known = {week for week in printed if week <= period.last} | set(status)
         pending = sorted(week for week in known if status.get(week) != _FINISHED)

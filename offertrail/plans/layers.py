@@ -10,7 +10,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from typing import get_args
@@ -78,12 +78,14 @@ class RunOptions:
     of the wide silver table instead of single events, as they always do if silver has no other.
 
     With ``file_format="csv"``, bronze stores the logs as CSV, and silver is the wide CSV alone.
+    ``changed_weeks_only`` lets a finished silver keep the weeks that no new load has touched.
     """
 
     week_start: date | None = None
     strict: bool = False
     from_wide_table: bool = False
     file_format: FileFormat = "parquet"
+    changed_weeks_only: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in get_args(FileFormat):
@@ -109,6 +111,8 @@ def run_layer(
         logger.info("Nothing to build %s from in %s", layer, origin)
         return {}
     _require_same_format(spark, layer, destination, options)
+    if storage.read_marker(spark, status_path(destination)) != _FINISHED:
+        options = replace(options, changed_weeks_only=False)
     storage.write_marker(spark, status_path(destination), _BUILDING)
     written = builders[layer](spark, origin, destination, options)
     storage.write_marker(spark, status_path(destination), _FINISHED)
@@ -128,7 +132,8 @@ def run_all_layers(
     ``_progress`` records the last layer that a run completed, with that run's landing path, file
     names and options. If the same run is started again after a stop, it carries on without reading
     landing again. Any other run, and one with ``restart``, starts at bronze, which keeps what a
-    stopped run had loaded. Landing and bronze together must hold all three logs.
+    stopped run had loaded. Landing and bronze together must hold all three logs. Unless the run is
+    a ``restart``, silver rewrites only the weeks that have changed.
     """
     origins = {BRONZE: landing, SILVER: f"{lake_dir}/{BRONZE}", GOLD: f"{lake_dir}/{SILVER}"}
     progress = f"{lake_dir}/_progress"
@@ -148,8 +153,10 @@ def run_all_layers(
     else:
         layers = _LAYERS_AFTER[BRONZE] if unfinished else ()
 
+    options = replace(options, changed_weeks_only=not restart)
     for layer in layers:
-        run_layer(spark, layer, origins[layer], f"{lake_dir}/{layer}", options)
+        if layer != GOLD or table_paths(spark, origins[GOLD]):
+            run_layer(spark, layer, origins[layer], f"{lake_dir}/{layer}", options)
         storage.write_marker(spark, progress, json.dumps({"run": run, "finished": layer}))
     return stored_row_counts(spark, lake_dir)
 
@@ -210,7 +217,8 @@ def _has_input(spark: SparkSession, layer: str, origin: str, options: RunOptions
         return has_landing_lines(spark, origin)
     if storage.read_marker(spark, status_path(origin)) not in (None, _FINISHED):
         raise ValueError(f"The layer in {origin} is unfinished; build it again first")
-    if not table_paths(spark, origin):
+    asks_for_wide = layer == GOLD and (options.from_wide_table or options.file_format == "csv")
+    if not table_paths(spark, origin) and not asks_for_wide:
         return False
     names = LOGS if layer == SILVER else _gold_inputs(spark, origin, options)
     paths = require_tables(spark, origin, names).values()
@@ -239,7 +247,13 @@ def _build_silver(
     loads = stack_loads(read_layer(spark, bronze_dir, LOGS, infer_types=False))
     keeps_logs = options.file_format == "parquet"
     logs_dir = silver_dir if keeps_logs else storage.new_folder(spark, "conformed")
-    logs = conform_loads(loads, silver_dir, strict=options.strict, logs_dir=logs_dir)
+    logs = conform_loads(
+        loads,
+        silver_dir,
+        strict=options.strict,
+        logs_dir=logs_dir,
+        changed_weeks_only=options.changed_weeks_only and keeps_logs,
+    )
     events, calendar = _recent_silver_events(spark, logs_dir, options)
     wide = {WIDE_TABLE: write_wide_table(events, calendar, silver_dir, options.file_format)}
     return logs | wide if keeps_logs else wide

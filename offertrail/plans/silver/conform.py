@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
+from offertrail.functions.constants import is_among
 from offertrail.functions.dates import iso_week_columns, start_of_week
 from offertrail.functions.events import day_offer_key
 from offertrail.operators.events import is_log
 from offertrail.operators.frames import union_all
-from offertrail.operators.loads import counted_current_rows, with_faults
-from offertrail.periods import ALWAYS, Period, monday_of
+from offertrail.operators.loads import LOAD, counted_current_rows, with_faults
+from offertrail.periods import ALWAYS, WEEKS_IN_CALENDAR, Period, monday_of
 from offertrail.schemas import LOGS, PRINTS
 from offertrail.session import run_together
-from offertrail.sources.files import partition_paths, read_parquet, write_parquet
+from offertrail.sources.files import (
+    partition_paths,
+    read_parquet,
+    replace_partitions,
+    write_parquet,
+)
 from offertrail.sources.inputs import read_loads
 from offertrail.sources.layers import audit_path
-from offertrail.storage import new_folder
+from offertrail.storage import exists, materialize, new_folder
 
 SILVER_SCHEMA = (
     "day date, iso_year int, iso_week int, user_id bigint, position bigint, value_prop string, "
@@ -38,15 +45,21 @@ def silver_conform(
 
 
 def conform_loads(
-    loads: DataFrame, silver_dir: str, *, strict: bool = False, logs_dir: str | None = None
+    loads: DataFrame,
+    silver_dir: str,
+    *,
+    strict: bool = False,
+    logs_dir: str | None = None,
+    changed_weeks_only: bool = False,
 ) -> dict[str, int]:
-    """Overwrite the three silver logs, or put them in ``logs_dir``; return the rows of each.
+    """Overwrite the three silver logs, or put them in ``logs_dir``; return the rows written.
 
     Rows with a bad date, unparseable text or a bad number go to ``_audit/quarantine`` with their
     reason; a strict run fails on them instead. Every current bronze row must end up in one or the
-    other.
+    other. ``_audit/contents`` records how many rows each load has in each week. If the last run
+    finished, ``changed_weeks_only`` leaves the weeks alone for which that has not changed.
     """
-    logs_dir = logs_dir or silver_dir
+    spark, logs_dir = loads.sparkSession, logs_dir or silver_dir
     current, expected = counted_current_rows(loads)
     checked = with_faults(current)
     refused = checked.where(F.col("reason").isNotNull())
@@ -55,11 +68,20 @@ def conform_loads(
             raise BadDataError(f"{row.source_file} has a row with {row.reason}")
 
     kept = checked.where(F.col("reason").isNull())
-    quarantined, *written = run_together(
-        loads.sparkSession,
+    week = start_of_week(F.col("day").try_cast("date")).alias("week_start")
+    contents, contents_path = kept.groupBy(*LOAD, week).count(), audit_path(silver_dir, "contents")
+    weeks = None
+    if changed_weeks_only and exists(spark, contents_path):
+        contents = materialize(contents)
+        weeks, untouched = _changed_weeks(contents, spark.read.parquet(contents_path))
+        expected -= untouched
+
+    _, quarantined, *written = run_together(
+        spark,
         [
+            partial(write_parquet, contents, contents_path),
             partial(write_parquet, refused, audit_path(silver_dir, "quarantine")),
-            *[partial(_write_log, kept.where(is_log(log)), f"{logs_dir}/{log}") for log in LOGS],
+            *[partial(_write_log, kept, log, logs_dir, weeks) for log in LOGS],
         ],
     )
     if sum(written) + quarantined != expected:
@@ -83,9 +105,13 @@ def read_silver_logs(spark: SparkSession, silver_dir: str, period: Period = ALWA
 
 
 def latest_silver_week(spark: SparkSession, silver_dir: str) -> date | None:
-    """The Monday of the latest stored print, from the names of the partitions alone."""
+    """The Monday of the latest stored print, found from the newest partitions alone."""
     weeks = partition_paths(spark, f"{silver_dir}/{PRINTS}", "week_start")
-    return max(map(date.fromisoformat, weeks), default=None)
+    for week in sorted(weeks, reverse=True):
+        # A corrected delivery can have emptied a week.
+        if not spark.read.schema("day date").parquet(weeks[week]).isEmpty():
+            return date.fromisoformat(week)
+    return None
 
 
 def silver_layout(rows: DataFrame, *more: str) -> DataFrame:
@@ -102,5 +128,23 @@ def silver_layout(rows: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def _write_log(rows: DataFrame, path: str) -> int:
-    return write_parquet(silver_layout(rows), path, partition_by="week_start")
+def _changed_weeks(contents: DataFrame, stored: DataFrame) -> tuple[list[date], int]:
+    """The weeks whose contents differ from the stored ones, and the rows of all other weeks."""
+    both = contents.withColumn("side", F.lit(1)).unionByName(stored.withColumn("side", F.lit(-1)))
+    weeks = (
+        both.groupBy(*contents.columns)
+        .agg((F.sum("side") != 0).alias("differs"))
+        .groupBy("week_start")
+        .agg(F.some("differs"), F.sum("count"))
+        .take(WEEKS_IN_CALENDAR)
+    )
+    changed = [week for week, differs, _ in weeks if differs]
+    return changed, sum(rows for _, differs, rows in weeks if not differs)
+
+
+def _write_log(rows: DataFrame, log: str, folder: str, weeks: Sequence[date] | None) -> int:
+    typed = silver_layout(rows.where(is_log(log)))
+    if weeks is None:
+        return write_parquet(typed, f"{folder}/{log}", partition_by="week_start")
+    changed = typed.where(is_among("week_start", weeks)).hint("rebalance", "week_start")
+    return replace_partitions(changed, f"{folder}/{log}", "week_start", weeks)

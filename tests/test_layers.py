@@ -128,6 +128,22 @@ def test_a_new_landing_after_a_stop_is_loaded_beside_the_old(spark, tmp_path):
     }
 
 
+def test_a_corrected_delivery_rewrites_only_its_own_silver_weeks(spark, tmp_path):
+    def shown(*days):
+        return [(day, 1, "a") for day in days]
+
+    old = shown("2020-11-09")
+    first = delivery("a", old, old, old) + delivery("b", shown("2020-11-16", "2020-11-30"))
+    lake = tmp_path / "lake"
+    run_all_layers(spark, write_landing(tmp_path / "first", first), str(lake))
+    untouched = file_states(lake / "silver/prints/week_start=2020-11-09")
+
+    corrected = write_landing(tmp_path / "again", delivery("b", shown("2020-11-16", "2020-11-17")))
+    counts = run_all_layers(spark, corrected, str(lake)).collect()
+    assert {("gold", "last_week_prints", 2), ("gold", "prints_clicked", 3)} <= set(counts)
+    assert untouched and file_states(lake / "silver/prints/week_start=2020-11-09") == untouched
+
+
 def test_a_missing_log_fails_before_any_write_and_not_once_it_has_landed(spark, tmp_path):
     shown = [("2020-11-30", 1, "a")]
     landing = write_landing(tmp_path / "in", delivery("d", shown, shown))
@@ -163,11 +179,13 @@ def test_awkward_offers_survive_every_csv_hop(spark, tmp_path):
 def test_gold_needs_only_one_plain_wide_csv(spark, tmp_path):
     with pytest.raises(MissingTableError, match="prints_taps_and_pays_daily"):
         gold_from_wide_table(spark, f"{tmp_path}/mistyped", f"{tmp_path}/gold")
+    with pytest.raises(MissingTableError, match="prints_taps_and_pays_daily"):
+        run_layer(spark, "gold", str(tmp_path), f"{tmp_path}/gold", RunOptions(file_format="csv"))
     (tmp_path / "prints_taps_and_pays_daily.csv").write_text(
         "user_id,day_prints,week_prints,value_prop_prints,value_prop_taps,value_prop_pays,"
         "total,clicked\n7.0,2020-11-20,last-3,a,a,b,1.5,1\n,2020-11-30,last,a,,,,0\n"
     )
-    written = run_layer(spark, "gold", str(tmp_path), f"{tmp_path}/_gold", RunOptions())
+    written = run_layer(spark, "gold", str(tmp_path), f"{tmp_path}/_gold")
     assert written == {
         "prints_clicked": 2,
         **dict.fromkeys(["views_by_prop", "clicks_by_prop", "payments_by_prop"], 1),
