@@ -18,7 +18,7 @@ from offertrail.llm.workers import ship_package
 from offertrail.operators.copies import count_copies, expand_copies
 
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_SHARD = 3
+BLOCKS_PER_SHARD = 2
 
 _ROW_BYTES = 32
 

@@ -22,9 +22,9 @@ from offertrail.llm.blocks import Blocks
 from offertrail.llm.ragged import Ragged, runs
 from offertrail.llm.words import scramble
 
-# With two million items in a shard, about two unique items in a thousand look repeated.
+# With a million items in a shard, one or two unique items in a thousand look repeated.
 DEPTH = 3
-WIDTH = 1 << 24
+WIDTH = 1 << 23
 
 _HALF = np.uint64(32)
 _MAX_BLOCK_COUNT = 255
@@ -82,11 +82,12 @@ def _merge_and_read(sketches: pa.Table, width: int) -> pa.Table:
     # Floating counters stop growing where integers would wrap around to a small count.
     counts = Ragged.from_binary(sketches["counts"]).values.astype(np.float32)
     estimates = np.full(len(counts), np.inf, np.float32)
+    counters = np.zeros(width, np.float32)
     for row in range(DEPTH):
         hashes = scramble(addresses.values.astype(np.uint64) + np.uint64(row << 32))
         cells = shard_of(hashes, width).astype(np.int32)
-        counters = np.zeros(width, np.float32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
+        counters[cells] = 0
     levels = addresses.holding(np.ceil(np.log2(estimates)).astype(np.uint8))
     return sketches.select(["block", "shard"]).append_column("levels", levels.to_binary())

@@ -10,26 +10,27 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from offertrail import storage
-from offertrail.llm.ragged import Ragged, offsets_of
+from offertrail.llm.ragged import Ragged
 from offertrail.llm.words import is_space
 from offertrail.llm.workers import ship_package
 
 SLICE_BYTES = 4 << 20
 
-# A worker caches two generations of this many pre-tokens, and none that is longer than this.
-CACHE_ENTRIES = 400_000
-MAX_CACHED_CHARS = 48
+# What a worker's cache may hold, which is about a million words.
+CACHE_BYTES = 40 << 20
 
 # A split pattern for words, single digits and punctuation, which drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -64,6 +65,51 @@ def encoder_of(definition: str) -> CachingEncoder:
     return CachingEncoder(definition)
 
 
+class IdCache:
+    """The ids of recently used pre-tokens. Flat arrays take a quarter of a dict's memory."""
+
+    def __init__(self) -> None:
+        self._pre_tokens = pa.array([], pa.string())
+        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        self._ages = np.empty(0, np.int32)
+
+    def look_up(self, distinct: pa.Array, encode: Callable[[str], bytes]) -> Ragged:
+        """The ids of each pre-token. Those that are missing are encoded and added."""
+        asked_as = pc.index_in(self._pre_tokens, distinct).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked_as[hits]] = hits
+
+        is_miss = places < 0
+        misses = distinct.filter(is_miss)
+        places[is_miss] = len(self._ids) + np.arange(len(misses))
+        encoded = pa.array(map(encode, misses.to_numpy(zero_copy_only=False)), pa.binary())
+        self._append(misses, Ragged.from_binary(encoded, np.uint32))
+
+        self._ages[places] = 0
+        found = self._ids.take(places)
+        while self._n_bytes() > CACHE_BYTES:
+            self._drop_oldest()
+        # Arrow's allocator would otherwise sit on every size that the cache has had.
+        pa.default_memory_pool().release_unused()
+        return found
+
+    def _n_bytes(self) -> int:
+        parts = self._pre_tokens, self._ids.values, self._ids.offsets, self._ages
+        return sum(part.nbytes for part in parts)
+
+    def _append(self, pre_tokens: pa.Array, ids: Ragged) -> None:
+        self._pre_tokens = pa.concat_arrays([self._pre_tokens, pre_tokens])
+        offsets = np.append(self._ids.offsets, ids.offsets[1:] + self._ids.offsets[-1])
+        self._ids = Ragged(np.append(self._ids.values, ids.values), offsets)
+        self._ages = np.append(self._ages + 1, np.zeros(len(ids), np.int32))
+
+    def _drop_oldest(self) -> None:
+        kept = np.argsort(self._ages, kind="stable")[: 3 * len(self._ages) // 4]
+        self._pre_tokens, self._ids = self._pre_tokens.take(kept), self._ids.take(kept)
+        self._ages = self._ages[kept]
+
+
 class CachingEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated."""
 
@@ -76,8 +122,7 @@ class CachingEncoder:
         self._can_cut = _splits_at_words(json.loads(definition))
         self._model = self._tokenizer.model
         self._spelling = _model_spelling(self._tokenizer) if self._can_cut else {}
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._cache = IdCache()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as unsigned 32-bit integers."""
@@ -102,19 +147,7 @@ class CachingEncoder:
 
     def encode_pre_tokens(self, distinct: pa.Array) -> Ragged:
         """The ids of each pre-token, from the cache or else from the tokenizer."""
-        if len(self._recent) > CACHE_ENTRIES:
-            self._recent, self._older = {}, self._recent
-        pre_tokens = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._recent.get, pre_tokens))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        for place in absent:
-            pre_token = pre_tokens[place]
-            found[place] = self._older.pop(pre_token, None) or self._ask_tokenizer(pre_token)
-            if len(pre_token) <= MAX_CACHED_CHARS:
-                self._recent[pre_token] = found[place]
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        n_bytes = np.fromiter(map(len, found), np.int64, len(found))
-        return Ragged(ids, offsets_of(n_bytes // ids.itemsize))
+        return self._cache.look_up(distinct, self._ask_tokenizer)
 
     def _ask_tokenizer(self, pre_token: str) -> bytes:
         if self._can_cut and _is_plain_word(pre_token):

@@ -51,7 +51,7 @@ def test_pre_tokens_give_the_librarys_ids(encoders, texts):
 
 
 def test_a_full_cache_gives_the_same_ids(encoders, monkeypatch):
-    monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 3)
+    monkeypatch.setattr(pretokens, "CACHE_BYTES", 100)
     encoder, library = encoders
     for start in range(10):
         text = " ".join(map(str, range(start, start + 6)))
