@@ -78,7 +78,7 @@ def ingest_landing(
 
     found = Observation()
     summary = ["collect_set(table_name) AS tables", "count_if(clash) AS clashes"]
-    blocks = measured(_survey(parsed).observe(found, *map(F.expr, summary)))
+    blocks = measured(_measure_blocks(parsed).observe(found, *map(F.expr, summary)))
     files = blocks.rows.where("block = 0")
     numbered = blocks.join(parsed, BLOCK).withColumn("line_no", F.expr("serial + shift"))
     records = numbered.where(~landing.is_header())
@@ -150,7 +150,7 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
 
 
-def _survey(parsed: DataFrame) -> DataFrame:
+def _measure_blocks(parsed: DataFrame) -> DataFrame:
     """One row per block, with its ``shift`` and the figures of its whole file."""
 
     def count_records(condition: str) -> Column:

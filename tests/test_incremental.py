@@ -81,6 +81,14 @@ def test_refresh_rewrites_only_touched_days_and_clears_emptied_ones(spark, tmp_p
     )
 
 
+def test_refresh_finds_loads_that_come_in_with_an_older_time(spark, awkward_dir, tmp_path):
+    archive = read_loads(spark, awkward_dir)
+    totals = DailyTotals(spark, str(tmp_path))
+    totals.refresh(archive.where(F.col("load_timestamp") >= str(CUTOFF)))
+    totals.refresh(archive)
+    assert_matches_definition(totals.read(), "daily_totals_refresh", awkward_dir)
+
+
 def test_rolled_report_equals_the_new_one_after_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
     def refresh(**options):
         return payments_report_refresh(spark, awkward_dir, output_dir=str(tmp_path), **options)
