@@ -7,7 +7,7 @@ executors, and their states are averaged after each pass (iterative parameter mi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from offertrail.llm.ragged import Ragged
 from offertrail.llm.words import slices
 from offertrail.llm.workers import ship_package
 from offertrail.operators.ordering import top_rows
-from offertrail.storage import collect_bounded, materialize_measured
+from offertrail.storage import collect_bounded, freeze_partitions
 
 # Texts are turned into features in slices of this size, which fit the processor's caches.
 SLICE_BYTES = 256 << 10
@@ -60,11 +60,12 @@ class Training:
 
 @dataclass(frozen=True)
 class Sample:
-    """Labelled rows with their ``class_no`` and ``for_calibration``, and all classes' sizes."""
+    """Up to ``max_rows`` rows with ``class_no`` and ``for_calibration``, and the classes' sizes."""
 
     rows: DataFrame
     classes: list[str]
     class_sizes: np.ndarray
+    max_rows: int
 
 
 @dataclass(frozen=True)
@@ -93,23 +94,24 @@ def draw_sample(labelled: DataFrame, identity: str, n_columns: int, training: Tr
     thinned = drawn.where(F.col("draw") < F.get(rates, "class_no")).distinct()
     ranked = top_rows(thinned, ["class_no"], ["draw"], quota, "rank")
     rows = ranked.withColumn("for_calibration", F.col("rank") % CALIBRATION_EVERY == 0)
-    return Sample(rows.drop("rank", "draw"), list(sizes), np.array(list(sizes.values())))
-
-
-def fit(
-    examples: DataFrame, featurize: Featurizer, shape: tuple[int, int], training: Training
-) -> Fit:
-    """Fit weights of ``shape`` (classes, columns) to sampled rows that have a ``text``."""
-    ship_package(examples.sparkSession)
-    spread = examples.withColumn("position", F.xxhash64("text", "class_no")).repartition("position")
-    stored, size = materialize_measured(_with_features(spread, featurize), rows=F.count("*"))
-    shard = F.pmod("position", F.lit(size["rows"] // _SHARD_ROWS + 1))
-    shards = stored.where("NOT for_calibration").withColumn("shard", shard)
-    state = np.zeros((2, *shape), np.float32)
+    max_rows = sum(min(size, quota) for size in sizes.values())
+    return Sample(rows.drop("rank", "draw"), list(sizes), np.array(list(sizes.values())), max_rows)
+
+
+def fit(sample: Sample, featurize: Featurizer, n_columns: int, training: Training) -> Fit:
+    """Fit one weight per class and feature column to a sample whose rows have a ``text``."""
+    ship_package(sample.rows.sparkSession)
+    n_shards = sample.max_rows // _SHARD_ROWS + 1
+    dealt = sample.rows.withColumn("position", F.xxhash64("*")).repartitionById(
+        n_shards, F.pmod("position", F.lit(n_shards)).cast("int")
+    )
+    # Each shard stays one partition, so no pass has to shuffle the features.
+    shards = freeze_partitions(_with_features(dealt, featurize))
+    state = np.zeros((2, len(sample.classes), n_columns), np.float32)
     for seed in range(training.passes):
-        state = _mixed_pass(shards, state, training, seed)
+        state = _mixed_pass(shards.where("NOT for_calibration"), state, training, seed)
     weights = training.weights(*state)
-    return Fit(weights, *_logits_and_classes(stored.where("for_calibration"), weights))
+    return Fit(weights, *_logits_and_classes(shards.where("for_calibration"), weights))
 
 
 def _with_features(examples: DataFrame, featurize: Featurizer) -> DataFrame:
@@ -133,21 +135,21 @@ def _mixed_pass(shards: DataFrame, state: np.ndarray, training: Training, seed:
     """Train every shard from ``state``, and return the mean of their states."""
     start = shards.sparkSession.sparkContext.broadcast(state)
 
-    def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("position")
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        shard = pa.Table.from_batches(received).sort_by("position")
         rows = _stored_rows(shard["columns"], shard["values"])
         own = start.value.copy()
         _follow_the_leader(own, rows, shard["class_no"].to_numpy(), training, seed)
         touched = np.flatnonzero(np.bincount(rows.columns.values))
         change = own[:, :, touched] - start.value[:, :, touched]
-        cells = [shard["shard"][:1], [touched.tobytes()], [change.tobytes()]]
-        return pa.table(cells, ["shard", "touched", "change"])
+        yield pa.record_batch({"touched": [touched.tobytes()], "change": [change.tobytes()]})
 
-    schema = "shard bigint, touched binary, change binary"
-    results = sorted(shards.groupBy("shard").applyInArrow(train, schema).collect())
+    results = shards.mapInArrow(train, "touched binary, change binary").collect()
     start.destroy()
     mixed = state.copy()
-    for _, touched, change in results:
+    for touched, change in results:
         touched = np.frombuffer(touched, np.int64)
         change = np.frombuffer(change, np.float32).reshape(*state.shape[:2], len(touched))
         mixed[:, :, touched] += change / len(results)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +74,8 @@ def train_language_model(
 
     frequencies = _document_frequencies(labelled, feature_bits)
     idf = (1 + np.log((1 + sample.class_sizes.sum()) / (1 + frequencies))).astype(np.float32)
-    fit = ftrl.fit(
-        _with_excerpts(sample.rows),
-        lambda texts: _tf_idf(texts, idf),
-        (len(sample.classes), n_columns),
-        training,
-    )
+    examples = replace(sample, rows=_with_excerpts(sample.rows))
+    fit = ftrl.fit(examples, lambda texts: _tf_idf(texts, idf), n_columns, training)
     temperature = fit_temperature(fit.calibration_logits, fit.calibration_classes)
     return LanguageModel(sample.classes, idf, fit.weights, temperature)
 

@@ -7,7 +7,7 @@ kept, as they are what gives menus, shouting and symbol soup away.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +81,9 @@ def train_quality_model(
         return QualityModel(np.zeros(_N_COLUMNS, np.float32), np.log((n_good + 1) / (n_bad + 1)))
 
     # The sample has at most max_examples narrow rows.
-    examples = texts.join(F.broadcast(sample.rows), "doc_id")
-    examples = examples.groupBy(sample.rows.columns).agg(F.max("text").alias("text"))
-    fit = ftrl.fit(
-        examples, lambda some: _features(some, Words.of(some)), (2, _N_COLUMNS), training
-    )
+    rows = texts.join(F.broadcast(sample.rows), "doc_id").groupBy(sample.rows.columns)
+    examples = replace(sample, rows=rows.agg(F.max("text").alias("text")))
+    fit = ftrl.fit(examples, lambda some: _features(some, Words.of(some)), _N_COLUMNS, training)
     slope, intercept = fit_sigmoid(
         fit.calibration_logits[:, 1] - fit.calibration_logits[:, 0],
         fit.calibration_classes == 1,
