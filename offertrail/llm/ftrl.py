@@ -102,14 +102,15 @@ def fit(sample: Sample, featurize: Featurizer, n_columns: int, training: Trainin
     """Fit one weight per class and feature column to a sample whose rows have a ``text``."""
     ship_package(sample.rows.sparkSession)
     n_shards = sample.max_rows // _SHARD_ROWS + 1
-    dealt = sample.rows.withColumn("position", F.xxhash64("*")).repartitionById(
-        n_shards, F.pmod("position", F.lit(n_shards)).cast("int")
-    )
+    placed = sample.rows.withColumn("position", F.xxhash64("*"))
+    dealt = placed.repartitionById(n_shards, F.pmod("position", F.lit(n_shards)).cast("int"))
     # Each shard stays one partition, so no pass has to shuffle the features.
-    shards = freeze_partitions(_with_features(dealt, featurize))
+    shards = freeze_partitions(_with_features(dealt.sortWithinPartitions("position"), featurize))
+    # A small sample is gone through several times in each pass.
+    repeats = -(-_MIN_BATCHES_PER_PASS * training.batch_rows // sample.max_rows)
     state = np.zeros((2, len(sample.classes), n_columns), np.float32)
     for seed in range(training.passes):
-        state = _mixed_pass(shards.where("NOT for_calibration"), state, training, seed)
+        state = _mixed_pass(shards.where("NOT for_calibration"), state, training, repeats, seed)
     weights = training.weights(*state)
     return Fit(weights, *_logits_and_classes(shards.where("for_calibration"), weights))
 
@@ -131,20 +132,26 @@ def _stored_rows(columns: pa.Array, values: pa.Array) -> SparseRows:
     return SparseRows(Ragged.from_binary(columns, np.int32), values)
 
 
-def _mixed_pass(shards: DataFrame, state: np.ndarray, training: Training, seed: int) -> np.ndarray:
-    """Train every shard from ``state``, and return the mean of their states."""
+def _mixed_pass(
+    shards: DataFrame, state: np.ndarray, training: Training, repeats: int, seed: int
+) -> np.ndarray:
+    """Train every shard from ``state``, one Arrow batch at a time, and return the mean state."""
     start = shards.sparkSession.sparkContext.broadcast(state)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        shard = pa.Table.from_batches(received).sort_by("position")
-        rows = _stored_rows(shard["columns"], shard["values"])
-        own = start.value.copy()
-        _follow_the_leader(own, rows, shard["class_no"].to_numpy(), training, seed)
-        touched = np.flatnonzero(np.bincount(rows.columns.values))
-        change = own[:, :, touched] - start.value[:, :, touched]
-        yield pa.record_batch({"touched": [touched.tobytes()], "change": [change.tobytes()]})
+        own, random = start.value.copy(), np.random.default_rng(seed)
+        for batch in batches:
+            rows = _stored_rows(batch["columns"], batch["values"])
+            classes = batch["class_no"].to_numpy()
+            order = np.concatenate([random.permutation(len(rows)) for _ in range(repeats)])
+            for first in range(0, len(order), training.batch_rows):
+                chosen = order[first : first + training.batch_rows]
+                _follow_the_leader(own, rows.take(chosen), classes[chosen], training)
+        change = own - start.value
+        touched = np.flatnonzero(change.any(axis=(0, 1)))
+        if len(touched):
+            cells = [[touched.tobytes()], [change[:, :, touched].tobytes()]]
+            yield pa.record_batch(cells, ["touched", "change"])
 
     results = shards.mapInArrow(train, "touched binary, change binary").collect()
     start.destroy()
@@ -157,26 +164,20 @@ def _mixed_pass(shards: DataFrame, state: np.ndarray, training: Training, seed:
 
 
 def _follow_the_leader(
-    state: np.ndarray, rows: SparseRows, classes: np.ndarray, training: Training, seed: int
+    state: np.ndarray, rows: SparseRows, classes: np.ndarray, training: Training
 ) -> None:
-    """Update ``state`` by one pass in mini-batches. A small shard is gone through repeatedly."""
-    random = np.random.default_rng(seed)
-    repeats = -(-_MIN_BATCHES_PER_PASS * training.batch_rows // len(rows))
-    order = np.concatenate([random.permutation(len(rows)) for _ in range(repeats)])
-    for first in range(0, len(order), training.batch_rows):
-        chosen = order[first : first + training.batch_rows]
-        batch = rows.take(chosen)
-        touched, local = np.unique(batch.columns.values, return_inverse=True)
-        z, n = state[:, :, touched]
-        weights = training.weights(z, n)
-        errors = softmax(SparseRows(batch.columns.holding(local), batch.values).dot(weights))
-        errors[np.arange(len(chosen)), classes[chosen]] -= 1
-        gradient = np.array(
-            [np.bincount(local, batch.columns.spread(error) * batch.values) for error in errors.T]
-        )
-        squares = n + gradient * gradient
-        step = (np.sqrt(squares) - np.sqrt(n)) / training.alpha
-        state[:, :, touched] = z + gradient - step * weights, squares
+    """Update ``state`` by one mini-batch, in only the columns that its rows use."""
+    touched, local = np.unique(rows.columns.values, return_inverse=True)
+    z, n = state[:, :, touched]
+    weights = training.weights(z, n)
+    errors = softmax(SparseRows(rows.columns.holding(local), rows.values).dot(weights))
+    errors[np.arange(len(rows)), classes] -= 1
+    gradient = np.array(
+        [np.bincount(local, rows.columns.spread(error) * rows.values) for error in errors.T]
+    )
+    squares = n + gradient * gradient
+    step = (np.sqrt(squares) - np.sqrt(n)) / training.alpha
+    state[:, :, touched] = z + gradient - step * weights, squares
 
 
 def _logits_and_classes(stored: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
