@@ -184,7 +184,7 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _typed_cell(field: StructField) -> Column:
-    cell = F.col(_quoted(field.name))
+    cell = F.col(_quoted(field.name)).cast("string")
     if isinstance(field.dataType, StringType):
         return cell
     filled = F.nullif(cell, F.lit(""))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offertrail import storage
 from offertrail.errors import MissingTableError
 from offertrail.operators.events import is_log, stack_logs
 from offertrail.operators.frames import union_all
-from offertrail.operators.loads import LOAD, stack_loads
+from offertrail.operators.joins import fits_broadcast
+from offertrail.operators.loads import FILE, LOAD, latest_loads, stack_loads
 from offertrail.schemas import ERASURE_ACCOUNT, LOAD_TABLES, LOGS, SCHEMAS
 from offertrail.sources.layers import audit_path
 
@@ -49,8 +51,7 @@ def read_loads(spark: SparkSession, data_dir: str, *logs: str) -> DataFrame:
     loads = stack_loads({log: tables[LOAD_TABLES[log]] for log in logs})
     if not storage.exists(spark, erasure_account_path(data_dir)):
         return loads
-    account = spark.read.schema(ERASURE_ACCOUNT).parquet(erasure_account_path(data_dir))
-    return union_all([loads, account.where(is_log(*logs)).where("kept_rows = 0").select(*LOAD)])
+    return union_all([loads, _emptied_loads(spark, data_dir).where(is_log(*logs))])
 
 
 def erasure_account_path(data_dir: str) -> str:
@@ -80,6 +81,22 @@ def stream_logs(
     )
 
 
+def stream_loads(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+    """One log's archived loads as a stream, less those replaced by a load that was emptied."""
+    loads = stack_loads({log: stream_input(spark, data_dir, LOAD_TABLES[log])})
+    if not storage.exists(spark, erasure_account_path(data_dir)):
+        return loads
+    emptied = latest_loads(_emptied_loads(spark, data_dir)).toDF(*FILE, "emptied_at")
+    emptied = F.broadcast(emptied) if fits_broadcast(emptied) else emptied
+    marked = loads.join(emptied, list(FILE), "left")
+    return marked.where("emptied_at IS NULL OR load_timestamp > emptied_at").drop("emptied_at")
+
+
+def _emptied_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    account = spark.read.schema(ERASURE_ACCOUNT).parquet(erasure_account_path(data_dir))
+    return account.where("kept_rows = 0").select(*LOAD)
+
+
 def _require(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> None:
     missing = [name for name in names if not storage.exists(spark, table_path(data_dir, name))]
     if missing:

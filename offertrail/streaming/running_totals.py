@@ -10,10 +10,9 @@ from offertrail.functions.numbers import money
 from offertrail.operators.activity import as_counts, payment_totals, sum_counts
 from offertrail.operators.events import USER_OFFER, attributable, dated
 from offertrail.operators.frames import union_all
-from offertrail.operators.loads import stack_loads
 from offertrail.periods import HISTORY_DAYS, WEEK_DAYS
-from offertrail.schemas import LOAD_TABLES, PAYS
-from offertrail.sources.inputs import stream_input, stream_logs
+from offertrail.schemas import PAYS
+from offertrail.sources.inputs import stream_loads, stream_logs
 from offertrail.sources.tables import DELETED, UpsertTable
 from offertrail.storage import new_folder
 from offertrail.streaming.job import StreamJob, cached
@@ -64,7 +63,7 @@ def stream_corrected_spend(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily spend per offer right while reloaded files withdraw what they added before."""
-    loads = stack_loads({PAYS: stream_input(spark, data_dir, LOAD_TABLES[PAYS])})
+    loads = stream_loads(spark, data_dir, PAYS)
     return corrected_spend_job(loads, output_dir or new_folder(spark, "gold")).catch_up()
 
 

@@ -11,6 +11,7 @@ from offertrail.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SET
 from offertrail.plans.bronze.erasure import erase_dormant_users
 from offertrail.plans.silver.conform import silver_conform
 from offertrail.sources.files import write_parquet
+from offertrail.streaming.running_totals import stream_corrected_spend
 from tests.support import (
     bag,
     event,
@@ -49,6 +50,7 @@ def test_erased_rows_are_gone_and_replaced_loads_stay_replaced(spark, archive):
     assert bag(erase_dormant_users(spark, archive)) == bag(ACCOUNT)
     assert users_in_any_file(archive) == {1}
     assert silver_conform(spark, archive).select("log_name", "user_id").collect() == [("prints", 1)]
+    assert stream_corrected_spend(spark, archive).collect() == []
     before = file_states(archive)
     assert bag(erase_dormant_users(spark, archive)) == bag(ACCOUNT)
     assert file_states(archive) == before

@@ -17,7 +17,7 @@ from offertrail.plans.recurring import refresh_lake
 from offertrail.plans.silver.conform import silver_conform
 from offertrail.plans.silver.daily import read_wide_table
 from offertrail.sources.files import write_parquet
-from offertrail.sources.layers import table_paths
+from offertrail.sources.layers import read_layer, table_paths
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_definition,
@@ -170,8 +170,9 @@ def test_a_lake_of_csv_files_reports_from_its_wide_table(spark, landing, landed_
 def test_awkward_offers_survive_every_csv_hop(spark, tmp_path):
     offers = ["a\nb", "a\rb", "a\r\nb", " \t#", '\\"', "\x00\u2028/", "null"]
     prints = [("2020-11-20", 1, offer) for offer in offers] + [("2020-11-30", 1, "a")]
-    lines = delivery("d", prints, [("bad\nday", 1, "a")], [("2020-11-20", 1, "a\rb")])
+    lines = delivery("20201130", prints, [("bad\nday", 1, "a")], [("2020-11-20", 1, "a\rb")])
     entries = csv_lake_entries(spark, write_landing(tmp_path / "in", lines), f"{tmp_path}/lake")
+    assert read_layer(spark, f"{tmp_path}/lake/bronze")["taps"].first().day == "bad\nday"
     paid = {"a\rb": 1}
     assert bag(entries) == bag((1, one, 1, 0, *[paid.get(one, 0)] * 2) for one in offers)
 
