@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.llm.columns import text_or_empty
-from offertrail.llm.workers import ship_package
+from offertrail.llm.workers import prepare_workers
 from offertrail.operators.copies import count_copies, expand_copies
 
 BLOCK_BYTES = 4 << 20
@@ -38,7 +38,7 @@ class Blocks:
         Rows that also repeat their id cannot spread. If some would overfill a block, repeated rows
         are merged first, and ``copies`` says how many each stands for.
         """
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         identity = F.xxhash64("doc_id", "text")
         sizes = rows.groupBy(identity).agg(

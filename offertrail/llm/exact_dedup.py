@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from offertrail.llm.columns import once, salted_join, unused_name
 from offertrail.llm.ragged import Ragged
-from offertrail.llm.workers import ship_package
+from offertrail.llm.workers import prepare_workers
 from offertrail.operators.joins import lookup_join
 from offertrail.storage import materialize, materialize_measured
 
@@ -62,7 +62,7 @@ def fingerprints(
     """
     if not 0 < chunk_bytes <= _MAX_CHUNK_BYTES:
         raise ValueError(f"chunk_bytes must be between 1 and {_MAX_CHUNK_BYTES}")
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     keys = [name for name in texts.columns if name != "text"]
 
     @F.arrow_udf("array<bigint>")

@@ -21,7 +21,7 @@ from offertrail.llm.columns import uniform_draw, with_fields
 from offertrail.llm.features import SparseRows
 from offertrail.llm.ragged import Ragged
 from offertrail.llm.words import slices
-from offertrail.llm.workers import ship_package
+from offertrail.llm.workers import prepare_workers
 from offertrail.operators.ordering import top_rows
 from offertrail.storage import collect_bounded, freeze_partitions
 
@@ -100,7 +100,7 @@ def draw_sample(labelled: DataFrame, identity: str, n_columns: int, training: Tr
 
 def fit(sample: Sample, featurize: Featurizer, n_columns: int, training: Training) -> Fit:
     """Fit one weight per class and feature column to a sample whose rows have a ``text``."""
-    ship_package(sample.rows.sparkSession)
+    prepare_workers(sample.rows.sparkSession)
     n_shards = sample.max_rows // _SHARD_ROWS + 1
     placed = sample.rows.withColumn("position", F.xxhash64("*"))
     dealt = placed.repartitionById(n_shards, F.pmod("position", F.lit(n_shards)).cast("int"))

@@ -21,7 +21,7 @@ from offertrail.llm.calibration import fit_temperature, softmax
 from offertrail.llm.columns import text_or_empty, with_fields
 from offertrail.llm.features import SparseRows, character_ngrams
 from offertrail.llm.words import slices
-from offertrail.llm.workers import ship_package
+from offertrail.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 
@@ -64,7 +64,7 @@ def train_language_model(
 
     Repeated texts enter the sample once. With no usable row, the model knows no language.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(text_or_empty(), F.col("lang").cast("string")).toDF("text", "label")
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     n_columns = 1 << feature_bits
@@ -99,7 +99,7 @@ def drop_unidentified(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -25,9 +25,10 @@ from tokenizers import Tokenizer
 from offertrail import storage
 from offertrail.llm.ragged import Ragged
 from offertrail.llm.words import is_space
-from offertrail.llm.workers import ship_package
+from offertrail.llm.workers import BATCH_BYTES, prepare_workers
 
-SLICE_BYTES = 4 << 20
+# A little over half of an Arrow batch, so that a batch makes two slices and no crumb.
+SLICE_BYTES = BATCH_BYTES * 9 // 16
 
 # What a worker's cache may hold, which is about a million words.
 CACHE_BYTES = 40 << 20
@@ -55,7 +56,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     )
     if definition is None:
         raise FileNotFoundError(path)
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(definition)
 
 

@@ -30,7 +30,7 @@ from offertrail.llm.words import (
     window_hashes,
     window_starts,
 )
-from offertrail.llm.workers import ship_package
+from offertrail.llm.workers import prepare_workers
 
 WORD_ORDERS = (1, 2)
 CHARACTER_ORDERS = (1, 2, 3)
@@ -108,7 +108,7 @@ def with_quality(
     A null text is empty, and so fails. Every row is judged on its own, and an empty table gives
     no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(", ".join([*(f"{name} bigint" for name in MEASURES), "score double"]))

@@ -1,4 +1,4 @@
-"""Making this package importable in the Python workers of every executor."""
+"""Getting the executors' Python workers ready for the text operators."""
 
 from __future__ import annotations
 
@@ -12,26 +12,43 @@ from pyspark.sql import SparkSession
 import offertrail
 from offertrail import storage
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _lock = threading.Lock()
 _served_applications: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package's source to present and future executors, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in the workers, and keep their memory small.
+
+    Unless the session says otherwise, Arrow batches are limited to ``BATCH_BYTES``, since a batch
+    of texts is held several times over outside the heap. Arrow is also told to share the system's
+    allocator with NumPy, so that each can reuse what the other has freed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    context = spark.sparkContext
+    context.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    with _lock:
+        if context.applicationId not in _served_applications:
+            _ship_package(spark)
+            _served_applications.add(context.applicationId)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the package's source to present and future executors.
 
     Workers import it, rather than receive copies of single functions, so that their caches last
     from one task to the next. A package that came as an archive has been sent by ``--py-files``.
     """
     package = Path(offertrail.__file__).parent
-    context = spark.sparkContext
-    with _lock:
-        if context.applicationId in _served_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = storage.qualified(spark, f"{storage.new_folder(spark, package.name)}.zip")
-        storage.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-        _served_applications.add(context.applicationId)
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{storage.new_folder(spark, package.name)}.zip"
+    storage.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(storage.qualified(spark, path))
