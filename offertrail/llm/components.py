@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from offertrail.llm.columns import salted_join
 from offertrail.storage import materialize_measured
 
+# The edges are far fewer than the documents, and would otherwise be stored as many tiny files.
+EDGES_PER_FILE = 250_000
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of each node from which a smaller one can be reached.
 
-    ``links`` has ``left_id`` and ``right_id``, and should be stored, as it is read several times.
-    Edges point to the smaller node. In each step a node moves from its smallest parent on to that
-    parent's smallest parent, and its other parents are attached to its smallest one. Paths halve,
-    the number of edges never grows, and the steps end when only stars are left.
+    ``links`` has ``left_id`` and ``right_id``. Edges point to the smaller node. In each step a node
+    moves from its smallest parent on to that parent's smallest parent, and its other parents are
+    attached to its smallest one. Paths halve, the number of edges never grows, and the steps end
+    when only stars are left.
     """
-    edges = links.where("left_id != right_id").selectExpr(
+    directed = links.where("left_id != right_id").selectExpr(
         "greatest(left_id, right_id) AS node", "least(left_id, right_id) AS parent"
     )
+    edges, size = materialize_measured(directed.distinct(), edges=F.count("*"))
+    n_files = size["edges"] // EDGES_PER_FILE + 1
     while True:
         smallest = edges.groupBy("node").agg(F.min("parent").alias("parent"))
         questions = smallest.selectExpr("parent AS via", "node").unionByName(
@@ -30,7 +35,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             "node", "coalesce(further, via) AS parent", "further IS NOT NULL AS has_moved"
         )
         edges, step = materialize_measured(
-            moved.where("node != parent").hint("rebalance"), moves=F.count_if("has_moved")
+            moved.where("node != parent").repartition(n_files), moves=F.count_if("has_moved")
         )
         if not step["moves"]:
             return edges.selectExpr("node AS doc_id", "parent AS component_id")

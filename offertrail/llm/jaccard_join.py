@@ -37,7 +37,6 @@ from offertrail.llm.components import smallest_reachable
 from offertrail.llm.ragged import Ragged, offsets_of
 from offertrail.llm.signature_tree import DualTraversal, build_tree, leaves_of
 from offertrail.llm.words import Words, window_hashes
-from offertrail.operators.copies import expand_copies
 from offertrail.operators.joins import hot_key_join, lookup_join
 from offertrail.storage import materialize, materialize_measured
 
@@ -67,16 +66,19 @@ class JoinSettings:
 
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, and the smallest linked id as ``component_id``."""
-    sets = _shingle_sets(docs, settings)
+    blocks = Blocks.of(docs)
+    sets = _shingle_sets(blocks, settings)
     components = _components(sets, settings)
     labelled = sets.select("doc_id", "n_shingles", "copies").join(components, "doc_id", "left")
-    return expand_copies(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return blocks.restore_copies(labelled)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of its group."""
     key = unused_name(docs, "own_id")
-    followers = _components(_shingle_sets(docs, settings), settings).select("doc_id").toDF(key)
+    sets = _shingle_sets(Blocks.of(docs), settings)
+    followers = _components(sets, settings).select("doc_id").toDF(key)
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
     return lookup_join(keyed, followers, [key], "anti").drop(key)
 
@@ -90,7 +92,7 @@ def similar_pairs(
     representative as ``left_id`` and the copy as ``right_id``. A group of near copies has
     quadratically many links; :func:`near_duplicate_groups` does not pay for them.
     """
-    representatives, copies = _collapse_equal_sets(_shingle_sets(docs, settings))
+    representatives, copies = _collapse_equal_sets(_shingle_sets(Blocks.of(docs), settings))
     members = _bucket_members(representatives, settings)
     members = members.withColumns({"component_id": F.col("doc_id"), "in_main": F.lit(False)})
     links = _traverse(_tile_pairs(members, settings), representatives, settings, spanning=False)
@@ -128,13 +130,11 @@ def _components(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _joined_up(known: DataFrame, found: DataFrame) -> DataFrame:
-    links = known.unionByName(found.select("left_id", "right_id"))
-    return smallest_reachable(materialize(links.distinct()))
+    return smallest_reachable(known.unionByName(found.select("left_id", "right_id")))
 
 
-def _shingle_sets(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _shingle_sets(blocks: Blocks, settings: JoinSettings) -> DataFrame:
     """Each row's set size, and if it could have a partner, a digest and its repeated shingles."""
-    blocks = Blocks.of(docs)
     n_shards = blocks.n_shards
     estimates = count_min.merged_estimates(
         blocks, lambda block: _shingles(block["text"], settings.shingle_words).values
