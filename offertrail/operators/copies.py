@@ -19,9 +19,11 @@ def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
 
-def expand_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
+def expand_copies(rows: DataFrame, copies: str = "copies", number: str | None = None) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, and drop that column.
 
+    ``number`` names a further column that counts through the copies of each row, from 0.
+
     Small counts are expanded where they are. A large one is cut into pieces, which are spread
     over all tasks before any row is repeated. Neither the number of pieces nor their size grows
     faster than its square root. The two branches share the shuffle that ``rows`` came from.
@@ -34,11 +36,12 @@ def expand_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
         .withColumn(copies, F.expr(f"least({piece_rows}, {copies} - piece_start)"))
         # A fixed count, because adaptive execution would merge pieces for being small in bytes.
         .repartition(shuffle_partitions(rows.sparkSession), *columns, "piece_start")
-        .drop("piece_start")
     )
+    numbering = [f"piece_start + in_piece AS {number}"] if number else []
     return (
         rows.where(f"{copies} BETWEEN 1 AND {MIN_PIECE_ROWS}")
+        .selectExpr("*", "0L AS piece_start")
         .unionByName(pieces)
-        .selectExpr("*", f"explode(array_repeat(0, int({copies})))")
-        .selectExpr(*columns)
+        .selectExpr("*", f"explode(sequence(0, int({copies}) - 1)) AS in_piece")
+        .selectExpr(*columns, *numbering)
     )

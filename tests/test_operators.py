@@ -32,6 +32,13 @@ def test_a_huge_count_is_expanded_by_all_tasks(spark):
     assert max(per_task) < 1.25 * 1_000_003 / 4
 
 
+def test_copies_are_numbered_through_all_their_pieces(spark):
+    counts = {"hot": 1000, "whole piece": 256, "one more": 257, None: 1, "gone": 0}
+    counted = frame(spark, key=list(counts), copies=list(counts.values()))
+    expected = [(key, number) for key, count in counts.items() for number in range(count)]
+    assert bag(expand_copies(counted, number="copy")) == bag(expected)
+
+
 @pytest.mark.parametrize("limit", [10, 100], ids=["hot keys salted", "hot keys broadcast"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_too_large_to_broadcast_gives_the_plain_join(spark, settings, how, limit):
