@@ -105,9 +105,11 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with its text."""
-    marked = exact_dedup.mark_exact_duplicates(read_table(spark, data_dir).select("doc_id", "text"))
+    # The digest comes first, so that the join with the verdicts does not have to carry the text.
     digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("text_sha256")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    docs = read_table(spark, data_dir).select("doc_id", "text", digest)
+    marked = exact_dedup.mark_exact_duplicates(docs)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.support import (
     odd_rows,
     write_documents,
 )
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def test_sample_matches_the_definition(spark, sample_dir):
@@ -29,6 +29,12 @@ def test_odd_rows_huge_texts_and_a_hot_group(spark, settings, tmp_path):
     assert bag(jobs.exact_duplicate_report(spark, data)) == bag(expected)
 
 
+def test_the_report_takes_no_text_into_its_last_join(spark, sample_dir):
+    plan = plan_of(jobs.exact_duplicate_report(spark, sample_dir))
+    above, _, below = plan.partition("Join")
+    assert "text#" not in above and "sha2" in below
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 4096])
 def test_fingerprints_compose_whatever_the_chunks(spark, chunk_bytes):
     texts = ["", "a", "a\x00", "chunks may end inside 乗 or 🎁" * 5]
