@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.operators.copies import count_copies, expand_copies
+from offertrail.operators.joins import measured
 from offertrail.session import shuffle_partitions
 
 
@@ -65,6 +67,22 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def told_apart(rows: DataFrame, identity: str) -> DataFrame:
+    """Give rows that share the hash in column ``identity`` a hash each, the same in every run.
+
+    The new hash is that of a row's content and its number among equal rows. Those are numbered
+    from their count, so no task gathers them. All other rows keep their hash.
+    """
+    shared = measured(count_copies(rows.select(identity)).where("copies > 1").drop("copies"))
+    if shared.rows.isEmpty():
+        return rows
+    sharing = shared.join(rows, [identity], "semi").select(F.struct("*").alias("row"))
+    numbered = expand_copies(count_copies(sharing), number="copy")
+    rehashed = F.col("row").withField(identity, F.xxhash64(F.col("row").cast("string"), "copy"))
+    apart = numbered.select(rehashed.alias("row")).select("row.*")
+    return shared.join(rows, [identity], "anti").unionByName(apart)
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.functions.constants import constant
-from offertrail.llm.columns import bind, running, uniform_draw
+from offertrail.llm.columns import bind, running, told_apart, uniform_draw
 from offertrail.operators.joins import lookup_join
 from offertrail.session import shuffle_partitions
 from offertrail.storage import materialize_measured
@@ -46,8 +46,9 @@ def mix_sources(
 
     Every copy has the input's columns. ``with_details`` adds, replacing any of the same names, its
     source's ``target_weight`` and repetition ``rate``, its number ``copy`` from 0, and the
-    ``shuffle_key`` by which the result is sorted. Rows with the same id and text draw the same
-    count. An empty table, or one with no weighted source, gives no rows.
+    ``shuffle_key`` by which the result is sorted. Rows that are repeated, share an id or have none
+    each draw their own count and places, so even a huge group of them neither skews the shares nor
+    fills one task. An empty table, or one with no weighted source, gives no rows.
     """
     if epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("Epochs and weights cannot be negative")
@@ -59,8 +60,8 @@ def mix_sources(
 
     # The caller's columns travel under numbers, so that no name of theirs can clash.
     numbered = [f"column_{place}" for place in range(len(docs.columns))]
-    rows = docs.select("*", source, F.xxhash64("doc_id", "text", F.lit(seed)))
-    rows = rows.toDF(*numbered, "source", "identity")
+    rows = docs.select("*", source, F.xxhash64("doc_id", F.lit(seed)))
+    rows = told_apart(rows.toDF(*numbered, "source", "identity"), "identity")
     drawn = lookup_join(rows, plans, ["source"]).withColumn(
         "copies", poisson_quantile(F.col("fewest"), F.col("cumulative"), uniform_draw("identity"))
     )

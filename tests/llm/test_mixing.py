@@ -66,6 +66,19 @@ def test_a_tiny_source_with_a_large_weight_is_repeated_in_full(spark):
     assert count == distinct == last + 1 == pytest.approx(50_000, rel=0.02)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_row_repeated_very_often_keeps_its_share_and_spreads(spark, settings, broadcast_bytes):
+    settings(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    rows = [(0, "text", "en", "echo")] * 3000 + [(n, "text", "en", "rest") for n in range(1, 6001)]
+    docs = documents(spark, rows).withColumn("tags", F.create_map("lang", "source"))
+    weights = {"echo": 1, "rest": 1}
+    mixed = mix_sources(docs, weights).collect()
+    for half in (mixed[:4000], mixed[-4000:]):
+        assert Counter(row.source for row in half)["echo"] == pytest.approx(2000, rel=0.08)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed) == pytest.approx(9000, rel=0.05)
+    assert mix_sources(docs.repartition(7, "doc_id"), weights).collect() == mixed
+
+
 def test_odd_rows_come_out_unchanged(spark):
     docs = documents(spark, odd_rows())
     mixed = mix_sources(docs, epochs=15, with_details=False)
