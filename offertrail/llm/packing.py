@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offertrail.functions.constants import constant
-from offertrail.llm.columns import text_or_empty
+from offertrail.llm.columns import text_or_empty, told_apart
 from offertrail.llm.packing_plan import N_GROUPS, Run, plan_sequences
 from offertrail.llm.pretokens import SLICE_BYTES, broadcast_tokenizer, encoder_of
 from offertrail.llm.ragged import Ragged, offsets_of, ranges
@@ -66,7 +66,8 @@ def pack_pieces(
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns
     are carried along. Sequences are numbered from 0 and filled from offset 0 without gaps. Ties
-    in length are settled by id, and repeated rows each get a place. No pieces give no rows.
+    in length are settled by a hash, the same in every run. Repeated rows each get a place and a
+    hash of their own, which scatters the copies of a document. No pieces give no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -128,17 +129,15 @@ def _ranked_within_length(
     """
     lengths = range(max(histogram, default=0) + 1)
     salts = constant([histogram.get(one, 0) // salt_rows + 1 for one in lengths], "array<bigint>")
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.get(salts, F.col("length").cast("int")))
-    salted = pieces.select(F.struct("*").alias("row"), "length", salt.alias("salt"))
+    identity = F.xxhash64("doc_id", "piece").alias("identity")
+    rows = told_apart(pieces.select(F.struct("*").alias("row"), "length", identity), "identity")
+    salted = rows.withColumn("salt", F.pmod("identity", F.get(salts, F.col("length").cast("int"))))
     up_to_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     counts = salted.groupBy("length", "salt").count()
     earlier = counts.select("length", "salt", (up_to_salt - F.col("count")).alias("earlier"))
-    in_salt = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece", "tie")
-    return (
-        salted.withColumn("tie", F.xxhash64("row"))
-        .join(earlier, ["length", "salt"])
-        .withColumn("rank", F.col("earlier") + F.row_number().over(in_salt) - 1)
-    )
+    in_salt = Window.partitionBy("length", "salt").orderBy("identity", "row.doc_id", "row.piece")
+    rank = F.col("earlier") + F.row_number().over(in_salt) - 1
+    return salted.join(earlier, ["length", "salt"]).withColumn("rank", rank)
 
 
 def _places(spark: SparkSession, runs: list[Run]) -> DataFrame:

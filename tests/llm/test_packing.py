@@ -67,6 +67,22 @@ def test_pieces_keep_their_other_columns(spark):
     assert bag(packed.drop("sequence_id", "offset")) == bag(pieces.drop("offset"))
 
 
+def test_copies_of_a_document_are_scattered_alike_in_every_run(spark):
+    pieces = spark.range(4000).selectExpr("id DIV 4 AS doc_id", "0 AS piece", "2 AS length")
+    packed = packing.pack_pieces(pieces, 8).collect()
+    assert count_valid_sequences(packed, 8) == 1000
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) > 3950
+    assert bag(packing.pack_pieces(pieces.repartition(7), 8)) == bag(packed)
+
+
+def test_a_piece_repeated_very_often_is_placed_in_full(spark):
+    pieces = spark.range(9000).selectExpr("least(id, 6000) AS doc_id", "0 AS piece", "1 AS length")
+    packed = packing.pack_pieces(pieces, 9).collect()
+    assert count_valid_sequences(packed, 9) == 1000
+    assert bag(row[:3] for row in packed) == bag(pieces)
+    assert len({row.sequence_id for row in packed if row.doc_id == 6000}) > 900
+
+
 def test_pieces_that_cannot_be_placed_are_an_error(spark):
     pieces = pa.table({"doc_id": [1, 2, 3], "piece": [0, 0, 0], "length": [8, 9, None]})
     with pytest.raises(ValueError, match="2 pieces have no length between 1 and 8"):
