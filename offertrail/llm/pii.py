@@ -1,14 +1,14 @@
 """Finding personal data, and the terms that would give it away, with built-in functions alone.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers.
-Replacing those is not enough when a term nearby, such as a rare name, points to the same person.
+Replacing those is not enough when another term, such as a rare name, points to the same person.
 Following Sanchez and Batet's C-sanitisation (2016), a term ``t`` discloses the share
 
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log(p(c))
 
 of the information in an entity ``c``. The probabilities are shares of all documents, and ``t``
-co-occurs with ``c`` if it stands near it. A term that occurs only beside one entity discloses all
-of it, and a common word next to nothing.
+co-occurs with ``c`` in every document that holds both, however far apart. A term that occurs only
+together with one entity discloses all of it, and a common word next to nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offertrail.llm.columns import bind, once, salted_join, text_or_empty, unused_name
-from offertrail.llm.spans import find_matches, rewrite, with_cutter
+from offertrail.llm.spans import find_matches, rewrite
 from offertrail.operators.joins import lookup_join
 from offertrail.storage import materialize
 
@@ -35,11 +35,10 @@ _SPANS = "array<struct<start: int, end: int, kind: string, value: string, disclo
 
 @dataclass(frozen=True)
 class Policy:
-    """From which disclosure a term is generalised or removed, and how near it must stand."""
+    """From which disclosure a term is generalised, and from which it is removed."""
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    context_chars: int = 80
 
 
 class Detector(NamedTuple):
@@ -93,7 +92,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has ``start`` and ``end`` in code points, a ``kind``, its ``value``, and for a term its
     ``disclosure``. Spans are listed by kind as in ``DETECTORS``, terms last, and then by start.
     Entities become ``[EMAIL]`` and so on. A revealing term is treated wherever it occurs in a
-    document in which it stands near its entity: it is generalised to ``[NUMBER]``, ``[CODE]``,
+    document that also holds its entity: it is generalised to ``[NUMBER]``, ``[CODE]``,
     ``[NAME]`` or ``[WORD]``, or above the higher threshold removed.
 
     A document without an entity is never changed. A null text is empty. Repeated rows all count
@@ -126,27 +125,29 @@ def entity_spans(text: Column) -> Column:
 
 def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     """For each ``document`` that has any, the disclosure of its revealing terms, by bucket."""
+    n_rows = texts.count()
     # Repeated rows have the same ``document`` key, so they are counted by a stored number.
     numbered = texts.withColumn("row_no", F.monotonically_increasing_id())
-    found = F.inline(_mentions(F.col("text"), policy.context_chars))
-    mentions = materialize(numbered.select("document", "row_no", found))
-    near = mentions.withColumn("term", F.explode("context")).drop("context")
-    near = materialize(near.distinct())
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
-    all_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    with_term = texts.select(F.explode(all_terms).alias("term")).groupBy("term")
-    with_term = with_term.agg(F.count("*").alias("n_term"))
-
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = materialize(salted_join(pairs, with_term, ["term"], "entity"))
-    pairs = salted_join(pairs, with_entity, ["entity"], "term")
-    information = F.log(texts.count() / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_both") / F.greatest("n_term", "n_both"))
-    # An entity that every document has carries no information, and nothing discloses it.
-    scored = pairs.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
-    risky = scored.where(F.col("disclosure") >= policy.generalise_from)
+    held = materialize(numbered.select("document", "row_no", F.inline(_contents(F.col("text")))))
+    mentions = held.select("row_no", F.explode("entities").alias("entity"))
+    entities = salted_join(mentions, _representatives(mentions), ["entity"], "row_no")
 
-    per_term = salted_join(near, risky, ["entity", "term"], "document").groupBy("document", "term")
+    in_texts = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+    with_term = in_texts.union(held.select(F.explode("attached"))).groupBy("term")
+    with_term = with_term.agg(F.count("*").alias("n_term"))
+    terms = held.withColumn("term", F.explode(F.concat("terms", "attached")))
+    terms = terms.select("document", "row_no", "term")
+    terms = materialize(salted_join(terms, with_term, ["term"], "row_no"))
+
+    # A pair occurs at most as often as its rarer half. If even that is harmless, it needs no count.
+    could_reveal = _disclosure(F.least("n_entity", "n_term"), n_rows) >= policy.generalise_from
+    pairs = salted_join(terms, entities, ["row_no"], "term").where(could_reveal)
+    pairs = materialize(pairs.drop("row_no"))
+    scored = pairs.groupBy("entity", "term", "n_entity", "n_term")
+    scored = scored.agg(_disclosure(F.count("*"), n_rows).alias("disclosure"))
+    risky = scored.where(F.col("disclosure") >= policy.generalise_from).drop("n_entity", "n_term")
+
+    per_term = salted_join(pairs, risky, ["entity", "term"], "document").groupBy("document", "term")
     return (
         per_term.agg(F.max("disclosure").alias("disclosure"))
         .repartition("document")
@@ -157,39 +158,64 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def _representatives(mentions: DataFrame) -> DataFrame:
+    """One ``entity`` for all that occur in the same rows, and the number of those, ``n_entity``.
+
+    Every term discloses as much of one of them as of the others, so the terms of a directory need
+    not be paired with each of its addresses. Sets of rows are compared by a 128-bit fingerprint.
+    """
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), "row_no")) for half in ("high", "low")}
+    fingerprint = [value.alias(half) for half, value in halves.items()]
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), *fingerprint)
+    return counted.groupBy("n_entity", *halves).agg(F.min("entity").alias("entity")).drop(*halves)
+
+
+def _disclosure(n_both: Column, n_rows: int) -> Column:
+    """The share of an entity that a term discloses, if ``n_both`` of ``n_rows`` rows hold both."""
+    information = F.log(n_rows / F.col("n_entity"))
+    # An entity that every document has carries no information, and nothing discloses it.
+    return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
+
 def _bucket(term: Column) -> Column:
     """Spark searches a map from its start, so the many terms of a directory need two levels."""
     return F.pmod(F.hash(term), F.lit(_TERM_BUCKETS))
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """Each entity of a text, with the terms that lie wholly within ``reach`` characters of it."""
-    # The window is one character wider on both sides, and a term that touches its edge is cut off.
-    inner_term = f"(?<!^)(?<!{_TERM_CHARACTER}){_TERM}+(?!\\z)"
-    margin = F.lit(" " * (reach + 1))
+def _contents(text: Column) -> Column:
+    """One record of a text's distinct ``entities`` and ``terms``, or none if it has no entity.
 
-    def mention(span: Column, window: Column) -> Column:
+    ``attached`` has the terms that only show once the entities are gone, as in ``host10.0.0.1``.
+    """
+
+    def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
         value = F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
-        context = F.regexp_extract_all(F.lower(window), F.lit(inner_term), 0)
-        # Only a hash of the entity reaches the intermediate tables.
-        return F.struct(F.xxhash64(span["kind"], value).alias("entity"), context.alias("context"))
+        return F.xxhash64(span["kind"], value)
 
-    def of_spans(spans: Column) -> Column:
-        mentions = with_cutter(
-            F.concat(margin, _blanked(text, spans), margin),
-            lambda cut: F.transform(
-                spans, lambda span: mention(span, cut(span["start"], span["end"] + 2 * reach + 2))
-            ),
+    def record(spans: Column, terms: Column) -> Column:
+        return F.struct(
+            F.array_distinct(F.transform(spans, entity)).alias("entities"),
+            terms.alias("terms"),
+            F.array_except(_distinct_terms(_blanked(text, spans)), terms).alias("attached"),
         )
-        return F.when(F.size(spans) > 0, mentions)
+
+    def of_spans(spans: Column) -> Column:
+        contents = bind(_distinct_terms(text), lambda terms: record(spans, terms))
+        return F.when(F.size(spans) > 0, F.array(contents))
 
     return bind(entity_spans(text), of_spans)
 
 
+def _distinct_terms(text: Column) -> Column:
+    """Terms are hashed like entities, so that no part of one reaches the intermediate tables."""
+    terms = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+
+
 def _all_spans(text: Column, revealing: Column) -> Column:
     def as_span(match: Column) -> Column:
-        term = F.lower(match["value"])
+        term = F.xxhash64(F.lower(match["value"]))
         return _span(match, TERM_KIND, revealing[_bucket(term)][term])
 
     def with_terms(entities: Column) -> Column:

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -82,17 +84,60 @@ def test_terms_are_removed_generalised_or_left_by_what_they_disclose(spark):
     exposed = f"🎁 Write to Zorblat in Quillhaven, zb@mail.example{far} zorblat loves quibs"
     texts = [exposed, "Quillhaven is a town", *["write to us in time and"] * 98]
     result = {row.doc_id: row for row in pii.sanitise(documents(spark, enumerate(texts))).collect()}
-    assert result[0].sanitised_text == f"🎁 Write to  in [NAME], [EMAIL]{far}  loves quibs"
+    assert result[0].sanitised_text == f"🎁 Write to  in [NAME], [EMAIL]{far}   "
     assert [(exposed[span.start : span.end], span.disclosure) for span in result[0].spans] == [
         ("zb@mail.example", None),
         ("Zorblat", 1),
         ("Quillhaven", pytest.approx(math.log(100 / 2) / math.log(100))),
         ("zorblat", 1),
+        ("loves", 1),
+        ("quibs", 1),
     ]
     assert all(row.sanitised_text == row.text for row in result.values() if row.doc_id)
     assert {row.own_text for row in result.values()} == {"theirs"}
 
 
+def test_a_term_is_treated_however_far_it_stands_from_its_entity(spark):
+    # These letters are made up for the test.
+    body = " and" * 500
+    texts = [f"Zorblat{body} zb@mail.example", "Quib q@mail.example", f"Quib{body} q@mail.example"]
+    texts += ["Vexhost10.0.0.1", *["and"] * 96]
+    result = pii.sanitise(documents(spark, enumerate(texts))).select("sanitised_text")
+    assert bag(result) == {(f"{body} [EMAIL]",): 2, (" [EMAIL]",): 1, ("[IP]",): 1, ("and",): 96}
+
+
+def test_disclosures_equal_a_plain_count_of_all_pairs(spark):
+    # These words and addresses are made up for the test.
+    draw = random.Random(2)
+    texts = []
+    for _ in range(300):
+        words = [f"w{int(draw.paretovariate(0.5))}" for _ in range(60)]
+        people = draw.sample(range(40), draw.choice([0, 0, 1, 3]))
+        names = [f"n{person}" for person in people if draw.random() < 0.7]
+        addresses = [f"n{person}@{host}.example" for person in people for host in "ab"]
+        texts.append(" ".join(names + words + addresses))
+    texts += texts[:40]
+    entities = [set(re.findall(r"\S+@\S+", text)) for text in texts]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    count = Counter(one for own in entities + terms for one in own)
+    count.update(pair for own in zip(entities, terms) for pair in product(*own))
+
+    def disclosure(entity, term):
+        information = math.log(len(texts) / count[entity])
+        return (information + math.log(count[entity, term] / count[term])) / information
+
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        for word in re.finditer(r"(?<!\S)\w+(?!\S)", text):
+            most = max((disclosure(entity, word[0]) for entity in entities[doc_id]), default=0)
+            if most >= pii.Policy().generalise_from:
+                expected[doc_id, word.start()] = most
+    spans = pii.sanitise(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(spans)")
+    found = {(s.doc_id, s.start): s.disclosure for s in spans.where("kind = 'term'").collect()}
+    assert min(expected.values()) < max(expected.values())
+    assert found == pytest.approx(expected)
+
+
 def test_repeating_a_row_does_not_hide_what_its_terms_disclose(spark):
     docs = documents(spark, [(1, "Zorblat: zb@mail.example")] * 30 + [(2, "other")] * 70)
     result = pii.sanitise(docs).select("sanitised_text")
