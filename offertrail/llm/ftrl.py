@@ -81,20 +81,25 @@ def draw_sample(labelled: DataFrame, identity: str, n_columns: int, training: Tr
     """Up to an equal share of ``max_examples`` distinct rows for each text ``label``.
 
     Rows are chosen by a hash of their ``identity`` column, and thinned before they are shuffled.
+    Copies count towards the size of their class, but have no bearing on which rows are chosen.
     """
-    counts = labelled.groupBy("label").count()
+    counts = labelled.groupBy("label").agg(F.count("*"), F.count_distinct(F.xxhash64(identity)))
     what = f"labels for {n_columns} feature columns; use fewer feature bits"
-    sizes = dict(sorted(collect_bounded(counts, MAX_WEIGHTS // n_columns, what)))
+    counted = sorted(collect_bounded(counts, MAX_WEIGHTS // n_columns, what))
+    sizes = {label: size for label, size, _ in counted}
+    distinct_sizes = [size for _, _, size in counted]
     quota = max(1, training.max_examples // max(1, len(sizes)))
     class_no = F.array_position(constant(list(sizes), "array<string>"), F.col("label")) - 1
-    rates = constant([quota / size for size in sizes.values()], "array<double>")
+    # Thinning leaves many standard deviations more than the quota, so the ranking sets the bound.
+    ample = quota + 8 * quota**0.5 + 32
+    rates = constant([ample / size for size in distinct_sizes], "array<double>")
     drawn = labelled.select(
         identity, class_no.cast("int").alias("class_no"), uniform_draw(identity).alias("draw")
     )
     thinned = drawn.where(F.col("draw") < F.get(rates, "class_no")).distinct()
     ranked = top_rows(thinned, ["class_no"], ["draw"], quota, "rank")
     rows = ranked.withColumn("for_calibration", F.col("rank") % CALIBRATION_EVERY == 0)
-    max_rows = sum(min(size, quota) for size in sizes.values())
+    max_rows = sum(min(size, quota) for size in distinct_sizes)
     return Sample(rows.drop("rank", "draw"), list(sizes), np.array(list(sizes.values())), max_rows)
 
 

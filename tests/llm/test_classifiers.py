@@ -99,6 +99,15 @@ def test_the_sample_is_bounded_distinct_and_keeps_rare_classes(spark):
     assert ("only", sample.classes.index("rare"), False) in drawn
 
 
+@pytest.mark.parametrize("n_texts", [40, 1000])
+def test_copies_do_not_shrink_the_sample(spark, n_texts):
+    text = f"concat('text ', least(id, {n_texts - 1})) AS text"
+    labelled = spark.range(100_000).selectExpr(text, "'a' AS label")
+    sample = ftrl.draw_sample(labelled, "text", 16, ftrl.Training(max_examples=100))
+    assert sample.rows.count() == sample.max_rows == min(n_texts, 100)
+    assert list(sample.class_sizes) == [100_000]
+
+
 def test_ngrams_are_counted_within_their_own_text():
     texts = ["abab", "", "é", "乗🎁乗🎁乗"]
     rows = features.character_ngrams(pa.array(texts), (1, 3), 20)
