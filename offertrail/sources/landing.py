@@ -6,6 +6,11 @@ or without a carriage return before it; a carriage return elsewhere is part of t
 
 Large files are read in blocks by many tasks. A line's number is its place in its block plus the
 lines of the blocks before, so numbering needs no shuffle of the text.
+
+So that many tasks can write it too, a file may land as a folder of its name, as Spark's text writer
+makes it when partitioning by ``part``: ``pays.csv/part=0/part-*``, ``pays.csv/part=1/part-*`` and
+so on. Each part is one file of whole lines, and the parts, in the order of their numbers from 0,
+are read as one file with one header. Any other subfolder is passed over.
 """
 
 from __future__ import annotations
@@ -33,6 +38,10 @@ _COPY_PREFIX = "c"
 # The scheme and any host at the start of a file's URI.
 _URI_START = r"\A[^/]*+(?://[^/]*+)?+"
 
+# What follows a file's name in the path of one of its parts, and the room that a part has.
+_PART = r"/part=([0-9]++)/part-[^/]++\z"
+_PART_BYTES = 1 << 40
+
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """``delivery`` and ``file_name`` of every file, subfolders included, without opening any."""
@@ -40,10 +49,12 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
         return no_rows(spark, SCHEMAS[LANDING_LINES]).select(*LANDING_FILE)
     place = rf"{_URI_START}(?:/([^/]+)){{{storage.path_depth(spark, landing)}}}/(.+)"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
-    return files.where(F.col("_metadata.file_path").rlike(place)).select(
-        _decoded(F.regexp_extract("_metadata.file_path", place, 1)).alias("delivery"),
-        _decoded(F.regexp_extract("_metadata.file_path", place, 2)).alias("file_name"),
+    uri = F.regexp_replace("_metadata.file_path", _PART, "")
+    listed = files.where(uri.rlike(place)).select(
+        _decoded(F.regexp_extract(uri, place, 1)).alias("delivery"),
+        _decoded(F.regexp_extract(uri, place, 2)).alias("file_name"),
     )
+    return listed.distinct()
 
 
 def routed_paths(spark: SparkSession, landing: str) -> list[str]:
@@ -51,6 +62,11 @@ def routed_paths(spark: SparkSession, landing: str) -> list[str]:
     return storage.matching_paths(spark, f"{landing}/{_ROUTED_FILES}")
 
 
+def is_landing_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a plain file, or the folder of a file's parts."""
+    return storage.is_file(spark, path) or storage.exists(spark, f"{path}/part=0")
+
+
 def has_landing_lines(spark: SparkSession, landing: str) -> bool:
     """Whether there is anything for :func:`read_blocks` to read."""
     return storage.has_content(spark, f"{landing}/{_ROUTED_FILES}")
@@ -90,12 +106,12 @@ def read_landing_records(spark: SparkSession, landing: str) -> DataFrame:
 def read_blocks(spark: SparkSession, landing: str) -> DataFrame:
     """``delivery, file_name, block, line_text`` of the files that :func:`routed_paths` lists.
 
-    ``block`` is the byte at which the line's block starts. A filter on any of the first three
-    columns skips whole files or blocks.
+    ``block`` is the byte at which the line's block starts, counting a tebibyte for each earlier
+    part. A filter on any of the first three columns skips whole files or blocks.
     """
     lines = _lines_by_block(spark, landing).where(~F.col("file_name").rlike("^[._]"))
     hidden = storage.matching_paths(spark, f"{landing}/{_HIDDEN_FILES}")
-    hidden = [path for path in hidden if storage.is_file(spark, path)]
+    hidden = [path for path in hidden if is_landing_file(spark, path)]
     if not hidden:
         return lines
     copies = storage.new_folder(spark, "hidden-landing")
@@ -130,15 +146,22 @@ def block_shifts(lines: DataFrame, *measures: Column) -> DataFrame:
 
 
 def _lines_by_block(spark: SparkSession, landing: str) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    outside_subfolders = rf"{_URI_START}(?:/[^/]++){{{storage.path_depth(spark, landing) + 1}}}\z"
+    path = F.col("_metadata.file_path")
+    depth = storage.path_depth(spark, landing) + 1
+    uri = F.regexp_extract(path, rf"{_URI_START}(?:/[^/]++){{{depth}}}", 0)
+    readable = rf"{_URI_START}(?:/[^/]++){{{depth}}}(?<=\.{JSON}|\.{CSV})(?:\z|{_PART})"
+    # A plain file has no number, which makes it part 0.
+    part = F.concat(F.lit("0"), F.regexp_extract(path, readable, 1))
     text = spark.read.text(
-        landing, lineSep="\n", pathGlobFilter=_ROUTED_FILES, recursiveFileLookup=True
+        landing,
+        lineSep="\n",
+        pathGlobFilter=f"{{{_ROUTED_FILES},part-*}}",
+        recursiveFileLookup=True,
     )
-    return text.where(uri.rlike(outside_subfolders)).select(
+    return text.where(path.rlike(readable)).select(
         _decoded(F.substring_index(F.substring_index(uri, "/", -2), "/", 1)).alias("delivery"),
         _decoded(F.substring_index(uri, "/", -1)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+        (part.cast("long") * _PART_BYTES + F.col("_metadata.file_block_start")).alias("block"),
         F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
 
