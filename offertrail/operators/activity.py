@@ -15,6 +15,7 @@ from offertrail.functions.events import flag
 from offertrail.functions.numbers import money, or_zero
 from offertrail.operators.copies import expand_copies
 from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, dated, is_attributable, is_log
+from offertrail.operators.spreading import add_up, spread
 from offertrail.periods import HISTORY_DAYS, Period
 from offertrail.schemas import PAYS, PRINTS, TAPS
 
@@ -39,7 +40,7 @@ def as_counts(events: DataFrame) -> DataFrame:
 
 def sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
     """The four ``COUNTS`` per ``keys``. ``pay_sum`` is null where no payment has a total."""
-    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in COUNTS])
+    return add_up(counts, keys, COUNTS, USER_OFFER if set(USER_OFFER) <= set(keys) else ())
 
 
 def daily_counts(events: DataFrame, *, by_position: bool = False) -> DataFrame:
@@ -55,8 +56,9 @@ def daily_activity(events: DataFrame, *, by_position: bool = False) -> DataFrame
     """
     taps = over_days("sum(tap_count)", 0, 0) if by_position else F.col("tap_count")
     clicks = F.when((taps > 0) & is_attributable(), F.col("views")).otherwise(0)
+    counts = daily_counts(events, by_position=by_position)
     return (
-        daily_counts(events, by_position=by_position)
+        (spread(counts, *USER_OFFER) if by_position else counts)
         .withColumn("clicks", clicks)
         .where((F.col("views") > 0) | (F.col("pay_count") > 0))
         .drop("tap_count")
@@ -109,7 +111,7 @@ def with_trailing_totals(daily: DataFrame, history_days: int = HISTORY_DAYS) ->
         for measure in MEASURES
     )
     totals = [or_zero(views), or_zero(clicks), or_zero(pays), money(amount)]
-    return daily.withColumns(dict(zip(FEATURES, totals)))
+    return spread(daily, *USER_OFFER).withColumns(dict(zip(FEATURES, totals)))
 
 
 def featured_prints(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offertrail.operators.spreading import add_up
 from offertrail.session import shuffle_partitions
 
 MIN_PIECE_ROWS = 256
@@ -16,7 +17,7 @@ MIN_PIECE_ROWS = 256
 
 def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """One row for each distinct row, with the number of its occurrences."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
+    return add_up(rows.withColumn(copies, F.lit(1)), rows.columns, [copies])
 
 
 def expand_copies(rows: DataFrame, copies: str = "copies", number: str | None = None) -> DataFrame:

@@ -72,6 +72,7 @@ def hot_key_join(
     how: str = "inner",
     *,
     frequencies: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored lookup of any size, whose keys have the same types.
 
@@ -79,6 +80,7 @@ def hot_key_join(
     broadcast to them, or joined by salt if even they are too large. All other rows are shuffled,
     and none of their keys can hold more than one row in ``MAX_HOT_KEYS`` unless it is small
     anyway. A caller that already has the ``count`` of each key passes it as ``frequencies``.
+    ``tasks`` fixes the size of the shuffle, which is otherwise left to the session.
     """
     keys = list(keys)
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -87,14 +89,22 @@ def hot_key_join(
     frequent = frequencies.where(F.col("count") >= hot_key_rows(rows)).orderBy(F.desc("count"))
     hot = frequent.selectExpr(key_hash).take(MAX_HOT_KEYS)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return _join_by_shuffle(rows, lookup, keys, how, tasks)
     is_hot = is_among(key_hash, [key[0] for key in hot])
     hot_rows, hot_lookup = rows.where(is_hot), lookup.where(is_hot)
     if fits_broadcast(hot_lookup):
         hot_part = hot_rows.join(F.broadcast(hot_lookup), keys, how)
     else:
         hot_part = _join_by_salt(hot_rows, hot_lookup, keys, how)
-    return hot_part.unionByName(rows.where(~is_hot).join(lookup, keys, how))
+    return hot_part.unionByName(_join_by_shuffle(rows.where(~is_hot), lookup, keys, how, tasks))
+
+
+def _join_by_shuffle(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    return rows.join(lookup, keys, how)
 
 
 def _join_by_salt(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.numbers import money, or_zero
 from offertrail.operators.activity import FEATURES, MEASURES, by_day, daily_activity
-from offertrail.operators.events import attributable, dated, find_calendar
+from offertrail.operators.events import USER_OFFER, attributable, dated, find_calendar
+from offertrail.operators.spreading import spread
 from offertrail.periods import HISTORY_DAYS
 from offertrail.schemas import PRINTS, TAPS
 from offertrail.sources.inputs import read_logs
@@ -25,9 +26,9 @@ def history_on_all_props(
     """
     logs = read_logs(spark, data_dir)
     calendar = find_calendar(logs, week_start)
-    daily = daily_activity(attributable(logs, calendar.span))
+    daily = spread(daily_activity(attributable(logs, calendar.span)), "user_id")
 
-    # At most seven days per user. The grouping below reuses this window's shuffle.
+    # At most seven days per user. One shuffle serves this window and the grouping below.
     is_printed = calendar.target.holds() & (F.col("views") > 0)
     print_days = F.collect_set(F.when(is_printed, F.col("day"))).over(Window.partitionBy("user_id"))
     age = F.datediff("print_day", "day")
@@ -71,7 +72,7 @@ def print_recency(
         "last_pay_amount": at_latest("pay_count", money(F.col("pay_sum"))),
     }
     return (
-        daily_activity(attributable(logs))
+        spread(daily_activity(attributable(logs)), *USER_OFFER)
         .withColumns(recency)
         .where(calendar.target.holds() & (F.col("views") > 0))
         .select("day", "user_id", "value_prop", *recency)
@@ -90,7 +91,7 @@ def prop_trailing_popularity(
     events = dated(read_logs(spark, data_dir, PRINTS, TAPS)).where(F.col("value_prop").isNotNull())
     gap = F.least(F.datediff(F.lead("day").over(by_day()), "day"), F.lit(history_days))
     spans = (
-        daily_activity(events)
+        spread(daily_activity(events), *USER_OFFER)
         .withColumn("viewer_days", gap)
         .groupBy("value_prop", "day", "viewer_days")
         .agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from offertrail.functions.constants import constant
 from offertrail.operators.activity import MEASURES, activity_totals, daily_activity
 from offertrail.operators.events import USER_OFFER, is_log
+from offertrail.operators.spreading import spread
 from offertrail.plans.gold.reports import history_events
 from offertrail.schemas import PAYS, PRINTS
 from offertrail.sources.inputs import read_logs
@@ -41,7 +42,7 @@ def user_prop_matrix(
     offers = list(dict.fromkeys(offers))
 
     # One shuffle by user serves the totals and the pivot. Offers without columns get slot 0.
-    totals = activity_totals(daily_activity(events).repartition("user_id"), *USER_OFFER)
+    totals = activity_totals(spread(daily_activity(events), "user_id"), *USER_OFFER)
     slot = F.array_position(constant(offers, "array<string>"), F.col("value_prop"))
     pivoted = (
         totals.withColumn("slot", slot)

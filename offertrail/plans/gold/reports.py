@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offertrail.operators.activity import activity_totals, daily_activity, payment_totals
 from offertrail.operators.events import USER_OFFER, attributable, find_calendar, is_log
+from offertrail.operators.spreading import spread
 from offertrail.plans.gold.report_tables import (
     CLICKS,
     PAYMENTS,
@@ -109,7 +110,7 @@ def view_entries(events: DataFrame) -> DataFrame:
 def event_entries(events: DataFrame) -> DataFrame:
     """All four measures per user and offer; null where there is no print, or no payment."""
     # A user has few daily rows, and this one shuffle also serves the folding into maps.
-    totals = activity_totals(daily_activity(events).repartition("user_id"), *USER_OFFER)
+    totals = activity_totals(spread(daily_activity(events), "user_id"), *USER_OFFER)
     printed, paid = F.col("views") > 0, F.col("pay_count") > 0
     return totals.select(
         *USER_OFFER,

@@ -9,6 +9,7 @@ from offertrail.functions.events import flag
 from offertrail.functions.numbers import or_zero
 from offertrail.operators.activity import daily_activity
 from offertrail.operators.events import USER_OFFER, attributable
+from offertrail.operators.spreading import spread
 from offertrail.periods import WEEK_DAYS, Calendar
 from offertrail.plans.models.logistic import magnitude
 
@@ -26,7 +27,7 @@ def weekly_examples(
     """
     period = calendar.span.with_days_before(training_weeks * WEEK_DAYS)
     # One shuffle by user serves both the grouping and the user's totals.
-    daily = daily_activity(attributable(logs, period)).repartition("user_id")
+    daily = spread(daily_activity(attributable(logs, period)), "user_id")
     offset = calendar.offset() + F.col("weeks_ago") * WEEK_DAYS
     paid, clicked = F.col("pay_count") > 0, F.col("clicks") > 0
 

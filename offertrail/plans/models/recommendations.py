@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.constants import constant
 from offertrail.operators.events import USER_OFFER, find_calendar
+from offertrail.operators.frames import union_all
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.ordering import top_rows
+from offertrail.operators.spreading import spread
 from offertrail.plans.models.examples import (
     TRAINING_WEEKS,
     pair_features,
@@ -93,8 +95,7 @@ def _best_per_user(scored: DataFrame, offers: DataFrame, slots: int) -> DataFram
     users = scored.select("user_id").distinct()
     for_everyone = users.select("user_id", F.explode(most_adopted).alias("value_prop", "score"))
     scores = (
-        met.unionByName(for_everyone)
-        .repartition("user_id")
+        spread(met.unionByName(for_everyone), "user_id")
         .groupBy(*USER_OFFER)
         .agg(F.max("score").alias("score"))
     )
@@ -106,7 +107,10 @@ def _hits(recommended: DataFrame, popular: list[str], examples: DataFrame) -> Da
     """The users who engaged in the target week with a recommended offer, and with a popular one."""
     engaged = examples.where((F.col("weeks_ago") == 0) & (F.col("engaged") == 1))
     user = F.col("user_id")
-    return engaged.join(recommended, list(USER_OFFER), "left").agg(
+    stacked = union_all([engaged.select(*USER_OFFER, "engaged"), recommended.drop("score")])
+    pairs = spread(stacked, "user_id").groupBy(*USER_OFFER)
+    outcomes = pairs.agg(F.max("engaged").alias("engaged"), F.max("slot").alias("slot"))
+    return outcomes.where("engaged = 1").agg(
         F.count_distinct(F.when(F.col("slot").isNotNull(), user)).alias("hits"),
         F.count_distinct(F.when(F.col("value_prop").isin(popular), user)).alias("baseline_hits"),
     )

@@ -16,6 +16,7 @@ from offertrail.operators.events import USER_OFFER, attributable, find_calendar
 from offertrail.operators.joins import lookup_join
 from offertrail.operators.maps import fold_to_maps
 from offertrail.operators.ordering import with_row_numbers
+from offertrail.operators.spreading import spread
 from offertrail.session import run_together
 from offertrail.sources.files import store
 from offertrail.sources.inputs import read_logs
@@ -65,7 +66,7 @@ def user_profiles(events: DataFrame) -> DataFrame:
         daily_activity(events)
         .withColumn("count", F.col("clicks") + F.col("pay_count"))
         .where(F.col("count") > 0)
-        .repartition("user_id")
+        .transform(spread, "user_id")
         .groupBy(*USER_OFFER)
         .agg(F.sum("count").alias("count"))
         .withColumn("engagements", F.sum("count").over(Window.partitionBy("user_id")))

@@ -9,6 +9,7 @@ from offertrail.functions.numbers import money, ratio
 from offertrail.operators.activity import daily_activity, daily_counts, over_days
 from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_DAY, USER_OFFER, attributable, dated, is_attributable
+from offertrail.operators.spreading import spread
 from offertrail.schemas import PAYS, PRINTS, TAPS
 from offertrail.sources.inputs import read_logs
 
@@ -28,7 +29,7 @@ def orphan_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     around midnight; the user saw only other offers that day; or the user saw nothing at all.
     """
     # Both windows need only a user's daily rows together, so they share this shuffle.
-    daily = daily_counts(dated(read_logs(spark, data_dir, PRINTS, TAPS))).repartition("user_id")
+    daily = spread(daily_counts(dated(read_logs(spark, data_dir, PRINTS, TAPS))), "user_id")
     shown_day_before = over_days("sum(views)", 1, 1) > 0
     shown_anything = F.sum("views").over(Window.partitionBy(*USER_DAY)) > 0
     reason = (

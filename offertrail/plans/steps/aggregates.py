@@ -9,6 +9,7 @@ from offertrail.operators.activity import activity_totals, daily_activity, payme
 from offertrail.operators.counts import distinct_amount_lists, distinct_amount_totals
 from offertrail.operators.events import USER_OFFER, attributable, is_attributable
 from offertrail.operators.maps import histogram, unfold_maps
+from offertrail.operators.spreading import spread
 from offertrail.plans.gold.ordered import PERIOD_KEYS, labelled_payments
 from offertrail.plans.gold.report_tables import CLICKS, PAYMENTS, fold_entries
 from offertrail.plans.gold.reports import history_events
@@ -30,7 +31,7 @@ def agg_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's map of clicks per offer shown, over all dates."""
     daily = daily_activity(attributable(read_logs(spark, data_dir, PRINTS, TAPS)))
-    entries = activity_totals(daily.repartition("user_id"), *USER_OFFER)
+    entries = activity_totals(spread(daily, "user_id"), *USER_OFFER)
     return CLICKS.entries(fold_entries(entries, CLICKS))
 
 

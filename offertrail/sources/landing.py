@@ -146,19 +146,23 @@ def block_shifts(lines: DataFrame, *measures: Column) -> DataFrame:
 
 
 def _lines_by_block(spark: SparkSession, landing: str) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    depth = storage.path_depth(spark, landing) + 1
-    uri = F.regexp_extract(path, rf"{_URI_START}(?:/[^/]++){{{depth}}}", 0)
-    readable = rf"{_URI_START}(?:/[^/]++){{{depth}}}(?<=\.{JSON}|\.{CSV})(?:\z|{_PART})"
+    # Spark takes the path apart again for every line and in every filter, so it is cut at its
+    # slashes. Patterns over the whole path would cost more than parsing the line does.
+    path = "_metadata.file_path"
+    names = f"{storage.path_depth(spark, landing) + 2} + IF(contains({path}, '://'), 2, 0)"
+    uri = F.expr(f"substring_index({path}, '/', {names})")
+    below = F.expr(f"cast({path} AS binary)").substr(F.octet_length(uri) + 1, F.octet_length(path))
+    below = below.cast("string")
+    is_routed = F.substring_index(uri, ".", -1).isin(JSON, CSV)
     # A plain file has no number, which makes it part 0.
-    part = F.concat(F.lit("0"), F.regexp_extract(path, readable, 1))
+    part = F.concat(F.lit("0"), F.substring_index(F.substring_index(below, "/", 2), "=", -1))
     text = spark.read.text(
         landing,
         lineSep="\n",
         pathGlobFilter=f"{{{_ROUTED_FILES},part-*}}",
         recursiveFileLookup=True,
     )
-    return text.where(path.rlike(readable)).select(
+    return text.where(is_routed & below.rlike(rf"\A(?:\z|{_PART})")).select(
         _decoded(F.substring_index(F.substring_index(uri, "/", -2), "/", 1)).alias("delivery"),
         _decoded(F.substring_index(uri, "/", -1)).alias("file_name"),
         (part.cast("long") * _PART_BYTES + F.col("_metadata.file_block_start")).alias("block"),

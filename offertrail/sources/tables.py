@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offertrail import storage
 from offertrail.operators.joins import fits_broadcast, lookup_join
+from offertrail.operators.spreading import tasks_for
 from offertrail.sources.files import no_rows, write_parquet
 
 DELETED = "deleted"
@@ -120,14 +121,14 @@ class UpsertTable(BatchTable):
         if len(earlier) < self.snapshot_every:
             self._commit(changes, batch)
             return
-        versions = self._versions(earlier).unionByName(changes.withColumn("batch", F.lit(batch)))
+        versions = self.versions(earlier).unionByName(changes.withColumn("batch", F.lit(batch)))
         whole = self._newest(versions).where(~F.col(DELETED))
         self._commit(whole.select(*self.columns, DELETED), batch, snapshot=True)
 
     def read(self) -> DataFrame:
         """The current rows."""
         batches = self.batches()
-        return self._current(self._versions(batches), batches)
+        return self._current(self.versions(batches), batches)
 
     def read_matching(
         self, rows: DataFrame, keys: Sequence[str], before: int | None = None
@@ -141,7 +142,7 @@ class UpsertTable(BatchTable):
         batches = committed_batches(self.spark, self.path, before)
         if not batches:
             return no_rows(self.spark, self.schema)
-        versions = self._versions(batches)
+        versions = self.versions(batches)
         leading = [row[0] for row in rows.select(keys[0]).distinct().take(_MAX_PUSHED_VALUES + 1)]
         if len(leading) <= _MAX_PUSHED_VALUES and None not in leading:
             data_type = versions.schema[keys[0]].dataType
@@ -152,16 +153,30 @@ class UpsertTable(BatchTable):
         wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
         return self._current(versions.join(wanted, same, "semi"), batches)
 
+    def versions(self, batches: Sequence[int]) -> DataFrame:
+        """What some committed batches stored, replaced rows included, each with its ``batch``."""
+        return self._read(batches, f"{self.schema}, {DELETED} boolean")
+
     def _current(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
         newest = self._newest(versions) if len(batches) > 1 else versions
         return newest.where(~F.col(DELETED)).select(*self.columns)
 
-    def _versions(self, batches: Sequence[int]) -> DataFrame:
-        return self._read(batches, f"{self.schema}, {DELETED} boolean")
-
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        if tasks := tasks_for(versions):
+            versions = versions.repartition(tasks, *self.keys)
+        return versions.withColumn("age", self._age().over(newest_first)).where("age = 1")
+
+    def _age(self) -> Column:
+        return F.row_number()
+
+
+@dataclass(frozen=True)
+class SmallGroupUpsertTable(UpsertTable):
+    """An upsert table with a few rows per key, all replaced together."""
+
+    def _age(self) -> Column:
+        return F.rank()
 
 
 @dataclass(frozen=True)

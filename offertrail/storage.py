@@ -94,6 +94,12 @@ def has_content(spark: SparkSession, pattern: str) -> bool:
     )
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI with its scheme."""
     file_system, location = _locate(spark, path)

@@ -28,6 +28,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTING = threading.Lock()
 
 
@@ -37,7 +39,8 @@ class StreamJob:
 
     ``table`` is the table that ``apply_batch`` commits last. The job's progress is kept inside
     it, so a job made again on the same folder resumes where the last one stopped. ``fixed`` are
-    tables that every batch reads, which are cached while the job runs.
+    tables that every batch reads, which are cached while the job runs. ``state_tasks`` is the
+    least number of parts that the state is kept in, which Spark fixes at the first start.
     """
 
     stream: DataFrame
@@ -45,6 +48,7 @@ class StreamJob:
     table: BatchTable
     result: Callable[[], DataFrame]
     fixed: Sequence[DataFrame] = ()
+    state_tasks: int | None = None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="1 minute"``."""
@@ -55,7 +59,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
             .foreachBatch(self._apply_once)
         )
-        with _state_defaults(self.stream.sparkSession):
+        with _state_defaults(self.stream.sparkSession, self.state_tasks):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -88,15 +92,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, tasks: int | None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        defaults = _STATE_SETTINGS | {_PARTITIONS: str(shuffle_partitions(spark))}
+        before = {key: spark.conf.get(key, None) for key in defaults}
+        wanted = {key: before[key] or default for key, default in defaults.items()}
+        wanted[_PARTITIONS] = str(max(int(wanted[_PARTITIONS]), tasks or 0))
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

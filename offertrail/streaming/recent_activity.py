@@ -1,97 +1,84 @@
-"""Each user's latest three weeks on each offer, kept in Spark's keyed state.
+"""Each user's latest three weeks on each offer, kept as a ledger of daily counts.
 
-A user's state holds, per offer, the counts of the days that can still matter. An offer's last day
-only moves forward, so days that have left its window are dropped for good. Taps dated after it are
-kept for prints to come. A batch touches the state of only the users that it names.
+The ledger holds, per user and offer, the counts of the days that can still matter. A pair's last
+day only moves forward, so days that have left its window are dropped for good. Taps dated after it
+are kept for prints to come. A batch stores the days of only the pairs that it names, and these
+replace the pair's days of earlier batches.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-from operator import add
-
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from offertrail.functions.numbers import money
-from offertrail.operators.activity import COUNTS, FEATURES, as_counts
+from offertrail.functions.numbers import AMOUNT_SUM, money
+from offertrail.operators.activity import COUNTS, FEATURES, daily_counts
 from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY
+from offertrail.operators.frames import union_all
+from offertrail.operators.joins import fits_broadcast
+from offertrail.operators.spreading import spread
 from offertrail.periods import HISTORY_DAYS
 
-# Lets executors run this module's functions without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SUMMARY_SCHEMA = (
     "user_id bigint, value_prop string, last_day date, "
     "views_3w bigint, clicks_3w bigint, pays_3w bigint, amount_3w decimal(38,2)"
 )
+LEDGER_SCHEMA = (
+    f"{SUMMARY_SCHEMA}, day date, "
+    "views bigint, tap_count bigint, pay_count bigint, pay_sum decimal(38,2)"
+)
 
-# The views, taps, payments and cents of each day, by its number.
-Days = dict[int, list[int]]
+_IS_LAST_DAY = "day = last_day"
 
 
-def changed_summaries(events: DataFrame) -> DataFrame:
-    """From a stream of attributable events to the new summary of each pair that a batch names.
+def changed_days(events: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """The days to keep of each pair that attributable ``events`` name; the last has its summary.
 
-    A pair that has only taps so far has no summary.
+    ``ledger`` holds the results of earlier calls, if any, each with the number of its ``batch``.
     """
-    counts = as_counts(events).withColumns(
-        {"day": F.unix_date("day"), "pay_sum": money(F.col("pay_sum"))}
+    new = daily_counts(events)
+    if ledger is None:
+        days = spread(new, *USER_OFFER)
+    else:
+        days = _with_stored_days(new, _narrowed(ledger, events.select(*USER_OFFER)))
+
+    pair = Window.partitionBy(*USER_OFFER)
+    last_day = F.max(F.expr("IF(views > 0 OR pay_count > 0, day, NULL)")).over(pair)
+    clicked = F.expr("IF(tap_count > 0, views, 0)")
+    views, clicks, pays, amount = (
+        F.sum(count).over(pair) for count in ("views", clicked, "pay_count", "pay_sum")
     )
-    combined = counts.select(*USER_OFFER_DAY, *COUNTS).mapInArrow(
-        _combine,
-        "user_id bigint, value_prop string, day int, "
-        "views bigint, tap_count bigint, pay_count bigint, pay_sum decimal(38,2)",
+    totals = zip(FEATURES, (views, clicks, pays, money(amount)))
+    return (
+        days.withColumn("last_day", last_day)
+        .where(f"last_day IS NULL OR datediff(last_day, day) < {HISTORY_DAYS}")
+        .withColumns({name: F.when(F.expr(_IS_LAST_DAY), total) for name, total in totals})
+        .withColumn("pay_sum", F.col("pay_sum").cast(AMOUNT_SUM))
     )
-    summaries = combined.groupBy("user_id").applyInPandasWithState(
-        _update_user,
-        SUMMARY_SCHEMA.replace("last_day date", "last_day int"),
-        "days_by_offer string",
-        "update",
-        GroupStateTimeout.NoTimeout,
+
+
+def summaries(days: DataFrame) -> DataFrame:
+    """One row per pair of :func:`changed_days`. A pair that has only taps so far has none."""
+    return days.where(_IS_LAST_DAY).select(*USER_OFFER, "last_day", *FEATURES)
+
+
+def _narrowed(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Keep the other pairs' days out of the shuffle, if the batch is small enough for that."""
+    if not fits_broadcast(pairs):
+        return ledger
+    return ledger.join(F.broadcast(pairs.distinct()), list(USER_OFFER), "semi")
+
+
+def _with_stored_days(new: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add to ``new`` daily counts the latest stored days of their pairs, in one shuffle."""
+    pair = Window.partitionBy(*USER_OFFER)
+    is_new = F.col("batch").isNull()
+    marks = {"is_named": F.max(is_new).over(pair), "latest": F.max("batch").over(pair)}
+    stored = ledger.select(*USER_OFFER_DAY, *COUNTS, "batch")
+    return (
+        spread(union_all([new, stored]), *USER_OFFER)
+        .withColumns(marks)
+        .where(F.col("is_named") & (is_new | (F.col("batch") == F.col("latest"))))
+        .groupBy(*USER_OFFER_DAY)
+        .agg(*[F.sum(name).alias(name) for name in COUNTS])
     )
-    return summaries.withColumn("last_day", F.date_from_unix_date("last_day"))
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add events up by day before the shuffle. A stream cannot aggregate ahead of keyed state."""
-    for batch in batches:
-        days = pa.table(batch).group_by(list(USER_OFFER_DAY), use_threads=False)
-        totals = days.aggregate([(name, "sum") for name in COUNTS])
-        yield from totals.rename_columns([*USER_OFFER_DAY, *COUNTS]).to_batches()
-
-
-def _update_user(
-    key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    stored = json.loads(state.get[0]) if state.exists else {}
-    changed: dict[str, Days] = {}
-    for part in parts:
-        columns = (part[name].tolist() for name in ("value_prop", "day", *COUNTS))
-        for offer, day, views, taps, payments, amount in zip(*columns):
-            if offer not in changed:
-                changed[offer] = dict(stored.get(offer, ()))
-            before = changed[offer].get(day, (0, 0, 0, 0))
-            changed[offer][day] = list(map(add, before, (views, taps, payments, int(amount * 100))))
-
-    summaries = []
-    for offer, days in changed.items():
-        used = [day for day, (views, _, payments, _) in days.items() if views or payments]
-        if used:
-            first_day = max(used) - HISTORY_DAYS + 1
-            days = {day: counts for day, counts in days.items() if day >= first_day}
-            views, _, payments, cents = map(sum, zip(*days.values()))
-            clicks = sum(shown for shown, taps, _, _ in days.values() if taps)
-            amount = Decimal(cents).scaleb(-2)
-            summaries.append((*key, offer, max(used), views, clicks, payments, amount))
-        stored[offer] = list(days.items())
-    state.update((json.dumps(stored, separators=(",", ":")),))
-    if summaries:
-        yield pd.DataFrame(summaries, columns=[*USER_OFFER, "last_day", *FEATURES])

@@ -10,15 +10,19 @@ from offertrail.functions.numbers import money
 from offertrail.operators.activity import as_counts, payment_totals, sum_counts
 from offertrail.operators.events import USER_OFFER, attributable, dated
 from offertrail.operators.frames import union_all
+from offertrail.operators.spreading import tasks_for_bytes
 from offertrail.periods import HISTORY_DAYS, WEEK_DAYS
 from offertrail.schemas import PAYS
-from offertrail.sources.inputs import stream_loads, stream_logs
+from offertrail.sources.inputs import stream_loads, stream_logs, table_path
 from offertrail.sources.tables import DELETED, UpsertTable
-from offertrail.storage import new_folder
+from offertrail.storage import new_folder, total_bytes
 from offertrail.streaming.job import StreamJob, cached
 
 _PAYMENT_TOTALS = "pay_count bigint, pay_sum decimal(38,2)"
 
+# The number of weekly reports that one payment is in.
+_REPORTS = HISTORY_DAYS // WEEK_DAYS
+
 
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -43,11 +47,18 @@ def stream_trailing_payments(
 ) -> DataFrame:
     """Keep the three-week payments report of every Monday current from a stream of payments."""
     payments = stream_logs(spark, data_dir, PAYS)
-    return trailing_payments_job(payments, output_dir or new_folder(spark, "gold")).catch_up()
+    tasks = tasks_for_bytes(spark, _REPORTS * total_bytes(spark, table_path(data_dir, PAYS)))
+    gold_dir = output_dir or new_folder(spark, "gold")
+    return trailing_payments_job(payments, gold_dir, tasks=tasks).catch_up()
+
 
+def trailing_payments_job(
+    payments: DataFrame, gold_dir: str, *, tasks: int | None = None
+) -> StreamJob:
+    """From a stream of payments to ``trailing_payments``. Each counts for the next 3 Mondays.
 
-def trailing_payments_job(payments: DataFrame, gold_dir: str) -> StreamJob:
-    """From a stream of payments to ``trailing_payments``. Each counts for the next 3 Mondays."""
+    A large stream passes the number of ``tasks`` that are to share its batches and its state.
+    """
     keys = ["week_start", *USER_OFFER]
     schema = f"week_start date, user_id bigint, value_prop string, {_PAYMENT_TOTALS}"
     table = UpsertTable(payments.sparkSession, f"{gold_dir}/trailing_payments", schema, keys)
@@ -55,8 +66,12 @@ def trailing_payments_job(payments: DataFrame, gold_dir: str) -> StreamJob:
         F.date_add(start_of_week(F.col("day")), days)
         for days in range(WEEK_DAYS, HISTORY_DAYS + 1, WEEK_DAYS)
     ]
-    in_reports = attributable(payments).withColumn("week_start", F.explode(F.array(*mondays)))
-    return StreamJob(payment_totals(in_reports, *keys), table.upsert, table, table.read)
+    events = attributable(payments)
+    if tasks:
+        # A pair's payments meet only within their scan, so a busy account is still shared out.
+        events = events.repartition(tasks, *USER_OFFER, F.spark_partition_id())
+    totals = payment_totals(events.withColumn("week_start", F.explode(F.array(*mondays))), *keys)
+    return StreamJob(totals, table.upsert, table, table.read, state_tasks=tasks)
 
 
 def stream_corrected_spend(

@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offertrail.operators.activity import activity_totals, daily_activity, with_zeros
+from offertrail.operators.copies import count_copies
 from offertrail.operators.events import USER_OFFER, attributable, dated
 from offertrail.operators.joins import fits_broadcast, hot_key_join
+from offertrail.operators.spreading import spread, tasks_for
 from offertrail.periods import Calendar
 from offertrail.schemas import PRINTS
 from offertrail.sources.inputs import read_logs, stream_logs
-from offertrail.sources.tables import AppendTable, UpsertTable
+from offertrail.sources.tables import AppendTable, SmallGroupUpsertTable, UpsertTable
 from offertrail.storage import new_folder
 from offertrail.streaming.job import StreamJob, cached
-from offertrail.streaming.recent_activity import SUMMARY_SCHEMA, changed_summaries
+from offertrail.streaming.recent_activity import (
+    LEDGER_SCHEMA,
+    SUMMARY_SCHEMA,
+    changed_days,
+    summaries,
+)
 
 # A stream has no latest print to find its week from, so the week is a parameter.
 DEFAULT_WEEK = date(2020, 11, 30)
@@ -34,9 +41,19 @@ def stream_user_prop_state(
 
 def user_offer_state_job(logs: DataFrame, serving_dir: str) -> StreamJob:
     """From a stream of the three stacked logs to the table ``user_offer_state``."""
-    path = f"{serving_dir}/user_offer_state"
-    table = UpsertTable(logs.sparkSession, path, SUMMARY_SCHEMA, USER_OFFER)
-    return StreamJob(changed_summaries(attributable(logs)), table.upsert, table, table.read)
+    spark = logs.sparkSession
+    table = UpsertTable(spark, f"{serving_dir}/user_offer_state", SUMMARY_SCHEMA, USER_OFFER)
+    ledger = SmallGroupUpsertTable(spark, f"{table.path}/_ledger", LEDGER_SCHEMA, USER_OFFER)
+
+    def update(events: DataFrame, batch: int) -> None:
+        if batch and not ledger.has_batch(batch - 1):
+            raise RuntimeError(f"{table.path} is ahead of its ledger; rebuild it")
+        if not ledger.has_batch(batch):
+            stored = ledger.versions(ledger.batches()) if batch else None
+            ledger.upsert(changed_days(events, stored), batch)
+        table.upsert(summaries(ledger.versions([batch])), batch)
+
+    return StreamJob(attributable(logs), update, table, table.read)
 
 
 def stream_print_enrichment(
@@ -68,7 +85,7 @@ def print_enrichment_job(
         f"{serving_dir}/weekly_history/{week_start}",
         f"user_id bigint, value_prop string, {_MEASURES_SCHEMA}",
     )
-    daily = daily_activity(attributable(past_logs, calendar.history))
+    daily = spread(daily_activity(attributable(past_logs, calendar.history)), *USER_OFFER)
     history.append(activity_totals(daily, *USER_OFFER), 0)
     enriched = AppendTable(
         spark,
@@ -79,7 +96,7 @@ def print_enrichment_job(
     fixed_history = history.read()
 
     def enrich(new: DataFrame, batch: int) -> None:
-        with cached(new.groupBy(*USER_OFFER).count()) as wanted:
+        with cached(count_copies(new.select(*USER_OFFER), "count")) as wanted:
             enriched.append(with_zeros(_with_history(new, wanted, fixed_history)), batch)
 
     arrivals = dated(prints, calendar.target)
@@ -93,7 +110,8 @@ def _with_history(prints: DataFrame, wanted: DataFrame, history: DataFrame) -> D
     """
     keys = list(USER_OFFER)
     if not fits_broadcast(wanted):
-        return hot_key_join(prints, history, keys, "left", frequencies=wanted)
+        tasks = tasks_for(prints, history)
+        return hot_key_join(prints, history, keys, "left", frequencies=wanted, tasks=tasks)
     # At most one row of four numbers for each key that was just measured.
     found = history.join(F.broadcast(wanted), keys, "semi")
     return prints.join(F.broadcast(found), keys, "left")
