@@ -41,21 +41,22 @@ def user_prop_matrix(
         offers = sorted(row.value_prop for row in used.collect())
     offers = list(dict.fromkeys(offers))
 
-    # One shuffle by user serves the totals and the pivot. Offers without columns get slot 0.
+    # One shuffle by user serves both groupings. A pivot would hold every cell of every user in
+    # memory, so only the filled ones are gathered, and a row is widened as it leaves.
     totals = activity_totals(spread(daily_activity(events), "user_id"), *USER_OFFER)
     slot = F.array_position(constant(offers, "array<string>"), F.col("value_prop"))
-    pivoted = (
+    entry = F.when(F.col("slot") > 0, F.struct("slot", F.struct(*MEASURES)))
+    users = (
         totals.withColumn("slot", slot)
         .groupBy("user_id")
-        .pivot("slot", list(range(1, len(offers) + 1)))
-        .agg(*[F.first(measure).alias(measure) for measure in MEASURES])
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
     )
     columns = [
-        f"coalesce(`{slot}_{measure}`, 0) AS {measure}_{column_suffix(offer)}"
+        f"coalesce(cells[{slot}L].{measure}, 0) AS {measure}_{column_suffix(offer)}"
         for slot, offer in enumerate(offers, 1)
         for measure in MEASURES
     ]
-    return pivoted.selectExpr("user_id", *columns)
+    return users.selectExpr("user_id", *columns)
 
 
 def column_suffix(offer: str) -> str:

@@ -58,3 +58,18 @@ def test_user_state_takes_late_rows_without_python_and_stores_only_changes(
     assert_matches_definition(job.catch_up(), "stream_user_prop_state", data)
     rewritten = job.table.versions([1]).select(*job.table.columns)
     assert rewritten.collect() == [(1, "a", date(2020, 11, 22), 1, 1, 1, 2)]
+
+
+def has_more_tasks_than_cores(rows):
+    """Whether the plan shuffles by user, and each time into more tasks than there are cores."""
+    sizes = re.findall(r"hashpartitioning\(.*user_id.*, (\d+)\), REPARTITION", plan_of(rows))
+    return min(map(int, sizes), default=0) > rows.sparkSession.sparkContext.defaultParallelism
+
+
+def test_matrix_holds_no_empty_cells_while_it_groups(spark, as_large, awkward_dir):
+    expected = bag(JOBS["user_prop_matrix"](spark, awkward_dir))
+    as_large()
+    matrix = JOBS["user_prop_matrix"](spark, awkward_dir)
+    assert "pivotfirst" not in plan_of(matrix)
+    assert has_more_tasks_than_cores(matrix)
+    assert bag(matrix) == expected
