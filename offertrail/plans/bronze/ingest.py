@@ -11,7 +11,7 @@ a weekly run reads just the new folders, and running again never doubles rows. B
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -22,7 +22,7 @@ from offertrail.operators import landing
 from offertrail.operators.events import flat_columns
 from offertrail.operators.frames import union_all
 from offertrail.operators.joins import measured
-from offertrail.operators.landing import CSV, LANDING_FILE, LOG_FILES
+from offertrail.operators.landing import CSV, JSON, LANDING_FILE, LOG_FILES
 from offertrail.plans.bronze.layout import (
     LINEAGE,
     LINEAGE_SCHEMA,
@@ -42,7 +42,8 @@ from offertrail.sources.landing import (
     block_shifts,
     has_landing_lines,
     header_lines,
-    read_blocks,
+    read_file_blocks,
+    routed_paths,
     with_serials,
 )
 from offertrail.sources.layers import audit_path
@@ -71,10 +72,10 @@ def ingest_landing(
     if not has_landing_lines(spark, landing_folders):
         logger.info("Nothing to load from %s", landing_folders)
         return {}
-    lines = read_blocks(spark, landing_folders)
+    paths = routed_paths(spark, landing_folders)
     if deliveries is not None:
-        lines = lines.where(F.col("delivery").isin(*deliveries))
-    parsed = with_lineage(materialize(_parse(lines)), load_time or datetime.now(UTC))
+        paths = [path for path in paths if path.split("/")[-2] in deliveries]
+    parsed = with_lineage(materialize(_parse(spark, paths)), load_time or datetime.now(UTC))
 
     found = Observation()
     summary = ["collect_set(table_name) AS tables", "count_if(clash) AS clashes"]
@@ -119,28 +120,31 @@ def read_bronze_logs(spark: SparkSession, bronze_dir: str) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Parse each line straight from its file, once for all outputs. Only bad lines keep their text.
 
     Blank lines and headers stay in for now, since lines are still to be numbered. Each kind of
     file has its own tasks, so that the write of one table can skip the rows of the others.
     """
 
-    def of_files(condition: Column) -> DataFrame:
-        return with_serials(lines.where(condition))
+    def kind_of(path: str) -> str:
+        name = path.rpartition("/")[2]
+        return name if name in LOG_FILES.values() else name.rpartition(".")[2]
 
-    prints, taps, pays = (
-        of_files(F.col("file_name") == LOG_FILES[log]) for log in (PRINTS, TAPS, PAYS)
-    )
-    is_csv, is_other = landing.route() == CSV, ~landing.is_log_file()
-    headers = landing.csv_headers(header_lines(lines).withColumn("line_no", F.lit(1)))
+    blocks = {
+        kind: read_file_blocks(spark, [path for path in paths if kind_of(path) == kind])
+        for kind in (LOG_FILES[PRINTS], LOG_FILES[TAPS], LOG_FILES[PAYS], CSV, JSON)
+    }
+    prints, taps, pays, other_csv, other_json = map(with_serials, blocks.values())
+    first_lines = header_lines(blocks[LOG_FILES[PAYS]].union(blocks[CSV]))
+    headers = landing.csv_headers(first_lines.withColumn("line_no", F.lit(1)))
     parsed = union_all(
         [
             landing.parse_screen_events(prints),
             landing.parse_screen_events(taps),
             landing.parse_payments(landing.split_cells(pays, headers)),
-            landing.parse_other_csv(landing.split_cells(of_files(is_other & is_csv), headers)),
-            landing.parse_other_json(of_files(is_other & ~is_csv)),
+            landing.parse_other_csv(landing.split_cells(other_csv, headers)),
+            landing.parse_other_json(other_json),
         ]
     )
     reason = F.when(~landing.is_blank(), F.col("reason"))

@@ -15,6 +15,9 @@ are read as one file with one header. Any other subfolder is passed over.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +31,16 @@ from offertrail.sources.files import no_rows
 
 BLOCK = (*LANDING_FILE, "block")
 
+_BLOCK_LINES = "delivery string, file_name string, block bigint, line_text string"
+
 _ROUTED_FILES = f"*.{{{JSON},{CSV}}}"
 
 # Spark's readers skip names that start with a dot or an underscore, so such files are read from
 # copies whose names start with this letter.
-_HIDDEN_FILES = f"{{[._]*,}}.{{{JSON},{CSV}}}"
 _COPY_PREFIX = "c"
+_HIDDEN_FILE = re.compile(r"/[._][^/]*\Z")
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # The scheme and any host at the start of a file's URI.
 _URI_START = r"\A[^/]*+(?://[^/]*+)?+"
@@ -109,17 +116,25 @@ def read_blocks(spark: SparkSession, landing: str) -> DataFrame:
     ``block`` is the byte at which the line's block starts, counting a tebibyte for each earlier
     part. A filter on any of the first three columns skips whole files or blocks.
     """
-    lines = _lines_by_block(spark, landing).where(~F.col("file_name").rlike("^[._]"))
-    hidden = storage.matching_paths(spark, f"{landing}/{_HIDDEN_FILES}")
-    hidden = [path for path in hidden if is_landing_file(spark, path)]
+    return read_file_blocks(spark, routed_paths(spark, landing))
+
+
+def read_file_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_blocks` for some of the :func:`routed_paths`.
+
+    This is cheaper than a filter on the names, which Spark tests again for every line.
+    """
+    lines = _lines_by_block(spark, [path for path in paths if not _HIDDEN_FILE.search(path)])
+    hidden = [path for path in paths if _HIDDEN_FILE.search(path) and is_landing_file(spark, path)]
     if not hidden:
         return lines
     copies = storage.new_folder(spark, "hidden-landing")
     for path in hidden:
         delivery, name = path.split("/")[-2:]
         storage.copy_file(spark, path, f"{copies}/{delivery}/{_COPY_PREFIX}{name}")
+    copied = _lines_by_block(spark, routed_paths(spark, f"{copies}/*"))
     own_name = F.substr("file_name", F.lit(len(_COPY_PREFIX) + 1))
-    return lines.union(_lines_by_block(spark, f"{copies}/*").withColumn("file_name", own_name))
+    return lines.union(copied.withColumn("file_name", own_name))
 
 
 def with_serials(lines: DataFrame) -> DataFrame:
@@ -145,24 +160,25 @@ def block_shifts(lines: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def _lines_by_block(spark: SparkSession, landing: str) -> DataFrame:
+def _lines_by_block(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return no_rows(spark, _BLOCK_LINES)
     # Spark takes the path apart again for every line and in every filter, so it is cut at its
     # slashes. Patterns over the whole path would cost more than parsing the line does.
     path = "_metadata.file_path"
-    names = f"{storage.path_depth(spark, landing) + 2} + IF(contains({path}, '://'), 2, 0)"
+    names = f"{storage.path_depth(spark, paths[0]) + 1} + IF(contains({path}, '://'), 2, 0)"
     uri = F.expr(f"substring_index({path}, '/', {names})")
     below = F.expr(f"cast({path} AS binary)").substr(F.octet_length(uri) + 1, F.octet_length(path))
     below = below.cast("string")
-    is_routed = F.substring_index(uri, ".", -1).isin(JSON, CSV)
     # A plain file has no number, which makes it part 0.
     part = F.concat(F.lit("0"), F.substring_index(F.substring_index(below, "/", 2), "=", -1))
     text = spark.read.text(
-        landing,
+        [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in paths],
         lineSep="\n",
         pathGlobFilter=f"{{{_ROUTED_FILES},part-*}}",
         recursiveFileLookup=True,
     )
-    return text.where(is_routed & below.rlike(rf"\A(?:\z|{_PART})")).select(
+    return text.where(below.rlike(rf"\A(?:\z|{_PART})")).select(
         _decoded(F.substring_index(F.substring_index(uri, "/", -2), "/", 1)).alias("delivery"),
         _decoded(F.substring_index(uri, "/", -1)).alias("file_name"),
         (part.cast("long") * _PART_BYTES + F.col("_metadata.file_block_start")).alias("block"),

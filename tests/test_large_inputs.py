@@ -73,3 +73,21 @@ def test_matrix_holds_no_empty_cells_while_it_groups(spark, as_large, awkward_di
     assert "pivotfirst" not in plan_of(matrix)
     assert has_more_tasks_than_cores(matrix)
     assert bag(matrix) == expected
+
+
+def test_ingest_opens_each_wanted_file_once_whatever_its_folder_is_called(spark, tmp_path):
+    wanted = "w[1]{a,b}*?"
+    lines = [
+        line
+        for user, delivery in enumerate([wanted, "w1ax"])
+        for line in file_lines(delivery, "prints.json", [f'{{"user_id": {user}}}'])
+    ]
+    landing = write_landing(tmp_path / "in", lines)
+    with mock.patch.object(
+        DataFrameReader, "text", autospec=True, side_effect=DataFrameReader.text
+    ) as text:
+        ingest_landing(spark, landing, f"{tmp_path}/bronze", deliveries={wanted})
+    assert [len(spark.read.text(call.args[1]).inputFiles()) for call in text.call_args_list] == [1]
+    stored = read_bronze_logs(spark, f"{tmp_path}/bronze")
+    assert stored.select("delivery", "user_id").collect() == [(wanted, 0)]
+    assert ingest_landing(spark, landing, f"{tmp_path}/bronze", deliveries={"absent"}) == {}
