@@ -91,3 +91,13 @@ def test_ingest_opens_each_wanted_file_once_whatever_its_folder_is_called(spark,
     stored = read_bronze_logs(spark, f"{tmp_path}/bronze")
     assert stored.select("delivery", "user_id").collect() == [(wanted, 0)]
     assert ingest_landing(spark, landing, f"{tmp_path}/bronze", deliveries={"absent"}) == {}
+
+
+def test_training_examples_are_shared_among_tasks(spark, as_large, awkward_dir):
+    logs = read_logs(spark, awkward_dir)
+    calendar = find_calendar(logs)
+    expected = bag(weekly_examples(logs, calendar))
+    as_large()
+    examples = weekly_examples(logs, calendar)
+    assert has_more_tasks_than_cores(examples)
+    assert bag(examples) == expected
