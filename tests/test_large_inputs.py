@@ -101,3 +101,15 @@ def test_training_examples_are_shared_among_tasks(spark, as_large, awkward_dir):
     examples = weekly_examples(logs, calendar)
     assert has_more_tasks_than_cores(examples)
     assert bag(examples) == expected
+
+
+def test_recommendations_are_ranked_by_many_tasks(spark, as_large, tmp_path):
+    days = ["2020-11-10", "2020-11-17", "2020-11-24", "2020-12-01"]
+    pays = [payment(day, user, "abcd"[user % 4], 1) for day in days for user in range(40)]
+    data = write_tables(tmp_path, prints=[event(days[-1], 0, "a")], pays=pays)
+    as_large(1000)
+    recommended = JOBS["prop_recommendations"](spark, data)
+    assert len(recommended.inputFiles()) > spark.sparkContext.defaultParallelism
+    assert recommended.count() == 3 * 40
+    best = recommended.where("slot = 1").select("user_id", "value_prop")
+    assert bag(best) == bag((user, "abcd"[user % 4]) for user in range(40))
