@@ -113,3 +113,10 @@ def test_recommendations_are_ranked_by_many_tasks(spark, as_large, tmp_path):
     assert recommended.count() == 3 * 40
     best = recommended.where("slot = 1").select("user_id", "value_prop")
     assert bag(best) == bag((user, "abcd"[user % 4]) for user in range(40))
+
+
+def test_history_on_all_offers_is_shared_among_tasks(spark, as_large, awkward_dir):
+    as_large()
+    history = JOBS["history_on_all_props"](spark, awkward_dir)
+    assert has_more_tasks_than_cores(history)
+    assert_matches_definition(history, "history_on_all_props", awkward_dir)
