@@ -85,8 +85,9 @@ def print_enrichment_job(
         f"{serving_dir}/weekly_history/{week_start}",
         f"user_id bigint, value_prop string, {_MEASURES_SCHEMA}",
     )
-    daily = spread(daily_activity(attributable(past_logs, calendar.history)), *USER_OFFER)
-    history.append(activity_totals(daily, *USER_OFFER), 0)
+    if not history.has_batch(0):
+        daily = spread(daily_activity(attributable(past_logs, calendar.history)), *USER_OFFER)
+        history.append(activity_totals(daily, *USER_OFFER), 0)
     enriched = AppendTable(
         spark,
         f"{serving_dir}/enriched_prints/{week_start}",

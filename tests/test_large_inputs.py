@@ -120,3 +120,19 @@ def test_history_on_all_offers_is_shared_among_tasks(spark, as_large, awkward_di
     history = JOBS["history_on_all_props"](spark, awkward_dir)
     assert has_more_tasks_than_cores(history)
     assert_matches_definition(history, "history_on_all_props", awkward_dir)
+
+
+def test_enrichment_builds_its_history_once_in_many_tasks(
+    spark, as_large, settings, awkward_dir, tmp_path
+):
+    as_large()
+    settings(BROADCAST_BYTES_SETTING, 0)
+    enriched = serving.stream_print_enrichment(spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_definition(enriched, "stream_print_enrichment", awkward_dir)
+    parts = list(Path(tmp_path, "weekly_history").rglob("part-*"))
+    assert len(parts) > spark.sparkContext.defaultParallelism
+
+    unreadable = read_logs(spark, awkward_dir).where("assert_true(user_id = 0) IS NULL")
+    prints = stream_logs(spark, awkward_dir, "prints")
+    restarted = serving.print_enrichment_job(prints, unreadable, date(2020, 11, 30), str(tmp_path))
+    assert bag(restarted.catch_up()) == bag(enriched)
