@@ -136,3 +136,11 @@ def test_enrichment_builds_its_history_once_in_many_tasks(
     prints = stream_logs(spark, awkward_dir, "prints")
     restarted = serving.print_enrichment_job(prints, unreadable, date(2020, 11, 30), str(tmp_path))
     assert bag(restarted.catch_up()) == bag(enriched)
+
+
+def test_profile_counts_repeated_rows_in_many_tasks(spark, as_large, settings, awkward_dir):
+    as_large(500)
+    settings(BUSY_KEY_ROWS_SETTING, 2)
+    profile = JOBS["data_quality_profile"](spark, awkward_dir)
+    assert has_more_tasks_than_cores(profile)
+    assert_matches_definition(profile, "data_quality_profile", awkward_dir)
