@@ -144,3 +144,10 @@ def test_profile_counts_repeated_rows_in_many_tasks(spark, as_large, settings, a
     profile = JOBS["data_quality_profile"](spark, awkward_dir)
     assert has_more_tasks_than_cores(profile)
     assert_matches_definition(profile, "data_quality_profile", awkward_dir)
+
+
+def test_clicks_by_position_are_matched_in_many_tasks(spark, as_large, awkward_dir):
+    as_large(1000)
+    rates = JOBS["position_click_rate"](spark, awkward_dir)
+    assert has_more_tasks_than_cores(rates)
+    assert_matches_definition(rates, "position_click_rate", awkward_dir)
