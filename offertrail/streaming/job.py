@@ -24,10 +24,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# With a changelog, a commit leaves its rows in each part's write buffer, outside the heap. That
+# suits a small state, but a state in many parts has to empty its buffers at every commit.
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTING = threading.Lock()
@@ -95,7 +98,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _state_defaults(spark: SparkSession, tasks: int | None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
     with _STARTING:
-        defaults = _STATE_SETTINGS | {_PARTITIONS: str(shuffle_partitions(spark))}
+        defaults = _STATE_SETTINGS | {
+            _PARTITIONS: str(shuffle_partitions(spark)),
+            _CHANGELOG: "false" if tasks else "true",
+        }
         before = {key: spark.conf.get(key, None) for key in defaults}
         wanted = {key: before[key] or default for key, default in defaults.items()}
         wanted[_PARTITIONS] = str(max(int(wanted[_PARTITIONS]), tasks or 0))

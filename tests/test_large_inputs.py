@@ -151,3 +151,12 @@ def test_clicks_by_position_are_matched_in_many_tasks(spark, as_large, awkward_d
     rates = JOBS["position_click_rate"](spark, awkward_dir)
     assert has_more_tasks_than_cores(rates)
     assert_matches_definition(rates, "position_click_rate", awkward_dir)
+
+
+def test_a_large_state_has_many_parts_and_is_flushed(spark, as_large, awkward_dir, tmp_path):
+    as_large()
+    totals = JOBS["stream_trailing_payments"](spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_definition(totals, "stream_trailing_payments", awkward_dir)
+    snapshots = list(tmp_path.glob("trailing_payments/_checkpoint/state/0/*/1.zip"))
+    assert len(snapshots) > spark.sparkContext.defaultParallelism
+    assert not list(tmp_path.rglob("*.changelog"))
