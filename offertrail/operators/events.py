@@ -72,6 +72,11 @@ def is_attributable() -> Column:
     return F.expr("user_id IS NOT NULL AND value_prop IS NOT NULL")
 
 
+def with_dates(rows: DataFrame) -> DataFrame:
+    """All rows, with ``day`` as a date, or null where it is not valid."""
+    return rows if _is_dated(rows) else rows.withColumn("day", strict_date(F.col("day")))
+
+
 def dated(rows: DataFrame, period: Period = ALWAYS) -> DataFrame:
     """The rows with a valid ``day`` in ``period``, with ``day`` as a date.
 

@@ -19,6 +19,12 @@ BUSY_KEY_ROWS_SETTING = "spark.offertrail.busyKeyRows"
 TASK_BYTES = 4 * 1024 * 1024
 BUSY_KEY_ROWS = 1_000_000
 
+# The cost of opening a file shrinks with the scan, so that small files still share a task.
+SCAN_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": 8 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 1024 * 1024,
+}
+
 _BUCKETS = 4096
 
 # Spark takes a source that it cannot size, such as an RDD, to be larger than this.
@@ -43,6 +49,18 @@ def tasks_for(*frames: DataFrame) -> int | None:
     return tasks_for_bytes(frames[0].sparkSession, known)
 
 
+def limit_scans(spark: SparkSession) -> None:
+    """Fill in those ``SCAN_SETTINGS`` that the session leaves open.
+
+    A scan that feeds more than 200 tasks holds all its rows in memory to sort them by task, and
+    Spark's default split has over thirty million events. Spark reads the settings only when an
+    action or a stream's batch runs, so they stay on the session.
+    """
+    for key, value in SCAN_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of each key together, for the groupings and windows that follow."""
     tasks = tasks_for(rows)

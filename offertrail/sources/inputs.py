@@ -11,7 +11,8 @@ from offertrail.operators.events import is_log, stack_logs
 from offertrail.operators.frames import union_all
 from offertrail.operators.joins import fits_broadcast
 from offertrail.operators.loads import FILE, LOAD, latest_loads, stack_loads
-from offertrail.schemas import ERASURE_ACCOUNT, LOAD_TABLES, LOGS, SCHEMAS
+from offertrail.operators.spreading import limit_scans, tasks_for_bytes
+from offertrail.schemas import ERASURE_ACCOUNT, LANDING_LINES, LOAD_TABLES, LOGS, SCHEMAS
 from offertrail.sources.layers import audit_path
 
 FILES_PER_BATCH = 1000
@@ -64,6 +65,7 @@ def stream_input(
 ) -> DataFrame:
     """One table as a stream of its present and future files, with its declared schema."""
     _require(spark, data_dir, (name,))
+    _limit_large_scans(spark, data_dir, (name,))
     path = table_path(data_dir, name)
     if storage.is_file(spark, path):
         # A file stream takes a folder or a glob, so a lone file is named by a glob.
@@ -97,6 +99,13 @@ def _emptied_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return account.where("kept_rows = 0").select(*LOAD)
 
 
+def _limit_large_scans(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> None:
+    """Have tables of events scanned in small parts, once they are too large for a task per core."""
+    paths = [table_path(data_dir, name) for name in names if name != LANDING_LINES]
+    if tasks_for_bytes(spark, sum(storage.total_bytes(spark, path) for path in paths)):
+        limit_scans(spark)
+
+
 def _require(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> None:
     missing = [name for name in names if not storage.exists(spark, table_path(data_dir, name))]
     if missing:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offertrail.functions.numbers import AMOUNT_SUM, money
 from offertrail.operators.activity import COUNTS, FEATURES, daily_counts
-from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY
+from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, with_dates
 from offertrail.operators.frames import union_all
 from offertrail.operators.joins import fits_broadcast
 from offertrail.operators.spreading import spread
@@ -31,16 +31,18 @@ LEDGER_SCHEMA = (
 _IS_LAST_DAY = "day = last_day"
 
 
-def changed_days(events: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """The days to keep of each pair that attributable ``events`` name; the last has its summary.
+def changed_days(logs: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """The days to keep of each pair with a validly dated row; the last day has its summary.
 
-    ``ledger`` holds the results of earlier calls, if any, each with the number of its ``batch``.
+    Each row of ``logs`` names its user and offer. ``ledger`` holds the results of earlier calls,
+    if any, each with the number of its ``batch``. Bad dates are dropped last, so that the passes
+    which need only the pairs parse no dates.
     """
-    new = daily_counts(events)
+    new = daily_counts(with_dates(logs))
     if ledger is None:
         days = spread(new, *USER_OFFER)
     else:
-        days = _with_stored_days(new, _narrowed(ledger, events.select(*USER_OFFER)))
+        days = _with_stored_days(new, _narrowed(ledger, logs.select(*USER_OFFER)))
 
     pair = Window.partitionBy(*USER_OFFER)
     last_day = F.max(F.expr("IF(views > 0 OR pay_count > 0, day, NULL)")).over(pair)
@@ -51,6 +53,7 @@ def changed_days(events: DataFrame, ledger: DataFrame | None) -> DataFrame:
     totals = zip(FEATURES, (views, clicks, pays, money(amount)))
     return (
         days.withColumn("last_day", last_day)
+        .where("day IS NOT NULL")
         .where(f"last_day IS NULL OR datediff(last_day, day) < {HISTORY_DAYS}")
         .withColumns({name: F.when(F.expr(_IS_LAST_DAY), total) for name, total in totals})
         .withColumn("pay_sum", F.col("pay_sum").cast(AMOUNT_SUM))
@@ -73,7 +76,8 @@ def _with_stored_days(new: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add to ``new`` daily counts the latest stored days of their pairs, in one shuffle."""
     pair = Window.partitionBy(*USER_OFFER)
     is_new = F.col("batch").isNull()
-    marks = {"is_named": F.max(is_new).over(pair), "latest": F.max("batch").over(pair)}
+    is_named = F.max(is_new & F.col("day").isNotNull())
+    marks = {"is_named": is_named.over(pair), "latest": F.max("batch").over(pair)}
     stored = ledger.select(*USER_OFFER_DAY, *COUNTS, "batch")
     return (
         spread(union_all([new, stored]), *USER_OFFER)

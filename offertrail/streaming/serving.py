@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offertrail.operators.activity import activity_totals, daily_activity, with_zeros
 from offertrail.operators.copies import count_copies
-from offertrail.operators.events import USER_OFFER, attributable, dated
+from offertrail.operators.events import USER_OFFER, attributable, dated, is_attributable
 from offertrail.operators.joins import fits_broadcast, hot_key_join
 from offertrail.operators.spreading import spread, tasks_for
 from offertrail.periods import Calendar
@@ -45,15 +45,15 @@ def user_offer_state_job(logs: DataFrame, serving_dir: str) -> StreamJob:
     table = UpsertTable(spark, f"{serving_dir}/user_offer_state", SUMMARY_SCHEMA, USER_OFFER)
     ledger = SmallGroupUpsertTable(spark, f"{table.path}/_ledger", LEDGER_SCHEMA, USER_OFFER)
 
-    def update(events: DataFrame, batch: int) -> None:
+    def update(arrived: DataFrame, batch: int) -> None:
         if batch and not ledger.has_batch(batch - 1):
             raise RuntimeError(f"{table.path} is ahead of its ledger; rebuild it")
         if not ledger.has_batch(batch):
             stored = ledger.versions(ledger.batches()) if batch else None
-            ledger.upsert(changed_days(events, stored), batch)
+            ledger.upsert(changed_days(arrived, stored), batch)
         table.upsert(summaries(ledger.versions([batch])), batch)
 
-    return StreamJob(attributable(logs), update, table, table.read)
+    return StreamJob(logs.where(is_attributable()), update, table, table.read)
 
 
 def stream_print_enrichment(
