@@ -26,6 +26,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Tables by name, with their declared schemas. Names all missing ones at once."""
     _require(spark, data_dir, names)
+    _limit_large_scans(spark, data_dir, names)
     return {
         name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names
     }

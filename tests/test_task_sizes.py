@@ -50,3 +50,27 @@ def test_user_state_scans_in_parts_and_changes_nothing_for_a_bad_date(spark, lar
     add_rows(large_dir, "prints", [*late, event("2020-11-31", 2, "a")])
     assert_matches_definition(job.catch_up(), "stream_user_prop_state", large_dir)
     assert job.table.versions([1]).select("user_id", "views_3w").collect() == [(2, 2)]
+
+
+def scan_tasks(rows):
+    """The number of tasks of each file scan in the plan."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [scans.apply(number).inputRDD().getNumPartitions() for number in range(scans.size())]
+
+
+def test_training_examples_are_scanned_in_parts(spark, large_dir):
+    logs = read_logs(spark, large_dir)
+    examples = weekly_examples(logs, find_calendar(logs))
+    assert min(scan_tasks(examples)) > 1
+    assert examples.where("weeks_ago = 0 AND views_3w = 1 AND pays_3w = 1").count() == 20
+
+
+def test_a_sessions_own_split_size_is_kept(spark, large_dir, settings):
+    settings(SPLIT_BYTES, "128m")
+    assert scan_tasks(read_logs(spark, large_dir)) == [1, 1, 1]
+
+
+def test_small_logs_leave_the_split_size_open(spark, large_dir, settings):
+    settings(TASK_BYTES_SETTING, 1 << 20)
+    read_logs(spark, large_dir)
+    assert spark.conf.get(SPLIT_BYTES, None) is None
