@@ -72,7 +72,7 @@ def _candidates(examples: DataFrame) -> DataFrame:
     """
     is_past = F.col("weeks_ago") > 0
     was_engaged = F.col("clicks_3w") + F.col("pays_3w") > 0
-    user_weeks = examples.where(is_past).select("user_id", "weeks_ago").distinct().count()
+    user_weeks = _distinct_by_user(examples.where(is_past), "weeks_ago").count()
     adopted = F.count_if(is_past & ~was_engaged & (F.col("engaged") == 1))
     could_adopt = user_weeks - F.count_if(is_past & was_engaged)
     offers = examples.groupBy("value_prop").agg(
@@ -82,6 +82,10 @@ def _candidates(examples: DataFrame) -> DataFrame:
     return materialize(offers.where(F.col("users") > 0))
 
 
+def _distinct_by_user(rows: DataFrame, *columns: str) -> DataFrame:
+    return spread(rows.select("user_id", *columns), "user_id").distinct()
+
+
 def _best_offers(offers: DataFrame, measure: str, count: int) -> dict[str, float]:
     ranked = offers.select("value_prop", measure).orderBy(F.desc(measure), "value_prop")
     return dict(ranked.take(count))
@@ -92,7 +96,7 @@ def _best_per_user(scored: DataFrame, offers: DataFrame, slots: int) -> DataFram
         *USER_OFFER, F.greatest("score", "adoption").alias("score")
     )
     most_adopted = constant(_best_offers(offers, "adoption", slots), "map<string, double>")
-    users = scored.select("user_id").distinct()
+    users = _distinct_by_user(scored)
     for_everyone = users.select("user_id", F.explode(most_adopted).alias("value_prop", "score"))
     scores = (
         spread(met.unionByName(for_everyone), "user_id")
@@ -106,11 +110,13 @@ def _best_per_user(scored: DataFrame, offers: DataFrame, slots: int) -> DataFram
 def _hits(recommended: DataFrame, popular: list[str], examples: DataFrame) -> DataFrame:
     """The users who engaged in the target week with a recommended offer, and with a popular one."""
     engaged = examples.where((F.col("weeks_ago") == 0) & (F.col("engaged") == 1))
-    user = F.col("user_id")
     stacked = union_all([engaged.select(*USER_OFFER, "engaged"), recommended.drop("score")])
     pairs = spread(stacked, "user_id").groupBy(*USER_OFFER)
     outcomes = pairs.agg(F.max("engaged").alias("engaged"), F.max("slot").alias("slot"))
-    return outcomes.where("engaged = 1").agg(
-        F.count_distinct(F.when(F.col("slot").isNotNull(), user)).alias("hits"),
-        F.count_distinct(F.when(F.col("value_prop").isin(popular), user)).alias("baseline_hits"),
+    hits = {"hits": F.col("slot").isNotNull(), "baseline_hits": F.col("value_prop").isin(popular)}
+    return (
+        outcomes.where("engaged = 1")
+        .groupBy("user_id")
+        .agg(*[F.some(is_hit).alias(name) for name, is_hit in hits.items()])
+        .agg(*[F.count_if(name).alias(name) for name in hits])
     )

@@ -74,3 +74,18 @@ def test_small_logs_leave_the_split_size_open(spark, large_dir, settings):
     settings(TASK_BYTES_SETTING, 1 << 20)
     read_logs(spark, large_dir)
     assert spark.conf.get(SPLIT_BYTES, None) is None
+
+
+def test_hits_count_each_user_once_without_another_shuffle(spark):
+    recommended = spark.createDataFrame(
+        [(1, 1, "a", 0.9), (1, 2, "b", 0.8), (2, 1, "a", 0.9), (3, 1, "c", 0.9)],
+        "user_id bigint, slot int, value_prop string, score double",
+    )
+    examples = spark.createDataFrame(
+        [(1, "a", 0, 1), (1, "b", 0, 1), (2, "b", 0, 1), (3, "c", 1, 1), (3, "c", 0, 0)],
+        "user_id bigint, value_prop string, weeks_ago int, engaged int",
+    )
+    hits = recommendations._hits(recommended, ["a", "b"], examples)
+    assert plan_of(hits).count("Exchange hashpartitioning") == 1
+    assert hits.collect() == [(1, 2)]
+    assert recommendations._hits(recommended, [], examples.limit(0)).collect() == [(0, 0)]
