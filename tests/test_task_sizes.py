@@ -89,3 +89,9 @@ def test_hits_count_each_user_once_without_another_shuffle(spark):
     assert plan_of(hits).count("Exchange hashpartitioning") == 1
     assert hits.collect() == [(1, 2)]
     assert recommendations._hits(recommended, [], examples.limit(0)).collect() == [(0, 0)]
+
+
+def test_history_on_all_offers_is_scanned_in_parts(spark, large_dir):
+    history = JOBS["history_on_all_props"](spark, large_dir)
+    assert min(scan_tasks(history)) > 1
+    assert_matches_definition(history, "history_on_all_props", large_dir)
