@@ -56,6 +56,7 @@ def anchor_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profile(log: str, table: DataFrame) -> DataFrame:
     day, user, offer, total = (F.col(name) for name in ("day", "user_id", "value_prop", "total"))
+    flat = table.select(*flat_columns(log))
     distinct = count_copies(table).select(*flat_columns(log), "copies")
     return distinct.withColumn("day", strict_date(day)).select(
         F.lit(log).alias("log_name"),
@@ -67,11 +68,19 @@ def _profile(log: str, table: DataFrame) -> DataFrame:
         _rows_where(offer.isNull()).alias("null_props"),
         _rows_where(total.isNull() & ("total" in table.columns)).alias("null_totals"),
         _rows_where(total < 0).alias("negative_totals"),
-        F.count_distinct(user).alias("users"),
-        F.count_distinct(offer).alias("props"),
+        _count_values(flat, "user_id").alias("users"),
+        _count_values(flat, "value_prop").alias("props"),
         or_zero(F.sum(F.col("copies") - 1)).alias("surplus_rows"),
     )
 
 
+def _count_values(rows: DataFrame, column: str) -> Column:
+    """The exact number of distinct non-null values, from a scan of that column alone.
+
+    Counted beside the other measures, every value would carry a copy of them all in every task.
+    """
+    return rows.select(column).distinct().agg(F.count(column)).scalar()
+
+
 def _rows_where(condition: Column, count: str = "copies") -> Column:
     return or_zero(F.sum(F.when(condition, F.col(count))))

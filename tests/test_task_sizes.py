@@ -95,3 +95,11 @@ def test_history_on_all_offers_is_scanned_in_parts(spark, large_dir):
     history = JOBS["history_on_all_props"](spark, large_dir)
     assert min(scan_tasks(history)) > 1
     assert_matches_definition(history, "history_on_all_props", large_dir)
+
+
+def test_profile_keeps_no_measures_per_user(spark, large_dir):
+    add_rows(large_dir, "prints", [event("2020-12-01", None, None)] * 2)
+    profile = JOBS["data_quality_profile"](spark, large_dir)
+    assert "Expand" not in plan_of(profile)
+    assert min(scan_tasks(profile)) > 1
+    assert_matches_definition(profile, "data_quality_profile", large_dir)
