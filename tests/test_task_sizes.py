@@ -103,3 +103,9 @@ def test_profile_keeps_no_measures_per_user(spark, large_dir):
     assert "Expand" not in plan_of(profile)
     assert min(scan_tasks(profile)) > 1
     assert_matches_definition(profile, "data_quality_profile", large_dir)
+
+
+def test_clicks_by_position_are_scanned_in_parts(spark, large_dir):
+    rates = JOBS["position_click_rate"](spark, large_dir)
+    assert min(scan_tasks(rates)) > 1
+    assert_matches_definition(rates, "position_click_rate", large_dir)
