@@ -11,10 +11,13 @@ from offertrail.functions.numbers import money, or_zero
 from offertrail.operators.activity import FEATURES, MEASURES, by_day, daily_activity
 from offertrail.operators.events import USER_OFFER, attributable, dated, find_calendar
 from offertrail.operators.spreading import spread
-from offertrail.periods import HISTORY_DAYS
+from offertrail.periods import HISTORY_DAYS, WEEK_DAYS, Calendar
 from offertrail.schemas import PRINTS, TAPS
 from offertrail.sources.inputs import read_logs
 
+# The days in the history of the first target day that are no longer in that of the last.
+_EXPIRING_DAYS = WEEK_DAYS - 1
+
 
 def history_on_all_props(
     spark: SparkSession, data_dir: str, *, week_start: date | None = None
@@ -28,26 +31,57 @@ def history_on_all_props(
     calendar = find_calendar(logs, week_start)
     daily = spread(daily_activity(attributable(logs, calendar.span)), "user_id")
 
-    # At most seven days per user. One shuffle serves this window and the grouping below.
-    is_printed = calendar.target.holds() & (F.col("views") > 0)
-    print_days = F.collect_set(F.when(is_printed, F.col("day"))).over(Window.partitionBy("user_id"))
-    age = F.datediff("print_day", "day")
-    views, clicks, pays, amount = (F.sum(F.when(age > 0, F.col(name))) for name in MEASURES)
+    # An offer's last row before a print day answers for that day, so no copies are grouped again.
+    is_recent = F.datediff("print_day", "day").between(1, calendar.history_days)
+    is_last = F.col("next_day").isNull() | (F.col("next_day") >= F.col("print_day"))
+    shown = F.col("next_day").eqNullSafe(F.col("print_day")) & (F.col("next_views") > 0)
+    views, clicks, pays, amount = (_unexpired(name, calendar.history_days) for name in MEASURES)
     totals = zip((views, clicks, pays, money(amount)), FEATURES)
     return (
-        daily.withColumn("print_days", print_days)
+        _running_totals(daily, calendar)
         .withColumn("print_day", F.explode("print_days"))
-        .where(age.between(0, calendar.history_days))
-        .groupBy("user_id", "print_day", "value_prop")
-        .agg(
-            F.some((age == 0) & (F.col("views") > 0)).alias("shown"),
+        .where(is_recent & is_last)
+        .select(
+            "user_id",
+            F.col("print_day").alias("day"),
+            "value_prop",
+            shown.alias("shown"),
             *[total.alias(name) for total, name in totals],
         )
-        .where(F.col("views_3w").isNotNull())
-        .withColumnRenamed("print_day", "day")
     )
 
 
+def _running_totals(daily: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ``MEASURES`` of each user and offer up to each day, and the user's ``print_days``.
+
+    ``expiring`` lists the days in those totals that leave the history during the target week.
+    One sort of the daily rows serves all windows, and is all that a task has to keep.
+    """
+    so_far = by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_printed = calendar.target.holds() & (F.col("views") > 0)
+    print_days = F.collect_set(F.when(is_printed, F.col("day"))).over(Window.partitionBy("user_id"))
+    expires = calendar.offset() < _EXPIRING_DAYS - calendar.history_days
+    return daily.sortWithinPartitions(*USER_OFFER, "day").select(
+        *USER_OFFER,
+        "day",
+        print_days.alias("print_days"),
+        F.lead("day").over(by_day()).alias("next_day"),
+        F.lead("views").over(by_day()).alias("next_views"),
+        F.collect_list(F.when(expires, F.struct("day", *MEASURES))).over(so_far).alias("expiring"),
+        *[F.sum(name).over(so_far).alias(name) for name in MEASURES],
+    )
+
+
+def _unexpired(measure: str, history_days: int) -> Column:
+    """A running total, less the days that are too old for the row's ``print_day``."""
+    total = F.col(measure)
+    # Spelled out per entry, because Spark does not compile the lambdas of its array functions.
+    for place in range(_EXPIRING_DAYS):
+        entry = F.get("expiring", place)
+        total -= or_zero(F.when(F.datediff("print_day", entry.day) > history_days, entry[measure]))
+    return total
+
+
 def print_recency(
     spark: SparkSession, data_dir: str, *, week_start: date | None = None
 ) -> DataFrame:

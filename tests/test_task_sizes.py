@@ -1,6 +1,7 @@
 """Scans and distinct counts of a large input are cut into tasks that do not grow with it."""
 
 from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 
@@ -97,6 +98,44 @@ def test_history_on_all_offers_is_scanned_in_parts(spark, large_dir):
     assert_matches_definition(history, "history_on_all_props", large_dir)
 
 
+def test_history_on_all_offers_keeps_no_rows_once_they_are_multiplied(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        prints=[
+            *[event("2020-11-09", 1, "a")] * 2,
+            event("2020-11-30", 1, "a"),
+            event("2020-12-06", 1, "c"),
+            event("2020-11-20", 2, "a"),
+        ],
+        taps=[event("2020-11-09", 1, "a"), event("2020-11-20", 1, "d")],
+        pays=[
+            payment("2020-11-14", 1, "b", 5),
+            payment("2020-11-15", 1, "b", None),
+            payment("2020-12-06", 1, "b", 7),
+        ],
+    )
+    history = JOBS["history_on_all_props"](spark, data)
+    after_sort, before_sort = plan_of(history).split("+- Sort ")
+    assert "Aggregate" not in after_sort
+    assert "Exchange" in before_sort.splitlines()[1]
+    assert sorted(history.collect()) == [
+        (1, date(2020, 11, 30), "a", True, 2, 2, 0, 0),
+        (1, date(2020, 11, 30), "b", False, 0, 0, 2, 5),
+        (1, date(2020, 12, 6), "a", False, 1, 0, 0, 0),
+        (1, date(2020, 12, 6), "b", False, 0, 0, 1, 0),
+    ]
+
+
+def test_history_on_all_offers_drops_each_day_as_it_expires(spark, tmp_path):
+    days = [str(date(2020, 12, 6) - timedelta(age)) for age in range(30)]
+    shown = [event(day, 1, "a") for day in days]
+    pays = [payment(day, 1, "a", 2**age) for age, day in enumerate(days)]
+    data = write_tables(tmp_path, prints=shown, taps=shown[::2], pays=pays)
+    history = JOBS["history_on_all_props"](spark, data)
+    assert [row.views_3w for row in history.collect()] == [21] * 7
+    assert_matches_definition(history, "history_on_all_props", data)
+
+
 def test_profile_keeps_no_measures_per_user(spark, large_dir):
     add_rows(large_dir, "prints", [event("2020-12-01", None, None)] * 2)
     profile = JOBS["data_quality_profile"](spark, large_dir)
