@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,10 @@ from offertrail.functions.constants import is_among
 
 # Session settings, and their defaults.
 TASK_BYTES_SETTING = "spark.offertrail.inputBytesPerTask"
+TASK_ROWS_SETTING = "spark.offertrail.rowsPerTask"
 BUSY_KEY_ROWS_SETTING = "spark.offertrail.busyKeyRows"
 TASK_BYTES = 4 * 1024 * 1024
+TASK_ROWS = 500_000
 BUSY_KEY_ROWS = 1_000_000
 
 # The cost of opening a file shrinks with the scan, so that small files still share a task.
@@ -33,9 +36,7 @@ _UNKNOWN_BYTES = 1 << 50
 
 def tasks_for_bytes(spark: SparkSession, size: int) -> int | None:
     """The number of tasks for input files of ``size`` bytes; None if one per core is enough."""
-    tasks = -(-size // int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES))))
-    cores = spark.sparkContext.defaultParallelism
-    return -(-tasks // cores) * cores if tasks > cores else None
+    return _tasks_of_size(spark, size, int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES))))
 
 
 def tasks_for(*frames: DataFrame) -> int | None:
@@ -62,9 +63,13 @@ def limit_scans(spark: SparkSession) -> None:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each key together, for the groupings and windows that follow."""
-    tasks = tasks_for(rows)
-    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    """Bring the rows of each key together, for the groupings and windows that follow.
+
+    Rows keep at least the tasks that they have, so an earlier shuffle by the same keys is reused.
+    """
+    if not (tasks := tasks_for(rows)):
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, _given_tasks(rows._jdf.queryExecution().analyzed())), *keys)
 
 
 def add_up(
@@ -75,6 +80,7 @@ def add_up(
     A large input is shuffled first and added up afterwards, since a scan would have to hold all
     its groups. Keys too busy for one task are still added up before they are shuffled. The shuffle
     goes by ``together``, if some keys are named there, and then serves a later :func:`spread` too.
+    Its tasks follow the counted rows, because a file's size says little about how many it holds.
     """
 
     def sums(part: DataFrame) -> DataFrame:
@@ -86,20 +92,39 @@ def add_up(
         return plain
     together = together or keys
     rows = rows.select(*keys, *counts)
-    if (is_busy := _find_busy(rows, together)) is not None:
+    is_busy, other_rows = _find_busy(rows, together)
+    if is_busy is not None:
         rows = rows.where(~is_busy).unionByName(sums(rows.where(is_busy)))
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    tasks = max(tasks, _tasks_of_size(rows.sparkSession, other_rows, task_rows) or 0)
     types = {name: F.col(name).cast(plain.schema[name].dataType) for name in counts}
     return sums(rows.repartition(tasks, *together)).withColumns(types)
 
 
-def _find_busy(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for all busy keys and few others; None if no key is busy.
+def _tasks_of_size(spark: SparkSession, total: int, per_task: int) -> int | None:
+    tasks = -(-total // per_task)
+    cores = spark.sparkContext.defaultParallelism
+    return -(-tasks // cores) * cores if tasks > cores else None
+
+
+def _given_tasks(plan: JavaObject) -> int:
+    """The number of tasks that the last ``repartition`` by keys asked for; 0 if none did."""
+    if plan.nodeName() == "RepartitionByExpression" and plan.optNumPartitions().isDefined():
+        return plan.numPartitions()
+    inputs = plan.children()
+    return max(map(_given_tasks, map(inputs.apply, range(inputs.size()))), default=0)
+
+
+def _find_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """A condition that holds for all busy keys and few others, and the number of other rows.
 
-    Rows are counted by buckets of keys, so the count needs little memory.
+    The condition is None if no key is busy. Rows are counted by buckets of keys, so the count
+    needs little memory.
     """
     bucket = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_BUCKETS})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
     excess = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(BUSY_KEY_ROWS)))
     limit = sum(sizes.values()) / _BUCKETS + excess
     busy = [number for number, size in sizes.items() if size >= limit]
-    return is_among(bucket, busy) if busy else None
+    other_rows = sum(size for size in sizes.values() if size < limit)
+    return is_among(bucket, busy) if busy else None, other_rows

@@ -1,12 +1,13 @@
 """Scans and distinct counts of a large input are cut into tasks that do not grow with it."""
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
 from offertrail.operators.events import find_calendar
-from offertrail.operators.spreading import TASK_BYTES_SETTING
+from offertrail.operators.spreading import TASK_BYTES_SETTING, TASK_ROWS_SETTING
 from offertrail.plans.models import recommendations
 from offertrail.plans.models.examples import weekly_examples
 from offertrail.sources.inputs import read_logs, stream_logs
@@ -148,3 +149,15 @@ def test_clicks_by_position_are_scanned_in_parts(spark, large_dir):
     rates = JOBS["position_click_rate"](spark, large_dir)
     assert min(scan_tasks(rates)) > 1
     assert_matches_definition(rates, "position_click_rate", large_dir)
+
+
+def test_clicks_by_position_get_tasks_by_rows_however_well_they_compress(spark, settings, tmp_path):
+    days = [f"2020-11-{day}" for day in range(10, 30)]
+    shown = [event(day, user, offer) for user in range(50) for offer in "abcd" for day in days]
+    data = write_tables(tmp_path, prints=shown, taps=shown[::5])
+    settings(TASK_BYTES_SETTING, 500)
+    settings(TASK_ROWS_SETTING, 100)
+    rates = JOBS["position_click_rate"](spark, data)
+    shuffles = re.findall(r"hashpartitioning\(user_id.*, (\d+)\), ", plan_of(rates))
+    assert shuffles == ["48"]
+    assert_matches_definition(rates, "position_click_rate", data)
