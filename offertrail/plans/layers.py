run_csv_lake: parse the bronze CSV once for silver

Symptom: Building silver from CSV read and parsed the bronze logs five times: for the latest loads, the event texts, the quarantine, the contents record and the logs themselves.
Evidence: For 1.09 M landing lines the run read 15,325,475 rows and 835 MB in 76 file scans; 5.1 M of those rows were the same bronze CSV.
Fix: Keep the parsed rows on the executors' disks, never in memory, while they are conformed, and release them afterwards. Parquet bronze is read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1217 -> 1463 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 5.71 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6516 -> 4994 s, shuffle 4.65 -> 4.65 GB, spill 2.23 -> 2.23 GB, read 51.57 -> 34.99 GB, longest task 76 -> 49 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1746 -> 1287 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 5.71 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,6 +10,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -247,13 +248,17 @@ def _build_silver(
     loads = stack_loads(read_layer(spark, bronze_dir, LOGS, infer_types=False))
     keeps_logs = options.file_format == "parquet"
     logs_dir = silver_dir if keeps_logs else storage.new_folder(spark, "conformed")
-    logs = conform_loads(
-        loads,
-        silver_dir,
-        strict=options.strict,
-        logs_dir=logs_dir,
-        changed_weeks_only=options.changed_weeks_only and keeps_logs,
-    )
+    # Conforming takes several passes. Parquet gives each just the columns that it needs, but CSV
+    # would have to be parsed again for each.
+    is_csv = all(path.endswith(".csv") for path in require_tables(spark, bronze_dir, LOGS).values())
+    with storage.kept_on_disk(loads) if is_csv else nullcontext():
+        logs = conform_loads(
+            loads,
+            silver_dir,
+            strict=options.strict,
+            logs_dir=logs_dir,
+            changed_weeks_only=options.changed_weeks_only and keeps_logs,
+        )
     events, calendar = _recent_silver_events(spark, logs_dir, options)
     wide = {WIDE_TABLE: write_wide_table(events, calendar, silver_dir, options.file_format)}
     return logs | wide if keeps_logs else wide

@@ -10,9 +10,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from offertrail.session import is_local
@@ -59,6 +62,18 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Have the block's first action on ``rows`` keep them for its later ones.
+
+    Like shuffle output, they lie on the executors' disks, and lost parts are computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, which unlike a table keeps their partitions and order as they are."""
     shared_root(rows.sparkSession)
