@@ -48,17 +48,22 @@ def gold_reports(
     """
     lake_dir = output_dir or new_folder(spark, "lake")
     logs = read_logs(spark, data_dir)
-    write_wide_table(logs, find_calendar(logs, week_start), f"{lake_dir}/silver")
-    return gold_from_wide_table(spark, f"{lake_dir}/silver", f"{lake_dir}/gold")
+    written = write_wide_table(logs, find_calendar(logs, week_start), f"{lake_dir}/silver")
+    return gold_from_wide_table(spark, f"{lake_dir}/silver", f"{lake_dir}/gold", row_count=written)
 
 
-def gold_from_wide_table(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
+def gold_from_wide_table(
+    spark: SparkSession, silver_dir: str, gold_dir: str, *, row_count: int | None = None
+) -> DataFrame:
     """Overwrite the four outputs, unless the wide table is empty, and return the entries.
 
     The wide table, as Parquet or CSV, is all that ``silver_dir`` needs, and it must be there.
+    A caller that has just written it passes its ``row_count``, since Spark would start a task for
+    every part of the table to tell whether it is empty.
     """
     wide = read_wide_table(spark, silver_dir)
-    if wide.isEmpty():
+    is_empty = wide.isEmpty() if row_count is None else row_count == 0
+    if is_empty:
         logger.info("The wide table in %s is empty", silver_dir)
         return with_zeros(wide_entries(wide))
 

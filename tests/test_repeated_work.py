@@ -1,6 +1,7 @@
 """Costly steps run once, and odd rows come through them unchanged."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark import StorageLevel
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from offertrail.errors import BadDataError
 from offertrail.plans import layers
+from offertrail.plans.gold.wide_reports import gold_from_wide_table, gold_reports
 from offertrail.plans.layers import RunOptions, run_layer
 from offertrail.plans.silver.conform import conform_loads
 from offertrail.plans.silver.daily import read_wide_table
-from tests.support import bag
+from tests.support import assert_matches_definition, bag, event, payment, write_tables
 
 AS_CSV = RunOptions(file_format="csv")
 
@@ -89,3 +91,29 @@ def test_odd_rows_of_csv_bronze_are_kept_or_quarantined(spark, csv_bronze, tmp_p
     )
     contents = spark.read.parquet(f"{silver}/_audit/contents").select("log_name", "count")
     assert bag(contents) == bag([("prints", 4), ("pays", 2)])
+
+
+def test_gold_does_not_probe_the_wide_table_that_it_has_just_counted(spark, awkward_dir):
+    with mock.patch.object(type(spark.range(0)), "isEmpty", return_value=False) as probe:
+        entries = gold_reports(spark, awkward_dir)
+    probe.assert_not_called()
+    assert_matches_definition(entries, "gold_reports", awkward_dir)
+
+
+def test_logs_without_a_dated_print_write_no_gold(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "in",
+        prints=[event(None, 1, "a"), event("2020-12-1", 1, "a")],
+        pays=[payment("2020-12-01", 1, "a", 2)],
+    )
+    assert not gold_reports(spark, data, output_dir=str(tmp_path)).collect()
+    assert not gold_from_wide_table(spark, f"{tmp_path}/silver", f"{tmp_path}/gold").collect()
+    assert not (tmp_path / "gold").exists()
+
+
+def test_wide_rows_without_a_user_or_an_offer_still_write_gold(spark, tmp_path):
+    data = write_tables(tmp_path / "in", prints=[event("2020-12-01", None, None)] * 2)
+    assert not gold_reports(spark, data, output_dir=str(tmp_path)).collect()
+    line = '{"user_id":null,"day_prints":"2020-12-01","value_prop":null,"clicked":0}'
+    assert bag(spark.read.text(f"{tmp_path}/gold/prints_clicked.json")) == {(line,): 2}
+    assert len(list(tmp_path.glob("gold/*.csv"))) == 3
