@@ -15,7 +15,7 @@ from offertrail.functions.events import flag
 from offertrail.functions.numbers import money, or_zero
 from offertrail.operators.copies import expand_copies
 from offertrail.operators.events import USER_OFFER, USER_OFFER_DAY, dated, is_attributable, is_log
-from offertrail.operators.spreading import add_up, spread
+from offertrail.operators.spreading import BUSY, add_up, spread
 from offertrail.periods import HISTORY_DAYS, Period
 from offertrail.schemas import PAYS, PRINTS, TAPS
 
@@ -38,25 +38,32 @@ def as_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
+def sum_counts(counts: DataFrame, *keys: str, mark_busy: bool = False) -> DataFrame:
     """The four ``COUNTS`` per ``keys``. ``pay_sum`` is null where no payment has a total."""
-    return add_up(counts, keys, COUNTS, USER_OFFER if set(USER_OFFER) <= set(keys) else ())
+    together = USER_OFFER if set(USER_OFFER) <= set(keys) else ()
+    return add_up(counts, keys, COUNTS, together, mark_busy=mark_busy)
 
 
-def daily_counts(events: DataFrame, *, by_position: bool = False) -> DataFrame:
+def daily_counts(
+    events: DataFrame, *, by_position: bool = False, mark_busy: bool = False
+) -> DataFrame:
     """The four ``COUNTS`` per user, offer and day, and optionally position. Nulls form groups."""
-    return sum_counts(as_counts(events), *USER_OFFER_DAY, *(["position"] if by_position else []))
+    keys = [*USER_OFFER_DAY, *(["position"] if by_position else [])]
+    return sum_counts(as_counts(events), *keys, mark_busy=mark_busy)
 
 
-def daily_activity(events: DataFrame, *, by_position: bool = False) -> DataFrame:
+def daily_activity(
+    events: DataFrame, *, by_position: bool = False, mark_busy: bool = False
+) -> DataFrame:
     """The four ``MEASURES`` for each user, offer and day with a print or a payment.
 
     A print is clicked if any tap has its user, offer and day, at any position. Repeated taps and
     taps without a print add nothing, and a print without a user or an offer is never clicked.
+    ``mark_busy`` lets a :func:`one_row_per_print` that follows directly add the events up once.
     """
     taps = over_days("sum(tap_count)", 0, 0) if by_position else F.col("tap_count")
     clicks = F.when((taps > 0) & is_attributable(), F.col("views")).otherwise(0)
-    counts = daily_counts(events, by_position=by_position)
+    counts = daily_counts(events, by_position=by_position, mark_busy=mark_busy)
     return (
         (spread(counts, *USER_OFFER) if by_position else counts)
         .withColumn("clicks", clicks)
@@ -129,4 +136,6 @@ def featured_prints(
 def one_row_per_print(daily: DataFrame, *columns: str) -> DataFrame:
     """Turn daily activity back into prints. ``clicked`` may be named among ``columns``."""
     flagged = daily.withColumn("clicked", flag(F.col("clicks") > 0))
+    if BUSY in daily.columns:
+        return expand_copies(flagged.select(*columns, "views", BUSY), "views", busy=BUSY)
     return expand_copies(flagged.select(*columns, "views"), "views")

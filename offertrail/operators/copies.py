@@ -20,7 +20,9 @@ def count_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return add_up(rows.withColumn(copies, F.lit(1)), rows.columns, [copies])
 
 
-def expand_copies(rows: DataFrame, copies: str = "copies", number: str | None = None) -> DataFrame:
+def expand_copies(
+    rows: DataFrame, copies: str = "copies", number: str | None = None, *, busy: str | None = None
+) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, and drop that column.
 
     ``number`` names a further column that counts through the copies of each row, from 0.
@@ -28,11 +30,15 @@ def expand_copies(rows: DataFrame, copies: str = "copies", number: str | None =
     Small counts are expanded where they are. A large one is cut into pieces, which are spread
     over all tasks before any row is repeated. Neither the number of pieces nor their size grows
     faster than its square root. The two branches share the shuffle that ``rows`` came from.
+
+    ``busy`` names the mark of :func:`add_up`, which is dropped too. A count without it is expanded
+    where it is, whatever its size: its task has read as many rows, and it is computed only once.
     """
-    columns = [name for name in rows.columns if name != copies]
+    columns = [name for name in rows.columns if name not in (copies, busy)]
+    is_large = f"{copies} > {MIN_PIECE_ROWS}" + (f" AND {busy}" if busy else "")
     piece_rows = f"greatest(ceil(sqrt({copies})), {MIN_PIECE_ROWS})"
     pieces = (
-        rows.where(f"{copies} > {MIN_PIECE_ROWS}")
+        rows.where(is_large)
         .selectExpr("*", f"explode(sequence(0L, {copies} - 1, {piece_rows})) AS piece_start")
         .withColumn(copies, F.expr(f"least({piece_rows}, {copies} - piece_start)"))
         # A fixed count, because adaptive execution would merge pieces for being small in bytes.
@@ -40,7 +46,7 @@ def expand_copies(rows: DataFrame, copies: str = "copies", number: str | None =
     )
     numbering = [f"piece_start + in_piece AS {number}"] if number else []
     return (
-        rows.where(f"{copies} BETWEEN 1 AND {MIN_PIECE_ROWS}")
+        rows.where(f"{copies} >= 1 AND NOT ({is_large})")
         .selectExpr("*", "0L AS piece_start")
         .unionByName(pieces)
         .selectExpr("*", f"explode(sequence(0, int({copies}) - 1)) AS in_piece")

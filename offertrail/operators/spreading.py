@@ -28,6 +28,9 @@ SCAN_SETTINGS = {
     "spark.sql.files.openCostInBytes": 1024 * 1024,
 }
 
+# The column that tells the sums which may stand for more rows than their task has read.
+BUSY = "is_busy"
+
 _BUCKETS = 4096
 
 # Spark takes a source that it cannot size, such as an RDD, to be larger than this.
@@ -73,7 +76,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def add_up(
-    rows: DataFrame, keys: Sequence[str], counts: Sequence[str], together: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    counts: Sequence[str],
+    together: Sequence[str] = (),
+    *,
+    mark_busy: bool = False,
 ) -> DataFrame:
     """The sums of ``counts`` per ``keys``, where there may be nearly as many groups as rows.
 
@@ -81,6 +89,9 @@ def add_up(
     its groups. Keys too busy for one task are still added up before they are shuffled. The shuffle
     goes by ``together``, if some keys are named there, and then serves a later :func:`spread` too.
     Its tasks follow the counted rows, because a file's size says little about how many it holds.
+
+    ``mark_busy`` keeps the busy keys out of that shuffle, and adds the column ``BUSY``. It holds
+    for them, and for all keys of a small input, which is not searched for busy ones.
     """
 
     def sums(part: DataFrame) -> DataFrame:
@@ -89,14 +100,19 @@ def add_up(
     plain = sums(rows)
     tasks = None if rows.isStreaming else tasks_for(rows)
     if not tasks:
-        return plain
+        return plain.withColumn(BUSY, F.lit(True)) if mark_busy else plain
     together = together or keys
     rows = rows.select(*keys, *counts)
     is_busy, other_rows = _find_busy(rows, together)
-    if is_busy is not None:
-        rows = rows.where(~is_busy).unionByName(sums(rows.where(is_busy)))
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
     tasks = max(tasks, _tasks_of_size(rows.sparkSession, other_rows, task_rows) or 0)
+    if mark_busy:
+        is_busy = F.lit(False) if is_busy is None else is_busy
+        busy = sums(rows.where(is_busy)).withColumn(BUSY, F.lit(True))
+        others = sums(rows.where(~is_busy).repartition(tasks, *together))
+        return others.withColumn(BUSY, F.lit(False)).unionByName(busy)
+    if is_busy is not None:
+        rows = rows.where(~is_busy).unionByName(sums(rows.where(is_busy)))
     types = {name: F.col(name).cast(plain.schema[name].dataType) for name in counts}
     return sums(rows.repartition(tasks, *together)).withColumns(types)
 

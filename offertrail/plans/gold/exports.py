@@ -80,7 +80,7 @@ def nested_target_prints(logs: DataFrame, calendar: Calendar) -> DataFrame:
 
 def flagged_prints(logs: DataFrame, calendar: Calendar) -> DataFrame:
     """The prints of history and target with ``clicked``. Taps never multiply a print."""
-    daily = daily_activity(dated(logs.where(is_log(PRINTS, TAPS)), calendar.span))
+    daily = daily_activity(dated(logs.where(is_log(PRINTS, TAPS)), calendar.span), mark_busy=True)
     flagged = one_row_per_print(daily, "user_id", "day", "value_prop", "clicked")
     return flagged.withColumnRenamed("day", "day_prints")
 

@@ -1,18 +1,25 @@
 """Costly steps run once, and odd rows come through them unchanged."""
 
+import re
 from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from offertrail.errors import BadDataError
+from offertrail.operators.events import find_calendar
+from offertrail.operators.spreading import BUSY_KEY_ROWS_SETTING, SCAN_SETTINGS, TASK_BYTES_SETTING
 from offertrail.plans import layers
+from offertrail.plans.gold.exports import flagged_prints, read_json_text
 from offertrail.plans.gold.wide_reports import gold_from_wide_table, gold_reports
 from offertrail.plans.layers import RunOptions, run_layer
 from offertrail.plans.silver.conform import conform_loads
 from offertrail.plans.silver.daily import read_wide_table
+from offertrail.sources.inputs import read_logs
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, bag, event, payment, write_tables
 
 AS_CSV = RunOptions(file_format="csv")
@@ -117,3 +124,43 @@ def test_wide_rows_without_a_user_or_an_offer_still_write_gold(spark, tmp_path):
     line = '{"user_id":null,"day_prints":"2020-12-01","value_prop":null,"clicked":0}'
     assert bag(spark.read.text(f"{tmp_path}/gold/prints_clicked.json")) == {(line,): 2}
     assert len(list(tmp_path.glob("gold/*.csv"))) == 3
+
+
+@pytest.fixture
+def large_dir(settings, tmp_path):
+    """Awkward logs that count as large, with 600 copies of two prints and 9,000 of a third."""
+    for key, value in {**SCAN_SETTINGS, TASK_BYTES_SETTING: 500}.items():
+        settings(key, value)
+    tables = awkward_tables()
+    repeated = [event("2021-01-04", None, None), event("2021-01-04", 77, "")]
+    shared = [event("2021-01-04", 99, "a")]
+    prints = tables["prints"] + repeated * 600 + shared * 9000
+    return write_tables(tmp_path, prints=prints, taps=tables["taps"] + repeated * 2 + shared)
+
+
+@pytest.mark.parametrize("busy_key_rows", [1000, 1_000_000])
+def test_click_flags_add_up_a_large_log_once(spark, settings, large_dir, busy_key_rows):
+    settings(BUSY_KEY_ROWS_SETTING, busy_key_rows)
+    logs = read_logs(spark, large_dir)
+    plan = flagged_prints(logs, find_calendar(logs))._jdf.queryExecution().optimizedPlan()
+    by_user_and_offer = r"RepartitionByExpression \[user_id#\w+, value_prop#\w+\]"
+    assert len(re.findall(by_user_and_offer, plan.toString())) == 1
+
+
+@pytest.mark.parametrize("busy_key_rows", [20, 1000, 1_000_000])
+def test_large_exports_keep_nulls_and_repeats(spark, settings, large_dir, busy_key_rows):
+    settings(BUSY_KEY_ROWS_SETTING, busy_key_rows)
+    assert_matches_definition(read_json_text(spark, large_dir), "read_json_text", large_dir)
+
+
+def test_large_exports_of_a_week_without_prints_are_empty(spark, large_dir):
+    assert not read_json_text(spark, large_dir, week_start=date(2030, 1, 7)).collect()
+
+
+def test_a_busy_keys_prints_are_restored_by_many_tasks(spark, settings, large_dir):
+    settings(BUSY_KEY_ROWS_SETTING, 1000)
+    logs = read_logs(spark, large_dir)
+    placed = flagged_prints(logs, find_calendar(logs)).select("user_id", F.spark_partition_id())
+    per_task = [rows for (user, _), rows in bag(placed).items() if user == 99]
+    assert sum(per_task) == 9000
+    assert max(per_task) < 9000 / 2
